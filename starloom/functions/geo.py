@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MAX_LATITUDE = 90
 MAX_LONGITUDE = 180
+DEGREE_LIMITS = {"latitude": MAX_LATITUDE, "longitude": MAX_LONGITUDE}
 EARTH_RADIUS_KM = 6371.0
 
 # Spark's cast alone would also take Java's forms, such as 1d and 0x1p3.

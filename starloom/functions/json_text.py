@@ -1,19 +1,28 @@
-"""Strict JSON reading on top of `from_json`.
+"""Strict JSON on top of `from_json` and `to_json`.
 
-A layout describes the expected document: a dict is an object, a one-element list is an array,
-and a string is the Spark type of a leaf.
+Left alone, `from_json` takes single quotes, ignores whatever follows the first value, and respells a decimal
+that stands where text belongs, so that 0.0004 becomes "4.0E-4". The expressions here close those three gaps.
+
+A layout describes the expected document: a dict is an object, a one-element list is an array, and a string is
+the Spark type of a leaf.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Layout = dict | list | str
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARKER = "_end_of_document"
+
 _DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# Hops from colon to colon, which is twice as fast as a search that starts again at every character.
-_MAY_HOLD_DECIMAL = r"^(?:(?>[^:]*):(?!\s*-?(?>\d+)[.eE][\d.eE+-]*\s*[,}]))*+(?>[^:]*):"
+# Hops from colon to colon until one is followed by a decimal. That costs as much as searching for six names.
+_ANY_DECIMAL_MEMBER = r'^(?:(?>[^:]*):(?: "|"|(?!\s*-?(?>\d+)[.eE][\d.eE+-]*\s*[,}])))*+(?>[^:]*):'
+_FEW_NAMES = 5
 
 
 def leaves(layout: Layout, path: str = "") -> dict[str, str]:
@@ -36,69 +45,43 @@ def _spark_type(layout: Layout) -> str:
     return "struct<" + ", ".join(f"{name}: {_spark_type(member)}" for name, member in layout.items()) + ">"
 
 
-def _keep_decimal_digits(text: Column, layout: dict) -> Column:
-    """Quote decimals that stand where text belongs. Spark would turn 0.0004 into 4.0E-4."""
+def _may_hold_decimal(text: Column, names: Sequence[str]) -> Column:
+    if len(names) > _FEW_NAMES:
+        return text.rlike(_ANY_DECIMAL_MEMBER)
+    return reduce(or_, (text.rlike(rf'"{name}"\s*+:\s*+-?\d++[.eE]') for name in names))
+
+
+def _quote_decimals(text: Column, layout: dict) -> Column:
+    """Put quotes around each decimal that stands where text belongs. A cheaper test spares most documents this."""
     names = [path.rpartition(".")[2] for path, kind in leaves(layout).items() if kind == "string"]
     if not names:
         return text
     member = rf'([{{,]\s*+"(?:{"|".join(names)})"\s*+:\s*+)({_DECIMAL})'
-    return F.when(text.rlike(_MAY_HOLD_DECIMAL), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
+    return F.when(_may_hold_decimal(text, names), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
 
 
 def parse_enveloped(text: Column, layout: dict) -> Column:
     """Parse `text` inside an envelope that shows where it ends; `open_envelope` takes the object out.
 
-    `from_json` stops reading after the first value. So the text is parsed as the first element of an
-    array whose second element is a marker: the marker is only found there if nothing trails the object.
+    The text becomes the first element of an array whose second element is a marker. The marker is only found
+    in that place if nothing trails the object.
     """
-    enveloped = F.concat(F.lit('{"_items":['), _keep_decimal_digits(text, layout), F.lit(',{"_end":true}]}'))
-    envelope = {"_items": [{**layout, "_end": "boolean"}], "_corrupt": "string"}
-    return F.from_json(enveloped, _spark_type(envelope), {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    enveloped = F.concat(F.lit('{"items":['), _quote_decimals(text, layout), F.lit(f',{{"{END_MARKER}":true}}]}}'))
+    envelope = {"items": [{**layout, END_MARKER: "boolean"}], "corrupt": "string"}
+    return F.from_json(enveloped, _spark_type(envelope), {**STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"})
 
 
-def open_envelope(column: str) -> Column:
+def open_envelope(envelope: str) -> Column:
     """The parsed object, or null unless the text was exactly one JSON object that fits its layout."""
-    return F.expr(f"IF({column}._corrupt IS NULL AND get({column}._items, 1)._end, get({column}._items, 0), NULL)")
+    is_whole = f"{envelope}.corrupt IS NULL AND get({envelope}.items, 1).{END_MARKER}"
+    return F.expr(f"IF({is_whole}, get({envelope}.items, 0), NULL)")
 
 
-def strict_int(value: Column | str) -> Column:
-    """The 32-bit integer in a variant; null for quoted, fractional and larger numbers and all else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+def strict_int(variant: str) -> Column:
+    """The 32-bit integer in a variant column; null for quoted, fractional and larger numbers and all else."""
+    return F.expr(f"IF(schema_of_variant({variant}) = 'BIGINT', try_variant_get({variant}, '$', 'int'), NULL)")
 
 
-def to_json_object(fields: list[str] | tuple[str, ...]) -> Column:
+def to_json_object(fields: Sequence[str]) -> Column:
     """The named columns as one JSON object, with nulls written out."""
     return F.expr(f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'false'))")
-
-
-def skeleton(text: Column | str) -> Column:
-    """Well-formed JSON with its values blanked: strings become "", and each run of digits becomes 1.
-
-    Documents with the same names and types share a few skeletons, so they can be examined together.
-    """
-    up_to_string_value = rf'\G((?:(?>[^"]+)|{_STRING}\s*:)*+){_STRING}'
-    up_to_digits = rf'\G((?:(?>[^"\d-]+)|{_STRING})*+)-?\d+'
-    return F.regexp_replace(F.regexp_replace(text, up_to_string_value, '$1""'), up_to_digits, r"$1\1")
-
-
-def skeleton_members(object_skeleton: Column | str) -> Column:
-    """A map from an object's names to the skeletons of their values. It keeps repeated names, in order."""
-    return F.from_json(object_skeleton, "map<string, string>", _STANDARD_JSON)
-
-
-def skeleton_type(column: str) -> Column:
-    """The JSON type of a member's value, with numbers told apart into `integer` and `decimal` as written."""
-    return F.expr(f"""
-        CASE WHEN {column} IS NULL THEN 'null'
-             WHEN {column} = '' THEN 'string'
-             WHEN {column} = '1' THEN 'integer'
-             WHEN {column} IN ('true', 'false') THEN 'boolean'
-             WHEN startswith({column}, '[') THEN 'array'
-             WHEN startswith({column}, '{{') THEN 'object'
-             ELSE 'decimal' END""")
-
-
-def first_skeleton_object(array_skeleton: Column | str) -> Column:
-    """The skeleton of an array's first element; null unless that is an object."""
-    first = F.get(F.from_json(array_skeleton, "array<string>", _STANDARD_JSON), 0)
-    return F.when(first.startswith("{"), first)

@@ -1 +1,4 @@
-"""Batch jobs that write something: loads, repairs, exports, summaries and models."""
+"""Batch jobs that write something: loads, repairs, exports, summaries and models.
+
+A table takes one writer at a time, so stop the consumer while a job writes to its warehouse.
+"""

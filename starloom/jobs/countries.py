@@ -1,6 +1,8 @@
 """Telling an address's country from the form of its postcode and phone numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import format_mask
@@ -17,7 +19,8 @@ _UNSEEN_CHANCE = 1e-4
 
 def with_forms(rows: DataFrame) -> DataFrame:
     """Add the form of the postcode, phone and cell, which is all that the model sees of them."""
-    return rows.withColumns({form: F.coalesce(format_mask(clue), F.lit(_NULL_FORM)) for clue, form in zip(CLUES, _FORMS)})
+    masks = (F.coalesce(format_mask(clue), F.lit(_NULL_FORM)) for clue in CLUES)
+    return rows.withColumns(dict(zip(_FORMS, masks)))
 
 
 def _each_clue(rows: DataFrame) -> DataFrame:
@@ -25,6 +28,12 @@ def _each_clue(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"stack({len(CLUES)}, {pairs}) AS (clue, form)")
 
 
+def _chance_of_form(clue: str) -> Column:
+    """Over the evidence for one country, the share of its examples that have the clue in the observed form."""
+    form_rows = F.zeroifnull(F.max(F.when(F.col("clue") == clue, F.col("form_rows"))))
+    return form_rows / (F.col("country_rows") + 1) + _UNSEEN_CHANCE
+
+
 class CountryModel:
     """Naive Bayes over the three forms. The saved model is a table of counts, so it needs no size limit."""
 
@@ -46,10 +55,8 @@ class CountryModel:
         """
         counts = self._counts.read()
         evidence = lookup(_each_clue(rows.select(*_FORMS).distinct()), counts, ["clue", "form"], "inner")
-        chances = " * ".join(
-            f"(zeroifnull(max(IF(clue = '{clue}', form_rows, NULL))) / (country_rows + 1) + {_UNSEEN_CHANCE}D)" for clue in CLUES
-        )
-        weights = evidence.groupBy(*_FORMS, "country", "country_rows").agg(F.expr(f"country_rows * {chances} AS weight"))
+        weight = F.col("country_rows") * math.prod(map(_chance_of_form, CLUES))
+        weights = evidence.groupBy(*_FORMS, "country", "country_rows").agg(weight.alias("weight"))
         verdicts = weights.groupBy(*_FORMS).agg(
             F.expr("min_by(country, struct(-weight, country)) AS best"),
             F.expr("round(max(weight) / sum(weight), 6) AS share"),

@@ -24,7 +24,8 @@ class CurrentProfiles:
         """Fill the table with the warehouse's users, unless it has been started before."""
         if self._table.current() is None:
             no_message = {name: F.lit(None).cast(kind) for name, kind in ARRIVAL_SCHEMA.items()}
-            self._table.replace(assemble_profiles(warehouse).withColumns({**no_message, "starting_content": _content_key()}))
+            profiles = assemble_profiles(warehouse).withColumn("starting_content", _content_key())
+            self._table.replace(profiles.withColumns(no_message))
 
     def apply(self, messages: DataFrame) -> None:
         """Let each user's latest wholly storable message replace its row, unless the row is newer."""

@@ -17,9 +17,7 @@ def republish(warehouse: Star, topic: Topic) -> None:
     """Publish every stored user as one message that a consumer would store again as it is."""
     midnights = {name: F.expr(f"concat(CAST({name} AS string), 'T00:00:00.000Z')") for name in DATE_FIELDS}
     profiles = assemble_profiles(warehouse).withColumns(midnights)
-    # Numbering a sorted hash partition gives each user the same offset when a task has to run again.
-    ordered = profiles.repartition("user_id").sortWithinPartitions("user_id")
-    messages = ordered.select(F.monotonically_increasing_id().alias("source_id"), message_value().alias("msg_value"))
+    messages = profiles.select(F.monotonically_increasing_id().alias("source_id"), message_value().alias("msg_value"))
     topic.publish(messages, f"republish-{uuid.uuid4().hex}")
 
 

@@ -1,85 +1,24 @@
-"""Keeping a loaded warehouse right: repair, erasure, stable keys, fresh ages and compact files.
+"""Moving addresses and contacts to stable keys.
 
-Stop the consumer while one of these runs, as a table takes one writer at a time.
+Senders that hash with a per-process seed give one address or phone a new key at every restart. This job merges
+the rows that were split that way and points their users at the merged rows.
 """
 
-import math
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import age_on, calendar_years_since
 from starloom.functions.keys import surrogate_key
-from starloom.model import ARRIVAL, CONTACT, DATE_OF_BIRTH, DIMENSIONS, LOCATION, MESSAGE_ID, REGISTER, TABLES, USER, Table
-from starloom.operators.keyed import first_per_key
+from starloom.model import CONTACT, LOCATION, USER, Table
 from starloom.operators.profiles import key_sources
-from starloom.operators.skew import fits_broadcast, hot_hashes, lookup, narrow_to_keys
-from starloom.operators.star import (
-    ROW_ID,
-    STORABLE,
-    Star,
-    held_keys,
-    rows_from_json,
-    split_records_as_json,
-    stack_keys,
-    star_records,
-    users_per_key,
-)
-from starloom.runtime import run_concurrently, run_together, union_all
-from starloom.sources.folders import stage
+from starloom.operators.skew import hot_hashes, lookup
+from starloom.operators.star import ROW_ID, Star, rows_of, users_per_key
+from starloom.runtime import run_together, union_all
 from starloom.sources.tables import VersionedTable
-from starloom.sources.warehouse import ParquetWarehouse, Warehouse
+from starloom.sources.warehouse import ParquetWarehouse
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 REKEYED = (LOCATION, CONTACT)
 
 
-def _rows_of(stacked: DataFrame, table: Table) -> DataFrame:
-    return stacked.where(f"table_name = '{table.name}'")
-
-
-def repair_orphans(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Refill rows that users point to but that were never stored, each from the first message that has it.
-
-    Returns every missing key with its number of users and the message, if any, that repaired it.
-    """
-    missing = stage(users_per_key(warehouse, DIMENSIONS).join(stack_keys(warehouse, DIMENSIONS), ROW_ID, "left_anti"))
-    are_few = fits_broadcast(missing, ["row_key"])
-    offers = split_records_as_json(star_records(messages, DIMENSIONS), DIMENSIONS).where(f"verdict = '{STORABLE}'")
-    firsts = first_per_key(narrow_to_keys(offers, missing, "row_key", are_few), ROW_ID, ARRIVAL)
-    findings = stage(missing.join(firsts, ROW_ID, "left"))
-    recovered = findings.where("row_json IS NOT NULL")
-
-    def refill(table: Table) -> None:
-        warehouse.insert(table, rows_from_json(recovered, table), ARRIVAL, are_few)
-
-    run_concurrently(messages.sparkSession, refill, DIMENSIONS)
-    return findings.selectExpr(*ROW_ID, "users", "row_json IS NOT NULL AS repaired", *MESSAGE_ID)
-
-
-def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
-    """Delete users, and the rows that only they point to. Returns the table and key of each deleted row.
-
-    Only tables that lose a row are rewritten. The user table goes last, so that an interrupted run still knows
-    whose rows to delete. Files from earlier runs hold the erased values until `warehouse.superseded()` is purged.
-    """
-    requests = user_ids.selectExpr("user_id", "true AS is_requested").distinct()
-    users = warehouse.read(USER).join(requests, "user_id", "left")
-    holders = held_keys(users, TABLES, keep=["is_requested"]).groupBy(*ROW_ID)
-    unshared = holders.agg(F.expr("every(is_requested IS NOT NULL) AS is_unshared")).where("is_unshared")
-    doomed = stage(stack_keys(warehouse).join(unshared, ROW_ID, "left_semi"))
-
-    def delete_from(table: Table) -> None:
-        keys = _rows_of(doomed, table).selectExpr(f"row_key AS {table.key}")
-        if not keys.isEmpty():
-            warehouse.replace(table, warehouse.read(table).join(keys, table.key, "left_anti"))
-
-    run_concurrently(warehouse.spark, delete_from, DIMENSIONS)
-    delete_from(USER)
-    return doomed
-
-
 def key_map_table(spark: SparkSession, path: str) -> VersionedTable:
     """Each old location and contact key with its new key, and the group of rows that it was merged into."""
     keys = dict.fromkeys(("table_name", "old_key", "survivor_key", "new_key"), "string")
@@ -117,7 +56,7 @@ def rekey(source: Star, target: ParquetWarehouse, key_map_path: str) -> None:
     key_map.replace(_key_map(source))
 
     def translation(table: Table) -> DataFrame:
-        return _rows_of(key_map.read(), table).selectExpr(f"old_key AS {table.key}", "survivor_key", "new_key")
+        return rows_of(key_map.read(), table).selectExpr(f"old_key AS {table.key}", "survivor_key", "new_key")
 
     def merge_rows(table: Table) -> None:
         survivors = source.read(table).join(translation(table).where(f"{table.key} = survivor_key"), table.key)
@@ -131,47 +70,3 @@ def rekey(source: Star, target: ParquetWarehouse, key_map_path: str) -> None:
         target.replace(USER, users)
 
     run_together(target.spark, lambda: merge_rows(LOCATION), lambda: merge_rows(CONTACT), repoint_users)
-
-
-def refresh_ages(source: Star, target: ParquetWarehouse, as_of: date) -> DataFrame:
-    """Recompute ages and years since registration from the stored dates, and return old and new values.
-
-    A row without a date keeps its value. `target` may be the source itself.
-    """
-    formulas = {
-        REGISTER: ("years_since_registration", calendar_years_since("registered_date", as_of)),
-        DATE_OF_BIRTH: ("age", age_on("dob", as_of)),
-    }
-
-    def compare(table: Table) -> DataFrame:
-        column, value = formulas[table]
-        rows = source.read(table).select(F.lit(table.name), table.key, column, F.coalesce(value, column))
-        return rows.toDF(*ROW_ID, "old_value", "new_value")
-
-    def rewrite(table: Table) -> None:
-        column, value = formulas[table]
-        target.replace(table, source.read(table).withColumn(column, F.coalesce(value, column)))
-
-    target.create(list(formulas))
-    changes = stage(union_all(map(compare, formulas)))
-    run_concurrently(target.spark, rewrite, formulas)
-    return changes.selectExpr("*", "old_value IS DISTINCT FROM new_value AS is_changed")
-
-
-def compact(warehouse: ParquetWarehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, tuple[int, int]]:
-    """Rewrite tables of many small files into files of about `target_bytes`, without a shuffle.
-
-    Returns each table's number of files before and after. A table that is compact already is left alone.
-    """
-
-    def file_count(table: Table) -> int:
-        return len(warehouse.read(table).inputFiles())
-
-    def compact_table(table: Table) -> tuple[int, int]:
-        before = file_count(table)
-        wanted = max(1, math.ceil(warehouse.size_in_bytes(table) / target_bytes))
-        if before >= 2 * wanted:
-            warehouse.replace(table, warehouse.read(table).coalesce(wanted))
-        return before, file_count(table)
-
-    return dict(zip((table.name for table in TABLES), run_concurrently(warehouse.spark, compact_table, TABLES)))

@@ -1,6 +1,6 @@
 """Geographic segments learnt from the stored coordinates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import direction, unit_vector
@@ -17,6 +17,7 @@ _SCHEMA = {
     **{f"mean_{axis}": "double" for axis in kmeans.AXES},
     "segment_size": "bigint",
 }
+_DIRECTION_SCHEMA = {"centre_latitude": "double", "centre_longitude": "double"}
 
 
 def _points(locations: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ class GeoSegments:
     """K-means on the sphere, so that places on both sides of the date line can share a segment."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._centres = VersionedTable(spark, path, {**_SCHEMA, "centre_latitude": "double", "centre_longitude": "double"})
+        self._centres = VersionedTable(spark, path, {**_SCHEMA, **_DIRECTION_SCHEMA})
 
     def learn(self, locations: DataFrame, segments: int = 20) -> None:
         """Learn at most `segments` segments from all locations with valid coordinates, and save them."""
@@ -42,8 +43,12 @@ class GeoSegments:
 
     def assign(self, locations: DataFrame) -> DataFrame:
         """Each location with valid coordinates, with its saved segment's number, centre and size when learnt."""
-        centres = self._centres.read()
-        anchors = [(row.anchor_x, row.anchor_y, row.anchor_z) for row in sorted(centres.collect())]
-        assigned = _points(locations).withColumn("segment", kmeans.nearest(anchors) if anchors else F.lit(0))
-        described = assigned.join(F.broadcast(centres), "segment")
-        return described.select("location_id", "segment", "centre_latitude", "centre_longitude", "segment_size")
+        centres = sorted(self._centres.read().collect())
+        anchors = [(centre.anchor_x, centre.anchor_y, centre.anchor_z) for centre in centres]
+
+        def of_segment(name: str) -> Column:
+            values = F.lit([centre[name] for centre in centres]).cast(f"array<{self._centres.schema[name]}>")
+            return F.get(values, "segment").alias(name)
+
+        assigned = _points(locations).withColumn("segment", kmeans.nearest(anchors))
+        return assigned.select("location_id", "segment", *map(of_segment, [*_DIRECTION_SCHEMA, "segment_size"]))

@@ -57,5 +57,5 @@ class KeyFilters:
     def screen(self, messages: DataFrame) -> DataFrame:
         """Each distinct key that messages hold for a table, with `maybe_stored`. False means certainly new."""
         keys = held_keys(decode_messages(messages, [table.key for table in TABLES]), TABLES).dropna().distinct()
-        filters = union_all(saved.read().withColumn("table_name", F.lit(table.name)) for table, saved in self._filters.items())
+        filters = union_all(self._filters[table].read().withColumn("table_name", F.lit(table.name)) for table in TABLES)
         return bloom.probe_filters(keys, "row_key", filters, "table_name", "maybe_stored")

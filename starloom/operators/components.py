@@ -5,33 +5,39 @@ of steps grows with the logarithm of a component's size, not with the length of
 adds edges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup
+from starloom.operators.skew import hot_hashes, lookup
 from starloom.sources.folders import Scratch
 
 
-def _with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
-    return lookup(arcs, arcs.groupBy("node").agg(F.min("other").alias("smallest")), ["node"], "inner")
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+
+
+def _with_smallest_neighbour(arcs: DataFrame, hubs: Sequence[int]) -> DataFrame:
+    return lookup(arcs, arcs.groupBy("node").agg(F.min("other").alias("smallest")), ["node"], "inner", hubs)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node in its neighbourhood."""
-    arcs = _with_smallest_neighbour(edges.selectExpr("stack(2, high, low, low, high) AS (node, other)"))
+    arcs = _with_smallest_neighbour(_both_ways(edges), hubs)
     return arcs.where("other > node").selectExpr("other AS high", "least(node, smallest) AS low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    arcs = _with_smallest_neighbour(edges.selectExpr("high AS node", "low AS other"))
+    arcs = _with_smallest_neighbour(edges.selectExpr("high AS node", "low AS other"), hubs)
     return arcs.selectExpr("IF(other = smallest, node, other) AS high", "smallest AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(F.expr("any(other < node) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -41,5 +47,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.stage(edges)
     while not _are_stars(edges):
-        edges = scratch.stage(_small_star(scratch.stage(_large_star(edges))))
+        # A large-star step gives no node more smaller neighbours than it had, so both steps meet the same hubs.
+        [hubs] = hot_hashes(_both_ways(edges), [["node"]])
+        edges = scratch.stage(_small_star(_large_star(edges, hubs), hubs))
     return edges.selectExpr("high AS node", "low AS root")

@@ -3,14 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import open_envelope, parse_enveloped, skeleton, skeleton_members, skeleton_type
-from starloom.runtime import computed_once
+from starloom.functions.barriers import computed_once, unpacked
+from starloom.functions.json_shapes import skeleton, skeleton_members, skeleton_type
+from starloom.functions.json_text import END_MARKER, open_envelope, parse_enveloped
+
+
+def _with_envelope(rows: DataFrame, text: Column, layout: dict) -> DataFrame:
+    return rows.withColumn("_text", text).withColumn("_envelope", parse_enveloped(F.col("_text"), layout)).drop("_text")
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, layout: dict) -> DataFrame:
     """Add the struct that `text` holds; null unless it is exactly one JSON object that fits the layout."""
-    parsed = rows.withColumn("_text", text).withColumn("_envelope", parse_enveloped(F.col("_text"), layout))
-    return parsed.withColumn(name, computed_once(open_envelope("_envelope"))).drop("_text", "_envelope")
+    parsed = _with_envelope(rows, text, layout)
+    return parsed.withColumn(name, computed_once(open_envelope("_envelope"))).drop("_envelope")
+
+
+def with_parsed_fields(rows: DataFrame, text: Column, layout: dict) -> DataFrame:
+    """As `with_parsed`, with a column for each top-level field in place of the struct."""
+    parsed = _with_envelope(rows, text, layout)
+    return parsed.select("*", unpacked(open_envelope("_envelope"))).drop("_envelope", END_MARKER)
 
 
 def with_skeletons(rows: DataFrame, text: Column) -> DataFrame:

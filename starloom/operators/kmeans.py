@@ -5,12 +5,15 @@ they are partitioned. The starting centres come from a grid summary of bounded s
 or two of Lloyd's algorithm to run over all points, each as one aggregation.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Point = tuple[float, ...]
+
 AXES = ("x", "y", "z")
 _MAX_SEED_CELLS = 20_000
 _CELLS_PER_SPREAD = 32
@@ -22,13 +25,15 @@ _SEED_STEPS = 30
 class Cluster:
     """The points nearest to `anchor`: how many they are, and their `mean`."""
 
-    anchor: tuple[float, ...]
-    mean: tuple[float, ...]
+    anchor: Point
+    mean: Point
     size: int
 
 
-def nearest(centres) -> Column:
-    """The index of the centre nearest to a point; the lowest of several equally near."""
+def nearest(centres: Sequence[Point]) -> Column:
+    """The index of the centre nearest to a point: the lowest of several equally near, and null if there is none."""
+    if not centres:
+        return F.lit(None).cast("int")
     scores = ", ".join(f"{(x * x + y * y + z * z) / 2}D - (x * {x}D + y * {y}D + z * {z}D)" for x, y, z in centres)
     return F.expr(f"int(array_position(array({scores}), array_min(array({scores})))) - 1")
 
@@ -68,7 +73,7 @@ def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return centres
 
 
-def _starting_centres(cells: np.ndarray, k: int) -> list[tuple[float, ...]]:
+def _starting_centres(cells: np.ndarray, k: int) -> list[Point]:
     weights, places = cells[:, 0], cells[:, 1:] / cells[:, :1]
     random = np.random.default_rng(0)
     seedings = (_seed(places, weights, k, random) for _ in range(_SEEDINGS))
@@ -76,13 +81,13 @@ def _starting_centres(cells: np.ndarray, k: int) -> list[tuple[float, ...]]:
     return sorted(map(tuple, best.tolist()))
 
 
-def _assign(points: DataFrame, anchors: list[tuple[float, ...]]) -> list[Cluster]:
+def _assign(points: DataFrame, anchors: list[Point]) -> list[Cluster]:
     totals = sorted(points.groupBy(nearest(anchors).alias("number")).agg(*_totals()).collect())
     return [Cluster(anchors[row.number], tuple(row[axis] / row.size for axis in AXES), row.size) for row in totals]
 
 
 def fit(points: DataFrame, k: int, max_misplaced: float = 0.005) -> list[Cluster]:
-    """At most `k` clusters of staged points, of which at most `max_misplaced` are nearer to another's mean."""
+    """At most `k` clusters of cached points, of which at most `max_misplaced` are nearer to another's mean."""
     cells = _grid_summary(points)
     if not len(cells):
         return []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json_text import strict_int, to_json_object
 from starloom.model import ARRIVAL, MESSAGE_ID, MESSAGE_SCHEMA, PROFILE_FIELDS
-from starloom.operators.documents import with_parsed
+from starloom.operators.documents import with_parsed_fields
 from starloom.operators.skew import fits_broadcast
 
 
@@ -29,8 +29,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = PROFILE_FIELDS)
     """
     integers = [name for name in fields if MESSAGE_SCHEMA[name] == "int"]
     layout = {name: "variant" if name in integers else "string" for name in fields}
-    parsed = with_parsed(messages, "_value", utf8_text("msg_value"), layout)
-    decoded = parsed.selectExpr("*", "_value.*").drop("_value", "_end")
+    decoded = with_parsed_fields(messages, utf8_text("msg_value"), layout)
     return decoded.withColumns({name: strict_int(name) for name in integers})
 
 
@@ -74,6 +73,6 @@ def saved_positions(commits: DataFrame) -> DataFrame:
 def with_start_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Add the saved position of each message's partition as `start_offset`; null if it has none."""
     positions = saved_positions(commits)
-    if fits_broadcast(positions, ["msg_partition"]):
+    if fits_broadcast(positions):
         positions = F.broadcast(positions)
     return messages.join(positions, "msg_partition", "left")

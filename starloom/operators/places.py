@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, in_range, parse_degrees
+from starloom.functions.barriers import unpacked
+from starloom.functions.geo import DEGREE_LIMITS, in_range, parse_degrees
 
 
 def with_degrees(rows: DataFrame) -> DataFrame:
     """Add `latitude` and `longitude` as numbers, null where the coordinate text is none."""
-    return rows.withColumns({name: parse_degrees(F.col(f"coordinates_{name}")) for name in ("latitude", "longitude")})
+    degrees = (parse_degrees(F.col(f"coordinates_{axis}")).alias(axis) for axis in DEGREE_LIMITS)
+    return rows.select("*", unpacked(F.struct(*degrees)))
 
 
 def with_valid_coordinates(rows: DataFrame) -> DataFrame:
-    """The rows whose coordinate texts are numbers in range, with those as `latitude` and `longitude`."""
-    return with_degrees(rows).where(in_range("latitude", MAX_LATITUDE) & in_range("longitude", MAX_LONGITUDE))
+    """The rows whose coordinate texts are numbers in range, with those as `latitude` and `longitude`.
+
+    The others become null before they are dropped, as the optimizer may evaluate a later cast ahead of the filter.
+    """
+    valid = {axis: F.when(in_range(axis, limit), F.col(axis)) for axis, limit in DEGREE_LIMITS.items()}
+    return with_degrees(rows).withColumns(valid).dropna(subset=list(valid))

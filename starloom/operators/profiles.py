@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.barriers import unpacked
 from starloom.functions.dates import calendar_years_since, producer_instant, utc_day
 from starloom.functions.keys import surrogate_key
 from starloom.functions.text import join_words
@@ -76,7 +77,8 @@ def key_sources() -> dict[str, Column]:
 
 def flatten_profiles(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     """Add the 28 flat fields of the nested `profile` column. A missing leaf gives null."""
-    copied = rows.selectExpr("*", *(f"profile.{path} AS {name}" for name, path in COPIED_FIELDS.items()))
+    fields = ", ".join(f"profile.{path} AS {name}" for name, path in COPIED_FIELDS.items())
+    copied = rows.select("*", unpacked(F.expr(f"struct({fields})")))
     street = join_words("profile.location.street.number", "profile.location.street.name")
     tenure = calendar_years_since(utc_day(producer_instant(F.col("registered_date"))), as_of)
     keys = {name: surrogate_key(source) for name, source in key_sources().items()}

@@ -1,4 +1,8 @@
-"""Cutting an ordering into ranges of about equal size, without sorting the rows."""
+"""Cutting an ordering into ranges of about equal size, without sorting the rows.
+
+The cuts come from a sample, as those of `repartitionByRange` do. Unlike those they are fixed values, so the
+range of a row is the same in every plan and every retry that computes it.
+"""
 
 from collections.abc import Sequence
 
@@ -12,14 +16,14 @@ _SEED = 7
 def position(rows: DataFrame, order: Sequence[str]) -> Column:
     """Non-null integer and timestamp columns as one array of integers that sorts as they do."""
     types = dict(rows.dtypes)
-    parts = (f"unix_micros({name})" if types[name] == "timestamp" else f"CAST({name} AS bigint)" for name in order)
+    parts = (f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order)
     return F.expr(f"array({', '.join(parts)})")
 
 
-def sample_rows(rows: DataFrame, size: int) -> list[Row]:
-    """About `size` rows, drawn evenly from all of them, and never more than twice as many."""
-    fraction = min(1.0, size / max(1, rows.count()))
-    return rows.sample(fraction, _SEED).orderBy(F.expr("hash(*)")).limit(2 * size).collect()
+def sample_rows(rows: DataFrame, row_count: int, size: int) -> list[Row]:
+    """About `size` of the `row_count` rows, drawn evenly from all of them, and never more than twice as many."""
+    drawn = rows.sample(min(1.0, size / max(1, row_count)), _SEED)
+    return drawn.orderBy(F.hash(*rows.columns)).limit(2 * size).collect()
 
 
 def cut_points(sample: Sequence[Position], ranges: int) -> list[Position]:

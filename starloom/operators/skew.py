@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows, and guarded broadcasts."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcasts of a measured size."""
 
 from collections.abc import Sequence
 
@@ -41,23 +41,24 @@ def lookup(
     copied to each. The salt is a hash of the whole row, so a retried task deals its rows the same way.
     Without `hot`, which takes the result of `hot_hashes`, `rows` is read once more to find the hot keys.
     """
+    parts = split_count(rows.sparkSession)
     is_hot = has_hash(key, hot_hashes(rows, [key])[0] if hot is None else hot)
-    salts = F.when(is_hot, split_count(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.expr("hash(*)"), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.expr(f"pmod(hash(*), {parts})")).otherwise(0))
+    salts = F.when(is_hot, F.expr(f"sequence(0, {parts - 1})")).otherwise(F.expr("array(0)"))
+    return salted.join(table.withColumn("_salt", F.explode(salts)), [*key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame, columns: Sequence[str]) -> bool:
-    """Measure whether each of the named columns is small enough to broadcast."""
-    sizes = (f"sum(octet_length(CAST({name} AS string)) + {_HASH_ENTRY_BYTES})" for name in columns)
-    return all((size or 0) <= MAX_BROADCAST_BYTES for size in rows.selectExpr(*sizes).first())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether `rows` are small enough to send to every executor."""
+    sizes = " + ".join(f"zeroifnull(octet_length(string({name})))" for name in rows.columns)
+    return (rows.selectExpr(f"sum({sizes} + {_HASH_ENTRY_BYTES})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str, batch_is_small: bool) -> DataFrame:
-    """At least those rows of a large `table` whose key occurs in `batch`, without shuffling the table.
+def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a large `table` whose key occurs in a cached or staged `batch`, without a shuffle.
 
-    If `fits_broadcast` found the batch small, the other rows are dropped while the table is scanned,
-    so that what follows costs in proportion to the batch. Otherwise the table is returned whole.
+    If the batch's keys fit a broadcast, the other rows are dropped while the table is scanned, so that what
+    follows costs in proportion to the batch. Otherwise the table is returned whole.
     """
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi") if batch_is_small else table
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table

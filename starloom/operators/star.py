@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.barriers import unpacked
 from starloom.functions.dates import stored_day
 from starloom.model import ARRIVAL, DATE_FIELDS, DIMENSIONS, PROFILE_FIELDS, RECORD_SCHEMA, TABLES, USER, Table, ddl
 from starloom.operators.messages import decode_messages
@@ -48,13 +49,17 @@ def verdict(*tables: Table) -> Column:
 
 def storable(records: DataFrame, *tables: Table) -> DataFrame:
     """The records that all of `tables` can take."""
-    return records.where(f"{_verdict_sql(tables)} = '{STORABLE}'")
+    return records.where(verdict(*tables) == STORABLE)
+
+
+def _row_id(table: Table) -> list[str]:
+    return [f"'{table.name}' AS table_name", f"{table.key} AS row_key"]
 
 
 def _wide_row(table: Table) -> list[str]:
     """A table's row in the layout that all tables share: its name, its key and the 28 fields."""
-    fields = [name if name in table.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in RECORD_SCHEMA.items()]
-    return [f"'{table.name}' AS table_name", f"{table.key} AS row_key", *fields]
+    fields = [name if name in table.columns else f"{kind}(NULL) AS {name}" for name, kind in RECORD_SCHEMA.items()]
+    return [*_row_id(table), *fields]
 
 
 def _one_row_each(records: DataFrame, rows: Iterable[Sequence[str]]) -> DataFrame:
@@ -71,49 +76,42 @@ def split_records_as_json(records: DataFrame, tables: Sequence[Table] = TABLES)
     """One row per record and table: `table_name`, `row_key`, `verdict` and the row as `row_json`."""
 
     def row(table: Table) -> list[str]:
-        return [
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS row_key",
-            f"{_verdict_sql([table])} AS verdict",
-            f"to_json(struct({', '.join(table.columns)})) AS row_json",
-        ]
+        row_json = f"to_json(struct({', '.join(table.columns)})) AS row_json"
+        return [*_row_id(table), f"{_verdict_sql([table])} AS verdict", row_json]
 
     return _one_row_each(records, map(row, tables))
 
 
+def rows_of(stacked: DataFrame, table: Table) -> DataFrame:
+    """One table's share of rows that have a `table_name`."""
+    return stacked.where(f"table_name = '{table.name}'")
+
+
 def rows_from_json(rows: DataFrame, table: Table) -> DataFrame:
     """One table's share of `split_records_as_json` rows, with its columns and types restored."""
     row = F.from_json("row_json", ddl(table.schema))
-    return rows.where(f"table_name = '{table.name}'").select(*ARRIVAL, F.inline(F.array(row)))
+    return rows_of(rows, table).select(*ARRIVAL, unpacked(row))
 
 
 def refused_rows(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The rows that their table cannot take, as JSON and with the verdict as `reason`."""
-    suspects = records.where(f"{_verdict_sql(tables)} <> '{STORABLE}'")
+    suspects = records.where(verdict(*tables) != STORABLE)
     rows = split_records_as_json(suspects, tables)
     return rows.where(f"verdict <> '{STORABLE}'").withColumnRenamed("verdict", "reason")
 
 
 def violations(records: DataFrame) -> DataFrame:
     """One row for each null key and each over-long value, per record and table."""
-
-    def check(table: Table, column: str, broken: str, violation: str, length: str = "NULL", width: str = "NULL"):
-        return [
-            f"'{table.name}' AS table_name",
-            f"'{column}' AS column_name",
-            f"IF({broken}, '{violation}', NULL) AS violation",
-            f"CAST({length} AS int) AS actual_length",
-            f"CAST({width} AS int) AS max_length",
-        ]
-
     checks = []
     for table in TABLES:
-        checks.append(check(table, table.key, f"{table.key} IS NULL", "null_key"))
+        checks.append(f"{table.key} IS NULL, '{table.name}', '{table.key}', 'null_key', NULL, NULL")
         for field in table.text_fields:
-            length = f"char_length({field.name})"
-            checks.append(check(table, field.name, f"{length} > {field.width}", "value_too_long", length, str(field.width)))
-    suspects = records.where(f"{_verdict_sql(TABLES)} <> '{STORABLE}'")
-    return _one_row_each(suspects, checks).where("violation IS NOT NULL")
+            length, width = f"char_length({field.name})", field.width
+            checks.append(f"{length} > {width}, '{table.name}', '{field.name}', 'value_too_long', {length}, {width}")
+    names = "is_broken, table_name, column_name, violation, actual_length, max_length"
+    suspects = records.where(verdict(*TABLES) != STORABLE)
+    checked = suspects.selectExpr(*ARRIVAL, f"stack({len(checks)}, {', '.join(checks)}) AS ({names})")
+    return checked.where("is_broken").drop("is_broken")
 
 
 def stack_tables(star: Star, extra: Sequence[str] = ()) -> DataFrame:
@@ -123,9 +121,7 @@ def stack_tables(star: Star, extra: Sequence[str] = ()) -> DataFrame:
 
 def stack_keys(star: Star, tables: Sequence[Table] = TABLES, extra: Sequence[str] = ()) -> DataFrame:
     """`table_name`, `row_key` and the `extra` columns of each stored row."""
-    return union_all(
-        star.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_key", *extra) for table in tables
-    )
+    return union_all(star.read(table).selectExpr(*_row_id(table), *extra) for table in tables)
 
 
 def held_keys(rows: DataFrame, tables: Sequence[Table], keep: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, in_range, parse_degrees
+from starloom.functions.barriers import computed_once
+from starloom.functions.geo import DEGREE_LIMITS, in_range, parse_degrees
 from starloom.functions.text import any_null, has_at_sign, null_names
 from starloom.model import REQUIRED_FIELDS
 from starloom.operators.profiles import flatten_profiles, parse_responses
-from starloom.runtime import computed_once
 
 
 class Rule(NamedTuple):
@@ -42,9 +42,10 @@ def age_rules() -> list[Rule]:
 def coordinate_rules() -> list[Rule]:
     """Latitude, then longitude, must be a number within its range, ends included."""
     rules = []
-    for name, limit in (("coordinates_latitude", MAX_LATITUDE), ("coordinates_longitude", MAX_LONGITUDE)):
-        degrees = parse_degrees(F.col(name))
-        rules.append(Rule("unparseable_coordinates", F.isnotnull(name) & F.isnull(degrees)))
+    for axis, limit in DEGREE_LIMITS.items():
+        text = F.col(f"coordinates_{axis}")
+        degrees = parse_degrees(text)
+        rules.append(Rule("unparseable_coordinates", F.isnotnull(text) & F.isnull(degrees)))
         rules.append(Rule("invalid_coordinates", ~in_range(degrees, limit)))
     return rules
 
@@ -82,8 +83,10 @@ def judge_responses(responses: DataFrame, as_of: date | None = None) -> DataFram
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The judged rows that broke no rule."""
     return judged.where("reject_reason IS NULL")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """The judged rows that have a `reject_reason`."""
     return judged.where("reject_reason IS NOT NULL")

@@ -44,7 +44,8 @@ def _used_relations(statement: str) -> dict[str, str]:
 def with_shared_sql(statement: str) -> str:
     """A statement preceded by the definitions of the `shared_sql` relations that it reads."""
     relations = _used_relations(statement) | {"result": statement}
-    return "WITH " + ",\n".join(f"{name} AS (\n{text.strip()}\n)" for name, text in relations.items()) + "\nSELECT * FROM result"
+    definitions = ",\n".join(f"{name} AS (\n{text.strip()}\n)" for name, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM result"
 
 
 def equivalent_sql(query: Query) -> str | None:

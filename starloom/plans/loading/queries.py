@@ -1,14 +1,14 @@
 """The producer, the consumer and the batch loads, each run to its end and read back."""
 
-import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.jobs.exports import republish
 from starloom.jobs.load import account_for_backfill, backfill, merge_backlog
 from starloom.model import (
-    ARRIVAL,
     CONTACT,
     DATE_OF_BIRTH,
     DIMENSIONS,
@@ -29,7 +29,7 @@ from starloom.runtime import run_concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import stage, work_folder
 from starloom.sources.jdbc import JdbcWarehouse, embedded_database
-from starloom.sources.replay import Replay, run_in_instalments
+from starloom.sources.replay import run_in_instalments
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.archive import read_archive, received_log, start_archive, start_resumed_reader
@@ -53,24 +53,25 @@ def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     responses at most. Each message is returned with the number of the run that published it.
     """
     data, work = Dataset(spark, data_dir), work_folder(spark)
-    responses, topic = data.responses(), FolderTopic(spark, f"{work}/topic")
     max_files = spark.sparkContext.defaultParallelism
-    replay = Replay(responses, ["response_id"], rows_per_file=math.ceil(responses.count() / (4 * max_files)))
+    replay, topic = data.response_replay(files=4 * max_files), FolderTopic(spark, f"{work}/topic")
     run_starts = []
     for _ in range(replay.instalments + 1):
         replay.land_next()
-        run_starts.append(spark.sql("SELECT unix_millis(current_timestamp())").first()[0])
-        start_producer(replay.stream(max_files), topic, f"{work}/rejects", f"{work}/progress", data.as_of).awaitTermination()
+        run_starts.append(time.time_ns() // 1_000_000)
+        responses = replay.stream(max_files)
+        start_producer(responses, topic, f"{work}/rejects", f"{work}/progress", data.as_of).awaitTermination()
     run_number = " + ".join(f"int(unix_millis(msg_timestamp) >= {start})" for start in run_starts)
     fields = ("user_id", "email", "nationality")
-    return decode_messages(topic.read(), fields).selectExpr("source_id AS response_id", *fields, f"{run_number} AS run_number")
+    published = decode_messages(topic.read(), fields)
+    return published.selectExpr("source_id AS response_id", *fields, f"{run_number} AS run_number")
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into six empty tables, and return all their rows."""
-    work = work_folder(spark)
+    data, work = Dataset(spark, data_dir), work_folder(spark)
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
-    start_consumer(Dataset(spark, data_dir).message_stream(), warehouse, f"{work}/refusals", f"{work}/progress").awaitTermination()
+    start_consumer(data.message_stream(), warehouse, f"{work}/refusals", f"{work}/progress").awaitTermination()
     return stack_tables(warehouse)
 
 
@@ -142,7 +143,8 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse", lineage=MESSAGE_ID_SCHEMA)
     warehouse.copy_from(data)
     merge_backlog(data.messages(), warehouse, f"{work}/quarantine")
-    return stack_tables(warehouse, MESSAGE_ID).where("msg_offset IS NOT NULL").selectExpr(*ROW_ID, *MESSAGE_ID, *PROFILE_FIELDS)
+    added = stack_tables(warehouse, MESSAGE_ID).where("msg_offset IS NOT NULL")
+    return added.selectExpr(*ROW_ID, *MESSAGE_ID, *PROFILE_FIELDS)
 
 
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,16 +165,20 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, in three runs, into an embedded database that enforces the keys, and read it back."""
-    replay, work = Replay(Dataset(spark, data_dir).messages(), ARRIVAL), work_folder(spark)
+    replay, work = Dataset(spark, data_dir).message_replay(), work_folder(spark)
     with embedded_database(spark) as url:
         database = JdbcWarehouse(spark, url)
-        run_in_instalments(lambda: start_consumer(replay.stream(), database, f"{work}/refusals", f"{work}/progress"), replay)
+
+        def start() -> StreamingQuery:
+            return start_consumer(replay.stream(), database, f"{work}/refusals", f"{work}/progress")
+
+        run_in_instalments(start, replay)
         return stage(stack_tables(database))
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic, undecoded, in two runs, and return the archive."""
-    replay, work = Replay(Dataset(spark, data_dir).envelopes(), ARRIVAL, instalments=2), work_folder(spark)
+    replay, work = Dataset(spark, data_dir).message_replay(instalments=2), work_folder(spark)
     run_in_instalments(lambda: start_archive(replay.stream(), f"{work}/archive", f"{work}/progress"), replay)
     return read_archive(spark, f"{work}/archive")
 
@@ -180,12 +186,14 @@ def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer receives when it resumes from the saved positions."""
     data, work = Dataset(spark, data_dir), work_folder(spark)
-    start_resumed_reader(data.message_stream(), data.commits(), f"{work}/received", f"{work}/progress").awaitTermination()
-    return received_log(spark, f"{work}/received").read().select(*MESSAGE_ID, "msg_timestamp", "user_id", "start_offset")
+    received = f"{work}/received"
+    start_resumed_reader(data.message_stream(), data.commits(), received, f"{work}/progress").awaitTermination()
+    return received_log(spark, received).read().select(*MESSAGE_ID, "msg_timestamp", "user_id", "start_offset")
 
 
 def warehouse_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored profile to a new topic, and decode it again with its number of fields."""
     topic = FolderTopic(spark, work_folder(spark))
     republish(Dataset(spark, data_dir), topic)
-    return decode_messages(topic.read()).selectExpr(*PROFILE_FIELDS, "size(json_object_keys(string(msg_value))) AS field_count")
+    field_count = "size(json_object_keys(string(msg_value))) AS field_count"
+    return decode_messages(topic.read()).selectExpr(*PROFILE_FIELDS, field_count)

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import ARRIVAL, MESSAGE_ID, USER
+from starloom.model import MESSAGE_ID, USER
 from starloom.runtime import run_together
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import work_folder
-from starloom.sources.replay import Replay, run_in_instalments
-from starloom.streaming import monitors
+from starloom.sources.replay import run_in_instalments
 from starloom.streaming.deliveries import read_deliveries, start_delivery_matching
 from starloom.streaming.resends import passed_log, start_resend_filter
+from starloom.streaming.sessions import session_table, start_activity_sessions
 from starloom.streaming.sightings import sighting_log, start_sightings
+from starloom.streaming.windows import reject_rate_table, signup_table, start_reject_rate, start_signup_windows
 
 
 def _result_and_progress(spark: SparkSession) -> tuple[str, str]:
@@ -20,31 +21,31 @@ def _result_and_progress(spark: SparkSession) -> tuple[str, str]:
 
 def stream_signup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, users and mean age per hour and nationality."""
-    replay = Replay(Dataset(spark, data_dir).messages(), ARRIVAL)
+    replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
-    run_in_instalments(lambda: monitors.start_signup_windows(replay.stream(), result, progress), replay)
-    return monitors.signup_table(spark, result).read()
+    run_in_instalments(lambda: start_signup_windows(replay.stream(), result, progress), replay)
+    return signup_table(spark, result).read()
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer's reject rate over sliding ten-minute windows, with alerts where the feed goes bad."""
-    replay = Replay(Dataset(spark, data_dir).responses(), ["response_id"])
+    replay = Dataset(spark, data_dir).response_replay()
     result, progress = _result_and_progress(spark)
-    run_in_instalments(lambda: monitors.start_reject_rate(replay.stream(), result, progress), replay)
-    return monitors.reject_rate_table(spark, result).read()
+    run_in_instalments(lambda: start_reject_rate(replay.stream(), result, progress), replay)
+    return reject_rate_table(spark, result).read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's traffic cut into sessions at silences of over five minutes."""
-    replay = Replay(Dataset(spark, data_dir).envelopes(), ARRIVAL)
+    replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
-    run_in_instalments(lambda: monitors.start_activity_sessions(replay.stream(), result, progress), replay)
-    return monitors.session_table(spark, result).read()
+    run_in_instalments(lambda: start_activity_sessions(replay.stream(), result, progress), replay)
+    return session_table(spark, result).read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when redeliveries and resends within five minutes are dropped."""
-    replay = Replay(Dataset(spark, data_dir).envelopes(), ARRIVAL)
+    replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
     run_in_instalments(lambda: start_resend_filter(replay.stream(), result, progress), replay)
     return passed_log(spark, result).read().select(*MESSAGE_ID, "msg_timestamp", "user_id")
@@ -53,7 +54,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_vs_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message labelled as that of a known user, a new one or a repeat, with the user's running count."""
     data = Dataset(spark, data_dir)
-    replay = Replay(data.messages(), ARRIVAL)
+    replay = data.message_replay()
     result, progress = _result_and_progress(spark)
     run_in_instalments(lambda: start_sightings(replay.stream(), data.read(USER), result, progress), replay)
     return sighting_log(spark, result).read().drop("msg_timestamp")
@@ -62,9 +63,7 @@ def stream_new_vs_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid response with its user's first message within ten minutes, or with none."""
     data = Dataset(spark, data_dir)
-    responses, messages = run_together(
-        spark, lambda: Replay(data.responses(), ["response_id"]), lambda: Replay(data.messages(), ARRIVAL)
-    )
+    responses, messages = run_together(spark, data.response_replay, data.message_replay)
     result, progress = _result_and_progress(spark)
     run_in_instalments(
         lambda: start_delivery_matching(responses.stream(), messages.stream(), result, progress), responses, messages

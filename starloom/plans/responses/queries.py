@@ -34,7 +34,8 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of every response with its verdict, including those that the producer skips."""
     judged = judge_profiles(flatten_profiles(all_profiles(Dataset(spark, data_dir).responses())))
-    return judged.select("response_id", "result_index", "user_id", "nationality", "street", "postcode", "email", "reject_reason")
+    shown = ("user_id", "nationality", "street", "postcode", "email")
+    return judged.select("response_id", "result_index", *shown, "reject_reason")
 
 
 def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import consumer_instant
 from starloom.functions.text import any_null, null_names
@@ -21,10 +22,18 @@ from starloom.model import (
 )
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import decode_messages
-from starloom.operators.star import ROW_ID, STORABLE, split_records, stack_keys, star_records, violations, with_stored_dates
+from starloom.operators.star import (
+    ROW_ID,
+    STORABLE,
+    split_records,
+    stack_keys,
+    star_records,
+    violations,
+    with_stored_dates,
+)
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import work_folder
-from starloom.sources.replay import Replay, run_in_instalments
+from starloom.sources.replay import run_in_instalments
 from starloom.sources.tables import BatchLog
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.batches import start_batches
@@ -35,8 +44,8 @@ def subscribe_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a subscriber is delivered, undecoded. Lost offsets are passed over."""
     work = work_folder(spark)
     delivered = BatchLog(spark, f"{work}/delivered", TOPIC_SCHEMA)
-    messages = Dataset(spark, data_dir).topic().stream()
-    start_batches(messages, lambda batch: delivered.append(batch.rows, batch.name), f"{work}/progress").awaitTermination()
+    messages, checkpoint = Dataset(spark, data_dir).topic().stream(), f"{work}/progress"
+    start_batches(messages, lambda batch: delivered.append(batch.rows, batch.name), checkpoint).awaitTermination()
     return delivered.read()
 
 
@@ -48,7 +57,8 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two dates of each delivery as the days that are stored."""
-    return with_stored_dates(decode_messages(Dataset(spark, data_dir).messages(), DATE_FIELDS)).select(*MESSAGE_ID, *DATE_FIELDS)
+    dates = decode_messages(Dataset(spark, data_dir).messages(), DATE_FIELDS)
+    return with_stored_dates(dates).select(*MESSAGE_ID, *DATE_FIELDS)
 
 
 def _offered_rows(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -94,7 +104,8 @@ def key_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that are too narrow for some messages: for how many, and the width that would fit them all."""
-    too_long = violations(star_records(Dataset(spark, data_dir).messages())).where("violation = 'value_too_long'").distinct()
+    records = star_records(Dataset(spark, data_dir).messages())
+    too_long = violations(records).where("violation = 'value_too_long'").distinct()
     columns = too_long.groupBy("table_name", "column_name", "max_length")
     return columns.agg(F.count("*").alias("messages"), F.max("actual_length").alias("longest_text"))
 
@@ -108,7 +119,11 @@ def key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty user table after the topic was appended to it batch by batch, with a restart before each."""
-    replay, work = Replay(Dataset(spark, data_dir).messages(), ARRIVAL), work_folder(spark)
+    replay, work = Dataset(spark, data_dir).message_replay(), work_folder(spark)
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
-    run_in_instalments(lambda: start_consumer(replay.stream(), warehouse, f"{work}/refusals", f"{work}/progress", [USER]), replay)
+
+    def start() -> StreamingQuery:
+        return start_consumer(replay.stream(), warehouse, f"{work}/refusals", f"{work}/progress", [USER])
+
+    run_in_instalments(start, replay)
     return warehouse.read(USER)

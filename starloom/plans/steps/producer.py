@@ -11,6 +11,7 @@ from starloom.operators import validation
 from starloom.operators.messages import message_value
 from starloom.operators.places import with_degrees
 from starloom.operators.profiles import first_profiles, flatten_profiles
+from starloom.operators.validation import passing
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import work_folder
 from starloom.sources.topics import FolderTopic
@@ -36,7 +37,8 @@ def street_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three keys that stand for a single text, each beside that text."""
-    return _profiles(spark, data_dir).select("response_id", "dob", "dob_id", "registered_date", "registered_id", "phone", "contact_id")
+    texts_and_keys = ("dob", "dob_id", "registered_date", "registered_id", "phone", "contact_id")
+    return _profiles(spark, data_dir).select("response_id", *texts_and_keys)
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,22 +70,22 @@ def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that the completeness rule lets through."""
-    return validation.passing(_profiles(spark, data_dir), validation.completeness_rules()).select("response_id", "user_id")
+    return passing(_profiles(spark, data_dir), validation.completeness_rules()).select("response_id", "user_id")
 
 
 def filter_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that the age rule lets through. A null age is left to the completeness rule."""
-    return validation.passing(_profiles(spark, data_dir), validation.age_rules()).select("response_id", "age")
+    return passing(_profiles(spark, data_dir), validation.age_rules()).select("response_id", "age")
 
 
 def filter_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that the coordinate rules let through. A null is left to the completeness rule."""
-    return validation.passing(_profiles(spark, data_dir), validation.coordinate_rules()).select("response_id", *_COORDINATES)
+    return passing(_profiles(spark, data_dir), validation.coordinate_rules()).select("response_id", *_COORDINATES)
 
 
 def filter_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that the email rule lets through. A null email is left to the completeness rule."""
-    return validation.passing(_profiles(spark, data_dir), validation.email_rules()).select("response_id", "email")
+    return passing(_profiles(spark, data_dir), validation.email_rules()).select("response_id", "email")
 
 
 def isolate_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs import upkeep
+from starloom.jobs.ages import refresh_ages
 from starloom.jobs.current_profiles import CurrentProfiles
+from starloom.jobs.erasure import erase_users
+from starloom.jobs.rekeying import key_map_table, rekey
+from starloom.jobs.repair import repair_orphans
 from starloom.jobs.summaries import KeyFilters
 from starloom.model import LOGIN, PROFILE_FIELDS, USER
 from starloom.operators.messages import erasure_requests
@@ -55,26 +58,26 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill missing rows from the topic, and tell for each missing key whether that worked."""
     data = Dataset(spark, data_dir)
-    return upkeep.repair_orphans(data.messages(), _writable_copy(data))
+    return repair_orphans(data.messages(), _writable_copy(data))
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users that tombstones name, and list the deleted rows."""
     data = Dataset(spark, data_dir)
-    return upkeep.erase_users(erasure_requests(data.envelopes()), _writable_copy(data))
+    return erase_users(erasure_requests(data.envelopes()), _writable_copy(data))
 
 
 def rekey_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move addresses and contacts to stable keys, repoint the users, and return the map from old keys to new."""
     work = work_folder(spark)
-    upkeep.rekey(Dataset(spark, data_dir), ParquetWarehouse(spark, f"{work}/warehouse"), f"{work}/key_map")
-    return upkeep.key_map_table(spark, f"{work}/key_map").read()
+    rekey(Dataset(spark, data_dir), ParquetWarehouse(spark, f"{work}/warehouse"), f"{work}/key_map")
+    return key_map_table(spark, f"{work}/key_map").read()
 
 
 def refresh_age_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored ages and years since registration up to the dataset's date, with old and new values."""
     data = Dataset(spark, data_dir)
-    return upkeep.refresh_ages(data, ParquetWarehouse(spark, work_folder(spark)), data.as_of)
+    return refresh_ages(data, ParquetWarehouse(spark, work_folder(spark)), data.as_of)
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,29 +67,32 @@ def largest_cities(star: Star, per_country: int = 10) -> DataFrame:
 
 
 def users_per_cell(star: Star) -> DataFrame:
-    """Users and addresses per cell of one degree. The total is a window over at most 64,800 cells."""
+    """Users and addresses per cell of one degree, with the cell's share of all users on the map."""
     places = with_valid_coordinates(star.read(LOCATION)).selectExpr(
         "location_id",
         f"int(floor(least(latitude, {MAX_LATITUDE - 1}))) AS cell_latitude",
         f"int(floor(least(longitude, {MAX_LONGITUDE - 1}))) AS cell_longitude",
     )
     cells = _users_by(star, LOCATION).join(places, "location_id").groupBy("cell_latitude", "cell_longitude")
-    counts = cells.agg(F.sum("users").alias("users"), F.count("*").alias("locations"))
-    return counts.selectExpr("*", "users / sum(users) OVER () AS user_share")
+    counts = stage(cells.agg(F.sum("users").alias("users"), F.count("*").alias("locations")))
+    return counts.withColumn("user_share", F.col("users") / counts.agg(F.sum("users")).scalar())
 
 
 def age_quantiles(star: Star, as_of: date) -> DataFrame:
     """Per country, its users and estimates of the 10th, 50th and 90th percentile of their age in days."""
-    users = assemble_profiles(star, [LOCATION, DATE_OF_BIRTH]).withColumn("days", F.datediff(F.expr(f"DATE '{as_of}'"), "dob"))
+    days = F.datediff(F.lit(as_of.isoformat()).cast("date"), "dob")
+    users = assemble_profiles(star, [DATE_OF_BIRTH, LOCATION]).withColumn("days", days)
     countries = users.where("country IS NOT NULL AND days >= 0").groupBy("country")
-    spread = countries.agg(F.count("*").alias("users"), F.percentile_approx("days", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("days"))
+    quantiles = F.percentile_approx("days", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    spread = countries.agg(F.count("*").alias("users"), quantiles.alias("days"))
     return spread.selectExpr("country", "users", "days[0] AS p10_days", "days[1] AS p50_days", "days[2] AS p90_days")
 
 
 def email_domains(messages: DataFrame) -> DataFrame:
     """Users per nationality and email domain, by each user's latest message, with the domain's share."""
     latest = last_per_key(user_records(messages, ["nationality", "email"]), ["user_id"], ARRIVAL)
-    domains = stage(latest.groupBy("nationality", email_domain("email").alias("email_domain")).agg(F.count("*").alias("users")))
+    groups = latest.groupBy("nationality", email_domain("email").alias("email_domain"))
+    domains = stage(groups.agg(F.count("*").alias("users")))
     totals = domains.groupBy(F.col("nationality").alias("group")).agg(F.sum("users").alias("group_users"))
     shares = domains.join(totals, F.expr("nationality <=> group"))
     return shares.selectExpr("nationality", "email_domain", "users", "users / group_users AS nationality_share")

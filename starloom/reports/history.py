@@ -22,7 +22,8 @@ def _timelines(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 def address_history_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table for the result of `address_periods`."""
     period = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean", "messages": "bigint"}
-    return VersionedTable(spark, path, {"user_id": "string", "address_version": "int", **dict.fromkeys(ADDRESS, "string"), **period})
+    address = dict.fromkeys(ADDRESS, "string")
+    return VersionedTable(spark, path, {"user_id": "string", "address_version": "int", **address, **period})
 
 
 def address_periods(messages: DataFrame) -> DataFrame:
@@ -48,5 +49,6 @@ def field_changes(messages: DataFrame, fields: tuple[str, ...] = TRACKED_FIELDS)
     values = compared.where("before IS NOT NULL AND sent IS DISTINCT FROM before").selectExpr(
         "*", f"stack({len(fields)}, {triples}) AS (field_name, old_value, new_value)"
     )
-    changes = values.where("old_value IS DISTINCT FROM new_value")
-    return changes.selectExpr(*MESSAGE_ID, "field_name", "user_id", "msg_timestamp AS changed_at", "old_value", "new_value")
+    return values.where("old_value IS DISTINCT FROM new_value").selectExpr(
+        *MESSAGE_ID, "field_name", "user_id", "msg_timestamp AS changed_at", "old_value", "new_value"
+    )

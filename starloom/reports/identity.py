@@ -14,30 +14,48 @@ from starloom.operators.star import Star, assemble_profiles
 from starloom.sources.folders import Scratch
 
 
-def _links(contacts: DataFrame) -> DataFrame:
-    """An edge from each user to the smallest user of each of its contacts: n users of a phone give n - 1."""
+def _contacts(messages: DataFrame) -> DataFrame:
+    """Each user's distinct pairs of phone and email, in the form in which they are compared."""
+    email = F.when(has_at_sign("email"), F.lower(F.trim("email")))
+    records = user_records(messages, ["phone", "email"])
+    return records.select("user_id", F.trim("phone").alias("phone"), email.alias("email")).distinct()
+
+
+def _leaders(contacts: DataFrame) -> DataFrame:
+    """For each contact that a user shares, the smallest user who has it. A phone of n users gives n rows."""
     uses = contacts.unpivot("user_id", ["phone", "email"], "kind", "value").where("value <> ''")
-    shared = uses.groupBy("kind", "value").agg(F.min("user_id").alias("low"), F.max("user_id").alias("last")).where("low < last")
-    linked = lookup(uses, shared.drop("last"), ["kind", "value"], "inner")
-    return linked.where("low < user_id").selectExpr("user_id AS high", "low").distinct()
+    values = uses.groupBy("kind", "value").agg(F.min("user_id").alias("leader"), F.max("user_id").alias("last"))
+    shared = values.where("leader < last").drop("last")
+    return lookup(uses, shared, ["kind", "value"], "inner").select("user_id", "leader")
 
 
 def linked_accounts(messages: DataFrame) -> DataFrame:
-    """Each user with the smallest id and the size of its cluster: all users it reaches over shared phones or emails."""
+    """Each user with the smallest id and the size of its cluster: all users it reaches over shared phones or emails.
+
+    Only a user with several leaders can join groups. So the search for components runs on the small graph of
+    leaders, and every user then takes the cluster of its smallest leader.
+    """
     scratch = Scratch(messages.sparkSession)
-    email = F.when(has_at_sign("email"), F.lower(F.trim("email")))
-    records = user_records(messages, ["phone", "email"])
-    contacts = scratch.stage(records.select("user_id", F.trim("phone").alias("phone"), email.alias("email")).distinct())
-    members = component_roots(_links(contacts), scratch).toDF("user_id", "cluster_id")
-    sizes = members.groupBy("cluster_id").agg(F.expr("count(*) + 1 AS cluster_size"))
-    clustered = lookup(members, sizes, ["cluster_id"], "inner").unionByName(sizes.withColumn("user_id", F.col("cluster_id")))
+    contacts = scratch.stage(_contacts(messages))
+    leaders = scratch.stage(_leaders(contacts))
+    anchors = leaders.groupBy("user_id").agg(F.min("leader").alias("node"))
+    bridges = lookup(leaders, anchors, ["user_id"], "inner").where("leader > node")
+    roots = component_roots(bridges.selectExpr("leader AS high", "node AS low").distinct(), scratch)
+
+    members = lookup(anchors, roots, ["node"]).selectExpr("user_id", "coalesce(root, node) AS cluster_id")
+    members = scratch.stage(members)
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    clustered = lookup(members, sizes, ["cluster_id"], "inner")
     users = contacts.select("user_id").distinct().join(clustered, "user_id", "left")
-    return users.selectExpr("user_id", "coalesce(cluster_id, user_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+    return users.selectExpr(
+        "user_id", "coalesce(cluster_id, user_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+    )
 
 
 def second_accounts(star: Star) -> DataFrame:
     """The pairs of users with the same birth day and city whose usernames are at most two edits apart."""
-    users = assemble_profiles(star, [LOCATION, LOGIN, DATE_OF_BIRTH]).dropna(subset=["dob", "country", "city", "username"])
+    profiles = assemble_profiles(star, [DATE_OF_BIRTH, LOCATION, LOGIN])
+    users = profiles.dropna(subset=["dob", "country", "city", "username"])
     block = fingerprint(F.col("dob").cast("string"), "country", "city")
     accounts = users.select("user_id", block, F.lower("username"), "dob").toDF("id", "block", "text", "dob")
     return close_pairs(accounts, Scratch(users.sparkSession)).selectExpr(

@@ -1,9 +1,8 @@
 """Audits of the warehouse: its definition, its columns, its links, and whether it shows what was sent."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from starloom.functions.text import digest_checks, is_blank
 from starloom.model import ARRIVAL, CONTACT, DIMENSIONS, LOCATION, TABLES, USER, Field, Table
@@ -27,6 +26,13 @@ _DESCRIPTION_SCHEMA = {
 }
 
 
+def _declared_type(column: StructField) -> tuple[str, int | None]:
+    """A column's type and width. Spark reads a varchar as a string and keeps the declaration in its metadata."""
+    declared = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", column.dataType.simpleString())
+    kind, _, width = declared.removesuffix(")").partition("(")
+    return kind, int(width) if width else None
+
+
 def describe_tables(warehouse: ParquetWarehouse) -> DataFrame:
     """Each column as the catalog reports it, with its width, whether it is the key, and its table's size."""
     spark = warehouse.spark
@@ -34,14 +40,15 @@ def describe_tables(warehouse: ParquetWarehouse) -> DataFrame:
     def describe(table: Table) -> list[tuple]:
         name = warehouse.catalog_name(table)
         key = spark.sql(f"SHOW TBLPROPERTIES {name} ('primary_key')").first().value
-        row_count = spark.table(name).count()
-        rows = []
-        for place, column in enumerate(spark.sql(f"DESCRIBE TABLE {name}").collect(), start=1):
-            kind, width = re.fullmatch(r"(.+?)(?:\((\d+)\))?", column.data_type).groups()
-            rows.append((table.name, place, column.col_name, kind, width and int(width), column.col_name == key, row_count))
-        return rows
+        stored = spark.table(name)
+        row_count = stored.count()
+        return [
+            (table.name, place, column.name, *_declared_type(column), column.name == key, row_count)
+            for place, column in enumerate(stored.schema, start=1)
+        ]
 
-    return literal_rows(spark, [row for rows in run_concurrently(spark, describe, TABLES) for row in rows], _DESCRIPTION_SCHEMA)
+    columns = [row for rows in run_concurrently(spark, describe, TABLES) for row in rows]
+    return literal_rows(spark, columns, _DESCRIPTION_SCHEMA)
 
 
 def _cells(star: Star, table: Table) -> DataFrame:
@@ -56,6 +63,11 @@ def _cells(star: Star, table: Table) -> DataFrame:
     return star.read(table).selectExpr(f"'{table.name}' AS table_name", cells)
 
 
+def _extreme_as_text(end: str) -> str:
+    number = f"IF(is_date, string(date_from_unix_date({end}_number)), string({end}_number))"
+    return f"coalesce({end}_text, {number}) AS {end}_value"
+
+
 def profile_columns(star: Star) -> DataFrame:
     """Per warehouse column: nulls, blanks, exact distinct values, range, and its longest text against its width."""
     column = ["table_name", "column_name"]
@@ -77,10 +89,8 @@ def profile_columns(star: Star) -> DataFrame:
     return declared.join(measured, column, "left").selectExpr(
         *column,
         *(f"zeroifnull({name}) AS {name}" for name in ("row_count", "null_values", "blank_values", "distinct_values")),
-        *(
-            f"coalesce({end}_text, IF(is_date, string(date_from_unix_date({end}_number)), string({end}_number))) AS {end}_value"
-            for end in ("min", "max")
-        ),
+        _extreme_as_text("min"),
+        _extreme_as_text("max"),
         "longest_text",
         "max_length",
     )
@@ -110,7 +120,8 @@ def misattributions(messages: DataFrame, star: Star, tables: tuple[Table, ...] =
     claim = ["user_id", *ROW_ID]
     records = user_records(messages, [name for table in tables for name in table.columns])
     rows = ", ".join(f"'{table.name}', {table.key}, {values(table)}" for table in tables)
-    offers = records.selectExpr("user_id", *ARRIVAL, f"stack({len(tables)}, {rows}) AS (table_name, row_key, sent_value)")
+    each_table = f"stack({len(tables)}, {rows}) AS (table_name, row_key, sent_value)"
+    offers = records.selectExpr("user_id", *ARRIVAL, each_table)
     held = held_keys(star.read(USER), tables, keep=["user_id"])
     sent = first_per_key(offers, claim, ARRIVAL).join(held, claim, "left_semi")
     [hot] = hot_hashes(held, [ROW_ID])

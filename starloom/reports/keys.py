@@ -16,7 +16,9 @@ _SKETCH_ERROR_FACTOR = 3.5
 def repeated_keys(messages: DataFrame) -> DataFrame:
     """The keys that several messages offer to a table, and how many offers differ from the one that wins."""
     offers = split_records_as_json(star_records(distinct_messages(messages))).where(f"verdict = '{STORABLE}'")
-    variants = offers.groupBy(*ROW_ID, "row_json").agg(F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL)).alias("first"))
+    variants = offers.groupBy(*ROW_ID, "row_json").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL)).alias("first")
+    )
     keys = variants.groupBy(*ROW_ID).agg(
         F.expr("sum(copies) AS offers"),
         F.expr("count(*) AS variants"),
@@ -37,7 +39,8 @@ def dominant_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     counters = math.ceil(10 * _SKETCH_ERROR_FACTOR / share)
     values = decode_messages(messages, names).unpivot([], names, "key_name", "key_value").dropna()
     sketches = values.groupBy("key_name").agg(
-        F.expr(f"approx_top_k(key_value, {math.ceil(2 / share)}, {counters}) AS leaders"), F.count("*").alias("total_rows")
+        F.expr(f"approx_top_k(key_value, {math.ceil(2 / share)}, {counters}) AS leaders"),
+        F.count("*").alias("total_rows"),
     )
     leaders = sketches.selectExpr("key_name", "inline(leaders) AS (key_value, estimated_rows)", "total_rows")
     return leaders.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

@@ -10,7 +10,7 @@ from starloom.functions.text import any_null
 from starloom.model import DATE_FIELDS, MESSAGE_SCHEMA, NESTED_PROFILE, REQUIRED_FIELDS
 from starloom.operators import validation
 from starloom.operators.profiles import first_profiles, flatten_profiles, key_sources, parse_responses
-from starloom.operators.sequences import count_before, previous, scan, slice_hot_keys
+from starloom.operators.sequences import Running, count_before, previous, scan, slice_hot_keys
 from starloom.operators.validation import accepted, first_failure, judge_profiles, judge_responses
 from starloom.sources.folders import stage
 
@@ -31,7 +31,8 @@ def surrogate_keys(responses: DataFrame) -> DataFrame:
 
 def date_readings(responses: DataFrame) -> DataFrame:
     """Each profile's two dates as the producer reads them, as the consumer does, and as they are stored."""
-    dates = flatten_profiles(first_profiles(responses)).unpivot("response_id", list(DATE_FIELDS), "field_name", "date_text")
+    profiles = flatten_profiles(first_profiles(responses))
+    dates = profiles.unpivot("response_id", list(DATE_FIELDS), "field_name", "date_text")
     text = F.col("date_text")
     read = dates.withColumns({"producer_time": producer_instant(text), "consumer_time": consumer_instant(text)})
     return read.withColumn("stored_day", utc_day("consumer_time"))
@@ -41,7 +42,9 @@ def daily_outcomes(responses: DataFrame) -> DataFrame:
     """Responses and users per UTC day and validation outcome, with the outcome's share of its day."""
     day, outcome = utc_day("fetched_at").alias("fetch_day"), F.expr("coalesce(reject_reason, 'accepted') AS outcome")
     judged = judge_responses(responses).select(day, outcome, "user_id")
-    counts = judged.groupBy("fetch_day", "outcome").agg(F.count("*").alias("responses"), F.count_distinct("user_id").alias("users"))
+    counts = judged.groupBy("fetch_day", "outcome").agg(
+        F.count("*").alias("responses"), F.count_distinct("user_id").alias("users")
+    )
     return counts.selectExpr("*", "responses / sum(responses) OVER (PARTITION BY fetch_day) AS day_share")
 
 
@@ -54,7 +57,8 @@ def failure_combinations(responses: DataFrame) -> DataFrame:
         "bad_coordinates": F.isnotnull(first_failure(validation.coordinate_rules())),
         "bad_email": F.isnotnull(first_failure(validation.email_rules())),
     }
-    return flatten_profiles(first_profiles(responses)).withColumns(flags).groupBy(*flags).agg(F.count("*").alias("records"))
+    flagged = flatten_profiles(first_profiles(responses)).withColumns(flags)
+    return flagged.groupBy(*flags).agg(F.count("*").alias("records"))
 
 
 def field_gaps(responses: DataFrame) -> DataFrame:
@@ -67,14 +71,20 @@ def field_gaps(responses: DataFrame) -> DataFrame:
                           count_if({is_blank} AND reject_reason IS NULL) AS blank_accepted)"""
 
     days = judge_profiles(flatten_profiles(first_profiles(responses))).groupBy(utc_day("fetched_at").alias("fetch_day"))
-    return days.agg(F.expr(f"array({', '.join(map(counts, REQUIRED_FIELDS))}) AS fields")).select("fetch_day", F.inline("fields"))
+    totals = days.agg(F.expr(f"array({', '.join(map(counts, REQUIRED_FIELDS))}) AS fields"))
+    return totals.select("fetch_day", F.inline("fields"))
+
+
+def _along_runs(responses: DataFrame, fact: str, **columns: Running) -> DataFrame:
+    """Boil each response down to its status and one `fact` about its body, and scan each run in fetch order."""
+    fetches = stage(responses.selectExpr("run_id", *_FETCH_ORDER, "http_status", fact))
+    return scan(slice_hot_keys(fetches, "run_id", _FETCH_ORDER), "run_id", _FETCH_ORDER, **columns)
 
 
 def run_summaries(responses: DataFrame) -> DataFrame:
     """Per fetch run: what it fetched, what was publishable, and its longest pause."""
-    judged = judge_responses(responses)
-    fetches = stage(judged.selectExpr("run_id", *_FETCH_ORDER, "http_status", "IF(reject_reason IS NULL, user_id, NULL) AS valid_user"))
-    paced = scan(slice_hot_keys(fetches, "run_id", _FETCH_ORDER), "run_id", _FETCH_ORDER, fetched_before=previous("fetched_at"))
+    valid_user = "IF(reject_reason IS NULL, user_id, NULL) AS valid_user"
+    paced = _along_runs(judge_responses(responses), valid_user, fetched_before=previous("fetched_at"))
     return paced.groupBy("run_id").agg(
         F.count("*").alias("responses"),
         F.expr("count_if(http_status IS DISTINCT FROM 200) AS http_failures"),
@@ -88,9 +98,8 @@ def run_summaries(responses: DataFrame) -> DataFrame:
 
 def retry_storms(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """The stretches of a run in which at least `min_failures` unusable responses follow each other."""
-    fetches = stage(parse_responses(responses).selectExpr("run_id", *_FETCH_ORDER, "http_status", "outcome = 'ok' AS is_ok"))
-    sliced = slice_hot_keys(fetches, "run_id", _FETCH_ORDER)
-    failures = scan(sliced, "run_id", _FETCH_ORDER, successes_before=count_before(F.col("is_ok"))).where("NOT is_ok")
+    is_ok, successes = "outcome = 'ok' AS is_ok", count_before(F.col("is_ok"))
+    failures = _along_runs(parse_responses(responses), is_ok, successes_before=successes).where("NOT is_ok")
     stretches = failures.groupBy("run_id", "successes_before").agg(
         F.min(F.struct(*_FETCH_ORDER)).alias("first"),
         F.max(F.struct(*_FETCH_ORDER)).alias("last"),

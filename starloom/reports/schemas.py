@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import first_skeleton_object, leaves
+from starloom.functions.json_shapes import first_skeleton_object
+from starloom.functions.json_text import leaves
 from starloom.model import MESSAGE_SCHEMA, NESTED_PROFILE
 from starloom.operators.documents import explode_members, with_skeletons
 from starloom.operators.messages import distinct_messages, utf8_text
@@ -16,7 +17,11 @@ def message_fields(messages: DataFrame) -> DataFrame:
     shapes = (
         with_skeletons(distinct_messages(messages), utf8_text("msg_value"))
         .groupBy("skeleton")
-        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_timestamp").alias("first"),
+            F.max("msg_timestamp").alias("last"),
+        )
     )
     declared = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in MESSAGE_SCHEMA.items())
     fields = explode_members(shapes).selectExpr("*", "name AS field_name", f"CASE name {declared} END AS declared_type")
@@ -33,7 +38,8 @@ def _first_result_shapes(responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("responses"), F.min("response_id").alias("first_response_id"))
     )
     results = explode_members(bodies).where("name = 'results' AND json_type = 'array'")
-    return results.select("responses", "first_response_id", first_skeleton_object("skeleton").alias("skeleton")).dropna()
+    first_result = first_skeleton_object("skeleton").alias("skeleton")
+    return results.select("responses", "first_response_id", first_result).dropna()
 
 
 def profile_paths(responses: DataFrame) -> DataFrame:

@@ -1,34 +1,41 @@
 """Helpers for running Spark work: caching, concurrent actions and scoped settings."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+# Profiles are mostly ids and digests. Trying to compress them in the cache costs as much as parsing them did.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of the block. Lineage is kept, so a lost executor costs only time."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    """Compute `rows` once for the length of the block. Lineage is kept, so a lost executor costs only time."""
     try:
+        with default_settings(rows.sparkSession, _PLAIN_CACHE):
+            rows.persist(StorageLevel.MEMORY_AND_DISK_DESER).write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
 
 
-def computed_once(value: Column) -> Column:
-    """A costly column as a generator of one row, for `withColumn`.
-
-    The optimizer copies a plain column's whole expression into each later filter that uses it, so that a
-    document would be parsed once per condition. It moves no filter through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Call `action` on each of a few items at once, so that their Spark jobs share the cluster.
 
@@ -54,19 +61,6 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, with null where one lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -5,12 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import COMMIT_SCHEMA, MESSAGE_ID, TOPIC_SCHEMA, Table
+from starloom.model import ARRIVAL, COMMIT_SCHEMA, MESSAGE_ID, TOPIC_SCHEMA, Table
 from starloom.sources.folders import Folder
+from starloom.sources.replay import Replay
 from starloom.sources.responses import read_responses, stream_responses
 from starloom.sources.tables import read_parquet
 from starloom.sources.topics import FolderTopic
 
+_RESPONSES = "api_responses"
+_MESSAGES = "topic_messages"
+
 # Spark cuts no file into splits below 4 MB, but an eighth of that, as compressed JSON, already keeps a core busy.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _JSON_BYTES_PER_TASK = 512 * 1024
@@ -26,26 +30,35 @@ class Dataset:
 
     def responses(self) -> DataFrame:
         """The landed responses, ready for their bodies to be parsed."""
-        location = self._location("api_responses")
-        return self._for_parsing(read_responses(self.spark, location), location, "response_id")
+        return self._for_parsing(self._scan_responses(), _RESPONSES, "response_id")
 
     def response_stream(self) -> DataFrame:
-        location = self._location("api_responses")
-        return self._for_parsing(stream_responses(self.spark, location), location, "response_id")
+        """The same responses as a stream."""
+        return self._for_parsing(stream_responses(self.spark, self._location(_RESPONSES)), _RESPONSES, "response_id")
+
+    def response_replay(self, files: int | None = None) -> Replay:
+        """The responses landing again, in their old order."""
+        return Replay(self._scan_responses(), ["response_id"], files=files)
 
     def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self._location("topic_messages"))
+        """The saved topic, to subscribe to."""
+        return FolderTopic(self.spark, self._location(_MESSAGES))
 
     def envelopes(self) -> DataFrame:
         """The topic's deliveries as a plain scan, for work that parses no value before its first shuffle."""
-        return read_parquet(self.spark, self.topic().path, TOPIC_SCHEMA)
+        return read_parquet(self.spark, self._location(_MESSAGES), TOPIC_SCHEMA)
 
     def messages(self) -> DataFrame:
         """The topic's deliveries, ready for their values to be parsed."""
-        return self._for_parsing(self.envelopes(), self.topic().path, *MESSAGE_ID)
+        return self._for_parsing(self.envelopes(), _MESSAGES, *MESSAGE_ID)
 
     def message_stream(self) -> DataFrame:
-        return self._for_parsing(self.topic().stream(), self.topic().path, *MESSAGE_ID)
+        """The same deliveries as a stream."""
+        return self._for_parsing(self.topic().stream(), _MESSAGES, *MESSAGE_ID)
+
+    def message_replay(self, instalments: int = 3) -> Replay:
+        """The deliveries arriving again, in their old order."""
+        return Replay(self.envelopes(), ARRIVAL, instalments)
 
     def commits(self) -> DataFrame:
         """The positions that the consumer saved."""
@@ -58,8 +71,11 @@ class Dataset:
     def _location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def _for_parsing(self, rows: DataFrame, location: str, *identity: str) -> DataFrame:
+    def _scan_responses(self) -> DataFrame:
+        return read_responses(self.spark, self._location(_RESPONSES))
+
+    def _for_parsing(self, rows: DataFrame, name: str, *identity: str) -> DataFrame:
         """Spread a table over more tasks if its scan would leave most cores idle. A large one is not shuffled."""
-        size = Folder(self.spark, location).size_in_bytes()
+        size = Folder(self.spark, self._location(name)).size_in_bytes()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
         return rows.repartition(tasks, *identity) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

@@ -1,5 +1,6 @@
 """Feeding a saved table to a streaming job the way it once arrived: in order, a part at a time."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,30 +11,36 @@ from starloom.sources.folders import Scratch
 from starloom.sources.tables import stream_parquet
 
 _SAMPLES_PER_INSTALMENT = 100
+_MIN_ROWS_PER_FILE = 1500
 
 
 class Replay:
     """A landing folder that receives all of `rows` in instalments, which are consecutive ranges of `order`.
 
-    The rows are divided in one pass without a shuffle, and an instalment is as many files as it needs.
+    The rows are divided in one pass without a shuffle. No file holds more than one in `files` of them. By default
+    an instalment that is worth it has a file for each core.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], instalments: int = 3, rows_per_file: int = 0):
+    def __init__(self, rows: DataFrame, order: Sequence[str], instalments: int = 3, files: int | None = None):
         self.instalments = instalments
+        self._spark = rows.sparkSession
         self._schema = dict(rows.dtypes)
         self._landed = 0
-        scratch = Scratch(rows.sparkSession)
+        scratch = Scratch(self._spark)
         self._waiting, self._landing = scratch / "waiting", scratch / "landing"
         self._landing.create()
 
-        place = position(rows, order)
-        sample = sample_rows(rows.select(place), instalments * _SAMPLES_PER_INSTALMENT)
-        numbered = rows.withColumn("instalment", range_number(place, cut_points([at for (at,) in sample], instalments)))
-        numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("instalment").parquet(self._waiting.path)
+        row_count, place = rows.count(), position(rows, order)
+        sample = sample_rows(rows.select(place.alias("place")), row_count, instalments * _SAMPLES_PER_INSTALMENT)
+        cuts = cut_points([row.place for row in sample], instalments)
+        if files is None:
+            files = min(instalments * self._spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_FILE + 1)
+        writer = rows.withColumn("instalment", range_number(place, cuts)).write.partitionBy("instalment")
+        writer.option("maxRecordsPerFile", math.ceil(row_count / files)).parquet(self._waiting.path)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as they land, at most `max_files` files per batch."""
-        return stream_parquet(self._landing.spark, self._landing.path, self._schema, max_files)
+        return stream_parquet(self._spark, self._landing.path, self._schema, max_files)
 
     def land_next(self) -> None:
         """Make the next instalment visible, all at once."""

@@ -14,6 +14,9 @@ from starloom.operators.star import Star
 from starloom.runtime import run_concurrently
 from starloom.sources.tables import VersionedTable
 
+# From this size on, an insert first checks whether it can spare the stored keys a shuffle.
+LARGE_TABLE_BYTES = 64 * 1024 * 1024
+
 
 class Warehouse(Star, Protocol):
     """What a load needs of its target."""
@@ -21,11 +24,11 @@ class Warehouse(Star, Protocol):
     def create(self, tables: Sequence[Table] = TABLES) -> None:
         """Create whatever is absent, and change nothing that exists."""
 
-    def insert(self, table: Table, offers: DataFrame, order: Sequence[str], offers_are_few: bool = False) -> None:
+    def insert(self, table: Table, offers: DataFrame, order: Sequence[str]) -> None:
         """Store the first of the storable `offers`, by `order`, for each key that the table lacks.
 
         Stored rows never change, so repeating an insert, or finishing an interrupted one, is safe.
-        `offers_are_few` says that `fits_broadcast` holds for the offered keys.
+        The offers may be read more than once, so cache or stage them.
         """
 
 
@@ -36,7 +39,9 @@ class ParquetWarehouse:
     from. Keys stay unique as long as each table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None, lineage: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, database: str | None = None, lineage: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.database = database or f"star_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
@@ -56,11 +61,13 @@ class ParquetWarehouse:
     def read(self, table: Table) -> DataFrame:
         return self._stores[table].read()
 
-    def insert(self, table: Table, offers: DataFrame, order: Sequence[str], offers_are_few: bool = False) -> None:
+    def insert(self, table: Table, offers: DataFrame, order: Sequence[str]) -> None:
         """Store the first offer for each key that the table lacks. Only its key column is read."""
         needed = dict.fromkeys([*table.columns, *self.lineage, *order])
         firsts = first_per_key(offers.selectExpr(*needed), [table.key], order)
-        taken = narrow_to_keys(self.read(table), offers, table.key, offers_are_few)
+        taken = self.read(table)
+        if self.size_in_bytes(table) > LARGE_TABLE_BYTES:
+            taken = narrow_to_keys(taken, offers, table.key)
         self.append(table, firsts.join(taken, table.key, "left_anti"))
 
     def append(self, table: Table, rows: DataFrame) -> None:

@@ -9,17 +9,19 @@ import time
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.runtime import default_settings
+from starloom.runtime import default_settings, is_local
 
-# State that grows with the topic belongs on the executors' disks and not on their heaps.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # State that grows with the topic belongs on the executors' disks and not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parquet keeps no ranges of Spark's default timestamps, so a filter on time could skip no file of a log.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -31,6 +33,17 @@ class Batch(NamedTuple):
     name: str
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, so a single machine gets one per core in place of Spark's 200."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STREAM_SETTINGS | one_per_core if is_local(spark) else _STREAM_SETTINGS
+
+
+def limit_lateness(rows: DataFrame, event_time: str, max_lateness: str | None) -> DataFrame:
+    """Let stateful steps forget and ignore what is more than `max_lateness` behind; nothing if that is None."""
+    return rows.withWatermark(event_time, max_lateness) if max_lateness else rows
+
+
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream that saves its progress in `checkpoint` and resumes from there."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -50,7 +63,7 @@ def start_batches(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"{stream_id}-{number:08d}"))
 
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint, interval)
 
 

@@ -11,7 +11,7 @@ from starloom.model import ARRIVAL, ARRIVAL_SCHEMA, MESSAGE_ID
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import user_records
 from starloom.operators.sequences import following, scan, slice_hot_keys
-from starloom.operators.skew import fits_broadcast, narrow_to_keys
+from starloom.operators.skew import narrow_to_keys
 from starloom.operators.validation import accepted, judge_responses
 from starloom.runtime import cached
 from starloom.sources.tables import BatchLog
@@ -31,7 +31,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Each valid response with the first message found for it so far, and `latency_ms`; null if none is."""
     entries = _match_log(spark, path).read().withColumn("is_unmatched", F.isnull("msg_offset"))
     best = first_per_key(entries, ["response_id"], ["is_unmatched", *ARRIVAL])
-    return best.select(*_RESPONSE_SCHEMA, *MESSAGE_ID, millis_between("fetched_at", "msg_timestamp").alias("latency_ms"))
+    latency = millis_between("fetched_at", "msg_timestamp").alias("latency_ms")
+    return best.select(*_RESPONSE_SCHEMA, *MESSAGE_ID, latency)
 
 
 def _events(responses: DataFrame, messages: DataFrame) -> DataFrame:
@@ -47,13 +48,14 @@ def _within_reach(earlier: DataFrame, new: DataFrame, max_delay: timedelta) -> D
         return earlier.limit(0)
     margin = max_delay.days + 1
     nearby = earlier.where(F.unix_date("day").between(first - margin, last + margin))
-    return narrow_to_keys(nearby, new, "user_id", fits_broadcast(new, ["user_id"]))
+    return narrow_to_keys(nearby, new, "user_id")
 
 
 def _changed_matches(events: DataFrame, max_delay: timedelta) -> DataFrame:
     """The new responses, and the earlier ones whose first message is new. Each is matched by an ordered scan."""
     order = list(_ORDER_SCHEMA)
-    message = F.expr("IF(is_message, struct(time AS msg_timestamp, partition AS msg_partition, number AS msg_offset, is_new), NULL)")
+    arrival = F.expr("struct(time AS msg_timestamp, partition AS msg_partition, number AS msg_offset, is_new)")
+    message = F.when(F.col("is_message"), arrival)
     scanned = scan(slice_hot_keys(events, "user_id", order), "user_id", order, next=following(message))
     matched = scanned.withColumn("sent", F.when(is_within("time", "next.msg_timestamp", max_delay), F.col("next")))
     changed = matched.where("NOT is_message AND (is_new OR sent.is_new)")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.model import REJECT_SCHEMA
 from starloom.operators.messages import message_value
 from starloom.operators.validation import accepted, judge_responses, rejected
-from starloom.runtime import cached
+from starloom.runtime import cached, run_together
 from starloom.sources.tables import BatchLog
 from starloom.sources.topics import Topic
 from starloom.streaming.batches import Batch, start_batches
@@ -29,7 +29,8 @@ def start_producer(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish the first profile of each valid response, and keep every other response in `reject_log`."""
-    rejects = reject_log(responses.sparkSession, rejects_path)
+    spark = responses.sparkSession
+    rejects = reject_log(spark, rejects_path)
     is_valid = F.isnull("reject_reason")
     routed = judge_responses(responses, as_of).withColumns(
         {"msg_value": F.when(is_valid, message_value()), "body": F.when(~is_valid, F.col("body"))}
@@ -37,7 +38,11 @@ def start_producer(
 
     def publish(batch: Batch) -> None:
         with cached(batch.rows) as judged:
-            rejects.append(rejected(judged), batch.name)
-            topic.publish(accepted(judged).selectExpr("response_id AS source_id", "msg_value"), batch.name)
+            messages = accepted(judged).selectExpr("response_id AS source_id", "msg_value")
+            run_together(
+                spark,
+                lambda: topic.publish(messages, batch.name),
+                lambda: rejects.append(rejected(judged), batch.name),
+            )
 
     return start_batches(routed.select(*REJECT_SCHEMA, "msg_value"), publish, checkpoint, interval)

@@ -1,28 +1,22 @@
-"""Live tables about the feed: hourly traffic, the reject rate, and sessions of activity.
+"""Live totals per window of time: hourly traffic, and the reject rate.
 
-Each takes `max_lateness`, such as "3 days". With it, older rows are ignored and their state is freed.
+Both take `max_lateness`, such as "3 days". With it, older rows are ignored and their state is freed.
 Without it, a row counts however late it comes.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import is_within, time_slot
-from starloom.model import ARRIVAL, MESSAGE_ID
+from starloom.model import MESSAGE_ID
 from starloom.operators.keyed import upsert
 from starloom.operators.messages import user_records
 from starloom.operators.skew import split_count
 from starloom.operators.validation import judge_responses
 from starloom.sources.tables import VersionedTable
-from starloom.streaming.batches import Batch, start_batches
-
-
-def _wait_for(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    return rows.withWatermark(time, max_lateness) if max_lateness else rows
+from starloom.streaming.batches import Batch, limit_lateness, start_batches
 
 
 def _keep_up_to_date(
@@ -40,30 +34,39 @@ def signup_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, {"window_start": "timestamp", "nationality": "string", **counts})
 
 
-def start_signup_windows(
-    messages: DataFrame, path: str, checkpoint: str, max_lateness: str | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Keep `signup_table` up to date. A message that is delivered twice counts once.
+def _new_marks(records: DataFrame) -> DataFrame:
+    """One mark for each message and one for each user, the first time that it occurs in its hour and nationality.
 
-    A stream cannot count distinct values, so each message leaves two marks, one for itself and one for its
-    user, and the marks that are new in their hour are counted. User marks are thinned under a salt first,
-    which keeps a very busy user from sending all its rows to one task.
+    User marks are thinned under a salt first, which keeps a very busy user from sending all its rows to one task.
     """
-    records = _wait_for(user_records(messages, ["nationality", "age"]), "msg_timestamp", max_lateness)
     message_id = ", ".join(MESSAGE_ID)
     marks = records.selectExpr("window(msg_timestamp, '1 hour') AS hour", "*").selectExpr(
         "hour",
         "nationality",
         f"""stack(2, false, concat_ws(':', {message_id}), 0, age,
-                     true, user_id, pmod(hash({message_id}), {split_count(messages.sparkSession)}), NULL)
+                     true, user_id, pmod(hash({message_id}), {split_count(records.sparkSession)}), NULL)
             AS (is_user, mark, salt, age)""",
     )
     identity = ["hour", "nationality", "is_user", "mark"]
+    return marks.dropDuplicates([*identity, "salt"]).dropDuplicates(identity)
+
+
+def start_signup_windows(
+    messages: DataFrame, path: str, checkpoint: str, max_lateness: str | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `signup_table` up to date. A message that is delivered twice counts once.
+
+    A stream cannot count distinct values, so messages and users leave marks, and the new marks are counted.
+    """
+    records = limit_lateness(user_records(messages, ["nationality", "age"]), "msg_timestamp", max_lateness)
     totals = (
-        marks.dropDuplicates([*identity, "salt"])
-        .dropDuplicates(identity)
+        _new_marks(records)
         .groupBy("hour", "nationality")
-        .agg(F.expr("count_if(NOT is_user) AS messages"), F.expr("count_if(is_user) AS users"), F.expr("avg(age) AS mean_age"))
+        .agg(
+            F.count_if(~F.col("is_user")).alias("messages"),
+            F.count_if("is_user").alias("users"),
+            F.avg("age").alias("mean_age"),
+        )
         .withColumn("window_start", F.col("hour.start"))
     )
     table = signup_table(messages.sparkSession, path)
@@ -89,11 +92,12 @@ def start_reject_rate(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep `reject_rate_table` up to date. A window alerts if it is busy enough and reaches `alert_rate`."""
-    judged = _wait_for(judge_responses(responses).select("fetched_at", "reject_reason"), "fetched_at", max_lateness)
-    totals = judged.groupBy(F.window("fetched_at", window, slide)).agg(
+    judged = judge_responses(responses).select("fetched_at", "reject_reason")
+    windows = limit_lateness(judged, "fetched_at", max_lateness).groupBy(F.window("fetched_at", window, slide))
+    totals = windows.agg(
         F.count("*").alias("responses"),
         F.count("reject_reason").alias("rejected"),
-        F.expr("count_if(reject_reason = 'malformed_response') AS malformed"),
+        F.count_if(F.col("reject_reason") == "malformed_response").alias("malformed"),
     )
     rates = totals.selectExpr(
         "*",
@@ -104,60 +108,3 @@ def start_reject_rate(
     )
     table = reject_rate_table(responses.sparkSession, path)
     return _keep_up_to_date(rates, table, ["window_start"], checkpoint, interval)
-
-
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each topic partition's stretches of activity. The silences between them are outages."""
-    span = {"session_start": "timestamp", "session_end": "timestamp"}
-    return VersionedTable(spark, path, {"msg_partition": "bigint", **span, "messages": "bigint", "value_bytes": "bigint"})
-
-
-def _combine_spans(spans: DataFrame) -> DataFrame:
-    totals = spans.groupBy("msg_partition", "group").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("messages").alias("messages"),
-        F.sum("value_bytes").alias("value_bytes"),
-    )
-    return totals.drop("group")
-
-
-def extend_sessions(sessions: DataFrame, arrivals: DataFrame, gap: timedelta) -> DataFrame:
-    """Add new messages to `sessions`, joining all that come to lie at most `gap` apart.
-
-    The messages of one time slot as long as the gap are certainly in one session and are summed first. The
-    window therefore sorts at most two rows per slot, however much traffic a partition has.
-    """
-    singles = arrivals.selectExpr(
-        "msg_partition", "msg_timestamp AS session_start", "msg_timestamp AS session_end", "1L AS messages", "value_bytes"
-    )
-    spans = sessions.unionByName(_combine_spans(singles.withColumn("group", time_slot("session_start", gap))))
-    in_time = Window.partitionBy("msg_partition").orderBy("session_start")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("follows_silence", ~is_within(reached, "session_start", gap))
-    return _combine_spans(marked.withColumn("group", F.count_if("follows_silence").over(in_time)))
-
-
-def start_activity_sessions(
-    messages: DataFrame,
-    path: str,
-    checkpoint: str,
-    gap: timedelta = timedelta(minutes=5),
-    max_lateness: str | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep `session_table` up to date, open sessions included. The table belongs to this one checkpoint."""
-    table = session_table(messages.sparkSession, path)
-    sizes = messages.selectExpr(*ARRIVAL, "bigint(zeroifnull(length(msg_value))) AS value_bytes")
-    arrivals = _wait_for(sizes, "msg_timestamp", max_lateness).dropDuplicates(list(ARRIVAL))
-
-    def extend(batch: Batch) -> None:
-        if table.rewrites() > batch.number + 1:
-            raise RuntimeError(f"{path} was written under another checkpoint")
-        if table.rewrites() == batch.number + 1:
-            # The table has this batch already, but Spark saves a batch's state only when its rows are read.
-            batch.rows.count()
-        else:
-            table.replace(extend_sessions(table.read(), batch.rows, gap))
-
-    return start_batches(arrivals, extend, checkpoint, interval)
