@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.model import DEFAULT_TOPIC, TOPIC_SCHEMA
 from starloom.sources.folders import Folder
@@ -55,8 +56,8 @@ class KafkaTopic:
         return replace(self, starting_offsets=json.dumps({self.name: offsets}))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream
-        return self._load(reader.option("maxOffsetsPerTrigger", self.max_messages) if self.max_messages else reader)
+        cap = {"maxOffsetsPerTrigger": self.max_messages} if self.max_messages else {}
+        return self._load(self.spark.readStream.options(**cap))
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -69,7 +70,7 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.max.block.ms": self.max_block_ms, "topic": self.name}
         records.write.format("kafka").options(**{**options, **self.options}).mode("append").save()
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

@@ -12,7 +12,7 @@ from starloom.model import DATE_FIELDS, MESSAGE_SCHEMA, TABLES, USER, Field, Tab
 from tests.feed import ABSENT, body, commit, message, profile, record, response
 
 _USERS = 45
-_TEXTS = [None, "", " ", "a", "a ", "A", "é", "é", "😀", "ｚ", 'q"\\\n', "null", "7", "~", "a~"]
+_TEXTS = [None, "", " ", "a", "a ", "A", "é", "e\u0301", "😀", "ｚ", 'q"\\\n', "null", "7", "~", "a~"]
 _DATES = [
     "2010-12-31T23:30:00.1Z",
     "2010-12-31T23:30:00.123456Z",
