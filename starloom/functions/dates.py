@@ -29,6 +29,11 @@ def time_slot(instant: Column | str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
+def slot_start(instant: Column | str, length: timedelta) -> Column:
+    """The beginning of an instant's `time_slot`."""
+    return F.timestamp_seconds(time_slot(instant, length) * int(length.total_seconds()))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)))

@@ -1,8 +1,12 @@
 """Keys and fingerprints. They depend only on their input, so every run and machine agrees on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CONTENT_HASH_TYPE = "struct<high: bigint, low: bigint>"
+
 
 def surrogate_key(source_text: Column | str) -> Column:
     """32 hex digits that stand for a text; null for null.
@@ -16,3 +20,9 @@ def fingerprint(*values: Column | str) -> Column:
     """32 bytes that stand for several texts or byte strings. Null differs from empty."""
     digests = [F.coalesce(F.sha2(value, 256), F.lit("null")) for value in values]
     return F.unhex(F.sha2(F.concat(*digests), 256))
+
+
+def content_hash(columns: Sequence[str]) -> Column:
+    """128 bits that tell versions of one row apart, at a small part of a fingerprint's cost."""
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)")

@@ -1,30 +1,26 @@
 """A table of each user's latest profile, since the warehouse keeps only the first."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import to_json_object
-from starloom.functions.keys import surrogate_key
+from starloom.functions.keys import CONTENT_HASH_TYPE, content_hash
 from starloom.model import ARRIVAL, ARRIVAL_SCHEMA, PROFILE_FIELDS, RECORD_SCHEMA, TABLES
 from starloom.operators.star import Star, assemble_profiles, star_records, storable
 from starloom.sources.tables import VersionedTable
 
 
-def _content_key() -> Column:
-    return surrogate_key(to_json_object(PROFILE_FIELDS))
-
-
 class CurrentProfiles:
     """Each row remembers the message it came from, so messages may be applied in any portions and order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, {**RECORD_SCHEMA, **ARRIVAL_SCHEMA, "starting_content": "string"})
+        schema = {**RECORD_SCHEMA, **ARRIVAL_SCHEMA, "starting_content": CONTENT_HASH_TYPE}
+        self._table = VersionedTable(spark, path, schema)
 
     def start_from(self, warehouse: Star) -> None:
         """Fill the table with the warehouse's users, unless it has been started before."""
-        if self._table.current() is None:
+        if not self._table.exists():
             no_message = {name: F.lit(None).cast(kind) for name, kind in ARRIVAL_SCHEMA.items()}
-            profiles = assemble_profiles(warehouse).withColumn("starting_content", _content_key())
+            profiles = assemble_profiles(warehouse).withColumn("starting_content", content_hash(PROFILE_FIELDS))
             self._table.replace(profiles.withColumns(no_message))
 
     def apply(self, messages: DataFrame) -> None:
@@ -41,7 +37,7 @@ class CurrentProfiles:
         """The profiles, each `inserted`, `updated` or `unchanged` since the start, and its message's time."""
         action = (
             F.when(F.isnull("starting_content"), "inserted")
-            .when(F.isnotnull("msg_timestamp") & (_content_key() != F.col("starting_content")), "updated")
+            .when(content_hash(PROFILE_FIELDS) != F.col("starting_content"), "updated")
             .otherwise("unchanged")
         )
         profiles = self._table.read().withColumn("upsert_action", action)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import DIMENSIONS, TABLES, USER, Table
-from starloom.operators.star import ROW_ID, Star, held_keys, rows_of, stack_keys
+from starloom.operators.star import BY_ROW, ROW_ID, Star, held_keys, rows_of, stack_keys
 from starloom.runtime import run_concurrently
 from starloom.sources.folders import stage
 from starloom.sources.warehouse import ParquetWarehouse
@@ -14,9 +14,9 @@ def _doomed_rows(user_ids: DataFrame, warehouse: Star) -> DataFrame:
     """The stored rows that some user points to, and only users who are to be erased."""
     requests = user_ids.selectExpr("user_id", "true AS is_requested").distinct()
     users = warehouse.read(USER).join(requests, "user_id", "left")
-    holders = held_keys(users, TABLES, keep=["is_requested"]).groupBy(*ROW_ID)
+    holders = held_keys(users, TABLES, keep=["is_requested"]).groupBy(*BY_ROW)
     unshared = holders.agg(F.every(F.isnotnull("is_requested")).alias("is_unshared")).where("is_unshared")
-    return stack_keys(warehouse).join(unshared, ROW_ID, "left_semi")
+    return stack_keys(warehouse).join(unshared, BY_ROW, "left_semi").select(*ROW_ID)
 
 
 def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:

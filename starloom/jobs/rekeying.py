@@ -11,7 +11,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.model import CONTACT, LOCATION, USER, Table
 from starloom.operators.profiles import key_sources
 from starloom.operators.skew import hot_hashes, lookup
-from starloom.operators.star import ROW_ID, Star, rows_of, users_per_key
+from starloom.operators.star import BY_ROW, ROW_ID, Star, rows_of, users_per_key
 from starloom.runtime import run_together, union_all
 from starloom.sources.tables import VersionedTable
 from starloom.sources.warehouse import ParquetWarehouse
@@ -31,10 +31,10 @@ def _key_map(source: Star) -> DataFrame:
         new_key = F.coalesce(surrogate_key(key_sources()[table.key]), on_its_own)
         return source.read(table).select(F.lit(table.name), table.key, new_key).toDF(*ROW_ID, "new_key")
 
-    group = ["table_name", "new_key"]
+    group = ["new_key", "table_name"]
     keys = union_all(map(new_keys, REKEYED))
     groups = (
-        keys.join(users_per_key(source, REKEYED), ROW_ID, "left")
+        keys.join(users_per_key(source, REKEYED), BY_ROW, "left")
         .groupBy(*group)
         .agg(
             F.min("row_key").alias("survivor_key"),

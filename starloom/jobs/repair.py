@@ -6,6 +6,7 @@ from starloom.model import ARRIVAL, DIMENSIONS, MESSAGE_ID, Table
 from starloom.operators.keyed import first_per_key
 from starloom.operators.skew import narrow_to_keys
 from starloom.operators.star import (
+    BY_ROW,
     ROW_ID,
     STORABLE,
     rows_from_json,
@@ -26,12 +27,12 @@ def repair_orphans(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     offers = split_records_as_json(star_records(messages, DIMENSIONS), DIMENSIONS).where(f"verdict = '{STORABLE}'")
     held, stored = users_per_key(warehouse, DIMENSIONS), stack_keys(warehouse, DIMENSIONS)
-    with cached(held.join(stored, ROW_ID, "left_anti")) as missing:
-        firsts = first_per_key(narrow_to_keys(offers, missing, "row_key"), ROW_ID, ARRIVAL)
-        findings = stage(missing.join(firsts, ROW_ID, "left"))
+    with cached(held.join(stored, BY_ROW, "left_anti")) as missing:
+        firsts = first_per_key(narrow_to_keys(offers, missing, BY_ROW), BY_ROW, ARRIVAL)
+        findings = stage(missing.join(firsts, BY_ROW, "left"))
 
     def refill(table: Table) -> None:
-        warehouse.insert(table, rows_from_json(findings.where("row_json IS NOT NULL"), table), ARRIVAL)
+        warehouse.append(table, rows_from_json(findings.where("row_json IS NOT NULL"), table))
 
     run_concurrently(messages.sparkSession, refill, DIMENSIONS)
     return findings.selectExpr(*ROW_ID, "users", "row_json IS NOT NULL AS repaired", *MESSAGE_ID)

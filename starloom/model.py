@@ -3,6 +3,7 @@
 Schemas, DDL, projections and width checks are all derived from the declarations here.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -43,6 +44,11 @@ class Table:
         return {field.name: field.type for field in self.fields}
 
 
+def fields_of(tables: Iterable[Table]) -> list[str]:
+    """The names of the columns of some tables, each once."""
+    return list(dict.fromkeys(name for table in tables for name in table.columns))
+
+
 def ddl(schema: dict[str, str]) -> str:
     """A mapping from column names to Spark types, as a schema string."""
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())

@@ -40,6 +40,7 @@ def probe_filters(rows: DataFrame, key: str, pages: DataFrame, filter_name: str,
 
     `pages` holds a few filters, which the column `filter_name` tells apart both there and in `rows`.
     """
+    # One row per filter.
     sizes = pages.groupBy(filter_name).agg(F.max("word_count").alias("_word_count"))
     words = pages.selectExpr(filter_name, "page", "inline(arrays_zip(places, words))").selectExpr(
         filter_name, f"page * {_WORDS_PER_PAGE} + places AS _number", "words AS _word"
@@ -47,5 +48,5 @@ def probe_filters(rows: DataFrame, key: str, pages: DataFrame, filter_name: str,
     probes = rows.join(F.broadcast(sizes), filter_name, "left").withColumns(
         {"_number": _word_number(key, "_word_count"), "_bits": _bits(key)}
     )
-    found = probes.join(words, [filter_name, "_number"], "left")
+    found = probes.join(words, ["_number", filter_name], "left")
     return found.select(*rows.columns, F.expr("(_word & _bits) <=> _bits").alias(answer))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.json_text import strict_int, to_json_object
-from starloom.model import ARRIVAL, MESSAGE_ID, MESSAGE_SCHEMA, PROFILE_FIELDS
+from starloom.model import ARRIVAL, MESSAGE_SCHEMA, PROFILE_FIELDS
 from starloom.operators.documents import with_parsed_fields
 from starloom.operators.skew import fits_broadcast
 
@@ -53,18 +53,6 @@ def erasure_requests(messages: DataFrame) -> DataFrame:
     return tombstones.select(utf8_text("msg_key").alias("user_id")).dropna().distinct()
 
 
-def not_yet_in(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """The messages of a cached batch that `table` lacks, each once.
-
-    Deliveries of one message share a timestamp, so the table's older files are skipped unread.
-    """
-    oldest = batch.selectExpr("min(unix_micros(msg_timestamp))").first()[0]
-    if oldest is None:
-        return batch
-    recent = table.where(f"msg_timestamp >= timestamp_micros({oldest})")
-    return batch.distinct().join(recent, list(MESSAGE_ID), "left_anti")
-
-
 def saved_positions(commits: DataFrame) -> DataFrame:
     """Each partition's `start_offset`: that of its latest commit, even if an earlier one was further on."""
     return commits.groupBy("msg_partition").agg(F.max_by("next_offset", "commit_id").alias("start_offset"))

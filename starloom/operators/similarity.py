@@ -26,12 +26,6 @@ _PIECES = """
         transform(array(-1, 0, 1), shift ->
                   xxhash64(block, n, 'middle', substr(text, n div 3 + 1 + shift, (n + 1) div 3)))))))"""
 
-# The text without its i-th and j-th character. A place beyond the end deletes nothing.
-_VARIANTS = """
-    array_distinct(flatten(transform(sequence(1, length(text) + 1), i ->
-        transform(sequence(i + 1, greatest(length(text), i) + 1), j ->
-                  xxhash64(block, concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1)))))))"""
-
 
 def _sharing_a_piece(texts: DataFrame) -> DataFrame:
     """Drop the texts that are alone in all their pieces. Counting those avoids a join on a common piece."""
@@ -45,6 +39,19 @@ def _sharing_a_piece(texts: DataFrame) -> DataFrame:
     return texts.join(loners, "text_id", "left_anti")
 
 
+def _delete_one(rows: DataFrame) -> DataFrame:
+    """Each `text` as it is, and without each character from `start` on. Of equal neighbours only the first goes."""
+    places = rows.selectExpr("*", "explode(sequence(start, length(text) + 1)) AS place")
+    different = places.where("place = start OR substr(text, place, 1) <> substr(text, place - 1, 1)")
+    return different.selectExpr("text_id", "block", "overlay(text, '', place, 1) AS text", "place AS start")
+
+
+def _variants(texts: DataFrame) -> DataFrame:
+    """The hashes of what remains of each text when at most two characters are deleted."""
+    whole = texts.selectExpr("text_id", "xxhash64(block) AS block", "text", "1 AS start")
+    return _delete_one(_delete_one(whole)).selectExpr("text_id", "xxhash64(block, text) AS variant")
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(name if name == "block" else f"{name}_{side}" for name in rows.columns))
 
@@ -52,7 +59,7 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 def _close_texts(texts: DataFrame) -> DataFrame:
     """The pairs of different texts of a block that are within reach, with their `edit_distance`."""
     suspects = _sharing_a_piece(texts).repartition(split_count(texts.sparkSession), "text_id")
-    variants = suspects.selectExpr("text_id", f"explode({_VARIANTS}) AS variant")
+    variants = _variants(suspects)
     meeting = F.expr("variant_a = variant_b AND text_id_a < text_id_b")
     candidates = _side(variants, "a").hint("merge").join(_side(variants, "b"), meeting)
     pairs = (
@@ -72,7 +79,7 @@ def close_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
     their pairs.
     """
     items = scratch.stage(items.withColumn("tile", F.pmod(F.hash("id"), F.lit(split_count(items.sparkSession)))))
-    merged = items.groupBy("block", "text").agg(F.count("*").alias("items"), F.collect_set("tile").alias("tiles"))
+    merged = items.groupBy("text", "block").agg(F.count("*").alias("items"), F.collect_set("tile").alias("tiles"))
     texts = scratch.stage(merged.withColumn("text_id", F.monotonically_increasing_id()))
 
     repeated = texts.where("items > 1").selectExpr(
@@ -81,5 +88,5 @@ def close_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
     pairs = repeated.unionByName(_close_texts(texts).select(repeated.columns))
     for side in ("a", "b"):
         tiled = pairs.withColumn(f"tile_{side}", F.explode(f"tiles_{side}")).drop(f"tiles_{side}")
-        pairs = tiled.join(_side(items, side), ["block", f"text_{side}", f"tile_{side}"]).drop(f"tile_{side}")
+        pairs = tiled.join(_side(items, side), [f"text_{side}", "block", f"tile_{side}"]).drop(f"tile_{side}")
     return pairs.where("edit_distance > 0 OR id_a < id_b")

@@ -1,12 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows, and broadcasts of a measured size."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcasts of a counted size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_HASH_ENTRY_BYTES = 32
+# Only numbers are ever broadcast, so this many rows stay within about 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
 _MIN_PARTS = 32
 _MAX_PARTS = 2048
 
@@ -16,11 +16,15 @@ def split_count(spark: SparkSession) -> int:
     return max(_MIN_PARTS, min(_MAX_PARTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def _hash_sql(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
 def has_hash(key: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether the `xxhash64` of the key columns is one of `hashes`."""
     if not hashes:
         return F.lit(False)
-    return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
@@ -28,7 +32,7 @@ def hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]
 
     One pass over the key columns in bounded memory; at most `split_count` hashes per key come back.
     """
-    hashed = rows.selectExpr(*(f"xxhash64({', '.join(key)}) AS key_{place}" for place, key in enumerate(keys)))
+    hashed = rows.selectExpr(*(f"{_hash_sql(key)} AS key_{place}" for place, key in enumerate(keys)))
     return list(hashed.freqItems(hashed.columns, 1 / split_count(rows.sparkSession)).first())
 
 
@@ -48,17 +52,18 @@ def lookup(
     return salted.join(table.withColumn("_salt", F.explode(salts)), [*key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows` are small enough to send to every executor."""
-    sizes = " + ".join(f"zeroifnull(octet_length(string({name})))" for name in rows.columns)
-    return (rows.selectExpr(f"sum({sizes} + {_HASH_ENTRY_BYTES})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+def fits_broadcast(numbers: DataFrame) -> bool:
+    """Count whether rows of one or two numbers each are few enough to send to every executor."""
+    return numbers.count() <= MAX_BROADCAST_ROWS
 
 
-def narrow_to_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of a large `table` whose key occurs in a cached or staged `batch`, without a shuffle.
 
-    If the batch's keys fit a broadcast, the other rows are dropped while the table is scanned, so that what
-    follows costs in proportion to the batch. Otherwise the table is returned whole.
+    If the hashes of the batch's keys fit a broadcast, the other rows are dropped while the table is scanned, so
+    that what follows costs in proportion to the batch. Otherwise the table is returned whole.
     """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table
+    hashes = batch.selectExpr(f"{_hash_sql(key)} AS _wanted")
+    if not fits_broadcast(hashes):
+        return table
+    return table.join(F.broadcast(hashes), F.expr(f"{_hash_sql(key)} = _wanted"), "left_semi")

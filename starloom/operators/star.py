@@ -1,6 +1,6 @@
 """Splitting flat records into the rows of the star, judging those rows, and joining them back."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.barriers import unpacked
 from starloom.functions.dates import stored_day
-from starloom.model import ARRIVAL, DATE_FIELDS, DIMENSIONS, PROFILE_FIELDS, RECORD_SCHEMA, TABLES, USER, Table, ddl
+from starloom.model import ARRIVAL, DATE_FIELDS, DIMENSIONS, RECORD_SCHEMA, TABLES, USER, Table, ddl, fields_of
 from starloom.operators.messages import decode_messages
 from starloom.operators.skew import hot_hashes, lookup
 from starloom.runtime import union_all
@@ -16,6 +16,8 @@ from starloom.runtime import union_all
 STORABLE = "storable"
 # What identifies a row where the rows of several tables are stacked.
 ROW_ID = ["table_name", "row_key"]
+# The same for joining and grouping: Spark sorts by a prefix of the first column, so that should be the selective one.
+BY_ROW = ["row_key", "table_name"]
 
 
 class Star(Protocol):
@@ -31,8 +33,8 @@ def with_stored_dates(profiles: DataFrame) -> DataFrame:
 
 def star_records(messages: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The arrival of each delivery, and the fields that `tables` store of it, in their stored types."""
-    fields = [name for name in PROFILE_FIELDS if any(name in table.columns for table in tables)]
-    return with_stored_dates(decode_messages(messages.select(*ARRIVAL, "msg_value"), fields).drop("msg_value"))
+    decoded = decode_messages(messages.select(*ARRIVAL, "msg_value"), fields_of(tables))
+    return with_stored_dates(decoded.drop("msg_value"))
 
 
 def _verdict_sql(tables: Sequence[Table]) -> str:
@@ -62,24 +64,22 @@ def _wide_row(table: Table) -> list[str]:
     return [*_row_id(table), *fields]
 
 
-def _one_row_each(records: DataFrame, rows: Iterable[Sequence[str]]) -> DataFrame:
-    structs = ", ".join(f"struct({', '.join(row)})" for row in rows)
-    return records.selectExpr(*ARRIVAL, f"inline(array({structs}))")
-
-
 def split_records(records: DataFrame) -> DataFrame:
     """Six rows per record, in the shared layout and each with its own table's `verdict`."""
-    return _one_row_each(records, ([*_wide_row(table), f"{_verdict_sql([table])} AS verdict"] for table in TABLES))
+    rows = (f"struct({', '.join(_wide_row(table))}, {_verdict_sql([table])} AS verdict)" for table in TABLES)
+    return records.selectExpr(*ARRIVAL, f"inline(array({', '.join(rows)}))")
 
 
 def split_records_as_json(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """One row per record and table: `table_name`, `row_key`, `verdict` and the row as `row_json`."""
-
-    def row(table: Table) -> list[str]:
-        row_json = f"to_json(struct({', '.join(table.columns)})) AS row_json"
-        return [*_row_id(table), f"{_verdict_sql([table])} AS verdict", row_json]
+    """One row per record and table: `table_name`, `row_key`, `verdict` and the row as `row_json`.
 
-    return _one_row_each(records, map(row, tables))
+    The JSON is written last, so only for the rows that later filters keep.
+    """
+    verdicts = " ".join(f"WHEN '{table.name}' THEN {_verdict_sql([table])}" for table in tables)
+    documents = " ".join(f"WHEN '{table.name}' THEN to_json(struct({', '.join(table.columns)}))" for table in tables)
+    return held_keys(records, tables, keep=["*"]).selectExpr(
+        *ARRIVAL, *ROW_ID, f"CASE table_name {verdicts} END AS verdict", f"CASE table_name {documents} END AS row_json"
+    )
 
 
 def rows_of(stacked: DataFrame, table: Table) -> DataFrame:
@@ -132,7 +132,7 @@ def held_keys(rows: DataFrame, tables: Sequence[Table], keep: Sequence[str] = ()
 
 def users_per_key(star: Star, tables: Sequence[Table]) -> DataFrame:
     """Each key that users hold for one of `tables`, with the number of those `users`."""
-    return held_keys(star.read(USER), tables).dropna().groupBy(*ROW_ID).agg(F.count("*").alias("users"))
+    return held_keys(star.read(USER), tables).dropna().groupBy(*BY_ROW).agg(F.count("*").alias("users"))
 
 
 def assemble_profiles(star: Star, dimensions: Sequence[Table] = DIMENSIONS) -> DataFrame:

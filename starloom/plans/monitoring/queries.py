@@ -8,10 +8,11 @@ from starloom.sources.dataset import Dataset
 from starloom.sources.folders import work_folder
 from starloom.sources.replay import run_in_instalments
 from starloom.streaming.deliveries import read_deliveries, start_delivery_matching
+from starloom.streaming.reject_rate import reject_rate_table, start_reject_rate
 from starloom.streaming.resends import passed_log, start_resend_filter
 from starloom.streaming.sessions import session_table, start_activity_sessions
 from starloom.streaming.sightings import sighting_log, start_sightings
-from starloom.streaming.windows import reject_rate_table, signup_table, start_reject_rate, start_signup_windows
+from starloom.streaming.signups import signup_table, start_signup_windows
 
 
 def _result_and_progress(spark: SparkSession) -> tuple[str, str]:
@@ -24,7 +25,7 @@ def stream_signup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
     run_in_instalments(lambda: start_signup_windows(replay.stream(), result, progress), replay)
-    return signup_table(spark, result).read()
+    return signup_table(spark, result).read().drop("ages", "age_sum")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ from starloom.model import (
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import decode_messages
 from starloom.operators.star import (
+    BY_ROW,
     ROW_ID,
     STORABLE,
-    split_records,
+    split_records_as_json,
     stack_keys,
     star_records,
     violations,
@@ -113,8 +114,9 @@ def width_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: each key that is not stored yet, with the message whose row it would get."""
     data = Dataset(spark, data_dir)
-    offers = split_records(star_records(data.messages())).where(f"verdict = '{STORABLE}'").select(*ROW_ID, *ARRIVAL)
-    return first_per_key(offers, ROW_ID, ARRIVAL).join(stack_keys(data), ROW_ID, "left_anti").drop("msg_timestamp")
+    offers = split_records_as_json(star_records(data.messages())).where(f"verdict = '{STORABLE}'")
+    firsts = first_per_key(offers.select(*BY_ROW, *ARRIVAL), BY_ROW, ARRIVAL)
+    return firsts.join(stack_keys(data), BY_ROW, "left_anti").select(*ROW_ID, *MESSAGE_ID)
 
 
 def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:

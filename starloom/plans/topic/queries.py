@@ -29,7 +29,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that are offered more than once, and how many of the offers first-wins loading discards."""
-    return keys.repeated_keys(Dataset(spark, data_dir).envelopes())
+    return keys.repeated_keys(Dataset(spark, data_dir).messages())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders use, beside those that the consumer expects."""
-    return schemas.message_fields(Dataset(spark, data_dir).envelopes())
+    return schemas.message_fields(Dataset(spark, data_dir).messages())
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starloom.operators.star import STORABLE, verdict
 from starloom.operators.validation import accepted, judge_responses
 from starloom.sources.folders import stage
 
-_CITY = ("country", "state", "city")
+_CITY = ("city", "state", "country")
 _MAX_PLAUSIBLE_AGE = 115
 _MAX_AGE_GAP_YEARS = 1
 _MIN_CITY_PLACES = 3

@@ -24,9 +24,9 @@ def _contacts(messages: DataFrame) -> DataFrame:
 def _leaders(contacts: DataFrame) -> DataFrame:
     """For each contact that a user shares, the smallest user who has it. A phone of n users gives n rows."""
     uses = contacts.unpivot("user_id", ["phone", "email"], "kind", "value").where("value <> ''")
-    values = uses.groupBy("kind", "value").agg(F.min("user_id").alias("leader"), F.max("user_id").alias("last"))
+    values = uses.groupBy("value", "kind").agg(F.min("user_id").alias("leader"), F.max("user_id").alias("last"))
     shared = values.where("leader < last").drop("last")
-    return lookup(uses, shared, ["kind", "value"], "inner").select("user_id", "leader")
+    return lookup(uses, shared, ["value", "kind"], "inner").select("user_id", "leader")
 
 
 def linked_accounts(messages: DataFrame) -> DataFrame:

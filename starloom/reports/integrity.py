@@ -9,7 +9,7 @@ from starloom.model import ARRIVAL, CONTACT, DIMENSIONS, LOCATION, TABLES, USER,
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import user_records
 from starloom.operators.skew import hot_hashes, lookup
-from starloom.operators.star import ROW_ID, Star, held_keys, stack_keys
+from starloom.operators.star import BY_ROW, ROW_ID, Star, held_keys, stack_keys
 from starloom.operators.validation import accepted, judge_responses
 from starloom.runtime import run_concurrently, union_all
 from starloom.sources.tables import literal_rows
@@ -100,8 +100,8 @@ def broken_links(star: Star) -> DataFrame:
     """Users whose key for a table is null or leads nowhere, and rows that no user points to."""
     held = held_keys(star.read(USER), DIMENSIONS, keep=["user_id"])
     stored = stack_keys(star, DIMENSIONS)
-    dangling = lookup(held, stored.withColumn("is_stored", F.lit(True)), ROW_ID).where("is_stored IS NULL")
-    unused = stored.join(held.select(*ROW_ID).distinct(), ROW_ID, "left_anti")
+    dangling = lookup(held, stored.withColumn("is_stored", F.lit(True)), BY_ROW).where("is_stored IS NULL")
+    unused = stored.join(held.select(*BY_ROW).distinct(), BY_ROW, "left_anti")
     return dangling.selectExpr(
         "table_name", "user_id", "row_key", "IF(row_key IS NULL, 'null_reference', 'missing_row') AS problem"
     ).unionByName(unused.withColumn("problem", F.lit("unreferenced_row")), allowMissingColumns=True)
@@ -124,8 +124,8 @@ def misattributions(messages: DataFrame, star: Star, tables: tuple[Table, ...] =
     offers = records.selectExpr("user_id", *ARRIVAL, each_table)
     held = held_keys(star.read(USER), tables, keep=["user_id"])
     sent = first_per_key(offers, claim, ARRIVAL).join(held, claim, "left_semi")
-    [hot] = hot_hashes(held, [ROW_ID])
-    both = lookup(sent, union_all(map(stored_rows, tables)), ROW_ID, "inner", hot)
+    [hot] = hot_hashes(held, [BY_ROW])
+    both = lookup(sent, union_all(map(stored_rows, tables)), BY_ROW, "inner", hot)
     compared = both.select(*claim, F.inline(F.arrays_zip("column_name", "stored_value", "sent_value")))
     differing = compared.where("stored_value IS DISTINCT FROM sent_value")
     return differing.select("user_id", "table_name", "column_name", "row_key", "stored_value", "sent_value")

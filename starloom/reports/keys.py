@@ -5,28 +5,36 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import content_hash
 from starloom.model import ARRIVAL, TABLES
-from starloom.operators.messages import decode_messages, distinct_messages
-from starloom.operators.star import ROW_ID, STORABLE, split_records_as_json, star_records
+from starloom.operators.messages import decode_messages
+from starloom.operators.star import BY_ROW, ROW_ID, STORABLE, star_records, verdict
 
 # The frequent-items sketch errs by at most this many rows, per row seen and per counter that it has.
 _SKETCH_ERROR_FACTOR = 3.5
 
 
+def _offered_contents(messages: DataFrame) -> DataFrame:
+    """For each message and each table that can take its row, the row's key and a hash of its `content`."""
+    contents = {table.name: F.when(verdict(table) == STORABLE, content_hash(table.attributes)) for table in TABLES}
+    records = star_records(messages).withColumns(contents)
+    narrow = records.select(*ARRIVAL, *(table.key for table in TABLES), *contents).distinct()
+    rows = ", ".join(f"'{table.name}', {table.key}, `{table.name}`" for table in TABLES)
+    return narrow.selectExpr(*ARRIVAL, f"stack({len(TABLES)}, {rows}) AS (table_name, row_key, content)").dropna()
+
+
 def repeated_keys(messages: DataFrame) -> DataFrame:
     """The keys that several messages offer to a table, and how many offers differ from the one that wins."""
-    offers = split_records_as_json(star_records(distinct_messages(messages))).where(f"verdict = '{STORABLE}'")
-    variants = offers.groupBy(*ROW_ID, "row_json").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL)).alias("first")
-    )
-    keys = variants.groupBy(*ROW_ID).agg(
+    offers = _offered_contents(messages).groupBy(*BY_ROW, "content")
+    variants = offers.agg(F.count("*").alias("copies"), F.min(F.struct(*ARRIVAL)).alias("first"))
+    keys = variants.groupBy(*BY_ROW).agg(
         F.expr("sum(copies) AS offers"),
         F.expr("count(*) AS variants"),
         F.expr("sum(copies) - min_by(copies, first) AS conflicting"),
         F.expr("min(first).msg_partition AS first_partition"),
         F.expr("min(first).msg_offset AS first_offset"),
     )
-    return keys.where("offers > 1")
+    return keys.where("offers > 1").selectExpr(*ROW_ID, "* EXCEPT (table_name, row_key)")
 
 
 def dominant_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:

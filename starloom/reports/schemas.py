@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.json_shapes import first_skeleton_object
 from starloom.functions.json_text import leaves
-from starloom.model import MESSAGE_SCHEMA, NESTED_PROFILE
+from starloom.model import ARRIVAL, MESSAGE_SCHEMA, NESTED_PROFILE
 from starloom.operators.documents import explode_members, with_skeletons
-from starloom.operators.messages import distinct_messages, utf8_text
+from starloom.operators.messages import utf8_text
 from starloom.runtime import union_all
 from starloom.sources.folders import Scratch
 
@@ -15,7 +15,9 @@ from starloom.sources.folders import Scratch
 def message_fields(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type on the topic, with its declared type and when it was seen."""
     shapes = (
-        with_skeletons(distinct_messages(messages), utf8_text("msg_value"))
+        with_skeletons(messages, utf8_text("msg_value"))
+        .select(*ARRIVAL, "skeleton")
+        .distinct()
         .groupBy("skeleton")
         .agg(
             F.count("*").alias("messages"),

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme. A catalog would resolve a relative one against a folder of its own."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

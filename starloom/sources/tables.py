@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ddl
+from starloom.operators.skew import narrow_to_keys
 from starloom.sources.folders import Folder, OwnFolder
 
+# From this size on, it pays to thin a table out before it is joined with a batch.
+LARGE_TABLE_BYTES = 64 * 1024 * 1024
+
 
 def read_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
     """A Parquet file or folder, read with a declared schema."""
@@ -43,14 +47,34 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: dict[str, s
 
 
 class _FolderTable:
+    """Parquet files with a declared schema under one folder, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str, schema: dict[str, str], partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
 
+    def current(self) -> Folder | None:
+        """The folder that holds the table's rows; None before the first write."""
+        return self.folder if self.folder.exists() else None
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def size_in_bytes(self) -> int:
+        folder = self.current()
+        return folder.size_in_bytes() if folder else 0
+
+    def read(self) -> DataFrame:
+        return self._read(self.current())
+
+    def read_matching(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """At least the rows whose key occurs in a cached batch."""
+        return narrow_to_keys(self.read(), batch, key) if self.size_in_bytes() > LARGE_TABLE_BYTES else self.read()
+
     def _read(self, folder: Folder | None) -> DataFrame:
-        if folder is None or not folder.exists():
+        if folder is None:
             return no_rows(self.spark, self.schema)
         return self._in_order(read_parquet(self.spark, folder.path, self.schema))
 
@@ -66,9 +90,6 @@ class BatchLog(_FolderTable):
         if not target.exists():
             target.publish(self._in_order(rows), self.partition_by)
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder)
-
     def read_batch(self, batch_name: str) -> DataFrame:
         return self._read(self._batch(batch_name))
 
@@ -84,9 +105,6 @@ class KeyedLog(_FolderTable):
         fresh = self._in_order(rows.join(self.read(), list(key), "left_anti"))
         fresh.write.mode("append").partitionBy(*self.partition_by).parquet(self.folder.path)
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder)
-
 
 class VersionedTable(_FolderTable):
     """A table that is rewritten as a whole. Its content is its highest-numbered `v` folder.
@@ -100,12 +118,11 @@ class VersionedTable(_FolderTable):
 
     def create(self) -> None:
         """Start the table empty, unless it exists."""
-        if not self._numbers():
+        if not self.exists():
             self._written = OwnFolder(self.spark, self._version(0).path)
             self._written.create()
 
     def current(self) -> Folder | None:
-        """The folder that holds the table's rows; None before the first write."""
         numbers = self._numbers()
         return self._version(numbers[-1]) if numbers else None
 
@@ -117,9 +134,6 @@ class VersionedTable(_FolderTable):
         """The paths of the older versions that are still on disk."""
         return [self._version(number).path for number in self._numbers()[:-1]]
 
-    def read(self) -> DataFrame:
-        return self._read(self.current())
-
     def append(self, rows: DataFrame) -> None:
         self.create()
         self._in_order(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.current().path)

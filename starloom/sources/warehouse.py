@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.model import TABLES, Table
 from starloom.operators.keyed import first_per_key
-from starloom.operators.skew import narrow_to_keys
 from starloom.operators.star import Star
 from starloom.runtime import run_concurrently
+from starloom.sources.folders import Folder
 from starloom.sources.tables import VersionedTable
 
-# From this size on, an insert first checks whether it can spare the stored keys a shuffle.
-LARGE_TABLE_BYTES = 64 * 1024 * 1024
-
 
 class Warehouse(Star, Protocol):
     """What a load needs of its target."""
@@ -31,6 +28,9 @@ class Warehouse(Star, Protocol):
         The offers may be read more than once, so cache or stage them.
         """
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows whose keys the caller knows to be new and distinct."""
+
 
 class ParquetWarehouse:
     """Six tables in folders under `path`, registered in the catalog as `database` for SQL users.
@@ -43,11 +43,11 @@ class ParquetWarehouse:
         self, spark: SparkSession, path: str, database: str | None = None, lineage: dict[str, str] | None = None
     ):
         self.spark = spark
-        self.path = path
-        self.database = database or f"star_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        self.path = Folder(spark, path).qualified_path()
+        self.database = database or f"star_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self.lineage = lineage or {}
         self._stores = {
-            table: VersionedTable(spark, f"{path}/{table.name}", table.schema | self.lineage) for table in TABLES
+            table: VersionedTable(spark, f"{self.path}/{table.name}", table.schema | self.lineage) for table in TABLES
         }
 
     def catalog_name(self, table: Table) -> str:
@@ -65,13 +65,11 @@ class ParquetWarehouse:
         """Store the first offer for each key that the table lacks. Only its key column is read."""
         needed = dict.fromkeys([*table.columns, *self.lineage, *order])
         firsts = first_per_key(offers.selectExpr(*needed), [table.key], order)
-        taken = self.read(table)
-        if self.size_in_bytes(table) > LARGE_TABLE_BYTES:
-            taken = narrow_to_keys(taken, offers, table.key)
+        taken = self._stores[table].read_matching(offers, [table.key])
         self.append(table, firsts.join(taken, table.key, "left_anti"))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys the caller knows to be new."""
+        """Add rows with new keys. Lineage that they lack is stored as null."""
         unknown = {name: F.lit(None).cast(kind) for name, kind in self.lineage.items() if name not in rows.columns}
         self._stores[table].append(rows.withColumns(unknown) if unknown else rows)
         if self._is_registered(table):
@@ -93,8 +91,7 @@ class ParquetWarehouse:
         run_concurrently(self.spark, copy, tables)
 
     def size_in_bytes(self, table: Table) -> int:
-        folder = self._stores[table].current()
-        return folder.size_in_bytes() if folder else 0
+        return self._stores[table].size_in_bytes()
 
     def superseded(self) -> list[str]:
         """Folders from earlier runs that rewrites have replaced. Nothing reads them any more."""
@@ -111,7 +108,7 @@ class ParquetWarehouse:
 
     def _create_table(self, table: Table) -> None:
         store = self._stores[table]
-        is_new = store.current() is None
+        is_new = not store.exists()
         store.create()
         types = store.schema | {field.name: f"varchar({field.width})" for field in table.text_fields}
         columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import utc_day
-from starloom.model import TOPIC_SCHEMA
-from starloom.operators.messages import decode_messages, not_yet_in, with_start_offsets
+from starloom.model import ARRIVAL, TOPIC_SCHEMA
+from starloom.operators.messages import decode_messages, with_start_offsets
 from starloom.runtime import cached
 from starloom.sources.tables import BatchLog, read_parquet
 from starloom.streaming.batches import Batch, start_batches, start_stream
+from starloom.streaming.repeats import not_yet_in
 
 
 def start_archive(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +40,7 @@ def start_resumed_reader(
 
     def receive(batch: Batch) -> None:
         with cached(batch.rows) as unread:
-            received.append(decode_messages(not_yet_in(unread, received.read()), ["user_id"]), batch.name)
+            received.append(decode_messages(not_yet_in(received, unread, ARRIVAL), ["user_id"]), batch.name)
 
     remaining = with_start_offsets(messages, commits).where("start_offset IS NULL OR msg_offset >= start_offset")
     return start_batches(remaining, receive, checkpoint, interval)

@@ -14,15 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.runtime import default_settings, is_local
 
-_STREAM_SETTINGS = {
-    # State that grows with the topic belongs on the executors' disks and not on their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Parquet keeps no ranges of Spark's default timestamps, so a filter on time could skip no file of a log.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# Parquet keeps no ranges of Spark's default timestamps, so a filter on time could skip no file of a log.
+_STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Batch(NamedTuple):
@@ -39,11 +32,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return _STREAM_SETTINGS | one_per_core if is_local(spark) else _STREAM_SETTINGS
 
 
-def limit_lateness(rows: DataFrame, event_time: str, max_lateness: str | None) -> DataFrame:
-    """Let stateful steps forget and ignore what is more than `max_lateness` behind; nothing if that is None."""
-    return rows.withWatermark(event_time, max_lateness) if max_lateness else rows
-
-
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream that saves its progress in `checkpoint` and resumes from there."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

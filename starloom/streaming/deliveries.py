@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import is_within, millis_between, utc_day
+from starloom.functions.dates import is_within, millis_between
 from starloom.model import ARRIVAL, ARRIVAL_SCHEMA, MESSAGE_ID
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import user_records
 from starloom.operators.sequences import following, scan, slice_hot_keys
-from starloom.operators.skew import narrow_to_keys
 from starloom.operators.validation import accepted, judge_responses
 from starloom.runtime import cached
 from starloom.sources.tables import BatchLog
 from starloom.streaming.batches import Batch, start_batches
+from starloom.streaming.repeats import logged_near
 
 # Responses and messages on one time line. At equal times a response comes first, so the message matches it.
 _ORDER_SCHEMA = {"time": "timestamp", "is_message": "boolean", "partition": "bigint", "number": "bigint"}
-_EVENT_SCHEMA = {"user_id": "string", **_ORDER_SCHEMA, "day": "date"}
+_EVENT_SCHEMA = {"user_id": "string", **_ORDER_SCHEMA}
 _RESPONSE_SCHEMA = {"response_id": "bigint", "user_id": "string", "fetched_at": "timestamp"}
 
 
@@ -38,17 +38,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 def _events(responses: DataFrame, messages: DataFrame) -> DataFrame:
     fetched = accepted(judge_responses(responses)).selectExpr("user_id", "fetched_at", "false", "0L", "response_id")
     sent = user_records(messages).selectExpr("user_id", "msg_timestamp", "true", *MESSAGE_ID)
-    return fetched.union(sent).toDF("user_id", *_ORDER_SCHEMA).withColumn("day", utc_day("time"))
-
-
-def _within_reach(earlier: DataFrame, new: DataFrame, max_delay: timedelta) -> DataFrame:
-    """The earlier events that could match a new one. Only the folders of the days concerned are read."""
-    first, last = new.selectExpr("min(unix_date(day))", "max(unix_date(day))").first()
-    if first is None:
-        return earlier.limit(0)
-    margin = max_delay.days + 1
-    nearby = earlier.where(F.unix_date("day").between(first - margin, last + margin))
-    return narrow_to_keys(nearby, new, "user_id")
+    return fetched.union(sent).toDF("user_id", *_ORDER_SCHEMA)
 
 
 def _changed_matches(events: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -77,12 +67,12 @@ def start_delivery_matching(
     settles the responses that it can affect.
     """
     spark = responses.sparkSession
-    history = BatchLog(spark, f"{checkpoint}/events", _EVENT_SCHEMA, partition_by=["day"])
+    history = BatchLog(spark, f"{checkpoint}/events", _EVENT_SCHEMA)
     matches = _match_log(spark, path)
 
     def match(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as new:
-            earlier = _within_reach(history.read(), new, max_delay).withColumn("is_new", F.lit(False))
+            earlier = logged_near(history, new, ["user_id"], "time", max_delay).withColumn("is_new", F.lit(False))
             with cached(new.withColumn("is_new", F.lit(True)).unionByName(earlier)) as events:
                 matches.append(_changed_matches(events, max_delay), batch.name)
             history.append(new, batch.name)

@@ -1,76 +1,13 @@
-"""Live totals per window of time: hourly traffic, and the reject rate.
-
-Both take `max_lateness`, such as "3 days". With it, older rows are ignored and their state is freed.
-Without it, a row counts however late it comes.
-"""
-
-from collections.abc import Sequence
+"""The producer's reject rate over sliding windows, with an alert when the feed goes bad."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import MESSAGE_ID
 from starloom.operators.keyed import upsert
-from starloom.operators.messages import user_records
-from starloom.operators.skew import split_count
 from starloom.operators.validation import judge_responses
 from starloom.sources.tables import VersionedTable
-from starloom.streaming.batches import Batch, limit_lateness, start_batches
-
-
-def _keep_up_to_date(
-    totals: DataFrame, table: VersionedTable, key: Sequence[str], checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    def apply(batch: Batch) -> None:
-        table.replace(upsert(table.read(), batch.rows, key))
-
-    return start_batches(totals.select(*table.schema), apply, checkpoint, interval, output_mode="update")
-
-
-def signup_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Messages, distinct users and mean age per UTC hour and nationality."""
-    counts = {"messages": "bigint", "users": "bigint", "mean_age": "double"}
-    return VersionedTable(spark, path, {"window_start": "timestamp", "nationality": "string", **counts})
-
-
-def _new_marks(records: DataFrame) -> DataFrame:
-    """One mark for each message and one for each user, the first time that it occurs in its hour and nationality.
-
-    User marks are thinned under a salt first, which keeps a very busy user from sending all its rows to one task.
-    """
-    message_id = ", ".join(MESSAGE_ID)
-    marks = records.selectExpr("window(msg_timestamp, '1 hour') AS hour", "*").selectExpr(
-        "hour",
-        "nationality",
-        f"""stack(2, false, concat_ws(':', {message_id}), 0, age,
-                     true, user_id, pmod(hash({message_id}), {split_count(records.sparkSession)}), NULL)
-            AS (is_user, mark, salt, age)""",
-    )
-    identity = ["hour", "nationality", "is_user", "mark"]
-    return marks.dropDuplicates([*identity, "salt"]).dropDuplicates(identity)
-
-
-def start_signup_windows(
-    messages: DataFrame, path: str, checkpoint: str, max_lateness: str | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Keep `signup_table` up to date. A message that is delivered twice counts once.
-
-    A stream cannot count distinct values, so messages and users leave marks, and the new marks are counted.
-    """
-    records = limit_lateness(user_records(messages, ["nationality", "age"]), "msg_timestamp", max_lateness)
-    totals = (
-        _new_marks(records)
-        .groupBy("hour", "nationality")
-        .agg(
-            F.count_if(~F.col("is_user")).alias("messages"),
-            F.count_if("is_user").alias("users"),
-            F.avg("age").alias("mean_age"),
-        )
-        .withColumn("window_start", F.col("hour.start"))
-    )
-    table = signup_table(messages.sparkSession, path)
-    return _keep_up_to_date(totals, table, ["window_start", "nationality"], checkpoint, interval)
+from starloom.streaming.batches import Batch, start_batches
 
 
 def reject_rate_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -91,10 +28,16 @@ def start_reject_rate(
     max_lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `reject_rate_table` up to date. A window alerts if it is busy enough and reaches `alert_rate`."""
+    """Keep `reject_rate_table` up to date. A window alerts if it is busy enough and reaches `alert_rate`.
+
+    The state is three counts per window, whatever the traffic. By default it is kept, so that a response counts
+    however late it lands. With `max_lateness`, such as "3 days", older windows are closed.
+    """
+    table = reject_rate_table(responses.sparkSession, path)
     judged = judge_responses(responses).select("fetched_at", "reject_reason")
-    windows = limit_lateness(judged, "fetched_at", max_lateness).groupBy(F.window("fetched_at", window, slide))
-    totals = windows.agg(
+    if max_lateness:
+        judged = judged.withWatermark("fetched_at", max_lateness)
+    totals = judged.groupBy(F.window("fetched_at", window, slide)).agg(
         F.count("*").alias("responses"),
         F.count("reject_reason").alias("rejected"),
         F.count_if(F.col("reject_reason") == "malformed_response").alias("malformed"),
@@ -106,5 +49,8 @@ def start_reject_rate(
         "rejected / responses AS reject_rate",
         f"responses >= {alert_min_responses} AND rejected >= {alert_rate} * responses AS is_alert",
     )
-    table = reject_rate_table(responses.sparkSession, path)
-    return _keep_up_to_date(rates, table, ["window_start"], checkpoint, interval)
+
+    def apply(batch: Batch) -> None:
+        table.replace(upsert(table.read(), batch.rows, ["window_start"]))
+
+    return start_batches(rates.select(*table.schema), apply, checkpoint, interval, output_mode="update")

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import is_within, time_slot
 from starloom.model import ARRIVAL
-from starloom.sources.tables import VersionedTable
-from starloom.streaming.batches import Batch, limit_lateness, start_batches
+from starloom.sources.tables import BatchLog, VersionedTable
+from starloom.streaming.batches import Batch, start_batches
+from starloom.streaming.repeats import log_new_rows, replace_once
 
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -50,25 +51,17 @@ def start_activity_sessions(
     path: str,
     checkpoint: str,
     gap: timedelta = timedelta(minutes=5),
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `session_table` up to date, open sessions included. The table belongs to this one checkpoint.
+    """Keep `session_table`, which belongs to this one checkpoint, up to date.
 
-    A late message may join two sessions into one. With `max_lateness`, such as "3 days", older ones are ignored.
+    Open sessions are included, and a late message may join two sessions into one.
     """
-    table = session_table(messages.sparkSession, path)
-    sizes = messages.selectExpr(*ARRIVAL, "bigint(zeroifnull(length(msg_value))) AS value_bytes")
-    arrivals = limit_lateness(sizes, "msg_timestamp", max_lateness).dropDuplicates(list(ARRIVAL))
+    spark = messages.sparkSession
+    arrivals = messages.selectExpr(*ARRIVAL, "bigint(zeroifnull(length(msg_value))) AS value_bytes")
+    table, seen = session_table(spark, path), BatchLog(spark, f"{checkpoint}/arrivals", dict(arrivals.dtypes))
 
     def extend(batch: Batch) -> None:
-        batches_applied = table.rewrites()
-        if batches_applied == batch.number:
-            table.replace(extend_sessions(table.read(), batch.rows, gap))
-        elif batches_applied == batch.number + 1:
-            # The table has this batch already, but Spark saves a batch's state only when its rows are read.
-            batch.rows.count()
-        else:
-            raise RuntimeError(f"{path} was not written under this checkpoint")
+        replace_once(table, batch, extend_sessions(table.read(), log_new_rows(seen, batch, ARRIVAL), gap))
 
     return start_batches(arrivals, extend, checkpoint, interval)

@@ -12,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 from starloom.model import ARRIVAL, RESPONSE_SCHEMA, TOPIC_SCHEMA, USER
 from starloom.plans.catalog import equivalent_sql
 from starloom.plans.monitoring import queries
+from starloom.sources import tables
 from starloom.sources.dataset import Dataset
 from starloom.streaming.deliveries import read_deliveries, start_delivery_matching
+from starloom.streaming.reject_rate import reject_rate_table, start_reject_rate
 from starloom.streaming.resends import passed_log, recent_contents, start_resend_filter
 from starloom.streaming.sessions import session_table, start_activity_sessions
 from starloom.streaming.sightings import sighting_log, start_sightings
-from starloom.streaming.windows import reject_rate_table, signup_table, start_reject_rate, start_signup_windows
-from tests.feed import Landing, bag, forget_last_commit, message, record, write_dataset
+from starloom.streaming.signups import signup_table, start_signup_windows
+from tests.feed import Landing, bag, forget_last_commit, message, response, write_dataset
 from tests.odd_feed import odd_tables
 from tests.sql import assert_same_table, run_sql
 
@@ -58,7 +60,9 @@ class Monitor:
 
 
 @pytest.fixture
-def monitor(spark, tmp_path):
+def monitor(spark, tmp_path, monkeypatch):
+    """Its logs count as large, so that they are thinned out by each batch's keys as they would be at scale."""
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     return Monitor(spark, tmp_path)
 
 
@@ -112,12 +116,12 @@ def test_each_resend_renews_the_memory_and_old_values_are_forgotten(spark, monit
 
 
 def test_a_limit_on_lateness_frees_state_and_ignores_older_rows(spark, monitor):
-    for offset, hours in enumerate([0, 10, 0]):
-        monitor.topic.land(message(offset, record(offset), seconds=3600 * hours))
-        query = start_signup_windows(monitor.topic.stream(), monitor.result, monitor.progress, max_lateness="1 hour")
+    for number, hours in enumerate([0, 10, 0]):
+        monitor.responses.land(response(number, None, seconds=3600 * hours))
+        query = start_reject_rate(monitor.responses.stream(), monitor.result, monitor.progress, max_lateness="1 hour")
         query.awaitTermination()
-    assert bag(signup_table(spark, monitor.result).read(), "messages") == {1: 2}
-    assert sorted(step.numRowsTotal for step in query.lastProgress.stateOperators) == [1, 2, 2]
+    assert bag(reject_rate_table(spark, monitor.result).read(), "responses") == {1: 4}
+    assert [step.numRowsTotal for step in query.lastProgress.stateOperators] == [2]
 
 
 def test_sessions_refuse_a_table_from_another_checkpoint(monitor):

@@ -66,9 +66,9 @@ def test_scan_is_a_window_that_spreads_hot_keys(events, by_blocks):
 
 def test_a_table_is_only_narrowed_by_a_batch_that_fits_a_broadcast(cluster_like, monkeypatch):
     table, batch = cluster_like.range(1000), cluster_like.range(10)
-    assert skew.narrow_to_keys(table, batch, "id").count() == 10
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    assert skew.narrow_to_keys(table, batch, "id") is table
+    assert skew.narrow_to_keys(table, batch, ["id"]).count() == 10
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 9)
+    assert skew.narrow_to_keys(table, batch, ["id"]) is table
 
 
 def test_one_whole_row_is_picked_per_key_nulls_included(spark):

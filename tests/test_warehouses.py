@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from starloom.model import CONTACT, DATE_OF_BIRTH, TOPIC_SCHEMA
 from starloom.operators import skew
-from starloom.sources import warehouse as parquet
+from starloom.sources import tables
 from starloom.sources.jdbc import JdbcWarehouse, dialect_for, embedded_database
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.consumer import start_consumer
@@ -27,9 +27,9 @@ def database_url(spark):
 @pytest.fixture(params=["parquet", "large parquet", "large parquet and batch", "jdbc"])
 def warehouse(request, spark, tmp_path, monkeypatch):
     if "large" in request.param:
-        monkeypatch.setattr(parquet, "LARGE_TABLE_BYTES", 0)
+        monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     if "batch" in request.param:
-        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     if request.param == "jdbc":
         return JdbcWarehouse(spark, request.getfixturevalue("database_url"))
     return ParquetWarehouse(spark, str(tmp_path))
@@ -60,7 +60,7 @@ def test_texts_and_days_come_back_unchanged(spark, warehouse):
 
 
 def test_sql_users_see_appends_and_rewrites_and_are_held_to_the_widths(spark, tmp_path):
-    warehouse = ParquetWarehouse(spark, str(tmp_path / "it's here"), database="profiles_for_sql")
+    warehouse = ParquetWarehouse(spark, os.path.relpath(tmp_path / "it's here"), database="profiles_for_sql")
     warehouse.create()
     for offers in ([("a", "1")], [("b", "2")]):
         warehouse.insert(CONTACT, contacts(spark, *offers), ["place"])
