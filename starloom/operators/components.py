@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import hot_hashes, lookup
+from starloom.operators.skew import lookup, split_count
 from starloom.sources.folders import Scratch
 
+_MIN_HUB_DEGREE = 100
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
@@ -34,10 +36,13 @@ def _small_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     return arcs.selectExpr("IF(other = smallest, node, other) AS high", "smallest AS low").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("any(other < node) AND count(*) > 1 AS is_inner"))
-    return nodes.where("is_inner").isEmpty()
+def _inspect(edges: DataFrame) -> tuple[bool, list[int]]:
+    """Whether the edges form stars around their smallest nodes, and the hashes of the nodes with very many."""
+    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(other < node) AS is_high"))
+    hub_degree = max(_MIN_HUB_DEGREE, 2 * edges.count() // split_count(edges.sparkSession))
+    # Fewer than `split_count` nodes can each hold more than that part of all edge ends, which bounds the list.
+    hubs = f"collect_list(IF(degree > {hub_degree}, xxhash64(node), NULL))"
+    return nodes.selectExpr("count_if(is_high AND degree > 1) = 0", hubs).first()
 
 
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -45,9 +50,10 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     The roots themselves get no row. Every step is staged in `scratch`, which keeps the plans short.
     """
-    edges = scratch.stage(edges)
-    while not _are_stars(edges):
+    while True:
+        edges = scratch.stage(edges)
+        are_stars, hubs = _inspect(edges)
+        if are_stars:
+            return edges.selectExpr("high AS node", "low AS root")
         # A large-star step gives no node more smaller neighbours than it had, so both steps meet the same hubs.
-        [hubs] = hot_hashes(_both_ways(edges), [["node"]])
-        edges = scratch.stage(_small_star(_large_star(edges, hubs), hubs))
-    return edges.selectExpr("high AS node", "low AS root")
+        edges = _small_star(_large_star(edges, hubs), hubs)

@@ -14,7 +14,7 @@ _SEED = 7
 
 
 def position(rows: DataFrame, order: Sequence[str]) -> Column:
-    """Non-null integer and timestamp columns as one array of integers that sorts as they do."""
+    """Integer and timestamp columns as one array of integers that sorts as they do."""
     types = dict(rows.dtypes)
     parts = (f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order)
     return F.expr(f"array({', '.join(parts)})")

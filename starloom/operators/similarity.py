@@ -1,73 +1,85 @@
 """All pairs of texts in a block that are at most two edits apart, without comparing all its pairs.
 
-Equal texts are merged first. Two filters follow, neither of which can lose a pair:
-
-1. Two edits leave one third of a text untouched (Li et al., "Pass-Join", VLDB 2011). A text that shares
-   no such piece with another has no partner. This costs 15 hashes per text and settles most of them.
-2. Texts two edits apart become equal when at most two characters are deleted from each (Bocek et al.,
-   "Fast Similarity Search in Large Dictionaries", 2007). Joining on these variants only brings together
-   texts within four edits, however crowded the block is.
+Equal texts are merged first. Two methods then find the candidates, and neither can lose a pair:
+
+1. Two edits leave one third of a text untouched, and move it only a little (Li et al., "Pass-Join", VLDB 2011).
+   So each text looks up twelve of its pieces among the thirds of the others. That settles it unless it meets a
+   crowd of texts with the same third.
+2. Texts two edits apart become equal when at most two characters are deleted from each (Bocek et al., "Fast
+   Similarity Search in Large Dictionaries", 2007). The texts in crowds are joined on these variants, which costs
+   more per text but only brings together texts within four edits, however large the crowd is.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import split_count
+from starloom.operators.skew import lookup, split_count
 from starloom.sources.folders import Scratch
 
 MAX_EDITS = 2
+CROWD = 64
+
+# A piece is (how much longer this text is than the other, which third of the other, how far that has moved).
+_THIRDS = [(0, third, 0) for third in range(3)]
+_PROBES = [
+    (surplus, third, shift)
+    for surplus in range(MAX_EDITS + 1)
+    for third, shifts in enumerate(([0], range(surplus - 1, 2), [surplus]))
+    for shift in shifts
+]
+
+
+def _with_pieces(texts: DataFrame, pieces: Iterable[tuple[int, int, int]]) -> DataFrame:
+    def hashed(surplus: int, third: int, shift: int) -> str:
+        length = f"(size - {surplus})"
+        start, end = f"{length} * {third} div 3", f"{length} * {third + 1} div 3"
+        return f"xxhash64(block_hash, {length}, {third}, substr(text, {start} + {shift + 1}, {end} - {start}))"
+
+    measured = texts.selectExpr("text_id", "text", "length(text) AS size", "xxhash64(block) AS block_hash")
+    hashes = ", ".join(hashed(*piece) for piece in pieces)
+    return measured.selectExpr("text_id", "text", f"explode(array({hashes})) AS piece")
 
-# For each length n that the shorter text of a pair may have: the first and last third of such a text,
-# and its middle third, which an edit before it may have moved by one place.
-_PIECES = """
-    array_distinct(flatten(transform(sequence(greatest(length(text) - 2, 0), length(text)), n -> concat(
-        array(xxhash64(block, n, 'first', left(text, CAST(n div 3 AS int))),
-              xxhash64(block, n, 'last', right(text, CAST((n + 2) div 3 AS int)))),
-        transform(array(-1, 0, 1), shift ->
-                  xxhash64(block, n, 'middle', substr(text, n div 3 + 1 + shift, (n + 1) div 3)))))))"""
-
-
-def _sharing_a_piece(texts: DataFrame) -> DataFrame:
-    """Drop the texts that are alone in all their pieces. Counting those avoids a join on a common piece."""
-    pieces = texts.selectExpr("text_id", f"{_PIECES} AS pieces")
-    owners = (
-        pieces.selectExpr("text_id", "size(pieces) AS piece_count", "explode_outer(pieces) AS piece")
-        .groupBy("piece")
-        .agg(F.count("*").alias("texts"), F.min("text_id").alias("text_id"), F.min("piece_count").alias("piece_count"))
-    )
-    loners = owners.where("texts = 1").groupBy("text_id", "piece_count").count().where("count = piece_count")
-    return texts.join(loners, "text_id", "left_anti")
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Each text with every close `partner` that a piece leads to, and with a null partner if it meets a crowd."""
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("text_id"))
+    first_owners = _with_pieces(texts, _THIRDS).withColumn("place", place).where(F.col("place") <= CROWD)
+    owners = F.expr(f"IF(count(*) < {CROWD}, collect_list(struct(text_id, text)), NULL) AS owners")
+    met = lookup(_with_pieces(texts, _PROBES), first_owners.groupBy("piece").agg(owners), ["piece"], "inner")
+    is_close = f"partner <> text_id AND levenshtein(text, partner_text, {MAX_EDITS}) >= 0"
+    partners = met.selectExpr("text_id", "text", "inline_outer(owners) AS (partner, partner_text)")
+    return partners.where(f"partner IS NULL OR {is_close}").select("text_id", "partner").distinct()
 
 
 def _delete_one(rows: DataFrame) -> DataFrame:
     """Each `text` as it is, and without each character from `start` on. Of equal neighbours only the first goes."""
     places = rows.selectExpr("*", "explode(sequence(start, length(text) + 1)) AS place")
     different = places.where("place = start OR substr(text, place, 1) <> substr(text, place - 1, 1)")
-    return different.selectExpr("text_id", "block", "overlay(text, '', place, 1) AS text", "place AS start")
-
-
-def _variants(texts: DataFrame) -> DataFrame:
-    """The hashes of what remains of each text when at most two characters are deleted."""
-    whole = texts.selectExpr("text_id", "xxhash64(block) AS block", "text", "1 AS start")
-    return _delete_one(_delete_one(whole)).selectExpr("text_id", "xxhash64(block, text) AS variant")
+    return different.selectExpr("text_id", "block_hash", "overlay(text, '', place, 1) AS text", "place AS start")
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(name if name == "block" else f"{name}_{side}" for name in rows.columns))
 
 
-def _close_texts(texts: DataFrame) -> DataFrame:
+def _sharing_a_variant(texts: DataFrame) -> DataFrame:
+    spread = texts.repartition(split_count(texts.sparkSession), "text_id")
+    whole = spread.selectExpr("text_id", "xxhash64(block) AS block_hash", "text", "1 AS start")
+    variants = _delete_one(_delete_one(whole)).selectExpr("text_id", "xxhash64(block_hash, text) AS variant")
+    # Spark does not foresee that a text has hundreds of variants, and might otherwise broadcast them.
+    left, right = _side(variants, "a").hint("merge"), _side(variants, "b")
+    return left.join(right, F.expr("variant_a = variant_b AND text_id_a < text_id_b")).select("text_id_a", "text_id_b")
+
+
+def _close_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of different texts of a block that are within reach, with their `edit_distance`."""
-    suspects = _sharing_a_piece(texts).repartition(split_count(texts.sparkSession), "text_id")
-    variants = _variants(suspects)
-    meeting = F.expr("variant_a = variant_b AND text_id_a < text_id_b")
-    candidates = _side(variants, "a").hint("merge").join(_side(variants, "b"), meeting)
-    pairs = (
-        candidates.select("text_id_a", "text_id_b")
-        .distinct()
-        .join(_side(texts, "a"), "text_id_a")
-        .join(_side(texts, "b"), ["text_id_b", "block"])
-    )
+    meetings = scratch.stage(_meetings(texts))
+    crowded = texts.join(meetings.where("partner IS NULL"), "text_id", "left_semi")
+    settled = meetings.dropna().selectExpr("least(text_id, partner)", "greatest(text_id, partner)")
+    candidates = _sharing_a_variant(crowded).union(settled).distinct()
+    pairs = candidates.join(_side(texts, "a"), "text_id_a").join(_side(texts, "b"), ["text_id_b", "block"])
     return pairs.withColumn("edit_distance", F.levenshtein("text_a", "text_b")).where(f"edit_distance <= {MAX_EDITS}")
 
 
@@ -75,8 +87,8 @@ def close_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of `items` with the same `block` whose `text` is at most two edits apart.
 
     Each item has a unique `id`. A pair comes once, with `edit_distance` and with the columns of its two
-    items suffixed `_a` and `_b`. Items that share a text are dealt into tiles, so that many tasks list
-    their pairs.
+    items suffixed `_a` and `_b`. Items that share a text are dealt into at most `split_count` tiles, so that
+    many tasks list their pairs.
     """
     items = scratch.stage(items.withColumn("tile", F.pmod(F.hash("id"), F.lit(split_count(items.sparkSession)))))
     merged = items.groupBy("text", "block").agg(F.count("*").alias("items"), F.collect_set("tile").alias("tiles"))
@@ -85,7 +97,7 @@ def close_pairs(items: DataFrame, scratch: Scratch) -> DataFrame:
     repeated = texts.where("items > 1").selectExpr(
         "block", "text AS text_a", "text AS text_b", "tiles AS tiles_a", "tiles AS tiles_b", "0 AS edit_distance"
     )
-    pairs = repeated.unionByName(_close_texts(texts).select(repeated.columns))
+    pairs = repeated.unionByName(_close_texts(texts, scratch).select(repeated.columns))
     for side in ("a", "b"):
         tiled = pairs.withColumn(f"tile_{side}", F.explode(f"tiles_{side}")).drop(f"tiles_{side}")
         pairs = tiled.join(_side(items, side), [f"text_{side}", "block", f"tile_{side}"]).drop(f"tile_{side}")

@@ -1,11 +1,13 @@
 """How users' profiles changed over their messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ARRIVAL, MESSAGE_ID
 from starloom.operators.messages import user_records
-from starloom.operators.sequences import count_after, count_before, following, previous, scan, slice_hot_keys
+from starloom.operators.sequences import count_after, count_before, following, hot_key_slices, previous, scan
 from starloom.sources.folders import stage
 from starloom.sources.tables import VersionedTable
 
@@ -13,10 +15,11 @@ ADDRESS = ("street", "city", "state", "country", "postcode")
 TRACKED_FIELDS = ("gender", "nationality", *ADDRESS, "phone", "cell", "email", "username")
 
 
-def _timelines(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Each user's distinct messages, sliced for scanning, with the fields as one struct `sent`."""
-    records = user_records(messages, fields).distinct().select("user_id", *ARRIVAL, F.struct(*fields).alias("sent"))
-    return slice_hot_keys(stage(records), "user_id", ARRIVAL)
+def _timelines(messages: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Each user's distinct messages, with the fields as one struct `sent`, and the slices to scan them in."""
+    records = user_records(messages, fields).distinct()
+    timelines = stage(records.select("user_id", *ARRIVAL, F.struct(*fields).alias("sent")))
+    return timelines, hot_key_slices(timelines, "user_id", ARRIVAL)
 
 
 def address_history_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -28,10 +31,11 @@ def address_history_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def address_periods(messages: DataFrame) -> DataFrame:
     """One row per stretch of a user's messages with the same address, numbered and with its validity."""
-    compared = scan(_timelines(messages, ADDRESS), "user_id", ARRIVAL, before=previous("sent"), later=count_after())
+    timelines, slices = _timelines(messages, ADDRESS)
+    compared = scan(timelines, "user_id", ARRIVAL, slices, before=previous("sent"), later=count_after())
     moves = stage(compared.where("sent IS DISTINCT FROM before").drop("before"))
     next_move = following(F.struct("msg_timestamp", "later"))
-    return scan(moves, "user_id", ARRIVAL, earlier_moves=count_before(), next=next_move).selectExpr(
+    return scan(moves, "user_id", ARRIVAL, slices, earlier_moves=count_before(), next=next_move).selectExpr(
         "user_id",
         "int(earlier_moves + 1) AS address_version",
         "sent.*",
@@ -42,9 +46,10 @@ def address_periods(messages: DataFrame) -> DataFrame:
     )
 
 
-def field_changes(messages: DataFrame, fields: tuple[str, ...] = TRACKED_FIELDS) -> DataFrame:
+def field_changes(messages: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
     """One row per text field in which a message differs from its user's message before."""
-    compared = scan(_timelines(messages, fields), "user_id", ARRIVAL, before=previous("sent"))
+    timelines, slices = _timelines(messages, fields)
+    compared = scan(timelines, "user_id", ARRIVAL, slices, before=previous("sent"))
     triples = ", ".join(f"'{name}', before.{name}, sent.{name}" for name in fields)
     values = compared.where("before IS NOT NULL AND sent IS DISTINCT FROM before").selectExpr(
         "*", f"stack({len(fields)}, {triples}) AS (field_name, old_value, new_value)"

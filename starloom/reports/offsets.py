@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import millis_between
 from starloom.model import ARRIVAL
 from starloom.operators.messages import saved_positions, with_start_offsets
-from starloom.operators.sequences import Running, max_before, previous, scan, slice_by_blocks
+from starloom.operators.sequences import Running, counter_slices, max_before, previous, scan
 
 
 def _along_partitions(messages: DataFrame, **columns: Running) -> DataFrame:
-    sliced = slice_by_blocks(messages.select(*ARRIVAL).distinct(), "msg_offset")
-    return scan(sliced, "msg_partition", ["msg_offset"], **columns)
+    arrivals = messages.select(*ARRIVAL).distinct()
+    return scan(arrivals, "msg_partition", ["msg_offset"], counter_slices("msg_offset"), **columns)
 
 
 def lost_offsets(messages: DataFrame) -> DataFrame:

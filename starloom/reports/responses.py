@@ -10,7 +10,7 @@ from starloom.functions.text import any_null
 from starloom.model import DATE_FIELDS, MESSAGE_SCHEMA, NESTED_PROFILE, REQUIRED_FIELDS
 from starloom.operators import validation
 from starloom.operators.profiles import first_profiles, flatten_profiles, key_sources, parse_responses
-from starloom.operators.sequences import Running, count_before, previous, scan, slice_hot_keys
+from starloom.operators.sequences import Running, count_before, hot_key_slices, previous, scan
 from starloom.operators.validation import accepted, first_failure, judge_profiles, judge_responses
 from starloom.sources.folders import stage
 
@@ -78,7 +78,7 @@ def field_gaps(responses: DataFrame) -> DataFrame:
 def _along_runs(responses: DataFrame, fact: str, **columns: Running) -> DataFrame:
     """Boil each response down to its status and one `fact` about its body, and scan each run in fetch order."""
     fetches = stage(responses.selectExpr("run_id", *_FETCH_ORDER, "http_status", fact))
-    return scan(slice_hot_keys(fetches, "run_id", _FETCH_ORDER), "run_id", _FETCH_ORDER, **columns)
+    return scan(fetches, "run_id", _FETCH_ORDER, hot_key_slices(fetches, "run_id", _FETCH_ORDER), **columns)
 
 
 def run_summaries(responses: DataFrame) -> DataFrame:

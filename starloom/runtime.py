@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Profiles are mostly ids and digests. Trying to compress them in the cache costs as much as parsing them did.
@@ -30,7 +30,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of the block. Lineage is kept, so a lost executor costs only time."""
     try:
         with default_settings(rows.sparkSession, _PLAIN_CACHE):
-            rows.persist(StorageLevel.MEMORY_AND_DISK_DESER).write.format("noop").mode("append").save()
+            rows.persist().selectExpr("1").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.runtime import is_local
 
+DRAFT_PREFIX = ".draft-"
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -50,7 +52,7 @@ class Folder:
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "OwnFolder":
         """Create this folder with `rows` in it, all at once: a reader sees every row or no folder."""
-        draft = OwnFolder(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft = OwnFolder(self.spark, f"{self.path.rpartition('/')[0]}/{DRAFT_PREFIX}{uuid.uuid4().hex}")
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             draft.rename(self)
@@ -96,7 +98,7 @@ class Scratch(OwnFolder):
         """Compute `rows` once into a table here, which cuts their lineage and outlives any executor."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:

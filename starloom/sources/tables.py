@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import ddl
 from starloom.operators.skew import narrow_to_keys
-from starloom.sources.folders import Folder, OwnFolder
+from starloom.sources.folders import DRAFT_PREFIX, Folder, OwnFolder
 
 # From this size on, it pays to thin a table out before it is joined with a batch.
 LARGE_TABLE_BYTES = 64 * 1024 * 1024
@@ -131,8 +131,10 @@ class VersionedTable(_FolderTable):
         return max(self._numbers(), default=0)
 
     def superseded(self) -> list[str]:
-        """The paths of the older versions that are still on disk."""
-        return [self._version(number).path for number in self._numbers()[:-1]]
+        """The paths of the older versions that are still on disk, and of drafts that a crash left behind."""
+        older = [self._version(number) for number in self._numbers()[:-1]]
+        drafts = [self.folder / name for name in self.folder.names() if name.startswith(DRAFT_PREFIX)]
+        return [folder.path for folder in older + drafts]
 
     def append(self, rows: DataFrame) -> None:
         self.create()

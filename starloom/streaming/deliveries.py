@@ -10,9 +10,10 @@ from starloom.functions.dates import is_within, millis_between
 from starloom.model import ARRIVAL, ARRIVAL_SCHEMA, MESSAGE_ID
 from starloom.operators.keyed import first_per_key
 from starloom.operators.messages import user_records
-from starloom.operators.sequences import following, scan, slice_hot_keys
+from starloom.operators.sequences import following, hot_key_slices, scan
 from starloom.operators.validation import accepted, judge_responses
-from starloom.runtime import cached
+from starloom.runtime import cached, run_together
+from starloom.sources.folders import Scratch
 from starloom.sources.tables import BatchLog
 from starloom.streaming.batches import Batch, start_batches
 from starloom.streaming.repeats import logged_near
@@ -46,7 +47,7 @@ def _changed_matches(events: DataFrame, max_delay: timedelta) -> DataFrame:
     order = list(_ORDER_SCHEMA)
     arrival = F.expr("struct(time AS msg_timestamp, partition AS msg_partition, number AS msg_offset, is_new)")
     message = F.when(F.col("is_message"), arrival)
-    scanned = scan(slice_hot_keys(events, "user_id", order), "user_id", order, next=following(message))
+    scanned = scan(events, "user_id", order, hot_key_slices(events, "user_id", order), next=following(message))
     matched = scanned.withColumn("sent", F.when(is_within("time", "next.msg_timestamp", max_delay), F.col("next")))
     changed = matched.where("NOT is_message AND (is_new OR sent.is_new)")
     return changed.selectExpr("number AS response_id", "user_id", "time AS fetched_at", "sent.*")
@@ -71,10 +72,14 @@ def start_delivery_matching(
     matches = _match_log(spark, path)
 
     def match(batch: Batch) -> None:
-        with cached(batch.rows.distinct()) as new:
+        with cached(batch.rows) as new, Scratch(spark) as scratch:
             earlier = logged_near(history, new, ["user_id"], "time", max_delay).withColumn("is_new", F.lit(False))
-            with cached(new.withColumn("is_new", F.lit(True)).unionByName(earlier)) as events:
-                matches.append(_changed_matches(events, max_delay), batch.name)
-            history.append(new, batch.name)
+            copies = new.withColumn("is_new", F.lit(True)).unionByName(earlier).groupBy(*_EVENT_SCHEMA)
+            events = scratch.stage(copies.agg(F.max("is_new").alias("is_new")))
+            run_together(
+                spark,
+                lambda: matches.append(_changed_matches(events, max_delay), batch.name),
+                lambda: history.append(new, batch.name),
+            )
 
     return start_batches(_events(responses, messages), match, checkpoint, interval)

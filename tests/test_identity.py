@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starloom.operators import similarity
 from starloom.operators.components import component_roots
 from starloom.operators.similarity import close_pairs
 from starloom.plans.analytics.queries import near_duplicate_accounts
@@ -65,7 +66,9 @@ def test_accounts_are_linked_through_phones_and_emails_but_not_across_them(spark
     assert bag(clusters, "cluster_id", "cluster_size") == {("u1", 4): 4, ("u5", 1): 1, ("u6", 1): 1, ("u7", 1): 1}
 
 
-def test_close_pairs_are_exactly_those_within_two_edits(cluster_like):
+@pytest.mark.parametrize("crowd", [1, 8, 1000])
+def test_close_pairs_are_exactly_those_within_two_edits(cluster_like, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     rng = random.Random(4)
 
     def edited(text):

@@ -41,7 +41,7 @@ def test_lookup_is_a_join_that_spreads_hot_and_null_keys(cluster_like, events, h
 def test_scan_is_a_window_that_spreads_hot_keys(events, by_blocks):
     rows = events.dropna(subset="key").withColumn("id", F.col("id") - ROWS // 2)
     order = ["id"] if by_blocks else ["time", "id"]
-    sliced = sequences.slice_by_blocks(rows, "id", 7) if by_blocks else sequences.slice_hot_keys(rows, "key", order)
+    slices = sequences.counter_slices("id", 7) if by_blocks else sequences.hot_key_slices(rows, "key", order)
     running = {
         "before": sequences.previous("value"),
         "after": sequences.following("value"),
@@ -49,7 +49,7 @@ def test_scan_is_a_window_that_spreads_hot_keys(events, by_blocks):
         "large_before": sequences.count_before(F.col("value") > 5000),
         "later": sequences.count_after(),
     }
-    scanned = sequences.scan(sliced, "key", order, **running).drop(sequences.SLICE)
+    scanned = sequences.scan(rows, "key", order, slices, **running)
 
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("key").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
