@@ -36,5 +36,5 @@ def export_for_analysts(warehouse: Star, export: VersionedTable) -> None:
         "registration_year": F.year("registered_date"),
     }
     users = assemble_profiles(warehouse, [LOCATION, CONTACT, REGISTER, DATE_OF_BIRTH]).withColumns(coarse)
-    # Rebalancing gathers a small year into one file and still splits a large one over many tasks.
-    export.replace(users.select(*export.schema).hint("rebalance", "registration_year"))
+    # Ranges gather a small year into one file and still split a large one over many tasks.
+    export.replace(users.select(*export.schema).repartitionByRange("registration_year", "user_id"))

@@ -1,6 +1,7 @@
 """Profiles that pass the quality rules and still look wrong."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from starloom.functions.geo import chord_to_km, unit_vector
 from starloom.functions.text import digest_checks
 from starloom.model import MESSAGE_SCHEMA, REQUIRED_FIELDS, TABLES
 from starloom.operators.places import with_degrees
-from starloom.operators.skew import lookup
+from starloom.operators.skew import hot_hashes, lookup
 from starloom.operators.star import STORABLE, verdict
 from starloom.operators.validation import accepted, judge_responses
 from starloom.sources.folders import stage
@@ -61,11 +62,20 @@ def _facts(responses: DataFrame) -> DataFrame:
     return profiles.withColumns(facts).select("response_id", "user_id", "age", *_CITY, *facts)
 
 
-def _city_centres(facts: DataFrame) -> DataFrame:
-    """The median of each city's distinct places, which neither strays nor one much-repeated place can move."""
-    medians = (F.percentile_approx(axis, 0.5).alias(f"centre_{axis}") for axis in "xyz")
-    cities = facts.select(*_CITY, *"xyz").distinct().groupBy(*_CITY).agg(F.count("*").alias("places"), *medians)
-    return cities.where(F.col("places") >= _MIN_CITY_PLACES)
+def _km_from_centre() -> Column:
+    return chord_to_km(F.expr("sqrt(pow(x - centre_x, 2) + pow(y - centre_y, 2) + pow(z - centre_z, 2))"))
+
+
+def _city_centres(facts: DataFrame, hot_cities: Sequence[int]) -> DataFrame:
+    """The median of a city's distinct places, if most of them lie near it. No stray or much-repeated place moves it."""
+    places = facts.select(*_CITY, *"xyz").distinct()
+    medians = places.groupBy(*_CITY).agg(*(F.percentile_approx(axis, 0.5).alias(f"centre_{axis}") for axis in "xyz"))
+    support = (
+        lookup(places, medians, _CITY, "inner", hot_cities)
+        .groupBy(*medians.columns)
+        .agg(F.count("*").alias("places"), F.count_if(_km_from_centre() <= _MAX_CITY_DISTANCE_KM).alias("near"))
+    )
+    return support.where(f"places >= {_MIN_CITY_PLACES} AND near > places / 2").select(*medians.columns)
 
 
 def score_profiles(responses: DataFrame) -> DataFrame:
@@ -73,18 +83,18 @@ def score_profiles(responses: DataFrame) -> DataFrame:
 
     The score is the chance that at least one raised signal is right, taking them as independent.
     `age_gap_years` is the stated age minus the age that the birth date gave on the day of the fetch.
-    `city_distance_km` is null for a city with too few places to have a centre.
+    `city_distance_km` is null for a city whose places are too few or too scattered to have a centre.
     """
     facts = stage(_facts(responses))
-    chord = F.expr("sqrt(pow(x - centre_x, 2) + pow(y - centre_y, 2) + pow(z - centre_z, 2))")
+    [hot_cities] = hot_hashes(facts, [_CITY])
     measures = {
         "age_gap_years": F.expr("age - floor(months_between(fetched, born) / 12)"),
-        "city_distance_km": F.round(chord_to_km(chord), 1),
+        "city_distance_km": F.round(_km_from_centre(), 1),
     }
     signals = _signals()
     all_wrong = math.prod(F.when(signal.is_raised, 1 - signal.weight).otherwise(1.0) for signal in signals)
     reasons = F.concat_ws(",", *(F.when(signal.is_raised, signal.name) for signal in signals))
-    measured = lookup(facts, _city_centres(facts), _CITY).withColumns(measures)
+    measured = lookup(facts, _city_centres(facts, hot_cities), _CITY, hot=hot_cities).withColumns(measures)
     return measured.select(
         "response_id",
         "user_id",

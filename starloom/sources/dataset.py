@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import ARRIVAL, COMMIT_SCHEMA, MESSAGE_ID, TOPIC_SCHEMA, Table
+from starloom.model import ARRIVAL, COMMIT_SCHEMA, TOPIC_SCHEMA, Table
 from starloom.sources.folders import Folder
 from starloom.sources.replay import Replay
 from starloom.sources.responses import read_responses, stream_responses
@@ -30,11 +30,11 @@ class Dataset:
 
     def responses(self) -> DataFrame:
         """The landed responses, ready for their bodies to be parsed."""
-        return self._for_parsing(self._scan_responses(), _RESPONSES, "response_id")
+        return self._for_parsing(self._scan_responses(), _RESPONSES)
 
     def response_stream(self) -> DataFrame:
         """The same responses as a stream."""
-        return self._for_parsing(stream_responses(self.spark, self._location(_RESPONSES)), _RESPONSES, "response_id")
+        return self._for_parsing(stream_responses(self.spark, self._location(_RESPONSES)), _RESPONSES)
 
     def response_replay(self, files: int | None = None) -> Replay:
         """The responses landing again, in their old order."""
@@ -50,11 +50,11 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """The topic's deliveries, ready for their values to be parsed."""
-        return self._for_parsing(self.envelopes(), _MESSAGES, *MESSAGE_ID)
+        return self._for_parsing(self.envelopes(), _MESSAGES)
 
     def message_stream(self) -> DataFrame:
         """The same deliveries as a stream."""
-        return self._for_parsing(self.topic().stream(), _MESSAGES, *MESSAGE_ID)
+        return self._for_parsing(self.topic().stream(), _MESSAGES)
 
     def message_replay(self, instalments: int = 3) -> Replay:
         """The deliveries arriving again, in their old order."""
@@ -74,8 +74,8 @@ class Dataset:
     def _scan_responses(self) -> DataFrame:
         return read_responses(self.spark, self._location(_RESPONSES))
 
-    def _for_parsing(self, rows: DataFrame, name: str, *identity: str) -> DataFrame:
+    def _for_parsing(self, rows: DataFrame, name: str) -> DataFrame:
         """Spread a table over more tasks if its scan would leave most cores idle. A large one is not shuffled."""
         size = Folder(self.spark, self._location(name)).size_in_bytes()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-        return rows.repartition(tasks, *identity) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+        return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows

@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 from tests.feed import write_dataset
 from tests.odd_feed import odd_tables
 
+# The tests run thousands of tiny jobs, so they gain more from compiling less than from faster code.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings | QUICK_START).getOrCreate()
     yield session
     session.stop()
 

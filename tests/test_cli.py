@@ -41,7 +41,7 @@ def test_a_warehouse_is_fed_and_kept_up(spark, tmp_path, run, landing, capsys):
     assert bag(warehouse.read(USER), "user_id") == {"u2": 1, "u3": 1}
     assert bag(warehouse.read(DATE_OF_BIRTH), "age") == {40: 2}
     assert FolderTopic(spark, f"{tmp_path}/seed").read().count() == 2
-    assert f"yours to delete: {tmp_path}/star/user/" in capsys.readouterr().out
+    assert f"yours to delete: file:{tmp_path}/star/user/" in capsys.readouterr().out
 
 
 def test_producer_and_consumer_run_apart_and_load_a_database(spark, tmp_path, run, landing):
