@@ -11,8 +11,8 @@ from starloom.operators.star import Star, held_keys
 from starloom.runtime import run_concurrently, union_all
 from starloom.sources.tables import VersionedTable
 
-# 2^15 registers: at most 32 KB per day, with a standard error of 0.6%.
-_SKETCH_PRECISION = 15
+# 2^14 registers: at most 16 KB per day, with a standard error of 0.8%.
+_SKETCH_PRECISION = 14
 
 
 class DailyUsers:

@@ -1,12 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows, and broadcasts of a counted size."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.ranges import sample_rows
+
 # Only numbers are ever broadcast, so this many rows stay within about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
+SAMPLES_PER_PART = 30
 _MIN_PARTS = 32
 _MAX_PARTS = 2048
 
@@ -27,13 +31,23 @@ def has_hash(key: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each of several keys, the hashes of all its hot values and perhaps a few others.
+def skew_sample(rows: DataFrame) -> list[Row]:
+    """A sample in which one of `split_count` equal parts of the rows is expected `SAMPLES_PER_PART` times.
 
-    One pass over the key columns in bounded memory; at most `split_count` hashes per key come back.
+    It decides how work is spread over tasks, and never what the result is.
     """
-    hashed = rows.selectExpr(*(f"{_hash_sql(key)} AS key_{place}" for place, key in enumerate(keys)))
-    return list(hashed.freqItems(hashed.columns, 1 / split_count(rows.sparkSession)).first())
+    return sample_rows(rows, rows.count(), split_count(rows.sparkSession) * SAMPLES_PER_PART)
+
+
+def hot_among(sampled_hashes: Iterable[int]) -> list[int]:
+    """The hashes that fill more than one part of a `skew_sample`."""
+    return sorted(value for value, count in Counter(sampled_hashes).items() if count > SAMPLES_PER_PART)
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each of several keys, the hashes of its hot values. Only the key columns are read."""
+    sample = skew_sample(rows.selectExpr(*(f"{_hash_sql(key)} AS key_{place}" for place, key in enumerate(keys))))
+    return [hot_among(row[place] for row in sample) for place in range(len(keys))]
 
 
 def lookup(
@@ -43,10 +57,13 @@ def lookup(
 
     The rows of a hot key, null included, are salted over many tasks, and only that key's table row is
     copied to each. The salt is a hash of the whole row, so a retried task deals its rows the same way.
-    Without `hot`, which takes the result of `hot_hashes`, `rows` is read once more to find the hot keys.
+    Without `hot`, which takes the result of `hot_hashes`, `rows` is sampled first to find the hot keys.
     """
-    parts = split_count(rows.sparkSession)
-    is_hot = has_hash(key, hot_hashes(rows, [key])[0] if hot is None else hot)
+    if hot is None:
+        [hot] = hot_hashes(rows, [key])
+    if not hot:
+        return rows.join(table, list(key), how)
+    parts, is_hot = split_count(rows.sparkSession), has_hash(key, hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.expr(f"pmod(hash(*), {parts})")).otherwise(0))
     salts = F.when(is_hot, F.expr(f"sequence(0, {parts - 1})")).otherwise(F.expr("array(0)"))
     return salted.join(table.withColumn("_salt", F.explode(salts)), [*key, "_salt"], how).drop("_salt")

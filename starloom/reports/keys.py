@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import content_hash
 from starloom.model import ARRIVAL, TABLES
 from starloom.operators.messages import decode_messages
+from starloom.operators.skew import split_count
 from starloom.operators.star import BY_ROW, ROW_ID, STORABLE, star_records, verdict
 
 # The frequent-items sketch errs by at most this many rows, per row seen and per counter that it has.
@@ -40,15 +41,20 @@ def repeated_keys(messages: DataFrame) -> DataFrame:
 def dominant_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The key values in at least `share` of the deliveries, found in one pass and bounded memory.
 
-    Estimates are within a tenth of `share`, so cutting at three quarters of it reports every value that
-    reaches the share and none below half of it.
+    Estimates are within a quarter of `share`, so cutting at three quarters of it reports every value that
+    reaches the share and none below half of it. The tasks' sketches are merged in two levels, so that no single
+    task receives them all.
     """
     names = [table.key for table in TABLES]
-    counters = math.ceil(10 * _SKETCH_ERROR_FACTOR / share)
+    counters = math.ceil(4 * _SKETCH_ERROR_FACTOR / share)
     values = decode_messages(messages, names).unpivot([], names, "key_name", "key_value").dropna()
-    sketches = values.groupBy("key_name").agg(
-        F.expr(f"approx_top_k(key_value, {math.ceil(2 / share)}, {counters}) AS leaders"),
-        F.count("*").alias("total_rows"),
+    grouped = values.withColumn("group", F.spark_partition_id() % split_count(messages.sparkSession))
+    partial = grouped.groupBy("key_name", "group").agg(
+        F.expr(f"approx_top_k_accumulate(key_value, {counters}) AS sketch"), F.count("*").alias("rows")
+    )
+    sketches = partial.groupBy("key_name").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)}) AS leaders"),
+        F.sum("rows").alias("total_rows"),
     )
     leaders = sketches.selectExpr("key_name", "inline(leaders) AS (key_value, estimated_rows)", "total_rows")
     return leaders.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

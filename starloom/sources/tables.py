@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,7 @@ class BatchLog(_FolderTable):
     """An append-only table with one folder per named batch, so a batch that is run again adds nothing."""
 
     def append(self, rows: DataFrame, batch_name: str) -> None:
+        """Add a batch all at once, unless the log has one of that name."""
         target = self._batch(batch_name)
         if not target.exists():
             target.publish(self._in_order(rows), self.partition_by)
@@ -137,14 +138,17 @@ class VersionedTable(_FolderTable):
         return [folder.path for folder in older + drafts]
 
     def append(self, rows: DataFrame) -> None:
+        """Add files to the current version."""
         self.create()
         self._in_order(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.current().path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's content. They may be derived from its present content."""
+    def replace(self, rows: DataFrame, announce: Callable[[], None] | None = None) -> None:
+        """Make `rows`, which may be derived from the table, its content. `announce` runs while both versions exist."""
         replaced = self._written
         target = self._version(self.rewrites() + 1)
         self._written = target.publish(self._in_order(rows), self.partition_by)
+        if announce:
+            announce()
         if replaced:
             replaced.remove()
 

@@ -23,6 +23,8 @@ _CREATION_TIME = 0
 
 
 class Topic(Protocol):
+    """What producers and consumers need of a topic."""
+
     def stream(self) -> DataFrame:
         """Subscribe to the topic."""
 

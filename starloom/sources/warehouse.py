@@ -77,9 +77,7 @@ class ParquetWarehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap a table's content for `rows` in one step."""
-        self._stores[table].replace(rows)
-        if self._is_registered(table):
-            self._point_at_current_files(table)
+        self._stores[table].replace(rows, announce=lambda: self._point_at_current_files(table))
 
     def copy_from(self, source: Star, tables: Sequence[Table] = TABLES) -> None:
         """Create `tables` and add the source's rows whose keys they lack."""
@@ -104,7 +102,8 @@ class ParquetWarehouse:
         return _quoted(self._stores[table].current().path)
 
     def _point_at_current_files(self, table: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} SET LOCATION {self._location(table)}")
+        if self._is_registered(table):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} SET LOCATION {self._location(table)}")
 
     def _create_table(self, table: Table) -> None:
         store = self._stores[table]

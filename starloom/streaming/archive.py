@@ -35,6 +35,7 @@ def start_resumed_reader(
     """Take over from a consumer that saved its positions as `commits`: keep each message it had not read, once.
 
     A partition without a position is read whole. Where the topic has lost an offset, the next one follows.
+    With Kafka, subscribe through `KafkaTopic.starting_at`, so that the messages already read are not even fetched.
     """
     received = received_log(messages.sparkSession, path)
 

@@ -19,11 +19,12 @@ _STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Batch(NamedTuple):
-    """A micro-batch. Its `name` stays the same when it is run again, and no other stream's batch has it."""
+    """A micro-batch of `query`. Its `name` stays the same when it is run again, and no other stream's batch has it."""
 
     rows: DataFrame
     number: int
     name: str
+    query: StreamingQuery
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -46,12 +47,13 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, which must tolerate seeing the last one again after a restart."""
+    spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{stream_id}-{number:08d}"))
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(Batch(rows, number, f"{stream_id}-{number:08d}", spark.streams.get(stream_id)))
 
-    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+    with default_settings(spark, _stream_settings(spark)):
         return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint, interval)
 
 

@@ -1,5 +1,8 @@
 """The consumer through repeats, crashes and outages, and the other readers of the topic."""
 
+import threading
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +77,26 @@ def test_dead_letters_of_an_outage_are_replayed_once(spark, tmp_path, topic, war
     assert bag(warehouse.read(DATE_OF_BIRTH), "string(dob)", "age") == {("1990-05-17", 34): 1, ("1990-05-17", None): 1}
 
 
+def test_a_write_that_a_stop_cancels_is_no_outage(spark, tmp_path, topic, warehouse, consume):
+    is_writing = threading.Event()
+
+    class Stalling(FailingWarehouse):
+        def insert(self, table, offers, order):
+            is_writing.set()
+            while any(query.isActive for query in spark.streams.active):
+                time.sleep(0.05)
+            raise RuntimeError("cancelled")
+
+    topic.land(message(0, record(1)))
+    paths = (f"{tmp_path}/refusals", f"{tmp_path}/progress")
+    stalled = start_consumer(topic.stream(), Stalling(warehouse), *paths, [USER], f"{tmp_path}/letters")
+    assert is_writing.wait(60)
+    stalled.stop()
+    assert not dead_letter_log(spark, f"{tmp_path}/letters").exists()
+    consume(warehouse, tables=[USER])
+    assert warehouse.read(USER).count() == 1
+
+
 def test_the_archive_keeps_exact_bytes_and_repeats_through_a_crash(spark, tmp_path, topic):
     def archive():
         start_archive(topic.stream(), f"{tmp_path}/archive", f"{tmp_path}/progress").awaitTermination()

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ def random_text_for(rng, layout):
 
 
 @pytest.fixture(scope="module")
-def values():
+def values(sample_data):
+    """Random and deliberately damaged message values, and those of the sample topic."""
     rng = random.Random(1)
     names = [*PROFILE_FIELDS, "age", "user_id", "User_id", "other", "field2", ""]
 
@@ -52,13 +54,17 @@ def values():
         members = [(name, random_value(rng)) for name in rng.choices(names, k=rng.randrange(12))]
         return damaged(rng, object_text(rng, members)).encode()
 
-    return [None, b"", b" ", b'{"city": "\xff"}', '{"city": "a"}'.encode("utf-16"), *(value() for _ in range(1500))]
+    unreadable = [None, b"", b" ", b'{"city": "\xff"}', '{"city": "a"}'.encode("utf-16")]
+    sent = pq.read_table(f"{sample_data}/topic_messages.parquet")["msg_value"].to_pylist()
+    return [*unreadable, *(value() for _ in range(1500)), *sent]
 
 
 @pytest.fixture(scope="module")
-def bodies():
+def bodies(sample_data):
+    """The same for the bodies of responses."""
     rng = random.Random(2)
-    return [None, "", " \n\t", *(damaged(rng, random_text_for(rng, RESPONSE_BODY)) for _ in range(1000))]
+    landed = pq.read_table(f"{sample_data}/api_responses.parquet")["body"].to_pylist()
+    return [None, "", " \n\t", *(damaged(rng, random_text_for(rng, RESPONSE_BODY)) for _ in range(1000)), *landed]
 
 
 @pytest.mark.parametrize("fields", [PROFILE_FIELDS, ("user_id", "city", "age"), ("age",)])
