@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs.ages import refresh_ages
 from starloom.jobs.compaction import compact
 from starloom.jobs.dead_letters import dead_letter_log, replay_dead_letters
-from starloom.jobs.erasure import erase_users
+from starloom.jobs.erasure import erase_users, without_users
 from starloom.jobs.exports import republish
 from starloom.jobs.load import backfill, merge_backlog
 from starloom.jobs.repair import repair_orphans
@@ -125,8 +125,10 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a topic's backlog in one batch, taking only messages that fit all six tables."""
-    merge_backlog(_topic(spark, args.topic).read(), _warehouse(spark, args), f"{args.state}/quarantined_messages")
+    """Merge a topic's backlog in one batch, taking only messages that fit all six tables and no erased user."""
+    messages = _topic(spark, args.topic).read()
+    backlog = without_users(messages, erasure_requests(messages))
+    merge_backlog(backlog, _warehouse(spark, args), f"{args.state}/quarantined_messages")
 
 
 def _replay(spark: SparkSession, args: Arguments) -> None:

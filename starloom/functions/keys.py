@@ -23,6 +23,6 @@ def fingerprint(*values: Column | str) -> Column:
 
 
 def content_hash(columns: Sequence[str]) -> Column:
-    """128 bits that tell versions of one row apart, at a small part of a fingerprint's cost."""
+    """128 bits that stand for the values of some columns. Far cheaper than a fingerprint, but not cryptographic."""
     parts = ", ".join(f"{name} IS NULL, {name}" for name in columns)
     return F.expr(f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)")

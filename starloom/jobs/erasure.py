@@ -1,9 +1,12 @@
-"""Erasing users from the warehouse, without taking anything from the users who stay."""
+"""Erasing users from the warehouse, without taking anything from the users who stay, and keeping them out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import content_hash
 from starloom.model import DIMENSIONS, TABLES, USER, Table
+from starloom.operators.messages import decode_messages
+from starloom.operators.skew import fits_broadcast, lookup
 from starloom.operators.star import BY_ROW, ROW_ID, Star, held_keys, rows_of, stack_keys
 from starloom.runtime import run_concurrently
 from starloom.sources.folders import stage
@@ -35,3 +38,15 @@ def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     run_concurrently(warehouse.spark, delete_from, DIMENSIONS)
     delete_from(USER)
     return doomed
+
+
+def without_users(messages: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The messages that are no profile of one of these users, so that loading a backlog cannot bring them back."""
+    user_hash = content_hash(["user_id"]).alias("_user")
+    erased = stage(user_ids.dropna().select(user_hash, F.lit(True).alias("_is_erased")).distinct())
+    named = decode_messages(messages, ["user_id"]).select(*messages.columns, user_hash)
+    if fits_broadcast(erased):
+        marked = named.join(F.broadcast(erased), "_user", "left")
+    else:
+        marked = lookup(named, erased, ["_user"])
+    return marked.where("_is_erased IS NULL").select(*messages.columns)

@@ -8,7 +8,22 @@ from pyspark.sql import functions as F
 
 from starloom.functions.barriers import unpacked
 from starloom.functions.dates import stored_day
-from starloom.model import ARRIVAL, DATE_FIELDS, DIMENSIONS, RECORD_SCHEMA, TABLES, USER, Table, ddl, fields_of
+from starloom.model import (
+    ARRIVAL,
+    CONTACT,
+    DATE_FIELDS,
+    DATE_OF_BIRTH,
+    DIMENSIONS,
+    LOCATION,
+    LOGIN,
+    RECORD_SCHEMA,
+    REGISTER,
+    TABLES,
+    USER,
+    Table,
+    ddl,
+    fields_of,
+)
 from starloom.operators.messages import decode_messages
 from starloom.operators.skew import hot_hashes, lookup
 from starloom.runtime import union_all
@@ -18,6 +33,7 @@ STORABLE = "storable"
 ROW_ID = ["table_name", "row_key"]
 # The same for joining and grouping: Spark sorts by a prefix of the first column, so that should be the selective one.
 BY_ROW = ["row_key", "table_name"]
+_JOIN_ORDER = (DATE_OF_BIRTH, REGISTER, CONTACT, LOCATION, LOGIN)
 
 
 class Star(Protocol):
@@ -136,7 +152,11 @@ def users_per_key(star: Star, tables: Sequence[Table]) -> DataFrame:
 
 
 def assemble_profiles(star: Star, dimensions: Sequence[Table] = DIMENSIONS) -> DataFrame:
-    """Each user with the attributes that its keys lead to, and `missing_rows`, the keys that lead nowhere."""
+    """Each user with the attributes that its keys lead to, and `missing_rows`, the keys that lead nowhere.
+
+    Each join shuffles what the earlier ones have added, so the widest dimensions come last.
+    """
+    dimensions = sorted(dimensions, key=_JOIN_ORDER.index)
     profiles = star.read(USER).selectExpr(*USER.columns)
     hot = hot_hashes(profiles, [[table.key] for table in dimensions])
     for table, hashes in zip(dimensions, hot):

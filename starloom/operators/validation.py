@@ -1,6 +1,6 @@
 """The quality rules that decide which profiles are published."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -70,16 +70,16 @@ def passing(records: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return records.where(F.isnull(first_failure(rules)))
 
 
-def judge_profiles(profiles: DataFrame) -> DataFrame:
-    """Add `reject_reason` to flattened profiles, and `missing_fields` where those are the reason."""
-    judged = profiles.withColumn("reject_reason", computed_once(first_failure(profile_rules())))
+def judge_profiles(profiles: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Add `reject_reason` by `rules`, or else `profile_rules`, and `missing_fields` where those are the reason."""
+    judged = profiles.withColumn("reject_reason", computed_once(first_failure(rules or profile_rules())))
     missing = F.when(F.expr("reject_reason = 'missing_fields'"), null_names(REQUIRED_FIELDS))
     return judged.withColumn("missing_fields", missing)
 
 
-def judge_responses(responses: DataFrame, as_of: date | None = None) -> DataFrame:
+def judge_responses(responses: DataFrame, as_of: date | None = None, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Every response with its first profile flattened and judged. Tenure counts to `as_of`, or to today."""
-    return judge_profiles(flatten_profiles(parse_responses(responses), as_of))
+    return judge_profiles(flatten_profiles(parse_responses(responses), as_of), rules)
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -24,18 +24,20 @@ from starloom.model import (
 )
 from starloom.operators.messages import decode_messages
 from starloom.operators.star import ROW_ID, assemble_profiles, stack_tables
+from starloom.operators.validation import profile_rules
 from starloom.reports.integrity import describe_tables
 from starloom.runtime import run_concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import stage, work_folder
 from starloom.sources.jdbc import JdbcWarehouse, embedded_database
 from starloom.sources.replay import run_in_instalments
+from starloom.sources.responses import stream_responses
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.archive import read_archive, received_log, start_archive, start_resumed_reader
 from starloom.streaming.consumer import start_consumer
 from starloom.streaming.end_to_end import run_feed
-from starloom.streaming.producer import start_producer
+from starloom.streaming.producer import reject_log, start_producer
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,25 @@ def stream_bounded_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.selectExpr("source_id AS response_id", *fields, f"{run_number} AS run_number")
 
 
+def reject_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer, then a second one over its rejects with the coordinate rules waived.
+
+    Returns each reject with its first reason, and with the reason that remains or the user that was published.
+    """
+    data, work = Dataset(spark, data_dir), work_folder(spark)
+    topic, rejects, remaining = FolderTopic(spark, f"{work}/topic"), f"{work}/rejects", f"{work}/remaining"
+    start_producer(data.response_stream(), topic, rejects, f"{work}/progress", data.as_of).awaitTermination()
+    relaxed = [rule for rule in profile_rules() if not rule.reason.endswith("_coordinates")]
+    retried = stream_responses(spark, rejects)
+    start_producer(retried, topic, remaining, f"{work}/retry", data.as_of, rules=relaxed).awaitTermination()
+
+    first = reject_log(spark, rejects).read().selectExpr("response_id", "reject_reason AS first_reason")
+    second = reject_log(spark, remaining).read().selectExpr("response_id", "reject_reason AS remaining_reason")
+    published = decode_messages(topic.read(), ["user_id"]).selectExpr("source_id AS response_id", "user_id")
+    fates = first.join(second, "response_id", "left").join(published, "response_id", "left")
+    return fates.withColumnRenamed("user_id", "published_user_id")
+
+
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into six empty tables, and return all their rows."""
     data, work = Dataset(spark, data_dir), work_folder(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.ages import refresh_ages
 from starloom.jobs.current_profiles import CurrentProfiles
-from starloom.jobs.erasure import erase_users
+from starloom.jobs.erasure import erase_users, without_users
 from starloom.jobs.rekeying import key_map_table, rekey
 from starloom.jobs.repair import repair_orphans
 from starloom.jobs.summaries import KeyFilters
@@ -67,6 +67,12 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_users(erasure_requests(data.envelopes()), _writable_copy(data))
 
 
+def erasure_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic without the profiles of the users that its tombstones name: what is safe to load or keep."""
+    data = Dataset(spark, data_dir)
+    return without_users(data.messages(), erasure_requests(data.envelopes()))
+
+
 def rekey_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move addresses and contacts to stable keys, repoint the users, and return the map from old keys to new."""
     work = work_folder(spark)

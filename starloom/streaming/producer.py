@@ -1,5 +1,6 @@
 """The producer: from landed API responses to messages on the topic."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model import REJECT_SCHEMA
 from starloom.operators.messages import message_value
-from starloom.operators.validation import accepted, judge_responses, rejected
+from starloom.operators.validation import Rule, accepted, judge_responses, rejected
 from starloom.runtime import cached, run_together
 from starloom.sources.tables import BatchLog
 from starloom.sources.topics import Topic
@@ -27,12 +28,17 @@ def start_producer(
     checkpoint: str,
     as_of: date | None = None,
     interval: str | None = None,
+    rules: Sequence[Rule] | None = None,
 ) -> StreamingQuery:
-    """Publish the first profile of each valid response, and keep every other response in `reject_log`."""
+    """Publish the first profile of each valid response, and keep every other response in `reject_log`.
+
+    Rejects keep all columns of their response. So after a change of `rules`, a producer that streams the old
+    rejects publishes those that pass now, once.
+    """
     spark = responses.sparkSession
     rejects = reject_log(spark, rejects_path)
     is_valid = F.isnull("reject_reason")
-    routed = judge_responses(responses, as_of).withColumns(
+    routed = judge_responses(responses, as_of, rules).withColumns(
         {"msg_value": F.when(is_valid, message_value()), "body": F.when(~is_valid, F.col("body"))}
     )
 

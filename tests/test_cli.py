@@ -27,13 +27,15 @@ def landing(spark, tmp_path):
 
 
 def test_a_warehouse_is_fed_and_kept_up(spark, tmp_path, run, landing, capsys):
-    Landing(spark, tmp_path / "backlog", TOPIC_SCHEMA).land(message(0, None, key=b"u1"), message(1, record(3)))
+    backlog = Landing(spark, tmp_path / "backlog", TOPIC_SCHEMA)
+    backlog.land(message(0, record(1)), message(1, None, key=b"u1"), message(2, record(3)))
     run("feed --responses ~/responses --topic ~/topic --warehouse ~/star --state ~/state")
     run("merge --topic ~/backlog --warehouse ~/star --state ~/state")
     run("repair --topic ~/backlog --warehouse ~/star")
     run("replay --warehouse ~/star --state ~/state")
     run("compact --warehouse ~/star")
     run("erase --topic ~/backlog --warehouse ~/star")
+    run("merge --topic ~/backlog --warehouse ~/star --state ~/state")
     run("refresh --warehouse ~/star --as-of 2030-05-17")
     run("republish --warehouse ~/star --topic ~/seed")
 

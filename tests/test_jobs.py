@@ -8,12 +8,13 @@ import pytest
 from starloom.jobs.ages import refresh_ages
 from starloom.jobs.compaction import compact
 from starloom.jobs.current_profiles import CurrentProfiles
-from starloom.jobs.erasure import erase_users
+from starloom.jobs.erasure import erase_users, without_users
 from starloom.jobs.exports import analyst_export, export_for_analysts, republish
 from starloom.jobs.load import backfill, merge_backlog, message_quarantine, response_quarantine
 from starloom.jobs.rekeying import key_map_table, rekey
 from starloom.jobs.repair import repair_orphans
 from starloom.model import CONTACT, LOCATION, PROFILE_FIELDS, USER
+from starloom.operators import skew
 from starloom.operators.messages import erasure_requests
 from starloom.operators.star import assemble_profiles, stack_keys, stack_tables, star_records
 from starloom.plans.catalog import equivalent_sql
@@ -88,6 +89,13 @@ def test_an_erasure_deletes_just_the_rows_it_reports_from_all_files(spark, data,
     assert on_disk.join(requests, "user_id").isEmpty()
 
 
+def test_erased_users_are_held_back_also_if_too_many_to_broadcast(data, monkeypatch):
+    requests = erasure_requests(data.envelopes())
+    broadcast = bag(without_users(data.messages(), requests))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert bag(without_users(data.messages(), requests)) == broadcast < bag(data.messages())
+
+
 def test_rekeying_merges_rows_and_users_keep_their_address_and_phone(spark, tmp_path, data, copy):
     rekey(data, copy, f"{tmp_path}/key_map")
     key_map = key_map_table(spark, f"{tmp_path}/key_map").read()
