@@ -32,38 +32,46 @@ from starloom.streaming.producer import start_producer
 
 Arguments = argparse.Namespace
 
+
+def _json_file(path: str) -> dict[str, str]:
+    """Secrets come in files, so that they show in no process list or shell history."""
+    return json.loads(Path(path).read_text())
+
+
 _OPTIONS = {
     "--responses": {"required": True, "help": "folder that API responses land in, as Parquet files"},
     "--topic": {"required": True, "help": "kafka://HOST:PORT[,HOST:PORT][/NAME], or a folder that stands in for it"},
+    "--kafka-options": {"type": _json_file, "help": "JSON file with security and other options for the connector"},
     "--warehouse": {"required": True, "help": "folder of Parquet tables, or a jdbc: URL"},
     "--database": {"help": "name under which a Parquet warehouse appears in the catalog"},
-    "--connection": {"type": Path, "help": "JSON file with the user, password and other JDBC properties"},
+    "--connection": {"type": _json_file, "help": "JSON file with the user, password and other JDBC properties"},
     "--state": {"required": True, "help": "folder for checkpoints and for all rows that were not loaded"},
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"type": date.fromisoformat, "help": "day that ages and tenure are counted to; default today"},
     "--interval": {"help": "such as '1 minute': keep running. Without it, take what has arrived and end"},
     "--max-seconds": {"type": float, "help": "stop after this long; the next run resumes from there"},
     "--max-files": {"type": int, "help": "most files per batch, where a folder is read"},
-    "--max-messages": {"type": int, "help": "most messages per batch, where Kafka is read"},
+    "--max-messages": {"type": int, "help": "most messages per batch, where Kafka is streamed"},
     "--tables": {"nargs": "+", "choices": TABLES_BY_NAME, "default": list(TABLES_BY_NAME), "help": "default all"},
     "--dead-letters": {"action": "store_true", "help": "save the rows of a failed write and go on"},
     "--data": {"required": True, "help": "folder of a saved dataset"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of those that `queries` lists"},
 }
+_TOPIC = ["--topic", "--kafka-options", "--max-messages"]
 _WAREHOUSE = ["--warehouse", "--database", "--connection"]
 _STREAM = ["--state", "--interval", "--max-seconds", "--max-files"]
 
 
-def _topic(spark: SparkSession, address: str, max_files: int | None = None, max_messages: int | None = None) -> Topic:
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address, max_files=max_files)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, max_messages)
+def _topic(spark: SparkSession, args: Arguments, max_files: int | None = None) -> Topic:
+    if not args.topic.startswith("kafka://"):
+        return FolderTopic(spark, args.topic, max_files=max_files)
+    servers, _, name = args.topic.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, args.max_messages, options=args.kafka_options or {})
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     if args.warehouse.startswith("jdbc:"):
-        return JdbcWarehouse(spark, args.warehouse, args.connection and json.loads(args.connection.read_text()))
+        return JdbcWarehouse(spark, args.warehouse, args.connection)
     return ParquetWarehouse(spark, args.warehouse, args.database)
 
 
@@ -84,7 +92,7 @@ def _show_superseded(warehouse: ParquetWarehouse) -> None:
 
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Validate landed responses and publish the valid profiles."""
-    responses, topic = stream_responses(spark, args.responses, args.max_files), _topic(spark, args.topic)
+    responses, topic = stream_responses(spark, args.responses, args.max_files), _topic(spark, args)
     rejects, checkpoint = f"{args.state}/rejects", f"{args.state}/producer"
     producer = start_producer(responses, topic, rejects, checkpoint, args.as_of, args.interval)
     await_streams(producer, max_seconds=args.max_seconds)
@@ -93,7 +101,7 @@ def _produce(spark: SparkSession, args: Arguments) -> None:
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Load the topic into the warehouse, which is created if absent."""
     consumer = start_consumer(
-        _topic(spark, args.topic, args.max_files, args.max_messages).stream(),
+        _topic(spark, args, args.max_files).stream(),
         _warehouse(spark, args),
         refusals_path=f"{args.state}/refusals",
         checkpoint=f"{args.state}/consumer",
@@ -107,13 +115,13 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
 def _feed(spark: SparkSession, args: Arguments) -> None:
     """Run producer and consumer together."""
     responses = stream_responses(spark, args.responses, args.max_files)
-    topic = _topic(spark, args.topic, max_messages=args.max_messages)
+    topic = _topic(spark, args)
     run_feed(responses, topic, _warehouse(spark, args), args.state, args.as_of, args.interval, args.max_seconds)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Copy the topic, undecoded, into a table by day."""
-    messages = _topic(spark, args.topic, args.max_files, args.max_messages).stream()
+    messages = _topic(spark, args, args.max_files).stream()
     archive = start_archive(messages, args.output, f"{args.state}/archive", args.interval)
     await_streams(archive, max_seconds=args.max_seconds)
 
@@ -126,7 +134,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a topic's backlog in one batch, taking only messages that fit all six tables and no erased user."""
-    messages = _topic(spark, args.topic).read()
+    messages = _topic(spark, args).read()
     backlog = without_users(messages, erasure_requests(messages))
     merge_backlog(backlog, _warehouse(spark, args), f"{args.state}/quarantined_messages")
 
@@ -139,18 +147,18 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Refill, from the topic, the rows that stored users lack."""
-    _show_counts(repair_orphans(_topic(spark, args.topic).read(), _warehouse(spark, args)), "table_name", "repaired")
+    _show_counts(repair_orphans(_topic(spark, args).read(), _warehouse(spark, args)), "table_name", "repaired")
 
 
 def _republish(spark: SparkSession, args: Arguments) -> None:
     """Publish every stored profile, to seed a new topic."""
-    republish(_warehouse(spark, args), _topic(spark, args.topic))
+    republish(_warehouse(spark, args), _topic(spark, args))
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Erase the users that the topic's tombstones name."""
     warehouse = _parquet_warehouse(spark, args)
-    _show_counts(erase_users(erasure_requests(_topic(spark, args.topic).read()), warehouse), "table_name")
+    _show_counts(erase_users(erasure_requests(_topic(spark, args).read()), warehouse), "table_name")
     _show_superseded(warehouse)
 
 
@@ -175,16 +183,16 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS = {
-    "produce": (_produce, ["--responses", "--topic", *_STREAM, "--as-of"]),
-    "consume": (_consume, ["--topic", *_WAREHOUSE, *_STREAM, "--max-messages", "--tables", "--dead-letters"]),
-    "feed": (_feed, ["--responses", "--topic", *_WAREHOUSE, *_STREAM, "--max-messages", "--as-of"]),
-    "archive": (_archive, ["--topic", "--output", *_STREAM, "--max-messages"]),
+    "produce": (_produce, ["--responses", *_TOPIC, *_STREAM, "--as-of"]),
+    "consume": (_consume, [*_TOPIC, *_WAREHOUSE, *_STREAM, "--tables", "--dead-letters"]),
+    "feed": (_feed, ["--responses", *_TOPIC, *_WAREHOUSE, *_STREAM, "--as-of"]),
+    "archive": (_archive, [*_TOPIC, "--output", *_STREAM]),
     "backfill": (_backfill, ["--responses", *_WAREHOUSE, "--state", "--as-of"]),
-    "merge": (_merge, ["--topic", *_WAREHOUSE, "--state"]),
+    "merge": (_merge, [*_TOPIC, *_WAREHOUSE, "--state"]),
     "replay": (_replay, [*_WAREHOUSE, "--state"]),
-    "repair": (_repair, ["--topic", *_WAREHOUSE]),
-    "republish": (_republish, [*_WAREHOUSE, "--topic"]),
-    "erase": (_erase, ["--topic", "--warehouse", "--database"]),
+    "repair": (_repair, [*_TOPIC, *_WAREHOUSE]),
+    "republish": (_republish, [*_WAREHOUSE, *_TOPIC]),
+    "erase": (_erase, [*_TOPIC, "--warehouse", "--database"]),
     "refresh": (_refresh, ["--warehouse", "--database", "--as-of"]),
     "compact": (_compact, ["--warehouse", "--database"]),
     "query": (_query, ["name", "--data", "--output"]),

@@ -13,6 +13,8 @@ CLUES = ("postcode", "phone", "cell")
 _FORMS = [f"{clue}_form" for clue in CLUES]
 # No text has this mask, as a mask holds no letter but A.
 _NULL_FORM = "null"
+# There are about 250 countries. Labels beyond the commonest thousand are misspellings, and are never predicted.
+_CLASSES = 1000
 # The chance given to a form in a country that never showed it.
 _UNSEEN_CHANCE = 1e-4
 
@@ -35,7 +37,7 @@ def _chance_of_form(clue: str) -> Column:
 
 
 class CountryModel:
-    """Naive Bayes over the three forms. The saved model is a table of counts, so it needs no size limit."""
+    """Naive Bayes over the three forms. The saved model is a table of counts, which is joined and never collected."""
 
     def __init__(self, spark: SparkSession, path: str):
         texts = dict.fromkeys(("country", "clue", "form"), "string")
@@ -45,7 +47,9 @@ class CountryModel:
         """Learn from rows `with_forms` that have a `country`, and save the model."""
         labelled = examples.where("country IS NOT NULL")
         forms = _each_clue(labelled).groupBy("country", "clue", "form").agg(F.count("*").alias("form_rows"))
-        self._counts.replace(forms.join(labelled.groupBy("country").agg(F.count("*").alias("country_rows")), "country"))
+        countries = labelled.groupBy("country").agg(F.count("*").alias("country_rows"))
+        classes = countries.orderBy(F.desc("country_rows"), "country").limit(_CLASSES)
+        self._counts.replace(forms.join(classes, "country"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_country` and `confidence` to rows `with_forms`; both null if the model saw no example.

@@ -43,12 +43,14 @@ def _with_pieces(texts: DataFrame, pieces: Iterable[tuple[int, int, int]]) -> Da
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
-    """Each text with every close `partner` that a piece leads to, and with a null partner if it meets a crowd."""
+    """Each text with the close `partner` texts that its pieces lead to, and a null one if it meets a crowd."""
     place = F.row_number().over(Window.partitionBy("piece").orderBy("text_id"))
     first_owners = _with_pieces(texts, _THIRDS).withColumn("place", place).where(F.col("place") <= CROWD)
     owners = F.expr(f"IF(count(*) < {CROWD}, collect_list(struct(text_id, text)), NULL) AS owners")
     met = lookup(_with_pieces(texts, _PROBES), first_owners.groupBy("piece").agg(owners), ["piece"], "inner")
-    is_close = f"partner <> text_id AND levenshtein(text, partner_text, {MAX_EDITS}) >= 0"
+    # Two texts of one length find each other, so only one of them needs to measure the distance.
+    is_mine = "(partner < text_id OR length(partner_text) < length(text))"
+    is_close = f"{is_mine} AND levenshtein(text, partner_text, {MAX_EDITS}) >= 0"
     partners = met.selectExpr("text_id", "text", "inline_outer(owners) AS (partner, partner_text)")
     return partners.where(f"partner IS NULL OR {is_close}").select("text_id", "partner").distinct()
 

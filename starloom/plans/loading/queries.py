@@ -1,6 +1,8 @@
 """The producer, the consumer and the batch loads, each run to its end and read back."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from starloom.reports.integrity import describe_tables
 from starloom.runtime import run_concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import stage, work_folder
-from starloom.sources.jdbc import JdbcWarehouse, embedded_database
+from starloom.sources.jdbc import JdbcWarehouse, Properties, embedded_database
 from starloom.sources.replay import run_in_instalments
 from starloom.sources.responses import stream_responses
 from starloom.sources.topics import FolderTopic
@@ -168,11 +170,21 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.selectExpr(*ROW_ID, *MESSAGE_ID, *PROFILE_FIELDS)
 
 
-def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each stored table, in two halves, to an embedded database, and read all rows back."""
+@contextmanager
+def _database(spark: SparkSession, url: str | None, properties: Properties | None) -> Iterator[JdbcWarehouse]:
+    with nullcontext(url) if url else embedded_database(spark) as chosen:
+        yield JdbcWarehouse(spark, chosen, properties)
+
+
+def jdbc_append(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Properties | None = None
+) -> DataFrame:
+    """Append each stored table, in two halves, to a database, and read all rows back.
+
+    Without a `url` the database is an embedded one, which only a local session can reach.
+    """
     data = Dataset(spark, data_dir)
-    with embedded_database(spark) as url:
-        database = JdbcWarehouse(spark, url)
+    with _database(spark, url, properties) as database:
         database.create()
 
         def append_halves(table: Table) -> None:
@@ -184,11 +196,15 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
         return stage(stack_tables(database))
 
 
-def stream_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, in three runs, into an embedded database that enforces the keys, and read it back."""
+def stream_jdbc_load(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Properties | None = None
+) -> DataFrame:
+    """Stream the topic, in three runs, into a database that enforces the keys, and read it back.
+
+    Without a `url` the database is an embedded one, which only a local session can reach.
+    """
     replay, work = Dataset(spark, data_dir).message_replay(), work_folder(spark)
-    with embedded_database(spark) as url:
-        database = JdbcWarehouse(spark, url)
+    with _database(spark, url, properties) as database:
 
         def start() -> StreamingQuery:
             return start_consumer(replay.stream(), database, f"{work}/refusals", f"{work}/progress")

@@ -9,9 +9,9 @@ from starloom.model import DATE_OF_BIRTH, LOCATION, LOGIN
 from starloom.operators.components import component_roots
 from starloom.operators.messages import user_records
 from starloom.operators.similarity import close_pairs
-from starloom.operators.skew import lookup
+from starloom.operators.skew import hot_hashes, lookup
 from starloom.operators.star import Star, assemble_profiles
-from starloom.sources.folders import Scratch
+from starloom.sources.folders import Scratch, stage
 
 
 def _contacts(messages: DataFrame) -> DataFrame:
@@ -35,15 +35,16 @@ def linked_accounts(messages: DataFrame) -> DataFrame:
     Only a user with several leaders can join groups. So the search for components runs on the small graph of
     leaders, and every user then takes the cluster of its smallest leader.
     """
-    scratch = Scratch(messages.sparkSession)
-    contacts = scratch.stage(_contacts(messages))
-    leaders = scratch.stage(_leaders(contacts))
-    anchors = leaders.groupBy("user_id").agg(F.min("leader").alias("node"))
-    bridges = lookup(leaders, anchors, ["user_id"], "inner").where("leader > node")
-    roots = component_roots(bridges.selectExpr("leader AS high", "node AS low").distinct(), scratch)
-
-    members = lookup(anchors, roots, ["node"]).selectExpr("user_id", "coalesce(root, node) AS cluster_id")
-    members = scratch.stage(members)
+    contacts = stage(_contacts(messages))
+    with Scratch(messages.sparkSession) as scratch:
+        leaders = scratch.stage(_leaders(contacts))
+        anchors = leaders.groupBy("user_id").agg(F.min("leader").alias("node"))
+        busy_users, busy_leaders = hot_hashes(leaders, [["user_id"], ["leader"]])
+        bridges = lookup(leaders, anchors, ["user_id"], "inner", busy_users).where("leader > node")
+        roots = component_roots(bridges.selectExpr("leader AS high", "node AS low").distinct(), scratch)
+        rooted = lookup(anchors, roots, ["node"], hot=busy_leaders)
+        members = stage(rooted.selectExpr("user_id", "coalesce(root, node) AS cluster_id"))
+
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     clustered = lookup(members, sizes, ["cluster_id"], "inner")
     users = contacts.select("user_id").distinct().join(clustered, "user_id", "left")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from starloom.cli import main
 from starloom.model import TOPIC_SCHEMA
 from starloom.sources.topics import KafkaTopic
 from tests.feed import bag
@@ -73,3 +74,11 @@ def test_a_subscription_is_capped_tolerates_losses_and_starts_at_saved_offsets(t
     expected = {"subscribe": "profiles", "maxOffsetsPerTrigger": 500, "failOnDataLoss": False, "minPartitions": "64"}
     assert connector.options.items() >= expected.items()
     assert json.loads(connector.options["startingOffsets"]) == {"profiles": {"0": -2, "1": 2**33}}
+
+
+def test_the_command_line_passes_address_and_options_on(spark, connector, tmp_path):
+    (tmp_path / "kafka.json").write_text('{"kafka.security.protocol": "SSL"}')
+    address = "kafka://a.example:9092,b.example:9092/seed"
+    main(["republish", "--warehouse", str(tmp_path), "--topic", address, "--kafka-options", f"{tmp_path}/kafka.json"])
+    assert connector.options["kafka.bootstrap.servers"] == "a.example:9092,b.example:9092"
+    assert connector.options.items() >= {"topic": "seed", "kafka.security.protocol": "SSL"}.items()
