@@ -49,7 +49,7 @@ def test_the_first_offer_of_a_key_stays_through_later_loads_and_set_ups(spark, w
 
 def test_texts_and_days_come_back_unchanged(spark, warehouse):
     texts = ["", " ", "a", "a ", "a  ", "a ~", "a~", "A", "é", "e\u0301", "😀" * 20, "'; --", "\n", "\x00"]
-    days = [date(1, 1, 1), date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31), None]
+    days = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31), None]
     offers = [*zip(texts, texts), ("😀" * 254 + " ", None)]
     births = frame(spark, [{"dob_id": str(day), "dob": day} for day in days], DATE_OF_BIRTH.schema)
     warehouse.create([CONTACT, DATE_OF_BIRTH])
