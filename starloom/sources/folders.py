@@ -46,6 +46,14 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path, where none may be yet."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
