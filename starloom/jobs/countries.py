@@ -13,8 +13,6 @@ CLUES = ("postcode", "phone", "cell")
 _FORMS = [f"{clue}_form" for clue in CLUES]
 # No text has this mask, as a mask holds no letter but A.
 _NULL_FORM = "null"
-# There are about 250 countries. Labels beyond the commonest thousand are misspellings, and are never predicted.
-_CLASSES = 1000
 # The chance given to a form in a country that never showed it.
 _UNSEEN_CHANCE = 1e-4
 
@@ -48,8 +46,7 @@ class CountryModel:
         labelled = examples.where("country IS NOT NULL")
         forms = _each_clue(labelled).groupBy("country", "clue", "form").agg(F.count("*").alias("form_rows"))
         countries = labelled.groupBy("country").agg(F.count("*").alias("country_rows"))
-        classes = countries.orderBy(F.desc("country_rows"), "country").limit(_CLASSES)
-        self._counts.replace(forms.join(classes, "country"))
+        self._counts.replace(forms.join(countries, "country"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_country` and `confidence` to rows `with_forms`; both null if the model saw no example.

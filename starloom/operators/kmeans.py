@@ -42,13 +42,16 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("size"), *(F.sum(axis).alias(axis) for axis in AXES)]
 
 
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """The size and coordinate sums of the fullest cells of a grid that is scaled to the points' spread."""
+def grid_summary(points: DataFrame) -> np.ndarray:
+    """The size and coordinate sums of every cell of a grid, which is coarsened until its cells are few enough."""
     variance = points.selectExpr(" + ".join(f"var_pop({axis})" for axis in AXES)).first()[0] or 0
     cell_bits = int(variance**0.5 / _CELLS_PER_SPREAD).bit_length()
-    cell = F.array(*(F.shiftright(axis, cell_bits) for axis in AXES)).alias("cell")
-    cells = points.groupBy(cell).agg(*_totals()).orderBy(F.desc("size"), "cell").limit(_MAX_SEED_CELLS)
-    return np.array(cells.drop("cell").collect(), dtype=float)
+    while True:
+        cell = F.array(*(F.shiftright(axis, cell_bits) for axis in AXES)).alias("cell")
+        cells = points.groupBy(cell).agg(*_totals()).take(_MAX_SEED_CELLS + 1)
+        if len(cells) <= _MAX_SEED_CELLS:
+            return np.array([totals for _, *totals in sorted(cells)], dtype=float)
+        cell_bits += 1
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -88,7 +91,7 @@ def _assign(points: DataFrame, anchors: list[Point]) -> list[Cluster]:
 
 def fit(points: DataFrame, k: int, max_misplaced: float = 0.005) -> list[Cluster]:
     """At most `k` clusters of cached points, of which at most `max_misplaced` are nearer to another's mean."""
-    cells = _grid_summary(points)
+    cells = grid_summary(points)
     if not len(cells):
         return []
     clusters = _assign(points, _starting_centres(cells, k))

@@ -8,6 +8,7 @@ import pytest
 from starloom.jobs.countries import CountryModel, with_forms
 from starloom.jobs.segments import GeoSegments
 from starloom.model import LOCATION
+from starloom.operators.kmeans import AXES, grid_summary
 from starloom.operators.places import with_valid_coordinates
 from starloom.plans.analytics.queries import country_from_formats, geo_segments
 from starloom.plans.responses.queries import anomalous_profiles
@@ -111,3 +112,17 @@ def test_every_valid_profile_gets_one_score(spark, request, dataset):
 @pytest.mark.parametrize("query", [geo_segments, country_from_formats, anomalous_profiles])
 def test_no_rows_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
+
+
+def test_every_label_is_learnt_however_many_there_are(spark, tmp_path):
+    postcode = "translate(bin(id), '01', 'A9') AS postcode"
+    examples = with_forms(spark.range(1100).selectExpr("string(id) AS country", postcode, "'' AS phone", "'' AS cell"))
+    model = CountryModel(spark, str(tmp_path))
+    model.train(examples)
+    assert bag(model.predict(examples), "predicted_country = country") == {True: 1100}
+
+
+def test_every_point_counts_in_the_seeding_however_many_cells_are_filled(spark):
+    points = spark.range(50_000).selectExpr(*(f"bigint(hash(id, '{axis}')) AS {axis}" for axis in AXES))
+    cells = grid_summary(points)
+    assert len(cells) <= 20_000 and cells[:, 0].sum() == 50_000
