@@ -39,7 +39,8 @@ def _small_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
 def _inspect(edges: DataFrame) -> tuple[bool, list[int]]:
     """Whether the edges form stars around their smallest nodes, and the hashes of the nodes with very many."""
     nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(other < node) AS is_high"))
-    hub_degree = max(_MIN_HUB_DEGREE, 2 * edges.count() // split_count(edges.sparkSession))
+    edge_ends = 2 * edges.count()
+    hub_degree = max(_MIN_HUB_DEGREE, edge_ends // split_count(edges.sparkSession, edge_ends))
     # Fewer than `split_count` nodes can each hold more than that part of all edge ends, which bounds the list.
     hubs = f"collect_list(IF(degree > {hub_degree}, xxhash64(node), NULL))"
     return nodes.selectExpr("count_if(is_high AND degree > 1) = 0", hubs).first()

@@ -12,12 +12,15 @@ from starloom.operators.ranges import sample_rows
 MAX_BROADCAST_ROWS = 2_000_000
 SAMPLES_PER_PART = 30
 _MIN_PARTS = 32
-_MAX_PARTS = 2048
+_ROWS_PER_PART = 4_000_000
+# It bounds the sample, and is reached at a quarter of a trillion rows.
+_MAX_PARTS = 65_536
 
 
-def split_count(spark: SparkSession) -> int:
+def split_count(spark: SparkSession, row_count: int = 0) -> int:
     """Into how many parts a hot key is split. A key is hot if it holds more than one such part of all rows."""
-    return max(_MIN_PARTS, min(_MAX_PARTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    for_all_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_MAX_PARTS, max(_MIN_PARTS, for_all_tasks, row_count // _ROWS_PER_PART))
 
 
 def _hash_sql(key: Sequence[str]) -> str:
@@ -36,7 +39,8 @@ def skew_sample(rows: DataFrame) -> list[Row]:
 
     It decides how work is spread over tasks, and never what the result is.
     """
-    return sample_rows(rows, rows.count(), split_count(rows.sparkSession) * SAMPLES_PER_PART)
+    row_count = rows.count()
+    return sample_rows(rows, row_count, split_count(rows.sparkSession, row_count) * SAMPLES_PER_PART)
 
 
 def hot_among(sampled_hashes: Iterable[int]) -> list[int]:

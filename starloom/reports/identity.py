@@ -14,19 +14,20 @@ from starloom.operators.star import Star, assemble_profiles
 from starloom.sources.folders import Scratch, stage
 
 
-def _contacts(messages: DataFrame) -> DataFrame:
-    """Each user's distinct pairs of phone and email, in the form in which they are compared."""
+def user_contacts(messages: DataFrame) -> DataFrame:
+    """Each user's distinct phones and emails as `kind` and `value`, in the form in which they are compared."""
     email = F.when(has_at_sign("email"), F.lower(F.trim("email")))
     records = user_records(messages, ["phone", "email"])
-    return records.select("user_id", F.trim("phone").alias("phone"), email.alias("email")).distinct()
+    contacts = [F.trim("phone").alias("phone"), email.alias("email")]
+    return records.unpivot("user_id", contacts, "kind", "value").distinct()
 
 
-def _leaders(contacts: DataFrame) -> DataFrame:
-    """For each contact that a user shares, the smallest user who has it. A phone of n users gives n rows."""
-    uses = contacts.unpivot("user_id", ["phone", "email"], "kind", "value").where("value <> ''")
+def contact_leaders(contacts: DataFrame) -> DataFrame:
+    """Each user's distinct leaders: the smallest users who have the contacts it shares. A phone of n gives n rows."""
+    uses = contacts.where("value <> ''")
     values = uses.groupBy("value", "kind").agg(F.min("user_id").alias("leader"), F.max("user_id").alias("last"))
     shared = values.where("leader < last").drop("last")
-    return lookup(uses, shared, ["value", "kind"], "inner").select("user_id", "leader")
+    return lookup(uses, shared, ["value", "kind"], "inner").select("user_id", "leader").distinct()
 
 
 def linked_accounts(messages: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def linked_accounts(messages: DataFrame) -> DataFrame:
     Only a user with several leaders can join groups. So the search for components runs on the small graph of
     leaders, and every user then takes the cluster of its smallest leader.
     """
-    contacts = stage(_contacts(messages))
+    contacts = stage(user_contacts(messages))
     with Scratch(messages.sparkSession) as scratch:
-        leaders = scratch.stage(_leaders(contacts))
+        leaders = scratch.stage(contact_leaders(contacts))
         anchors = leaders.groupBy("user_id").agg(F.min("leader").alias("node"))
         busy_users, busy_leaders = hot_hashes(leaders, [["user_id"], ["leader"]])
         bridges = lookup(leaders, anchors, ["user_id"], "inner", busy_users).where("leader > node")

@@ -10,7 +10,7 @@ from starloom.operators import similarity
 from starloom.operators.components import component_roots
 from starloom.operators.similarity import close_pairs
 from starloom.plans.analytics.queries import near_duplicate_accounts
-from starloom.reports.identity import linked_accounts
+from starloom.reports.identity import contact_leaders, linked_accounts, user_contacts
 from starloom.sources.folders import Scratch
 from tests.feed import bag, frame, message, messages, record
 from tests.sql import sql_rows
@@ -96,3 +96,10 @@ def test_near_duplicate_accounts_match_brute_force(spark, request, dataset):
     expected = all_close_pairs((user[0], user[1:4], user[4].lower()) for user in users if None not in user)
     assert expected or dataset == "empty_data"
     assert bag(near_duplicate_accounts(spark, data), "user_id_a", "user_id_b", "edit_distance") == expected
+
+
+def test_a_user_with_one_phone_and_very_many_emails_burdens_no_task(cluster_like):
+    sent = (message(n, {"user_id": f"u{min(n, 1)}", "phone": "555", "email": f"{n}@a.example"}) for n in range(10_001))
+    contacts = user_contacts(messages(cluster_like, *sent))
+    assert max(bag(contacts, "value").values()) == 2
+    assert bag(contact_leaders(contacts)) == {("u0", "u0"): 1, ("u1", "u0"): 1}

@@ -86,3 +86,7 @@ def test_range_numbers_count_the_cuts_at_or_before_a_position(spark, ranges):
     numbered = spark.range(64).select("id", range_number(F.expr("array(id div 4, id % 4)"), cuts))
     assert len(cuts) == min(ranges, 30) - 1
     assert dict(numbered.collect()) == {n: bisect.bisect_right(cuts, [n // 4, n % 4]) for n in range(64)}
+
+
+def test_a_larger_table_is_split_into_more_parts(spark):
+    assert skew.split_count(spark, 10**6) < skew.split_count(spark, 10**10) < skew.split_count(spark, 10**11)
