@@ -4,18 +4,18 @@ A document's skeleton is the document with its values blanked. Billions of docum
 the costly walk through names and types runs once per skeleton.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.json_text import STANDARD_JSON
-
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+from starloom.functions.json_text import JSON_STRING, STANDARD_JSON
 
 
 def skeleton(text: Column | str) -> Column:
     """Well-formed JSON in which each string value has become "" and each run of digits 1. Names stay."""
-    up_to_string_value = rf'\G((?:(?>[^"]+)|{_STRING}\s*:)*+){_STRING}'
-    up_to_digits = rf'\G((?:(?>[^"\d-]+)|{_STRING})*+)-?\d+'
+    up_to_string_value = rf'\G((?:(?>[^"]+)|{JSON_STRING}\s*:)*+){JSON_STRING}'
+    up_to_digits = rf'\G((?:(?>[^"\d-]+)|{JSON_STRING})*+)-?\d+'
     return F.regexp_replace(F.regexp_replace(text, up_to_string_value, '$1""'), up_to_digits, r"$1\1")
 
 
@@ -40,3 +40,19 @@ def first_skeleton_object(array_skeleton: Column | str) -> Column:
     """The skeleton of an array's first element; null unless that is an object."""
     first = F.get(F.from_json(array_skeleton, "array<string>", STANDARD_JSON), 0)
     return F.when(first.startswith("{"), first)
+
+
+def skeleton_paths(object_skeleton: Column | str) -> Column:
+    """The distinct `json_path` and `json_type` pairs in an object and the objects nested in it, at any depth."""
+
+    @F.udf("array<struct<json_path: string, json_type: string>>", useArrow=True)
+    def walk(text: str | None) -> list[tuple[str, str]]:
+        types = {str: "string", int: "integer", float: "decimal", bool: "boolean", list: "array", dict: "object"}
+        found, waiting = set(), [("", json.loads(text or "{}"))]
+        while waiting:
+            prefix, members = waiting.pop()
+            found.update((prefix + name, types.get(type(value), "null")) for name, value in members.items())
+            waiting += [(f"{prefix}{name}.", value) for name, value in members.items() if isinstance(value, dict)]
+        return sorted(found)
+
+    return walk(object_skeleton)

@@ -1,15 +1,17 @@
 """Strict JSON on top of `from_json` and `to_json`.
 
 Left alone, `from_json` takes single quotes, ignores whatever follows the first value, and respells a decimal
-that stands where text belongs, so that 0.0004 becomes "4.0E-4". The expressions here close those three gaps.
+that stands where text belongs, so that 0.0004 becomes "4.0E-4". It also fails a document for a value that a later
+one of the same name replaces. The expressions here close those gaps. Only the rare documents that need it are parsed
+a second time.
 
 A layout describes the expected document: a dict is an object, a one-element list is an array, and a string is
 the Spark type of a leaf.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +19,12 @@ from pyspark.sql import functions as F
 Layout = dict | list | str
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARKER = "_end_of_document"
+JSON_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+
+# Names and tags that no sender can know, and so none can forge.
+_SECRET = secrets.token_hex(8)
+END_MARKER, _ITEMS, _CORRUPT = (f"{name}_{_SECRET}" for name in ("end", "items", "corrupt"))
+_STRING_TAG, _DECIMAL_TAG = f"s{_SECRET}", f"d{_SECRET}"
 
 _DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Hops from colon to colon until one is followed by a decimal. That costs as much as searching for six names.
@@ -45,36 +52,124 @@ def _spark_type(layout: Layout) -> str:
     return "struct<" + ", ".join(f"{name}: {_spark_type(member)}" for name, member in layout.items()) + ">"
 
 
-def _may_hold_decimal(text: Column, names: Sequence[str]) -> Column:
+def _may_hold_decimal(text: str, names: Sequence[str]) -> str:
     if len(names) > _FEW_NAMES:
-        return text.rlike(_ANY_DECIMAL_MEMBER)
-    return reduce(or_, (text.rlike(rf'"{name}"\s*+:\s*+-?\d++[.eE]') for name in names))
+        return f"{text} RLIKE r'{_ANY_DECIMAL_MEMBER}'"
+    return " OR ".join(rf"""{text} RLIKE r'"{name}"\s*+:\s*+-?\d++[.eE]'""" for name in names)
 
 
-def _quote_decimals(text: Column, layout: dict) -> Column:
+def _quote_decimals(text: str, layout: dict) -> str:
     """Put quotes around each decimal that stands where text belongs. A cheaper test spares most documents this."""
     names = [path.rpartition(".")[2] for path, kind in leaves(layout).items() if kind == "string"]
     if not names:
         return text
     member = rf'([{{,]\s*+"(?:{"|".join(names)})"\s*+:\s*+)({_DECIMAL})'
-    return F.when(_may_hold_decimal(text, names), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
+    return f"""IF({_may_hold_decimal(text, names)}, regexp_replace({text}, r'{member}', '$1"$2"'), {text})"""
+
+
+def _from_json(text: str, layout: Layout, **options: str) -> str:
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in (STANDARD_JSON | options).items())
+    return f"from_json({text}, '{_spark_type(layout)}', map({settings}))"
+
+
+def _enveloped(text: str, layout: dict) -> str:
+    """The text becomes the first of two items. The second, a marker, is only found there if nothing trails the text."""
+    envelope = {_ITEMS: [{**layout, END_MARKER: "boolean"}], _CORRUPT: "string"}
+    wrapped = f"""concat('{{"{_ITEMS}":[', {text}, ',{{"{END_MARKER}":true}}]}}')"""
+    return _from_json(wrapped, envelope, columnNameOfCorruptRecord=_CORRUPT)
+
+
+def _is_whole(envelope: str) -> str:
+    items = f"{envelope}.{_ITEMS}"
+    return f"{envelope}.{_CORRUPT} IS NULL AND size({items}) = 2 AND get({items}, 1).{END_MARKER}"
+
+
+def _tagged(text: str) -> str:
+    """Well-formed JSON with a tag before each string value, and each decimal made a tagged string.
+
+    It can then be taken apart level by level: no decimal is respelt, and no string is mistaken for JSON.
+    """
+    up_to_string = rf'\G((?:(?>[^"]+)|{JSON_STRING}\s*:)*+)"({JSON_STRING[1:]})'
+    up_to_decimal = rf'\G((?:(?>[^"\d-]+)|{JSON_STRING}|-?\d++(?![.eE]))*+)({_DECIMAL})'
+    strings = rf"""regexp_replace(btrim({text}, ' \t\r\n'), r'{up_to_string}', '$1"{_STRING_TAG}$2')"""
+    return f"""regexp_replace({strings}, r'{up_to_decimal}', '$1"{_DECIMAL_TAG}$2"')"""
+
+
+def _untagged(text: str, quote: str) -> str:
+    """Remove the tags, and the `quote` pattern around the decimals that stand inside a value's JSON text."""
+    tags = rf"{quote}{_DECIMAL_TAG}([-+.\deE]++){quote}|{_DECIMAL_TAG}|{_STRING_TAG}"
+    return f"regexp_replace({text}, r'{tags}', '$1')"
+
+
+def _fits(value: str, layout: Layout) -> str:
+    """Whether a tagged value fits its layout, if only the last value of each name counts."""
+    if layout == "int":
+        return f"({value} IS NULL OR try_cast({value} AS int) IS NOT NULL)"
+    if isinstance(layout, list):
+        opener, parts, checks = "[", _from_json(value, ["string"]), [_fits("part", layout[0])]
+    else:
+        typed = {name: member for name, member in layout.items() if member not in ("string", "variant")}
+        opener, parts = "{", f"array({_from_json(value, dict.fromkeys(typed, 'string'))})"
+        checks = [_fits(f"part.{name}", member) for name, member in typed.items()]
+    inside = f"forall({parts}, part -> {' AND '.join(checks)})" if checks else "true"
+    return f"({value} IS NULL OR startswith({value}, '{opener}') AND {inside})"
+
+
+def _has_nested_text(value: str, layout: dict) -> str:
+    """Whether a text leaf of a parsed object begins as an array or an object does."""
+    arrays = {name: member for name, member in layout.items() if isinstance(member, list)}
+    plain = leaves({name: member for name, member in layout.items() if name not in arrays})
+    starts = ", ".join(f"ascii({value}.{path})" for path, kind in plain.items() if kind == "string")
+    checks = [f"exists({value}.{name}, item -> {_has_nested_text('item', item)})" for name, [item] in arrays.items()]
+    return " OR ".join([f"arrays_overlap(array({starts}), array(ascii('['), ascii('{{')))", *checks])
+
+
+def _last_values(value: str, layout: Layout) -> str:
+    """A tagged value that fits its layout, read one level at a time, so that no replaced value is ever looked into."""
+    if isinstance(layout, str):
+        return {"int": f"try_cast({value} AS int)", "variant": f"try_parse_json({value})"}.get(layout, value)
+    if isinstance(layout, list):
+        return f"transform({_from_json(value, ['string'])}, part -> {_last_values('part', layout[0])})"
+    members = ", ".join(f"{_last_values(f'part.{name}', member)} AS {name}" for name, member in layout.items())
+    level = _from_json(value, dict.fromkeys(layout, "string"))
+    return f"transform(array({level}), part -> IF(part IS NULL, NULL, struct({members})))[0]"
+
+
+def _second_parse(text: str, layout: dict) -> str:
+    """The object with the last value of each name, and with nested decimals as they were written."""
+    restored = _untagged(f"to_json({_last_values('tagged', layout)})", r'\\"')
+    exact = _from_json(restored, {**layout, END_MARKER: "boolean"})
+    is_well_formed = f"exists(array({_enveloped(text, {})}), bare -> {_is_whole('bare')})"
+    fitted = f"transform(array({_tagged(text)}), tagged -> IF({_fits('tagged', layout)}, {exact}, NULL))[0]"
+    return f"IF({is_well_formed}, {fitted}, NULL)"
+
+
+def parse_enveloped(text: str, layout: dict) -> Column:
+    """Parse the column named `text` inside an envelope that shows where it ends."""
+    return F.expr(_enveloped(_quote_decimals(text, layout), layout))
+
+
+def open_envelope(envelope: str, text: str, layout: dict) -> Column:
+    """The object that `parse_enveloped` found; null unless the text is exactly one JSON object that fits its layout."""
+    found = f"get({envelope}.{_ITEMS}, 0)"
+    is_exact = f"{_is_whole(envelope)} AND ({_has_nested_text(found, layout)}) IS NOT TRUE"
+    doubtful = f"WHEN {text} IS NOT NULL THEN {_second_parse(text, layout)}" if layout else ""
+    return F.expr(f"CASE WHEN {is_exact} THEN {found} {doubtful} END")
 
 
-def parse_enveloped(text: Column, layout: dict) -> Column:
-    """Parse `text` inside an envelope that shows where it ends; `open_envelope` takes the object out.
+def texts_at(text: str, paths: Mapping[str, Sequence[str | int]]) -> Column:
+    """A struct of the values at some paths of names and indexes in a column of well-formed JSON, read as text.
 
-    The text becomes the first element of an array whose second element is a marker. The marker is only found
-    in that place if nothing trails the object.
+    A value is null if its path leads through anything but the objects and arrays that it calls for.
     """
-    enveloped = F.concat(F.lit('{"items":['), _quote_decimals(text, layout), F.lit(f',{{"{END_MARKER}":true}}]}}'))
-    envelope = {"items": [{**layout, END_MARKER: "boolean"}], "corrupt": "string"}
-    return F.from_json(enveloped, _spark_type(envelope), {**STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"})
 
+    def step(value: str, key: str | int) -> str:
+        if isinstance(key, int):
+            return f"get({_from_json(value, ['string'])}, {key})"
+        return f"{_from_json(value, {f'`{key}`': 'string'})}.`{key}`"
 
-def open_envelope(envelope: str) -> Column:
-    """The parsed object, or null unless the text was exactly one JSON object that fits its layout."""
-    is_whole = f"{envelope}.corrupt IS NULL AND get({envelope}.items, 1).{END_MARKER}"
-    return F.expr(f"IF({is_whole}, get({envelope}.items, 0), NULL)")
+    fields = (f"""{_untagged(reduce(step, path, "tagged"), '"')} AS {name}""" for name, path in paths.items())
+    return F.expr(f"transform(array({_tagged(text)}), tagged -> struct({', '.join(fields)}))[0]")
 
 
 def strict_int(variant: str) -> Column:

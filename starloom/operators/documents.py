@@ -8,20 +8,19 @@ from starloom.functions.json_shapes import skeleton, skeleton_members, skeleton_
 from starloom.functions.json_text import END_MARKER, open_envelope, parse_enveloped
 
 
-def _with_envelope(rows: DataFrame, text: Column, layout: dict) -> DataFrame:
-    return rows.withColumn("_text", text).withColumn("_envelope", parse_enveloped(F.col("_text"), layout)).drop("_text")
+def _with_document(rows: DataFrame, text: Column, layout: dict) -> DataFrame:
+    enveloped = rows.withColumn("_text", text).withColumn("_envelope", parse_enveloped("_text", layout))
+    return enveloped.withColumn("_document", open_envelope("_envelope", "_text", layout)).drop("_text", "_envelope")
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, layout: dict) -> DataFrame:
     """Add the struct that `text` holds; null unless it is exactly one JSON object that fits the layout."""
-    parsed = _with_envelope(rows, text, layout)
-    return parsed.withColumn(name, computed_once(open_envelope("_envelope"))).drop("_envelope")
+    return _with_document(rows, text, layout).withColumn(name, computed_once(F.col("_document"))).drop("_document")
 
 
 def with_parsed_fields(rows: DataFrame, text: Column, layout: dict) -> DataFrame:
     """As `with_parsed`, with a column for each top-level field in place of the struct."""
-    parsed = _with_envelope(rows, text, layout)
-    return parsed.select("*", unpacked(open_envelope("_envelope"))).drop("_envelope", END_MARKER)
+    return _with_document(rows, text, layout).select("*", unpacked(F.col("_document"))).drop("_document", END_MARKER)
 
 
 def with_skeletons(rows: DataFrame, text: Column) -> DataFrame:

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.json_shapes import first_skeleton_object
+from starloom.functions.json_shapes import first_skeleton_object, skeleton_paths
 from starloom.functions.json_text import leaves
 from starloom.model import ARRIVAL, MESSAGE_SCHEMA, NESTED_PROFILE
 from starloom.operators.documents import explode_members, with_skeletons
 from starloom.operators.messages import utf8_text
-from starloom.runtime import union_all
-from starloom.sources.folders import Scratch
 
 
 def message_fields(messages: DataFrame) -> DataFrame:
@@ -47,17 +45,9 @@ def _first_result_shapes(responses: DataFrame) -> DataFrame:
 def profile_paths(responses: DataFrame) -> DataFrame:
     """Each path through the nested objects of a first result, per JSON type, and whether it is read.
 
-    The walk takes one step per level of nesting, and visits each distinct shape once, not each response.
+    Each distinct shape is walked once, not each response, and in one pass however deep it is.
     """
-    scratch = Scratch(responses.sparkSession)
-    objects = _first_result_shapes(responses).withColumn("json_path", F.lit(None).cast("string"))
-    levels = []
-    while not levels or not objects.isEmpty():
-        members = explode_members(objects).withColumn("json_path", F.concat_ws(".", "json_path", "name")).drop("name")
-        levels.append(scratch.stage(members))
-        objects = levels[-1].where("json_type = 'object'")
-    # A name with a dot in it can spell a path that the same response also has by nesting.
-    paths = union_all(levels).drop("skeleton").distinct()
+    paths = _first_result_shapes(responses).select("*", F.inline(skeleton_paths("skeleton")))
     return paths.groupBy("json_path", "json_type").agg(
         F.sum("responses").alias("responses"),
         F.min("first_response_id").alias("first_response_id"),

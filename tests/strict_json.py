@@ -7,7 +7,7 @@ import random
 STRINGS = ['""', '" "', '"a"', '"1.50"', '"é😀"', r'"\u00e9\ud83d\ude00"', r'"q\"\\\n"', r'"{\"city\": 1.50, "', '"x:"']
 INTEGERS = ["0", "7", "-1", "2147483647", "-2147483648", "2147483648", "-9223372036854775808", "1" + "0" * 45]
 DECIMALS = ["1.0", "1.50", "0.0004", "-12.3400", "1e3", "1E+2", "2.5e-7", "12345678.90", "1e999"]
-OTHERS = ["null", "true", "false", "[]", "{}", '[1,"a"]', '{"k":{"j":[null]}}']
+OTHERS = ["null", "true", "false", "[]", "{}", '[1,"a"]', '{"k":{"j":[null]}}', "[0.0004, 1e2]", '{"city":1.50}']
 
 
 class Number(str):

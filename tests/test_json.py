@@ -39,9 +39,10 @@ def random_text_for(rng, layout):
     if isinstance(layout, list):
         return "[" + ", ".join(random_text_for(rng, layout[0]) for _ in range(rng.choice([0, 1, 1, 1, 2]))) + "]"
     names = [name for name in layout if rng.random() < 0.9]
-    names += [name for name in layout if layout[name] == "string" and rng.random() < 0.1]
+    names += [name for name in layout if rng.random() < 0.1]
+    replaced = [(name, random_value(rng)) for name in names if rng.random() < 0.1]
     unknown = [("extra", random_value(rng))] * rng.randrange(2)
-    return object_text(rng, [(name, random_text_for(rng, layout[name])) for name in names] + unknown)
+    return object_text(rng, replaced + [(name, random_text_for(rng, layout[name])) for name in names] + unknown)
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +95,45 @@ def test_bodies_parse_as_python_reads_them(spark, bodies):
         assert (row.outcome, row.asDict(recursive=True)["results"]) == expected(row.body), row.body
 
 
+@pytest.mark.parametrize("fields", [PROFILE_FIELDS, ("user_id", "city", "age")])
+def test_hostile_and_nested_values_decode_as_written(spark, fields):
+    expected = {
+        '{"user_id":"a"}],"items":[{"user_id":"b"}': (None, None, None),
+        '{"user_id":"a"},{"_end_of_document":true}': (None, None, None),
+        '{"user_id":"a","_end_of_document":"x"}': ("a", None, None),
+        '{"city":[0.0004,1.50],"age":3}': (None, "[0.0004,1.50]", 3),
+        '{"city":{"postcode":1.50},"user_id":1.50,"age":3.0}': ("1.50", '{"postcode":1.50}', None),
+        '{"user_id":"a","age":{"x":1,"x":2}}': ("a", None, None),
+        '{"age":3,"age":{"x":1,"x":2},"city":"[1.50"}': (None, "[1.50", None),
+    }
+    topic = messages(spark, *(message(offset, text.encode()) for offset, text in enumerate(expected)))
+    assert decode_messages(topic, fields).select("user_id", "city", "age").collect() == list(expected.values())
+
+
+def test_only_the_last_value_of_a_name_must_fit(spark):
+    expected = {
+        '{"results":[{"dob":{"age":"34","age":34}}]}': ("ok", 34),
+        '{"results":[{"dob":{"age":34,"age":"34"}}]}': ("corrupt", None),
+        '{"results":"x","results":[{"dob":{"age":34}}]}': ("ok", 34),
+        '{"results":[{"dob":{"age":34}}],"results":"[{}]"}': ("corrupt", None),
+        '{"results":"x","results":null}': ("no_result", None),
+        '{"results":[{}]},{"_end_of_document":true}': ("corrupt", None),
+    }
+    parsed = parse_responses(responses(spark, *(response(n, text) for n, text in enumerate(expected))))
+    assert parsed.select("outcome", "profile.dob.age").collect() == list(expected.values())
+
+
+def test_the_census_takes_no_more_jobs_for_a_deep_body(spark):
+    def jobs_at(depth):
+        text = '{"results":[' + '{"a":' * depth + "1" + "}" * depth + "]}"
+        spark.sparkContext.setJobGroup(f"census-{depth}", "")
+        assert len(profile_paths(responses(spark, response(0, text))).collect()) == depth
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"census-{depth}"))
+
+    assert jobs_at(200) == jobs_at(3) > 0
+
+
 def test_message_fields_are_counted_by_name_and_type(spark, values):
     topic = messages(spark, *(message(offset, value) for offset, value in enumerate(values)))
     members = (member for value in values for member in (load_object(value) or {}).items())
