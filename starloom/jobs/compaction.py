@@ -5,10 +5,9 @@ from typing import NamedTuple
 
 from starloom.model import TABLES, Table
 from starloom.runtime import run_concurrently
+from starloom.sources.slices import TARGET_FILE_BYTES
 from starloom.sources.warehouse import ParquetWarehouse
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 
 class Compaction(NamedTuple):
     """What became of one table's data files."""
@@ -19,9 +18,10 @@ class Compaction(NamedTuple):
 
 
 def compact(warehouse: ParquetWarehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Rewrite each table into files of about `target_bytes`, without a shuffle, and swap them in at once.
+    """Rewrite each table into slices of one to two times `target_bytes`, and swap them in at once.
 
-    A table is left alone unless that at least halves its number of files.
+    A load then opens only the slices that its keys fall in. A table is left alone unless the rewrite at least
+    halves its number of files.
     """
 
     def file_count(table: Table) -> int:
@@ -31,7 +31,8 @@ def compact(warehouse: ParquetWarehouse, target_bytes: int = TARGET_FILE_BYTES)
         before = file_count(table)
         wanted = max(1, math.ceil(warehouse.size_in_bytes(table) / target_bytes))
         if before >= 2 * wanted:
-            warehouse.replace(table, warehouse.read(table).coalesce(wanted))
+            rows = warehouse.read(table)
+            warehouse.replace(table, rows if wanted > 1 else rows.coalesce(1), wanted)
         return Compaction(table.name, before, file_count(table))
 
     return run_concurrently(warehouse.spark, compact_table, TABLES)

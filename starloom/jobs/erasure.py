@@ -13,6 +13,14 @@ from starloom.sources.folders import stage
 from starloom.sources.warehouse import ParquetWarehouse
 
 
+class ErasureIncomplete(RuntimeError):
+    """The tables are rid of the users, but `folders` that earlier runs wrote may still hold their values."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("the erasure is incomplete until you delete these superseded folders:\n" + "\n".join(folders))
+        self.folders = folders
+
+
 def _doomed_rows(user_ids: DataFrame, warehouse: Star) -> DataFrame:
     """The stored rows that some user points to, and only users who are to be erased."""
     requests = user_ids.selectExpr("user_id", "true AS is_requested").distinct()
@@ -25,9 +33,13 @@ def _doomed_rows(user_ids: DataFrame, warehouse: Star) -> DataFrame:
 def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     """Delete users, and the rows that only they point to. Returns the table and key of each deleted row.
 
-    Only tables that lose a row are rewritten. The user table goes last, so that an interrupted run still knows
-    whose rows to delete. Files from earlier runs hold the erased values until `warehouse.superseded()` is purged.
+    First the users' hashes are saved with the warehouse, which bars them from every later load. Only tables that lose
+    a row are rewritten. The user table goes last, so that an interrupted run still knows whose rows to delete.
+
+    The library removes no folder of an earlier run. While any is left that a rewrite has replaced, the run ends with
+    `ErasureIncomplete`. Delete those, and run it again to confirm.
     """
+    warehouse.bar_users(user_hashes(user_ids))
     doomed = stage(_doomed_rows(user_ids, warehouse))
 
     def delete_from(table: Table) -> None:
@@ -37,16 +49,34 @@ def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
 
     run_concurrently(warehouse.spark, delete_from, DIMENSIONS)
     delete_from(USER)
+    if folders := warehouse.superseded():
+        raise ErasureIncomplete(folders)
     return doomed
 
 
-def without_users(messages: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """The messages that are no profile of one of these users, so that loading a backlog cannot bring them back."""
-    user_hash = content_hash(["user_id"]).alias("_user")
-    erased = stage(user_ids.dropna().select(user_hash, F.lit(True).alias("_is_erased")).distinct())
-    named = decode_messages(messages, ["user_id"]).select(*messages.columns, user_hash)
+def user_hashes(user_ids: DataFrame) -> DataFrame:
+    """The distinct `user_hash` of some users, by which they are recognised without their ids being kept."""
+    return user_ids.where("user_id IS NOT NULL").select(content_hash(["user_id"]).alias("user_hash")).distinct()
+
+
+def mark_erased(records: DataFrame, hashes: DataFrame | None) -> DataFrame:
+    """Add `is_erased`: whether a record's `user_id` has one of the saved `user_hashes`."""
+    if hashes is None:
+        return records.withColumn("is_erased", F.lit(False))
+    erased = hashes.withColumn("is_erased", F.lit(True))
+    named = records.withColumn("user_hash", content_hash(["user_id"]))
     if fits_broadcast(erased):
-        marked = named.join(F.broadcast(erased), "_user", "left")
+        marked = named.join(F.broadcast(erased), "user_hash", "left")
     else:
-        marked = lookup(named, erased, ["_user"])
-    return marked.where("_is_erased IS NULL").select(*messages.columns)
+        marked = lookup(named, erased, ["user_hash"])
+    return marked.select(*records.columns, F.isnotnull("is_erased").alias("is_erased"))
+
+
+def without_erased(records: DataFrame, hashes: DataFrame | None) -> DataFrame:
+    """The records that `mark_erased` does not mark."""
+    return mark_erased(records, hashes).where("NOT is_erased").drop("is_erased")
+
+
+def without_users(messages: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The messages that are no profile of one of these users, so that loading a backlog cannot bring them back."""
+    return without_erased(decode_messages(messages, ["user_id"]), stage(user_hashes(user_ids))).drop("user_id")

@@ -17,7 +17,7 @@ def republish(warehouse: Star, topic: Topic) -> None:
     """Publish every stored user as one message that a consumer would store again as it is."""
     midnights = {name: F.expr(f"concat(CAST({name} AS string), 'T00:00:00.000Z')") for name in DATE_FIELDS}
     profiles = assemble_profiles(warehouse).withColumns(midnights)
-    messages = profiles.select(F.monotonically_increasing_id().alias("source_id"), message_value().alias("msg_value"))
+    messages = profiles.select(F.xxhash64("user_id").alias("source_id"), message_value().alias("msg_value"))
     topic.publish(messages, f"republish-{uuid.uuid4().hex}")
 
 
@@ -28,8 +28,11 @@ def analyst_export(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, partition_by=["registration_year"])
 
 
-def export_for_analysts(warehouse: Star, export: VersionedTable) -> None:
-    """Replace the content of an `analyst_export`. The login table is never read."""
+def export_for_analysts(warehouse: Star, export: VersionedTable) -> list[str]:
+    """Replace the content of an `analyst_export`. The login table is never read.
+
+    Returns the folders of earlier runs' exports. Nothing reads them any more, and they are the owner's to delete.
+    """
     coarse = {
         "birth_year": F.year("dob"),
         "email_domain": email_domain("email"),
@@ -38,3 +41,4 @@ def export_for_analysts(warehouse: Star, export: VersionedTable) -> None:
     users = assemble_profiles(warehouse, [LOCATION, CONTACT, REGISTER, DATE_OF_BIRTH]).withColumns(coarse)
     # Ranges gather a small year into one file and still split a large one over many tasks.
     export.replace(users.select(*export.schema).repartitionByRange("registration_year", "user_id"))
+    return export.superseded()

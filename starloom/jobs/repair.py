@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.jobs.erasure import without_erased
 from starloom.model import ARRIVAL, DIMENSIONS, MESSAGE_ID, Table
 from starloom.operators.keyed import first_per_key
 from starloom.operators.skew import narrow_to_keys
@@ -24,8 +25,10 @@ def repair_orphans(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the rows that users point to but that were never stored, each from the first message that has it.
 
     Returns every missing key with its number of users and the message, if any, that repaired it.
+    The messages of erased users are not used.
     """
-    offers = split_records_as_json(star_records(messages, DIMENSIONS), DIMENSIONS).where(f"verdict = '{STORABLE}'")
+    records = without_erased(star_records(messages, DIMENSIONS), warehouse.erased_users())
+    offers = split_records_as_json(records, DIMENSIONS).where(f"verdict = '{STORABLE}'")
     held, stored = users_per_key(warehouse, DIMENSIONS), stack_keys(warehouse, DIMENSIONS)
     with cached(held.join(stored, BY_ROW, "left_anti")) as missing:
         firsts = first_per_key(narrow_to_keys(offers, missing, BY_ROW), BY_ROW, ARRIVAL)

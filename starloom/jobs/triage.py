@@ -1,12 +1,13 @@
 """Validation as a batch job."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import MESSAGE_SCHEMA, REJECT_SCHEMA
-from starloom.operators.validation import judge_responses
+from starloom.operators.validation import Rule, judge_responses
 from starloom.sources.tables import VersionedTable
 
 
@@ -15,10 +16,12 @@ def triage_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, {**REJECT_SCHEMA, **MESSAGE_SCHEMA, "status": "string"}, partition_by=["status"])
 
 
-def triage_responses(responses: DataFrame, path: str, as_of: date | None = None) -> None:
+def triage_responses(
+    responses: DataFrame, path: str, as_of: date | None = None, rules: Sequence[Rule] | None = None
+) -> None:
     """Sort responses into `triage_table`. It is one write, so its two folders always add up to the input."""
     routing = {
         "status": F.expr("IF(reject_reason IS NULL, 'accepted', 'rejected')"),
         "body": F.expr("IF(reject_reason IS NULL, NULL, body)"),
     }
-    triage_table(responses.sparkSession, path).replace(judge_responses(responses, as_of).withColumns(routing))
+    triage_table(responses.sparkSession, path).replace(judge_responses(responses, as_of, rules).withColumns(routing))

@@ -10,6 +10,8 @@ from starloom.model import ARRIVAL, MESSAGE_SCHEMA, PROFILE_FIELDS
 from starloom.operators.documents import with_parsed_fields
 from starloom.operators.skew import fits_broadcast
 
+_MAX_SCAN_FILTERS = 256
+
 
 def message_value() -> Column:
     """The 28 fields of a flat profile as the bytes of a message."""
@@ -64,3 +66,15 @@ def with_start_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
     if fits_broadcast(positions):
         positions = F.broadcast(positions)
     return messages.join(positions, "msg_partition", "left")
+
+
+def from_saved_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """The messages at or after their partition's saved position, `with_start_offsets`.
+
+    The join settles every partition. Those that are furthest on also become a filter that reaches the scan, so that
+    files which hold only messages already read are skipped.
+    """
+    furthest = saved_positions(commits).orderBy(F.desc("start_offset")).take(_MAX_SCAN_FILTERS)
+    tests = (f"(msg_partition <> {partition}L OR msg_offset >= {start}L)" for partition, start in furthest)
+    positioned = with_start_offsets(messages.where(" AND ".join(["true", *tests])), commits)
+    return positioned.where("start_offset IS NULL OR msg_offset >= start_offset")

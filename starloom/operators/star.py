@@ -47,9 +47,14 @@ def with_stored_dates(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({name: stored_day(F.col(name)) for name in DATE_FIELDS if name in profiles.columns})
 
 
+def with_user_id(tables: Sequence[Table]) -> list[str]:
+    """The fields of some tables, and the one that tells whose they are."""
+    return list(dict.fromkeys([USER.key, *fields_of(tables)]))
+
+
 def star_records(messages: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """The arrival of each delivery, and the fields that `tables` store of it, in their stored types."""
-    decoded = decode_messages(messages.select(*ARRIVAL, "msg_value"), fields_of(tables))
+    """The arrival and `user_id` of each delivery, and the fields that `tables` store of it, in their stored types."""
+    decoded = decode_messages(messages.select(*ARRIVAL, "msg_value"), with_user_id(tables))
     return with_stored_dates(decoded.drop("msg_value"))
 
 
@@ -86,16 +91,15 @@ def split_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(*ARRIVAL, f"inline(array({', '.join(rows)}))")
 
 
-def split_records_as_json(records: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """One row per record and table: `table_name`, `row_key`, `verdict` and the row as `row_json`.
+def split_records_as_json(records: DataFrame, tables: Sequence[Table] = TABLES, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record and table: `table_name`, `row_key`, `verdict`, the row as `row_json`, and `keep`.
 
     The JSON is written last, so only for the rows that later filters keep.
     """
     verdicts = " ".join(f"WHEN '{table.name}' THEN {_verdict_sql([table])}" for table in tables)
     documents = " ".join(f"WHEN '{table.name}' THEN to_json(struct({', '.join(table.columns)}))" for table in tables)
-    return held_keys(records, tables, keep=["*"]).selectExpr(
-        *ARRIVAL, *ROW_ID, f"CASE table_name {verdicts} END AS verdict", f"CASE table_name {documents} END AS row_json"
-    )
+    judged = (f"CASE table_name {verdicts} END AS verdict", f"CASE table_name {documents} END AS row_json")
+    return held_keys(records, tables, keep=["*"]).selectExpr(*ARRIVAL, *ROW_ID, *judged, *keep)
 
 
 def rows_of(stacked: DataFrame, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """The quality rules that decide which profiles are published."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.barriers import computed_once
 from starloom.functions.geo import DEGREE_LIMITS, in_range, parse_degrees
 from starloom.functions.text import any_null, has_at_sign, null_names
-from starloom.model import REQUIRED_FIELDS
+from starloom.model import PROFILE_FIELDS, RECORD_SCHEMA, REQUIRED_FIELDS
 from starloom.operators.profiles import flatten_profiles, parse_responses
 
 
@@ -60,9 +60,27 @@ def profile_rules() -> list[Rule]:
     return readability_rules() + completeness_rules() + age_rules() + coordinate_rules() + email_rules()
 
 
+def stored_profile_rules() -> list[Rule]:
+    """The same for a profile that is read back from the warehouse, where the keys must be there too."""
+    return [Rule("missing_fields", any_null(PROFILE_FIELDS))] + age_rules() + coordinate_rules() + email_rules()
+
+
+def strict_text_rules() -> list[Rule]:
+    """No text may be empty, and an email has no space and one @ that stands between other characters."""
+    texts = ", ".join(name for name, kind in RECORD_SCHEMA.items() if kind == "string")
+    is_address = F.col("email").rlike(r"\A[^@ ]+@[^@ ]+\z")
+    return [Rule("empty_value", F.expr(f"'' IN ({texts})")), Rule("email_format", ~is_address)]
+
+
+def amended(rules: Sequence[Rule], changes: Mapping[str, str | None]) -> list[Rule]:
+    """The rules without those whose reasons are named, followed by one for each SQL condition that is given."""
+    added = [Rule(reason, F.expr(fails)) for reason, fails in changes.items() if fails]
+    return [rule for rule in rules if rule.reason not in changes] + added
+
+
 def first_failure(rules: Iterable[Rule]) -> Column:
     """The reason of the first rule that a record fails; null if it passes them all."""
-    return F.coalesce(*(F.when(rule.fails, rule.reason) for rule in rules))
+    return F.coalesce(*(F.when(rule.fails, rule.reason) for rule in rules), F.lit(None).cast("string"))
 
 
 def passing(records: DataFrame, rules: Iterable[Rule]) -> DataFrame:
@@ -72,7 +90,8 @@ def passing(records: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 def judge_profiles(profiles: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add `reject_reason` by `rules`, or else `profile_rules`, and `missing_fields` where those are the reason."""
-    judged = profiles.withColumn("reject_reason", computed_once(first_failure(rules or profile_rules())))
+    reason = first_failure(profile_rules() if rules is None else rules)
+    judged = profiles.withColumn("reject_reason", computed_once(reason))
     missing = F.when(F.expr("reject_reason = 'missing_fields'"), null_names(REQUIRED_FIELDS))
     return judged.withColumn("missing_fields", missing)
 

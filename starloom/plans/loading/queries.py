@@ -39,14 +39,15 @@ from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.archive import read_archive, received_log, start_archive, start_resumed_reader
 from starloom.streaming.consumer import start_consumer
 from starloom.streaming.end_to_end import run_feed
+from starloom.streaming.ledger import Ledger
 from starloom.streaming.producer import reject_log, start_producer
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses through the producer, and decode what it published."""
     data, work = Dataset(spark, data_dir), work_folder(spark)
-    topic = FolderTopic(spark, f"{work}/topic")
-    start_producer(data.response_stream(), topic, f"{work}/rejects", f"{work}/progress", data.as_of).awaitTermination()
+    topic, responses = FolderTopic(spark, f"{work}/topic"), data.response_stream(in_order=False)
+    start_producer(responses, topic, f"{work}/rejects", f"{work}/progress", data.as_of).awaitTermination()
     return decode_messages(topic.read()).selectExpr(*PROFILE_FIELDS)
 
 
@@ -78,7 +79,8 @@ def reject_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, work = Dataset(spark, data_dir), work_folder(spark)
     topic, rejects, remaining = FolderTopic(spark, f"{work}/topic"), f"{work}/rejects", f"{work}/remaining"
-    start_producer(data.response_stream(), topic, rejects, f"{work}/progress", data.as_of).awaitTermination()
+    responses = data.response_stream(in_order=False)
+    start_producer(responses, topic, rejects, f"{work}/progress", data.as_of).awaitTermination()
     relaxed = [rule for rule in profile_rules() if not rule.reason.endswith("_coordinates")]
     retried = stream_responses(spark, rejects)
     start_producer(retried, topic, remaining, f"{work}/retry", data.as_of, rules=relaxed).awaitTermination()
@@ -107,6 +109,25 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_profiles(warehouse).selectExpr(*(name for name in PROFILE_FIELDS if name not in keys))
 
 
+def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer over the responses and the consumer over the topic, twice each, and total their ledger."""
+    data, work = Dataset(spark, data_dir), work_folder(spark)
+    ledger, topic = Ledger(spark, f"{work}/ledger"), FolderTopic(spark, f"{work}/topic")
+    warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
+    responses, messages = data.response_replay(instalments=2), data.message_replay(instalments=2)
+
+    def produce() -> StreamingQuery:
+        paths = (f"{work}/rejects", f"{work}/producer")
+        return start_producer(responses.stream(), topic, *paths, data.as_of, ledger=ledger)
+
+    def consume() -> StreamingQuery:
+        return start_consumer(messages.stream(), warehouse, f"{work}/refusals", f"{work}/consumer", ledger=ledger)
+
+    run_in_instalments(produce, responses)
+    run_in_instalments(consume, messages)
+    return ledger.totals()
+
+
 def _load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     data, work = Dataset(spark, data_dir), work_folder(spark)
     warehouse = ParquetWarehouse(spark, f"{work}/warehouse")
@@ -223,8 +244,8 @@ def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer receives when it resumes from the saved positions."""
     data, work = Dataset(spark, data_dir), work_folder(spark)
-    received = f"{work}/received"
-    start_resumed_reader(data.message_stream(), data.commits(), received, f"{work}/progress").awaitTermination()
+    received, messages = f"{work}/received", data.message_stream(in_order=False)
+    start_resumed_reader(messages, data.commits(), received, f"{work}/progress").awaitTermination()
     return received_log(spark, received).read().select(*MESSAGE_ID, "msg_timestamp", "user_id", "start_offset")
 
 

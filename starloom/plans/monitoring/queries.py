@@ -1,5 +1,7 @@
 """Each monitor gets the saved feed in three instalments and is restarted from its checkpoint for each."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import MESSAGE_ID, USER
@@ -10,7 +12,7 @@ from starloom.sources.replay import run_in_instalments
 from starloom.streaming.deliveries import read_deliveries, start_delivery_matching
 from starloom.streaming.reject_rate import reject_rate_table, start_reject_rate
 from starloom.streaming.resends import passed_log, start_resend_filter
-from starloom.streaming.sessions import session_table, start_activity_sessions
+from starloom.streaming.sessions import read_sessions, start_activity_sessions
 from starloom.streaming.sightings import sighting_log, start_sightings
 from starloom.streaming.signups import signup_table, start_signup_windows
 
@@ -41,14 +43,14 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
     run_in_instalments(lambda: start_activity_sessions(replay.stream(), result, progress), replay)
-    return session_table(spark, result).read()
+    return read_sessions(spark, result)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when redeliveries and resends within five minutes are dropped."""
     replay = Dataset(spark, data_dir).message_replay()
     result, progress = _result_and_progress(spark)
-    run_in_instalments(lambda: start_resend_filter(replay.stream(), result, progress), replay)
+    run_in_instalments(lambda: start_resend_filter(replay.stream(), result, progress, min_stay=timedelta(0)), replay)
     return passed_log(spark, result).read().select(*MESSAGE_ID, "msg_timestamp", "user_id")
 
 

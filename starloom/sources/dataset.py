@@ -1,15 +1,18 @@
 """A saved copy of the whole feed: responses, topic, consumer offsets and warehouse in one folder."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import ARRIVAL, COMMIT_SCHEMA, TOPIC_SCHEMA, Table
-from starloom.sources.folders import Folder
+from starloom.sources.folders import Folder, Scratch
 from starloom.sources.replay import Replay
 from starloom.sources.responses import read_responses, stream_responses
-from starloom.sources.tables import read_parquet
+from starloom.sources.slices import TARGET_FILE_BYTES
+from starloom.sources.tables import max_batch_bytes, read_parquet, sorted_into_files
 from starloom.sources.topics import FolderTopic
 
 _RESPONSES = "api_responses"
@@ -32,13 +35,16 @@ class Dataset:
         """The landed responses, ready for their bodies to be parsed."""
         return self._for_parsing(self._scan_responses(), _RESPONSES)
 
-    def response_stream(self) -> DataFrame:
-        """The same responses as a stream."""
-        return self._for_parsing(stream_responses(self.spark, self._location(_RESPONSES)), _RESPONSES)
+    def response_stream(self, in_order: bool = True) -> DataFrame:
+        """The same responses as a stream, in their old order unless that is of no matter."""
+        path = self._location(_RESPONSES)
+        if in_order:
+            path = self._in_batch_order(self._scan_responses(), path, ["response_id"])
+        return self._for_parsing(stream_responses(self.spark, path), _RESPONSES)
 
-    def response_replay(self, files: int | None = None) -> Replay:
+    def response_replay(self, instalments: int = 3, files: int | None = None) -> Replay:
         """The responses landing again, in their old order."""
-        return Replay(self._scan_responses(), ["response_id"], files=files)
+        return Replay(self._scan_responses(), ["response_id"], instalments, files)
 
     def topic(self) -> FolderTopic:
         """The saved topic, to subscribe to."""
@@ -52,9 +58,12 @@ class Dataset:
         """The topic's deliveries, ready for their values to be parsed."""
         return self._for_parsing(self.envelopes(), _MESSAGES)
 
-    def message_stream(self) -> DataFrame:
-        """The same deliveries as a stream."""
-        return self._for_parsing(self.topic().stream(), _MESSAGES)
+    def message_stream(self, in_order: bool = True) -> DataFrame:
+        """The same deliveries as a stream, in arrival order unless that is of no matter."""
+        path = self._location(_MESSAGES)
+        if in_order:
+            path = self._in_batch_order(self.envelopes(), path, ARRIVAL)
+        return self._for_parsing(FolderTopic(self.spark, path).stream(), _MESSAGES)
 
     def message_replay(self, instalments: int = 3) -> Replay:
         """The deliveries arriving again, in their old order."""
@@ -74,6 +83,14 @@ class Dataset:
     def _scan_responses(self) -> DataFrame:
         return read_responses(self.spark, self._location(_RESPONSES))
 
+    def _in_batch_order(self, rows: DataFrame, path: str, order: Sequence[str]) -> str:
+        """A folder whose batches are consecutive ranges of `order`. A table that fits one batch is that already."""
+        size, batch_bytes = Folder(self.spark, path).size_in_bytes(), max_batch_bytes(self.spark)
+        if size <= batch_bytes:
+            return path
+        files = math.ceil(size / min(TARGET_FILE_BYTES, batch_bytes / 2))
+        return (Scratch(self.spark) / "sorted").publish(sorted_into_files(rows, order, files), keep_order=True).path
+
     def _for_parsing(self, rows: DataFrame, name: str) -> DataFrame:
         """Spread a table over more tasks if its scan would leave most cores idle. A large one is not shuffled."""
         size = Folder(self.spark, self._location(name)).size_in_bytes()

@@ -1,6 +1,8 @@
 """Folders on the cluster's shared file system, and scratch space for intermediate tables."""
 
+import re
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.runtime import is_local
 
 DRAFT_PREFIX = ".draft-"
+# Spark names a file by its task, its job, and its place among that task's files.
+_PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
 
 class Folder:
@@ -54,15 +58,26 @@ class Folder:
         finally:
             stream.close()
 
+    def settle(self, setting: str, value: str) -> str:
+        """The value of a setting that may never change for this folder: the one that was first given."""
+        if not (self / f"_{setting}").names():
+            (self / f"_{setting}/{value}").create()
+        return (self / f"_{setting}").names()[0]
+
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "OwnFolder":
-        """Create this folder with `rows` in it, all at once: a reader sees every row or no folder."""
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), keep_order: bool = False) -> "OwnFolder":
+        """Create this folder with `rows` in it, all at once: a reader sees every row or no folder.
+
+        With `keep_order`, a stream takes the files of sorted rows in that order, however its batches are capped.
+        """
         draft = OwnFolder(self.spark, f"{self.path.rpartition('/')[0]}/{DRAFT_PREFIX}{uuid.uuid4().hex}")
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
+            if keep_order:
+                draft.date_files_in_order()
             draft.rename(self)
         except Exception:
             draft.remove()
@@ -76,6 +91,13 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def date_files_in_order(self) -> None:
+        """Give the files of one write rising modification times, which is what Spark's file streams sort by."""
+        matches = filter(None, map(_PART_FILE.match, self.names()))
+        for match in sorted(matches, key=lambda match: tuple(map(int, match.groups()))):
+            self._files.setTimes((self / match.string)._location, time.time_ns() // 1_000_000, -1)
+            time.sleep(0.001)
+
 
 def _configured_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,9 +1,9 @@
-"""Landed responses of the profile service: Parquet files with one row per HTTP response."""
+"""Landed responses of the profile service: Parquet files with one row per HTTP response, or just the bodies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import RESPONSE_SCHEMA
-from starloom.sources.tables import read_parquet, stream_parquet
+from starloom.sources.tables import batch_cap, read_parquet, stream_parquet
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -14,3 +14,23 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 def stream_responses(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The responses as they land, at most `max_files` files per batch."""
     return stream_parquet(spark, path, RESPONSE_SCHEMA, max_files)
+
+
+def stream_bodies(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Raw UTF-8 bodies as they land, in the columns of `stream_responses`.
+
+    A `.json` file is one body, however many lines it has. In a `.jsonl` file, each line that is not blank is one.
+    A file's modification time stands in for the time and the id of its responses.
+    """
+
+    def texts(pattern: str, whole_files: bool) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, **batch_cap(spark, max_files))
+        return reader.text(path, wholetext=whole_files, pathGlobFilter=pattern).selectExpr(
+            "unix_millis(_metadata.file_modification_time) AS response_id",
+            "bigint(NULL) AS run_id",
+            "_metadata.file_modification_time AS fetched_at",
+            "int(NULL) AS http_status",
+            "value AS body",
+        )
+
+    return texts("*.json", True).union(texts("*.jsonl", False).where("trim(body) <> ''"))

@@ -8,11 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ddl
-from starloom.operators.skew import narrow_to_keys
 from starloom.sources.folders import DRAFT_PREFIX, Folder, OwnFolder
 
-# From this size on, it pays to thin a table out before it is joined with a batch.
 LARGE_TABLE_BYTES = 64 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.starloom.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
+
+
+def is_large(size_in_bytes: int) -> bool:
+    """Whether it pays to thin a table out before it is joined with a batch."""
+    return size_in_bytes > LARGE_TABLE_BYTES
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much input a batch takes unless it is capped otherwise: the session's setting, or a share for each core."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
+
+def batch_cap(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
+    """The option that bounds a file stream's batches. A batch takes one file at least."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_batch_bytes(spark)}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
@@ -20,14 +35,24 @@ def read_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> Data
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: dict[str, str]) -> DataFrame:
+    """The Parquet files at any depth under some folders, whose names add no columns."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(ddl(schema)).parquet(*paths, recursiveFileLookup=True)
+
+
+def sorted_into_files(rows: DataFrame, order: Sequence[str], files: int | None = None) -> DataFrame:
+    """The rows in consecutive ranges of `order`, for a write that keeps their order."""
+    return rows.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: dict[str, str], max_files: int | None = None) -> DataFrame:
-    """The files that land under a folder, as a stream of at most `max_files` per batch.
+    """The files that land under a folder, oldest first, in batches of `max_files` or else of `max_batch_bytes`.
 
     A single file is streamed through a pattern that matches only it, as Spark watches no plain file.
     """
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **batch_cap(spark, max_files))
     if Folder(spark, path).is_file():
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
@@ -69,10 +94,6 @@ class _FolderTable:
     def read(self) -> DataFrame:
         return self._read(self.current())
 
-    def read_matching(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """At least the rows whose key occurs in a cached batch."""
-        return narrow_to_keys(self.read(), batch, key) if self.size_in_bytes() > LARGE_TABLE_BYTES else self.read()
-
     def _read(self, folder: Folder | None) -> DataFrame:
         if folder is None:
             return no_rows(self.spark, self.schema)
@@ -85,14 +106,16 @@ class _FolderTable:
 class BatchLog(_FolderTable):
     """An append-only table with one folder per named batch, so a batch that is run again adds nothing."""
 
-    def append(self, rows: DataFrame, batch_name: str) -> None:
+    def append(self, rows: DataFrame, batch_name: str, keep_order: bool = False) -> None:
         """Add a batch all at once, unless the log has one of that name."""
         target = self._batch(batch_name)
         if not target.exists():
-            target.publish(self._in_order(rows), self.partition_by)
+            target.publish(self._in_order(rows), self.partition_by, keep_order)
 
     def read_batch(self, batch_name: str) -> DataFrame:
-        return self._read(self._batch(batch_name))
+        """One batch's rows; none if the log lacks it."""
+        folder = self._batch(batch_name)
+        return self._read(folder if folder.exists() else None)
 
     def _batch(self, name: str) -> Folder:
         return self.folder / f"batch={name}"
@@ -127,26 +150,19 @@ class VersionedTable(_FolderTable):
         numbers = self._numbers()
         return self._version(numbers[-1]) if numbers else None
 
-    def rewrites(self) -> int:
-        """How often the table has been replaced."""
-        return max(self._numbers(), default=0)
-
     def superseded(self) -> list[str]:
         """The paths of the older versions that are still on disk, and of drafts that a crash left behind."""
         older = [self._version(number) for number in self._numbers()[:-1]]
         drafts = [self.folder / name for name in self.folder.names() if name.startswith(DRAFT_PREFIX)]
         return [folder.path for folder in older + drafts]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add files to the current version."""
-        self.create()
-        self._in_order(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.current().path)
-
     def replace(self, rows: DataFrame, announce: Callable[[], None] | None = None) -> None:
         """Make `rows`, which may be derived from the table, its content. `announce` runs while both versions exist."""
+        self._publish_version(self._in_order(rows), self.partition_by, announce)
+
+    def _publish_version(self, rows: DataFrame, partition_by: Sequence[str], announce: Callable | None) -> None:
         replaced = self._written
-        target = self._version(self.rewrites() + 1)
-        self._written = target.publish(self._in_order(rows), self.partition_by)
+        self._written = self._version(max(self._numbers(), default=0) + 1).publish(rows, partition_by)
         if announce:
             announce()
         if replaced:

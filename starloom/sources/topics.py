@@ -15,11 +15,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starloom.model import DEFAULT_TOPIC, TOPIC_SCHEMA
 from starloom.sources.folders import Folder
-from starloom.sources.tables import BatchLog, stream_parquet
+from starloom.sources.tables import BatchLog, max_batch_bytes, sorted_into_files, stream_parquet
 
 _DELIVERED_SCHEMA = {**TOPIC_SCHEMA, "source_id": "bigint"}
 _EARLIEST_OFFSET = -2
 _CREATION_TIME = 0
+# About what a message takes in a file, so that a default batch from Kafka is as large as one from a folder.
+_STORED_MESSAGE_BYTES = 250
 
 
 class Topic(Protocol):
@@ -58,8 +60,8 @@ class KafkaTopic:
         return replace(self, starting_offsets=json.dumps({self.name: offsets}))
 
     def stream(self) -> DataFrame:
-        cap = {"maxOffsetsPerTrigger": self.max_messages} if self.max_messages else {}
-        return self._load(self.spark.readStream.options(**cap))
+        cap = self.max_messages or max_batch_bytes(self.spark) // _STORED_MESSAGE_BYTES + 1
+        return self._load(self.spark.readStream.options(maxOffsetsPerTrigger=cap))
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -97,8 +99,8 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet files in place of a broker. Each named batch is published exactly once.
 
-    A message's offset is its `source_id`, so the messages of a batch arrive in the order of their
-    sources. They all name partition 0, but are written and read as many files in parallel.
+    Each batch is a partition of its own, whose offsets follow `source_id` and then the order of the rows. Its files
+    are consecutive ranges of them, so a subscriber gets the messages in arrival order however its batches are capped.
     """
 
     spark: SparkSession
@@ -117,14 +119,16 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         envelope = {
-            "msg_partition": F.lit(0).cast("bigint"),
-            "msg_offset": F.col("source_id"),
+            "msg_partition": F.shiftrightunsigned(F.xxhash64(F.lit(batch_name)), 1),
+            "msg_offset": F.monotonically_increasing_id(),
             "topic": F.lit(self.name),
             "msg_timestamp": F.current_timestamp(),
             "timestamp_type": F.lit(_CREATION_TIME),
             "msg_key": F.lit(None).cast("binary"),
         }
-        self._log().append(messages.withColumns(envelope), batch_name)
+        numbered = messages.withColumn("row_number", F.monotonically_increasing_id())
+        in_order = sorted_into_files(numbered, ["source_id", "row_number"])
+        self._log().append(in_order.withColumns(envelope), batch_name, keep_order=True)
 
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.path, _DELIVERED_SCHEMA)

@@ -7,12 +7,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import TABLES, Table
+from starloom.functions.keys import CONTENT_HASH_TYPE
+from starloom.model import TABLES, TABLES_BY_NAME, Table, ddl
 from starloom.operators.keyed import first_per_key
 from starloom.operators.star import Star
 from starloom.runtime import run_concurrently
 from starloom.sources.folders import Folder
-from starloom.sources.tables import VersionedTable
+from starloom.sources.slices import SlicedTable
+from starloom.sources.tables import KeyedLog
 
 
 class Warehouse(Star, Protocol):
@@ -31,6 +33,12 @@ class Warehouse(Star, Protocol):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new and distinct."""
 
+    def count_new_keys(self, table: Table, offers: DataFrame) -> int:
+        """How many rows an `insert` of these offers would store."""
+
+    def erased_users(self) -> DataFrame | None:
+        """The `user_hash` of each user that was erased and may not be loaded again; None if there is none."""
+
 
 class ParquetWarehouse:
     """Six tables in folders under `path`, registered in the catalog as `database` for SQL users.
@@ -46,9 +54,15 @@ class ParquetWarehouse:
         self.path = Folder(spark, path).qualified_path()
         self.database = database or f"star_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self.lineage = lineage or {}
+        self._erased = KeyedLog(spark, f"{self.path}/erased_users", {"user_hash": CONTENT_HASH_TYPE})
+        self._added_columns = Folder(spark, f"{self.path}/added_columns")
         self._stores = {
-            table: VersionedTable(spark, f"{self.path}/{table.name}", table.schema | self.lineage) for table in TABLES
+            table: SlicedTable(spark, f"{self.path}/{table.name}", table.schema | self.lineage, table.key)
+            for table in TABLES
         }
+        for entry in sorted(self._added_columns.names()):
+            _, table_name, column, kind = entry.split(".")
+            self._stores[TABLES_BY_NAME[table_name]].schema[column] = kind
 
     def catalog_name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
@@ -62,28 +76,55 @@ class ParquetWarehouse:
         return self._stores[table].read()
 
     def insert(self, table: Table, offers: DataFrame, order: Sequence[str]) -> None:
-        """Store the first offer for each key that the table lacks. Only its key column is read."""
+        """Store the first offer for each key that the table lacks."""
         needed = dict.fromkeys([*table.columns, *self.lineage, *order])
         firsts = first_per_key(offers.selectExpr(*needed), [table.key], order)
-        taken = self._stores[table].read_matching(offers, [table.key])
-        self.append(table, firsts.join(taken, table.key, "left_anti"))
+        self.append(table, firsts.join(self.taken_keys(table, offers), table.key, "left_anti"), offers.count())
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with new keys. Lineage that they lack is stored as null."""
-        unknown = {name: F.lit(None).cast(kind) for name, kind in self.lineage.items() if name not in rows.columns}
-        self._stores[table].append(rows.withColumns(unknown) if unknown else rows)
+    def count_new_keys(self, table: Table, offers: DataFrame) -> int:
+        return offers.select(table.key).distinct().join(self.taken_keys(table, offers), table.key, "left_anti").count()
+
+    def taken_keys(self, table: Table, offers: DataFrame) -> DataFrame:
+        """At least those stored keys that cached offers have. Only the slices that may hold them are read."""
+        return self._stores[table].read_matching(offers).select(table.key)
+
+    def append(self, table: Table, rows: DataFrame, row_count: int = 0) -> None:
+        """Add rows with new keys, in files for about `row_count`. Lineage and added columns that they lack are null."""
+        store, given = self._stores[table], {*table.columns, *rows.columns}
+        unknown = {name: F.lit(None).cast(kind) for name, kind in store.schema.items() if name not in given}
+        store.append(rows.withColumns(unknown) if unknown else rows, row_count)
         if self._is_registered(table):
             self.spark.catalog.refreshTable(self.catalog_name(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Swap a table's content for `rows` in one step."""
-        self._stores[table].replace(rows, announce=lambda: self._point_at_current_files(table))
+    def replace(self, table: Table, rows: DataFrame, slices: int | None = None) -> None:
+        """Swap a table's content for `rows` in one step, in at most `slices` slices if that is given."""
+        self._stores[table].replace(rows, lambda: self._point_at_current_files(table), slices)
+
+    def add_columns(self, table: Table, schema: dict[str, str]) -> None:
+        """Give a table, for good, those of some columns that it lacks. They are null until it is rewritten."""
+        store = self._stores[table]
+        for name in [name for name in schema if name not in store.schema]:
+            number = len(self._added_columns.names())
+            (self._added_columns / f"{number:04d}.{table.name}.{name}.{schema[name]}").create()
+            store.schema[name] = schema[name]
+        if self._is_registered(table):
+            known = self.spark.table(self.catalog_name(table)).columns
+            if unknown := {name: kind for name, kind in schema.items() if name not in known}:
+                self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD COLUMNS ({ddl(unknown)})")
+
+    def erased_users(self) -> DataFrame | None:
+        return self._erased.read() if self._erased.exists() else None
+
+    def bar_users(self, hashes: DataFrame) -> None:
+        """Add distinct values of `user_hash` to `erased_users`."""
+        self._erased.append(hashes, ["user_hash"])
 
     def copy_from(self, source: Star, tables: Sequence[Table] = TABLES) -> None:
         """Create `tables` and add the source's rows whose keys they lack."""
 
         def copy(table: Table) -> None:
-            self.append(table, source.read(table).join(self.read(table), table.key, "left_anti"))
+            rows = source.read(table)
+            self.append(table, rows.join(self.read(table), table.key, "left_anti"), rows.count())
 
         self.create(tables)
         run_concurrently(self.spark, copy, tables)
@@ -113,6 +154,7 @@ class ParquetWarehouse:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({columns}) USING parquet "
+            "OPTIONS (recursiveFileLookup true) "
             f"LOCATION {self._location(table)} TBLPROPERTIES ('primary_key' = '{table.key}')"
         )
         if not is_new:

@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import utc_day
 from starloom.model import ARRIVAL, TOPIC_SCHEMA
-from starloom.operators.messages import decode_messages, with_start_offsets
+from starloom.operators.messages import decode_messages, from_saved_positions
 from starloom.runtime import cached
-from starloom.sources.tables import BatchLog, read_parquet
+from starloom.sources.tables import read_parquet
 from starloom.streaming.batches import Batch, start_batches, start_stream
-from starloom.streaming.repeats import not_yet_in
+from starloom.streaming.repeats import DailyLog
 
 
 def start_archive(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -24,9 +24,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, {**TOPIC_SCHEMA, "msg_day": "date"})
 
 
-def received_log(spark: SparkSession, path: str) -> BatchLog:
+def received_log(spark: SparkSession, path: str) -> DailyLog:
     """The messages that a resumed consumer has received, with the offset that their partition started at."""
-    return BatchLog(spark, path, {**TOPIC_SCHEMA, "user_id": "string", "start_offset": "bigint"})
+    return DailyLog(spark, path, {**TOPIC_SCHEMA, "user_id": "string", "start_offset": "bigint"})
 
 
 def start_resumed_reader(
@@ -41,7 +41,6 @@ def start_resumed_reader(
 
     def receive(batch: Batch) -> None:
         with cached(batch.rows) as unread:
-            received.append(decode_messages(not_yet_in(received, unread, ARRIVAL), ["user_id"]), batch.name)
+            received.append(decode_messages(received.unseen(unread, batch.name, ARRIVAL), ["user_id"]), batch.name)
 
-    remaining = with_start_offsets(messages, commits).where("start_offset IS NULL OR msg_offset >= start_offset")
-    return start_batches(remaining, receive, checkpoint, interval)
+    return start_batches(from_saved_positions(messages, commits), receive, checkpoint, interval)

@@ -16,6 +16,7 @@ from starloom.runtime import default_settings, is_local
 
 # Parquet keeps no ranges of Spark's default timestamps, so a filter on time could skip no file of a log.
 _STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_POLL_SECONDS = 0.1
 
 
 class Batch(NamedTuple):
@@ -57,16 +58,32 @@ def start_batches(
         return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), checkpoint, interval)
 
 
+def _await_batch(query: StreamingQuery) -> None:
+    """Wait until a stream has committed the batch that it is working on, has nothing to do, or has ended."""
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.timestamp
+
+    reported = last_report()
+    while last_report() == reported and not query.status["message"].startswith("Waiting"):
+        if query.awaitTermination(_POLL_SECONDS):
+            return
+
+
 def await_streams(*queries: StreamingQuery, max_seconds: float | None = None) -> None:
     """Wait until all streams have ended, one has failed or the time is up, and leave none running.
 
-    A batch that the time limit cuts off is run again at the next start.
+    When the time is up, each stream still commits its batch, so that even the shortest runs get through a backlog.
     """
     deadline = math.inf if max_seconds is None else time.monotonic() + max_seconds
     running = list(queries)
     try:
         while running and time.monotonic() < deadline:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        for query in running:
+            _await_batch(query)
+            query.stop()
     finally:
         for query in queries:
             query.stop()

@@ -16,7 +16,7 @@ from starloom.runtime import cached, run_together
 from starloom.sources.folders import Scratch
 from starloom.sources.tables import BatchLog
 from starloom.streaming.batches import Batch, start_batches
-from starloom.streaming.repeats import logged_near
+from starloom.streaming.repeats import DailyLog
 
 # Responses and messages on one time line. At equal times a response comes first, so the message matches it.
 _ORDER_SCHEMA = {"time": "timestamp", "is_message": "boolean", "partition": "bigint", "number": "bigint"}
@@ -68,12 +68,12 @@ def start_delivery_matching(
     settles the responses that it can affect.
     """
     spark = responses.sparkSession
-    history = BatchLog(spark, f"{checkpoint}/events", _EVENT_SCHEMA)
+    history = DailyLog(spark, f"{checkpoint}/events", _EVENT_SCHEMA, "time")
     matches = _match_log(spark, path)
 
     def match(batch: Batch) -> None:
         with cached(batch.rows) as new, Scratch(spark) as scratch:
-            earlier = logged_near(history, new, ["user_id"], "time", max_delay).withColumn("is_new", F.lit(False))
+            earlier = history.near(new, batch.name, ["user_id"], max_delay).withColumn("is_new", F.lit(False))
             copies = new.withColumn("is_new", F.lit(True)).unionByName(earlier).groupBy(*_EVENT_SCHEMA)
             events = scratch.stage(copies.agg(F.max("is_new").alias("is_new")))
             run_together(

@@ -1,13 +1,18 @@
 """Producer and consumer as one job."""
 
+import math
+import time
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.validation import Rule
 from starloom.sources.topics import Topic
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import await_streams
 from starloom.streaming.consumer import start_consumer
+from starloom.streaming.ledger import Ledger
 from starloom.streaming.producer import start_producer
 
 
@@ -19,19 +24,24 @@ def run_feed(
     as_of: date | None = None,
     interval: str | None = None,
     max_seconds: float | None = None,
+    rules: Sequence[Rule] | None = None,
+    ledger: Ledger | None = None,
 ) -> None:
     """Carry a stream of responses through the topic into the warehouse.
 
-    Without an `interval`, the producer drains its input and the consumer then drains the topic. With one,
-    both run side by side until one fails or `max_seconds` have passed. Each half has its own checkpoint
-    under `state_path`, beside the `rejects` and `refusals` tables.
+    Without an `interval`, the producer drains its input in at most half of `max_seconds`, and the consumer drains the
+    topic in what is left. With one, both run side by side until one fails or the time is up. Each half has its own
+    checkpoint under `state_path`, beside the `rejects` and `refusals` tables.
     """
-    producer = start_producer(responses, topic, f"{state_path}/rejects", f"{state_path}/producer", as_of, interval)
+    budget = math.inf if max_seconds is None else max_seconds
+    deadline = time.monotonic() + budget
+    rejects, checkpoint = f"{state_path}/rejects", f"{state_path}/producer"
+    producer = start_producer(responses, topic, rejects, checkpoint, as_of, interval, rules, ledger)
     try:
         if not interval:
-            await_streams(producer, max_seconds=max_seconds)
+            await_streams(producer, max_seconds=budget / 2)
         refusals, checkpoint = f"{state_path}/refusals", f"{state_path}/consumer"
-        consumer = start_consumer(topic.stream(), warehouse, refusals, checkpoint, interval=interval)
-        await_streams(producer, consumer, max_seconds=max_seconds)
+        consumer = start_consumer(topic.stream(), warehouse, refusals, checkpoint, interval=interval, ledger=ledger)
+        await_streams(producer, consumer, max_seconds=deadline - time.monotonic())
     finally:
         producer.stop()

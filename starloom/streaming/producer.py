@@ -14,6 +14,7 @@ from starloom.runtime import cached, run_together
 from starloom.sources.tables import BatchLog
 from starloom.sources.topics import Topic
 from starloom.streaming.batches import Batch, start_batches
+from starloom.streaming.ledger import Counts, Ledger
 
 
 def reject_log(spark: SparkSession, path: str) -> BatchLog:
@@ -29,11 +30,12 @@ def start_producer(
     as_of: date | None = None,
     interval: str | None = None,
     rules: Sequence[Rule] | None = None,
+    ledger: Ledger | None = None,
 ) -> StreamingQuery:
     """Publish the first profile of each valid response, and keep every other response in `reject_log`.
 
     Rejects keep all columns of their response. So after a change of `rules`, a producer that streams the old
-    rejects publishes those that pass now, once.
+    rejects publishes those that pass now, once. A `ledger` gets each batch's counts by reason.
     """
     spark = responses.sparkSession
     rejects = reject_log(spark, rejects_path)
@@ -50,5 +52,8 @@ def start_producer(
                 lambda: topic.publish(messages, batch.name),
                 lambda: rejects.append(rejected(judged), batch.name),
             )
+            if ledger:
+                counts = judged.groupBy("reject_reason").count().collect()
+                ledger.record(batch, Counts({("topic", reason or "published"): count for reason, count in counts}))
 
     return start_batches(routed.select(*REJECT_SCHEMA, "msg_value"), publish, checkpoint, interval)

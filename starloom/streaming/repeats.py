@@ -1,56 +1,68 @@
 """Counting things once, although a topic delivers messages again and a restart runs a batch again.
 
 Spark's `dropDuplicates` must either keep every row in its state for ever, or drop the rows that come later than a
-watermark. Here the rows seen so far are a Parquet log, of which a batch reads only its own span of time. That is
-exact for any lateness, keeps nothing on the executors, and merges a flood of copies before the shuffle.
+watermark. Here the rows seen so far are a Parquet log, of which a batch opens only its own days. That is exact for
+any lateness, keeps nothing on the executors, and merges a flood of copies before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import utc_day
+from starloom.operators.skew import narrow_to_keys
 from starloom.runtime import cached
-from starloom.sources.tables import BatchLog, VersionedTable, no_rows
+from starloom.sources.folders import Scratch
+from starloom.sources.parts import PartedLog, PartedTable
+from starloom.sources.tables import is_large, no_rows
 from starloom.streaming.batches import Batch
 
 
-def logged_near(
-    log: BatchLog, rows: DataFrame, key: Sequence[str], time: str, margin: timedelta = timedelta(0)
-) -> DataFrame:
-    """At least the logged rows that share a key with the cached `rows` and lie within `margin` of their times."""
-    if not log.exists():
-        return log.read()
-    first, last = rows.selectExpr(f"min(unix_micros({time}))", f"max(unix_micros({time}))").first()
-    if first is None:
-        return no_rows(log.spark, log.schema)
-    reach = margin // timedelta(microseconds=1)
-    in_span = f"{time} BETWEEN timestamp_micros({first - reach}) AND timestamp_micros({last + reach})"
-    return log.read_matching(rows, key).where(in_span)
+class DailyLog(PartedLog):
+    """A log with a part for each UTC day of its `time` column."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: dict[str, str], time: str = "msg_timestamp"):
+        super().__init__(spark, path, schema, utc_day(time))
+        self.time = time
 
-def not_yet_in(log: BatchLog, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Those of the cached `rows` that the log lacks, each once.
+    def near(self, rows: DataFrame, batch_name: str, key: Sequence[str], margin: timedelta = timedelta(0)) -> DataFrame:
+        """At least the rows of earlier batches that share a key with the cached `rows` and lie within `margin`."""
+        if not self.folder.exists():
+            return no_rows(self.spark, self.schema)
+        micros, reach = F.unix_micros(self.time), margin // timedelta(microseconds=1)
+        day = F.explode(F.sequence(*(utc_day(F.timestamp_micros(micros + shift)) for shift in (-reach, reach))))
+        spans = rows.select(micros.alias("micros"), day.alias("day"))
+        days, first, last = spans.selectExpr("collect_set(string(day))", "min(micros)", "max(micros)").first()
+        if not days:
+            return no_rows(self.spark, self.schema)
+        in_span = f"{self.time} BETWEEN timestamp_micros({first - reach}) AND timestamp_micros({last + reach})"
+        logged = self.read_before(batch_name, days).where(in_span)
+        return narrow_to_keys(logged, rows, key) if is_large(self.size_in_bytes(days)) else logged
 
-    Rows that agree in the `identity` columns, nulls included, are copies. The first of these is a timestamp.
-    """
-    logged = logged_near(log, rows, identity, identity[0]).selectExpr(*(f"{name} AS _{name}" for name in identity))
-    is_copy = F.expr(" AND ".join(f"{name} <=> _{name}" for name in reversed(identity)))
-    return rows.distinct().join(logged, is_copy, "left_anti")
+    def unseen(self, rows: DataFrame, batch_name: str, identity: Sequence[str]) -> DataFrame:
+        """Those of the cached `rows` that no earlier batch has logged, each once.
 
+        Rows that agree in the `identity` columns, which include the time, are copies. Nulls agree with each other.
+        """
+        logged = self.near(rows, batch_name, identity).selectExpr(*(f"{name} AS _{name}" for name in identity))
+        is_copy = F.expr(" AND ".join(f"{name} <=> _{name}" for name in reversed(identity)))
+        return rows.distinct().join(logged, is_copy, "left_anti")
 
-def log_new_rows(log: BatchLog, batch: Batch, identity: Sequence[str]) -> DataFrame:
-    """Log and return the rows of a batch that no earlier batch had. A batch that is run again gets the same rows."""
-    with cached(batch.rows) as rows:
-        log.append(not_yet_in(log, rows, identity), batch.name)
-    return log.read_batch(batch.name)
+    @contextmanager
+    def adding(self, rows: DataFrame, batch_name: str, identity: Sequence[str]) -> Iterator[DataFrame]:
+        """Log the `unseen` rows, and provide them for the length of the block."""
+        with Scratch(self.spark) as scratch:
+            with cached(rows):
+                new = scratch.stage(self.unseen(rows, batch_name, identity))
+            self.append(new, batch_name)
+            yield new
 
 
-def replace_once(table: VersionedTable, batch: Batch, rows: DataFrame) -> None:
-    """Rewrite a table that each batch of one stream adds to, unless this batch has done so before a crash."""
-    batches_applied = table.rewrites()
-    if batches_applied == batch.number:
-        table.replace(rows)
-    elif batches_applied != batch.number + 1:
+def fold_into(table: PartedTable, batch: Batch, new: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the parts of a table that the `new` rows touch, as `fold` of their content before the batch."""
+    if table.folder.settle("stream", batch.query.id) != batch.query.id:
         raise RuntimeError(f"{table.folder.path} was not written under this checkpoint")
+    table.replace_parts(fold(table.read_before(batch.name, table.parts_of(new))), batch.name)

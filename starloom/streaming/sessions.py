@@ -2,25 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import is_within, time_slot
+from starloom.functions.dates import is_within, time_slot, utc_day
 from starloom.model import ARRIVAL
-from starloom.sources.tables import BatchLog, VersionedTable
+from starloom.sources.parts import PartedTable
 from starloom.streaming.batches import Batch, start_batches
-from starloom.streaming.repeats import log_new_rows, replace_once
+from starloom.streaming.repeats import DailyLog, fold_into
 
+GAP = timedelta(minutes=5)
 
-def session_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each session's first and last instant, and the messages and bytes that it holds."""
+
+def _daily_sessions(spark: SparkSession, path: str) -> PartedTable:
+    """The sessions cut at each UTC midnight, so that a day can be rewritten without a look at any other."""
     span = {"msg_partition": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
-    return VersionedTable(spark, path, {**span, "messages": "bigint", "value_bytes": "bigint"})
+    return PartedTable(spark, path, {**span, "messages": "bigint", "value_bytes": "bigint"}, utc_day("session_start"))
+
+
+def read_sessions(spark: SparkSession, path: str, gap: timedelta = GAP) -> DataFrame:
+    """Each session's first and last instant, and the messages and bytes that it holds."""
+    return _join_spans(_daily_sessions(spark, path).read(), gap)
 
 
-def _combine_spans(spans: DataFrame) -> DataFrame:
-    totals = spans.groupBy("msg_partition", "group").agg(
+def _combine_spans(spans: DataFrame, *scope: Column) -> DataFrame:
+    totals = spans.groupBy("msg_partition", F.struct("group", *scope).alias("group")).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("messages").alias("messages"),
@@ -29,39 +36,45 @@ def _combine_spans(spans: DataFrame) -> DataFrame:
     return totals.drop("group")
 
 
-def extend_sessions(sessions: DataFrame, arrivals: DataFrame, gap: timedelta) -> DataFrame:
-    """Add new messages to `sessions`, joining all that come to lie at most `gap` apart.
+def _join_spans(spans: DataFrame, gap: timedelta, *scope: Column) -> DataFrame:
+    """Join the spans of a partition and `scope` that lie at most `gap` apart."""
+    in_time = Window.partitionBy("msg_partition", *scope).orderBy("session_start")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("follows_silence", ~is_within(reached, "session_start", gap))
+    return _combine_spans(marked.withColumn("group", F.count_if("follows_silence").over(in_time)), *scope)
+
+
+def extend_sessions(sessions: DataFrame, singles: DataFrame, gap: timedelta) -> DataFrame:
+    """Add spans of one message each to daily `sessions`, joining all of a day that come to lie at most `gap` apart.
 
     Spark's session windows would sort a partition's messages in one task. Here the messages of one time slot as
     long as the gap, which are certainly in one session, are summed first. The window therefore sorts at most two
     rows per slot, however much traffic a partition has.
     """
-    singles = arrivals.selectExpr(
-        "*", "msg_timestamp AS session_start", "msg_timestamp AS session_end", "1L AS messages"
-    )
-    spans = sessions.unionByName(_combine_spans(singles.withColumn("group", time_slot("session_start", gap))))
-    in_time = Window.partitionBy("msg_partition").orderBy("session_start")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("follows_silence", ~is_within(reached, "session_start", gap))
-    return _combine_spans(marked.withColumn("group", F.count_if("follows_silence").over(in_time)))
+    day = utc_day("session_start")
+    slots = _combine_spans(singles.withColumn("group", time_slot("session_start", gap)), day)
+    return _join_spans(sessions.unionByName(slots), gap, day)
 
 
 def start_activity_sessions(
     messages: DataFrame,
     path: str,
     checkpoint: str,
-    gap: timedelta = timedelta(minutes=5),
+    gap: timedelta = GAP,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `session_table`, which belongs to this one checkpoint, up to date.
+    """Keep the table of `read_sessions`, which belongs to this one checkpoint, up to date.
 
     Open sessions are included, and a late message may join two sessions into one.
     """
     spark = messages.sparkSession
     arrivals = messages.selectExpr(*ARRIVAL, "bigint(zeroifnull(length(msg_value))) AS value_bytes")
-    table, seen = session_table(spark, path), BatchLog(spark, f"{checkpoint}/arrivals", dict(arrivals.dtypes))
+    table, seen = _daily_sessions(spark, path), DailyLog(spark, f"{checkpoint}/arrivals", dict(arrivals.dtypes))
 
     def extend(batch: Batch) -> None:
-        replace_once(table, batch, extend_sessions(table.read(), log_new_rows(seen, batch, ARRIVAL), gap))
+        with seen.adding(batch.rows, batch.name, ARRIVAL) as new:
+            ends = ("msg_timestamp AS session_start", "msg_timestamp AS session_end")
+            singles = new.selectExpr("*", *ends, "1L AS messages")
+            fold_into(table, batch, singles, lambda sessions: extend_sessions(sessions, singles, gap))
 
     return start_batches(arrivals, extend, checkpoint, interval)

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import slot_start
+from starloom.functions.dates import slot_start, utc_day
 from starloom.model import MESSAGE_ID
 from starloom.operators.messages import user_records
-from starloom.sources.tables import BatchLog, VersionedTable
+from starloom.sources.parts import PartedTable
 from starloom.streaming.batches import Batch, start_batches
-from starloom.streaming.repeats import log_new_rows, replace_once
+from starloom.streaming.repeats import DailyLog, fold_into
 
 _WINDOW_SCHEMA = {"window_start": "timestamp", "nationality": "string"}
 _TOTALS = ("messages", "users", "ages", "age_sum")
 
 
-def signup_table(spark: SparkSession, path: str) -> VersionedTable:
+def signup_table(spark: SparkSession, path: str) -> PartedTable:
     """Messages, distinct users and mean age per UTC hour and nationality, and the two parts of that mean."""
-    return VersionedTable(spark, path, {**_WINDOW_SCHEMA, **dict.fromkeys(_TOTALS, "bigint"), "mean_age": "double"})
+    schema = {**_WINDOW_SCHEMA, **dict.fromkeys(_TOTALS, "bigint"), "mean_age": "double"}
+    return PartedTable(spark, path, schema, utc_day("window_start"))
 
 
 def _marks(messages: DataFrame) -> DataFrame:
@@ -44,12 +45,13 @@ def start_signup_windows(
 
     Only the marks that are new to their window are counted. So a message that is delivered twice, or a user who
     sends all hour, counts once, and a message counts in its own hour however late it comes.
+    A batch reads and rewrites only the days that it has messages of.
     """
     spark, marks = messages.sparkSession, _marks(messages)
-    table, seen = signup_table(spark, path), BatchLog(spark, f"{checkpoint}/marks", dict(marks.dtypes))
+    table, seen = signup_table(spark, path), DailyLog(spark, f"{checkpoint}/marks", dict(marks.dtypes), "window_start")
 
     def count(batch: Batch) -> None:
-        new = log_new_rows(seen, batch, [*_WINDOW_SCHEMA, "is_user", "mark"])
-        replace_once(table, batch, _add_marks(table.read(), new))
+        with seen.adding(batch.rows, batch.name, [*_WINDOW_SCHEMA, "is_user", "mark"]) as new:
+            fold_into(table, batch, new, lambda totals: _add_marks(totals, new))
 
     return start_batches(marks, count, checkpoint, interval)

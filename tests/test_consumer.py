@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.jobs.dead_letters import dead_letter_log, replay_dead_letters
-from starloom.model import COMMIT_SCHEMA, CONTACT, DATE_OF_BIRTH, LOGIN, TABLES, TOPIC_SCHEMA, USER
+from starloom.model import ARRIVAL, COMMIT_SCHEMA, CONTACT, DATE_OF_BIRTH, LOGIN, TABLES, TOPIC_SCHEMA, USER
 from starloom.operators.star import stack_tables
-from starloom.plans.loading.drills import FailingWarehouse
+from starloom.plans.loading.drills import CrashDrill, FailingWarehouse
+from starloom.sources.replay import Replay
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.archive import read_archive, received_log, start_archive, start_resumed_reader
 from starloom.streaming.batches import await_streams
 from starloom.streaming.consumer import refusal_log, start_consumer
-from tests.feed import Landing, bag, commit, forget_last_commit, frame, message, record
+from tests.feed import Landing, bag, commit, forget_last_commit, frame, message, messages, record
 
 
 @pytest.fixture
@@ -60,6 +61,14 @@ def test_a_failed_write_stops_the_stream_before_any_user_is_stored(topic, wareho
     assert bag(stack_tables(warehouse), "table_name") == {table.name: 1 for table in TABLES}
 
 
+def test_the_crash_drill_stops_after_three_tables_and_restarts_at_the_second_batch(spark):
+    drill = CrashDrill(spark, Replay(messages(spark, *(message(n, record(n)) for n in range(30))), ARRIVAL))
+    drill.crash()
+    assert sorted(bag(stack_tables(drill.warehouse), "table_name").values()) == [10, 10, 10, 20, 20, 20]
+    assert drill.restart() == {1: 10, 2: 10}
+    assert bag(stack_tables(drill.warehouse), "table_name") == {table.name: 30 for table in TABLES}
+
+
 def test_dead_letters_of_an_outage_are_replayed_once(spark, tmp_path, topic, warehouse, consume, caplog):
     letters = dead_letter_log(spark, f"{tmp_path}/letters")
     topic.land(message(0, record(1)))

@@ -4,6 +4,7 @@ Each run loses its last commit, so the next one must take that batch again witho
 """
 
 import itertools
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
@@ -17,14 +18,16 @@ from starloom.sources.dataset import Dataset
 from starloom.streaming.deliveries import read_deliveries, start_delivery_matching
 from starloom.streaming.reject_rate import reject_rate_table, start_reject_rate
 from starloom.streaming.resends import passed_log, recent_contents, start_resend_filter
-from starloom.streaming.sessions import session_table, start_activity_sessions
+from starloom.streaming.sessions import read_sessions, start_activity_sessions
 from starloom.streaming.sightings import sighting_log, start_sightings
 from starloom.streaming.signups import signup_table, start_signup_windows
-from tests.feed import Landing, bag, forget_last_commit, message, response, write_dataset
+from tests.feed import Landing, bag, forget_last_commit, message, record, response, write_dataset
 from tests.odd_feed import odd_tables
 from tests.sql import assert_same_table, run_sql
 
 TABLES = odd_tables(seed=2)
+DAY = 24 * 3600
+NO_STAY = timedelta(0)
 
 
 def thirds(rows):
@@ -81,7 +84,7 @@ def test_reject_rate_in_any_order(spark, monitor):
 def test_activity_sessions_in_any_order(spark, monitor):
     sent = thirds(TABLES["topic_messages"])
     monitor.run_crashing(lambda *paths: start_activity_sessions(monitor.topic.stream(), *paths), sent)
-    monitor.assert_matches(session_table(spark, monitor.result).read(), queries.stream_activity_sessions)
+    monitor.assert_matches(read_sessions(spark, monitor.result), queries.stream_activity_sessions)
 
 
 def test_delivery_matching_with_late_rows_on_both_sides(spark, monitor):
@@ -110,11 +113,41 @@ def test_each_resend_renews_the_memory_and_old_values_are_forgotten(spark, monit
         [message(0, b"a", seconds=0), message(1, b"b", seconds=0), message(2, b"a", seconds=300)],
         [message(3, b"a", seconds=600), message(4, b"a", seconds=900.000001)],
     ]
-    monitor.run_crashing(lambda *paths: start_resend_filter(monitor.topic.stream(), *paths), sent)
+    monitor.run_crashing(lambda *paths: start_resend_filter(monitor.topic.stream(), *paths, min_stay=NO_STAY), sent)
     assert bag(passed_log(spark, monitor.result).read(), "msg_offset") == {0: 1, 1: 1, 4: 1}
     assert recent_contents(spark, monitor.progress).read().count() == 1
 
 
+@pytest.mark.parametrize(("company", "options"), [([], {}), ([b"c", b"d"], {"min_stay": NO_STAY})])
+def test_a_message_from_the_future_lets_no_resend_through(spark, monitor, company, options):
+    others = [message(offset, value) for offset, value in enumerate(company, 2)]
+    sent = [[message(0, b"a")], [message(1, b"b", seconds=DAY), *others], [message(10, b"a")]]
+    monitor.run_crashing(lambda *paths: start_resend_filter(monitor.topic.stream(), *paths, **options), sent)
+    assert bag(passed_log(spark, monitor.result).read(), "string(msg_value)")["a"] == 1
+
+
+@pytest.mark.parametrize("name", ["signups", "sessions", "sightings", "deliveries"])
+def test_a_batch_opens_and_rewrites_only_its_own_days_and_buckets(spark, monitor, name):
+    users = spark.sql("SELECT 'u0' AS user_id, 'XA' AS nationality")
+    start = {
+        "signups": start_signup_windows,
+        "sessions": start_activity_sessions,
+        "sightings": lambda stream, *paths: start_sightings(stream, users, *paths, buckets=1000),
+        "deliveries": lambda *arguments: start_delivery_matching(monitor.responses.stream(), *arguments),
+    }[name]
+
+    def run(*days):
+        monitor.topic.land(*(message(day, record(day), seconds=day * DAY) for day in days))
+        start(monitor.topic.stream(), monitor.result, monitor.progress).awaitTermination()
+        return set(monitor.folder.glob("**/part=*/*/*.parquet"))
+
+    history = run(*range(10))
+    for file in history:
+        file.write_text("deliberately corrupted, so that opening it fails")
+    added = run(10) - history
+    assert added and not {file.parents[1] for file in added} & {file.parents[1] for file in history}
+
+
 def test_a_limit_on_lateness_frees_state_and_ignores_older_rows(spark, monitor):
     for number, hours in enumerate([0, 10, 0]):
         monitor.responses.land(response(number, None, seconds=3600 * hours))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starloom.model import TABLES, USER
+from starloom.operators.messages import from_saved_positions
 from starloom.operators.profiles import first_profiles, flatten_profiles
 from starloom.operators.star import star_records, storable
 from starloom.operators.validation import completeness_rules, passing
@@ -42,6 +43,12 @@ def test_scans_leave_out_the_columns_that_are_not_needed(plan, name, unread):
     assert unread not in "".join(re.findall(r"ReadSchema: (\S+)", plan(name)))
 
 
+def test_saved_offsets_reach_the_scan(spark, sample_data, capsys):
+    data = Dataset(spark, sample_data)
+    from_saved_positions(data.envelopes(), data.commits()).explain()
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,\d+\)", capsys.readouterr().out)
+
+
 def test_the_top_cities_of_a_country_are_picked_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("top_cities"))
 

@@ -9,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from starloom.jobs.compaction import compact
 from starloom.model import CONTACT, DATE_OF_BIRTH, TOPIC_SCHEMA
 from starloom.operators import skew
-from starloom.sources import tables
+from starloom.sources import slices, tables
 from starloom.sources.jdbc import JdbcWarehouse, dialect_for, embedded_database
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.consumer import start_consumer
@@ -47,6 +48,30 @@ def test_the_first_offer_of_a_key_stays_through_later_loads_and_set_ups(spark, w
     assert bag(warehouse.read(CONTACT), "contact_id", "phone") == {("a", None): 1, ("b", "3"): 1, ("c", "5"): 1}
 
 
+def test_new_keys_are_counted_without_being_stored(spark, warehouse):
+    warehouse.create([CONTACT])
+    warehouse.insert(CONTACT, contacts(spark, ("a", "1")), ["place"])
+    assert warehouse.count_new_keys(CONTACT, contacts(spark, *((key, None) for key in ("a", "a ", "b", "b")))) == 2
+    assert warehouse.read(CONTACT).count() == 1
+
+
+def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(slices, "ROWS_PER_APPENDED_SLICE", 20)
+    warehouse, batch = ParquetWarehouse(spark, str(tmp_path)), contacts(spark, ("3", "again"), ("700", "again"))
+    warehouse.create()
+    for first, last in ((0, 640), (600, 920), (915, 925)):
+        warehouse.insert(CONTACT, contacts(spark, *((str(n), "first") for n in range(first, last))), ["place"])
+
+    for is_compacted in (False, True):
+        if is_compacted:
+            compact(warehouse, target_bytes=warehouse.size_in_bytes(CONTACT) // 16)
+        assert len(warehouse.read(CONTACT).inputFiles()) == (16 if is_compacted else 32 + 16 + 1)
+        assert len(warehouse.taken_keys(CONTACT, batch).inputFiles()) <= (2 if is_compacted else 5)
+        warehouse.insert(CONTACT, batch.union(contacts(spark, ("924", "again"))), ["place"])
+        assert bag(spark.table(warehouse.catalog_name(CONTACT)), "phone") == {"first": 925}
+
+
 def test_texts_and_days_come_back_unchanged(spark, warehouse):
     texts = ["", " ", "a", "a ", "a  ", "a ~", "a~", "A", "é", "e\u0301", "😀" * 20, "'; --", "\n", "\x00"]
     days = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31), None]
