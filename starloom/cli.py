@@ -11,23 +11,29 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.ages import refresh_ages
+from starloom.jobs.columns import backfill_columns
 from starloom.jobs.compaction import compact
 from starloom.jobs.dead_letters import dead_letter_log, replay_dead_letters
-from starloom.jobs.erasure import erase_users, without_users
+from starloom.jobs.erasure import ErasureIncomplete, erase_users, without_users
 from starloom.jobs.exports import republish
 from starloom.jobs.load import backfill, merge_backlog
 from starloom.jobs.repair import repair_orphans
+from starloom.jobs.revalidation import revalidate
+from starloom.jobs.scrubbing import scrub_messages, scrub_responses
 from starloom.model import DEFAULT_TOPIC, TABLES_BY_NAME
 from starloom.operators.messages import erasure_requests
+from starloom.operators.validation import Rule, amended, profile_rules, stored_profile_rules
 from starloom.plans.catalog import all_queries
+from starloom.sources.folders import Folder
 from starloom.sources.jdbc import JdbcWarehouse
-from starloom.sources.responses import read_responses, stream_responses
+from starloom.sources.responses import read_responses, stream_bodies, stream_responses
 from starloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from starloom.sources.warehouse import ParquetWarehouse, Warehouse
-from starloom.streaming.archive import start_archive
+from starloom.streaming.archive import read_archive, start_archive
 from starloom.streaming.batches import await_streams
 from starloom.streaming.consumer import start_consumer
 from starloom.streaming.end_to_end import run_feed
+from starloom.streaming.ledger import Ledger
 from starloom.streaming.producer import start_producer
 
 Arguments = argparse.Namespace
@@ -40,6 +46,14 @@ def _json_file(path: str) -> dict[str, str]:
 
 _OPTIONS = {
     "--responses": {"required": True, "help": "folder that API responses land in, as Parquet files"},
+    "--raw": {"action": "store_true", "help": "the responses are bare bodies, in .json files and .jsonl lines"},
+    "--rules": {
+        "type": _json_file,
+        "default": {},
+        "help": "JSON file that maps a reason to the SQL condition that rejects for it, or to null to waive it",
+    },
+    "--columns": {"required": True, "nargs": "+", "metavar": "NAME=PATH", "help": "such as first_name=name.first"},
+    "--archive": {"required": True, "help": "folder that `archive` wrote"},
     "--topic": {"required": True, "help": "kafka://HOST:PORT[,HOST:PORT][/NAME], or a folder that stands in for it"},
     "--kafka-options": {"type": _json_file, "help": "JSON file with security and other options for the connector"},
     "--warehouse": {"required": True, "help": "folder of Parquet tables, or a jdbc: URL"},
@@ -49,7 +63,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--as-of": {"type": date.fromisoformat, "help": "day that ages and tenure are counted to; default today"},
     "--interval": {"help": "such as '1 minute': keep running. Without it, take what has arrived and end"},
-    "--max-seconds": {"type": float, "help": "stop after this long; the next run resumes from there"},
+    "--max-seconds": {"type": float, "help": "stop after this long, at the end of a batch; the next run resumes"},
     "--max-files": {"type": int, "help": "most files per batch, where a folder is read"},
     "--max-messages": {"type": int, "help": "most messages per batch, where Kafka is streamed"},
     "--tables": {"nargs": "+", "choices": TABLES_BY_NAME, "default": list(TABLES_BY_NAME), "help": "default all"},
@@ -57,6 +71,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of a saved dataset"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of those that `queries` lists"},
 }
+_PRODUCER = ["--responses", "--raw", "--rules", "--as-of"]
 _TOPIC = ["--topic", "--kafka-options", "--max-messages"]
 _WAREHOUSE = ["--warehouse", "--database", "--connection"]
 _STREAM = ["--state", "--interval", "--max-seconds", "--max-files"]
@@ -81,6 +96,18 @@ def _parquet_warehouse(spark: SparkSession, args: Arguments) -> ParquetWarehouse
     return ParquetWarehouse(spark, args.warehouse, args.database)
 
 
+def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
+    return (stream_bodies if args.raw else stream_responses)(spark, args.responses, args.max_files)
+
+
+def _rules(args: Arguments) -> list[Rule]:
+    return amended(profile_rules(), args.rules)
+
+
+def _ledger(spark: SparkSession, args: Arguments) -> Ledger:
+    return Ledger(spark, f"{args.state}/ledger")
+
+
 def _show_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show(truncate=False)
 
@@ -92,9 +119,9 @@ def _show_superseded(warehouse: ParquetWarehouse) -> None:
 
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Validate landed responses and publish the valid profiles."""
-    responses, topic = stream_responses(spark, args.responses, args.max_files), _topic(spark, args)
+    responses, topic, ledger = _responses(spark, args), _topic(spark, args), _ledger(spark, args)
     rejects, checkpoint = f"{args.state}/rejects", f"{args.state}/producer"
-    producer = start_producer(responses, topic, rejects, checkpoint, args.as_of, args.interval)
+    producer = start_producer(responses, topic, rejects, checkpoint, args.as_of, args.interval, _rules(args), ledger)
     await_streams(producer, max_seconds=args.max_seconds)
 
 
@@ -108,15 +135,21 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
         tables=[TABLES_BY_NAME[name] for name in dict.fromkeys(args.tables)],
         dead_letters_path=f"{args.state}/dead_letters" if args.dead_letters else None,
         interval=args.interval,
+        ledger=_ledger(spark, args),
     )
     await_streams(consumer, max_seconds=args.max_seconds)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
     """Run producer and consumer together."""
-    responses = stream_responses(spark, args.responses, args.max_files)
-    topic = _topic(spark, args)
-    run_feed(responses, topic, _warehouse(spark, args), args.state, args.as_of, args.interval, args.max_seconds)
+    ends = (_responses(spark, args), _topic(spark, args), _warehouse(spark, args))
+    run_feed(*ends, args.state, args.as_of, args.interval, args.max_seconds, _rules(args), _ledger(spark, args))
+
+
+def _show_ledger(spark: SparkSession, args: Arguments) -> None:
+    """Show what producer and consumer have published, rejected, stored and refused."""
+    totals = _ledger(spark, args).totals()
+    totals.orderBy("target", "outcome").show(totals.count(), truncate=False)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -129,7 +162,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load archived responses straight into the warehouse."""
     responses, quarantine = read_responses(spark, args.responses), f"{args.state}/quarantined_responses"
-    _show_counts(backfill(responses, _warehouse(spark, args), quarantine, args.as_of), "outcome")
+    _show_counts(backfill(responses, _warehouse(spark, args), quarantine, args.as_of, _rules(args)), "outcome")
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -156,9 +189,34 @@ def _republish(spark: SparkSession, args: Arguments) -> None:
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    """Erase the users that the topic's tombstones name."""
+    """Erase the users that the topic's tombstones name. Fails while superseded folders may still hold them."""
     warehouse = _parquet_warehouse(spark, args)
-    _show_counts(erase_users(erasure_requests(_topic(spark, args).read()), warehouse), "table_name")
+    try:
+        _show_counts(erase_users(erasure_requests(_topic(spark, args).read()), warehouse), "table_name")
+    except ErasureIncomplete as error:
+        raise SystemExit(str(error)) from error
+
+
+def _scrub(spark: SparkSession, args: Arguments) -> None:
+    """Copy the responses and the topic's archive without the raw records of the users that its tombstones name."""
+    archive = read_archive(spark, args.archive)
+    user_ids = erasure_requests(archive)
+    if not Folder(spark, f"{args.output}/responses").exists():
+        scrub_responses(read_responses(spark, args.responses), user_ids, f"{args.output}/responses")
+    scrub_messages(archive, user_ids, f"{args.output}/messages")
+
+
+def _revalidate(spark: SparkSession, args: Arguments) -> None:
+    """Move the stored users who fail the rules to a quarantine."""
+    warehouse, rules = _parquet_warehouse(spark, args), amended(stored_profile_rules(), args.rules)
+    _show_counts(revalidate(warehouse, rules, f"{args.state}/quarantined_profiles"), "reject_reason")
+    _show_superseded(warehouse)
+
+
+def _add_columns(spark: SparkSession, args: Arguments) -> None:
+    """Add profile fields that were never stored to the user table, and fill them from the responses."""
+    warehouse, paths = _parquet_warehouse(spark, args), dict(column.partition("=")[::2] for column in args.columns)
+    backfill_columns(read_responses(spark, args.responses), warehouse, paths, _rules(args))
     _show_superseded(warehouse)
 
 
@@ -183,16 +241,20 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS = {
-    "produce": (_produce, ["--responses", *_TOPIC, *_STREAM, "--as-of"]),
+    "produce": (_produce, [*_PRODUCER, *_TOPIC, *_STREAM]),
     "consume": (_consume, [*_TOPIC, *_WAREHOUSE, *_STREAM, "--tables", "--dead-letters"]),
-    "feed": (_feed, ["--responses", *_TOPIC, *_WAREHOUSE, *_STREAM, "--as-of"]),
+    "feed": (_feed, [*_PRODUCER, *_TOPIC, *_WAREHOUSE, *_STREAM]),
+    "ledger": (_show_ledger, ["--state"]),
     "archive": (_archive, [*_TOPIC, "--output", *_STREAM]),
-    "backfill": (_backfill, ["--responses", *_WAREHOUSE, "--state", "--as-of"]),
+    "backfill": (_backfill, ["--responses", *_WAREHOUSE, "--state", "--rules", "--as-of"]),
     "merge": (_merge, [*_TOPIC, *_WAREHOUSE, "--state"]),
     "replay": (_replay, [*_WAREHOUSE, "--state"]),
     "repair": (_repair, [*_TOPIC, *_WAREHOUSE]),
     "republish": (_republish, [*_WAREHOUSE, *_TOPIC]),
     "erase": (_erase, [*_TOPIC, "--warehouse", "--database"]),
+    "scrub": (_scrub, ["--responses", "--archive", "--output"]),
+    "revalidate": (_revalidate, ["--warehouse", "--database", "--state", "--rules"]),
+    "add-columns": (_add_columns, ["--responses", "--warehouse", "--database", "--columns", "--rules"]),
     "refresh": (_refresh, ["--warehouse", "--database", "--as-of"]),
     "compact": (_compact, ["--warehouse", "--database"]),
     "query": (_query, ["name", "--data", "--output"]),
@@ -219,4 +281,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     args.job(SparkSession.builder.appName(f"starloom {args.command}").getOrCreate(), args)

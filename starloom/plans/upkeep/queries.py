@@ -1,25 +1,32 @@
 """Audits of the stored warehouse, and maintenance jobs that write a copy of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.ages import refresh_ages
+from starloom.jobs.columns import backfill_columns
 from starloom.jobs.current_profiles import CurrentProfiles
 from starloom.jobs.erasure import erase_users, without_users
 from starloom.jobs.rekeying import key_map_table, rekey
 from starloom.jobs.repair import repair_orphans
+from starloom.jobs.revalidation import profile_quarantine, revalidate
+from starloom.jobs.scrubbing import scrub_messages, scrub_responses
 from starloom.jobs.summaries import KeyFilters
-from starloom.model import LOGIN, PROFILE_FIELDS, USER
+from starloom.model import LOGIN, MESSAGE_ID, PROFILE_FIELDS, TABLES, USER, Table
 from starloom.operators.messages import erasure_requests
 from starloom.operators.star import assemble_profiles
-from starloom.reports import integrity
+from starloom.operators.validation import stored_profile_rules, strict_text_rules
+from starloom.reports import integrity, keys
+from starloom.runtime import run_together, union_all
 from starloom.sources.dataset import Dataset
-from starloom.sources.folders import work_folder
+from starloom.sources.folders import stage, work_folder
 from starloom.sources.warehouse import ParquetWarehouse
 
 
-def _writable_copy(data: Dataset) -> ParquetWarehouse:
+def _writable_copy(data: Dataset, tables: Sequence[Table] = TABLES) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(data.spark, work_folder(data.spark))
-    warehouse.copy_from(data)
+    warehouse.copy_from(data, tables)
     return warehouse
 
 
@@ -73,6 +80,44 @@ def erasure_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_users(data.messages(), erasure_requests(data.envelopes()))
 
 
+def archive_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the responses and the topic without the raw records of erased users, and list what remains."""
+    data, copy = Dataset(spark, data_dir), Dataset(spark, work_folder(spark))
+    user_ids = stage(erasure_requests(data.envelopes()))
+    run_together(
+        spark,
+        lambda: scrub_responses(data.responses(), user_ids, f"{copy.path}/api_responses.parquet"),
+        lambda: scrub_messages(data.messages(), user_ids, f"{copy.path}/topic_messages.parquet"),
+    )
+    responses = copy.responses().selectExpr("'responses' AS archive_name", "response_id", "octet_length(body) AS size")
+    messages = copy.envelopes().selectExpr("'messages' AS archive_name", *MESSAGE_ID, "length(msg_value) AS size")
+    return union_all([responses, messages]).selectExpr("* EXCEPT (size)", "bigint(size) AS payload_bytes")
+
+
+def warehouse_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the stored profiles to stricter rules, and tell for each user where it is found afterwards."""
+    warehouse, quarantine = _writable_copy(Dataset(spark, data_dir)), work_folder(spark)
+    revalidate(warehouse, stored_profile_rules() + strict_text_rules(), quarantine)
+    stayed = warehouse.read(USER).selectExpr("user_id", "true AS has_stayed")
+    moved = profile_quarantine(spark, quarantine).read().select("user_id", "reject_reason")
+    places = ("has_stayed IS NOT NULL AS in_warehouse", "reject_reason IS NOT NULL AS in_quarantine")
+    return stayed.join(moved, "user_id", "full").selectExpr("user_id", "reject_reason", *places)
+
+
+def column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table with first and last names added from each user's first valid response."""
+    data = Dataset(spark, data_dir)
+    warehouse = _writable_copy(data, [USER])
+    backfill_columns(data.responses(), warehouse, {"first_name": "name.first", "last_name": "name.last"})
+    return warehouse.read(USER)
+
+
+def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and offered keys that would collide in a database whose keys ignore case, and the spelling to keep."""
+    data = Dataset(spark, data_dir)
+    return keys.case_collisions(data.messages(), data)
+
+
 def rekey_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move addresses and contacts to stable keys, repoint the users, and return the map from old keys to new."""
     work = work_folder(spark)

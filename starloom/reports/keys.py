@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import content_hash
 from starloom.model import ARRIVAL, TABLES
 from starloom.operators.messages import decode_messages
-from starloom.operators.skew import split_count
-from starloom.operators.star import BY_ROW, ROW_ID, STORABLE, star_records, verdict
+from starloom.operators.skew import lookup, split_count
+from starloom.operators.star import (
+    BY_ROW,
+    ROW_ID,
+    STORABLE,
+    Star,
+    split_records_as_json,
+    stack_keys,
+    star_records,
+    verdict,
+)
+from starloom.runtime import union_all
+from starloom.sources.folders import stage
 
 # The frequent-items sketch errs by at most this many rows, per row seen and per counter that it has.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -58,3 +69,21 @@ def dominant_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     )
     leaders = sketches.selectExpr("key_name", "inline(leaders) AS (key_value, estimated_rows)", "total_rows")
     return leaders.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
+
+
+def case_collisions(messages: DataFrame, star: Star) -> DataFrame:
+    """The stored and offered keys that differ only in case, which a database that ignores case would take for one.
+
+    Each comes with the `kept_key` of its group: the smallest stored spelling, or else the first that was offered.
+    """
+    offers = split_records_as_json(star_records(messages)).where(f"verdict = '{STORABLE}'")
+    offered = offers.select(*BY_ROW, F.struct(*ARRIVAL).alias("arrival")).distinct()
+    spellings = union_all([offered, stack_keys(star)]).groupBy(*BY_ROW).agg(
+        F.expr("any(arrival IS NULL) AS is_stored"), F.count("arrival").alias("offers"), F.min("arrival").alias("first")
+    )
+    spellings = stage(spellings.withColumn("folded_key", F.lower("row_key")))
+    groups = spellings.groupBy("folded_key", "table_name").agg(
+        F.expr("min_by(row_key, struct(IF(is_stored, NULL, first), row_key)) AS kept_key"), F.count("*").alias("size")
+    )
+    colliding = lookup(spellings, groups.where("size > 1"), ["folded_key", "table_name"], "inner")
+    return colliding.select(*ROW_ID, "is_stored", "offers", "kept_key")

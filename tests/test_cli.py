@@ -6,11 +6,13 @@ import pytest
 
 from starloom.cli import main
 from starloom.model import DATE_OF_BIRTH, RESPONSE_SCHEMA, TOPIC_SCHEMA, USER
+from starloom.operators.messages import decode_messages
 from starloom.plans.catalog import all_queries
 from starloom.sources.jdbc import JdbcWarehouse, embedded_database
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
-from tests.feed import Landing, bag, message, profile, record, response
+from starloom.streaming.producer import reject_log
+from tests.feed import Landing, bag, body, message, profile, record, response
 
 
 @pytest.fixture
@@ -34,7 +36,8 @@ def test_a_warehouse_is_fed_and_kept_up(spark, tmp_path, run, landing, capsys):
     run("repair --topic ~/backlog --warehouse ~/star")
     run("replay --warehouse ~/star --state ~/state")
     run("compact --warehouse ~/star")
-    run("erase --topic ~/backlog --warehouse ~/star")
+    with pytest.raises(SystemExit, match="incomplete until you delete"):
+        run("erase --topic ~/backlog --warehouse ~/star")
     run("merge --topic ~/backlog --warehouse ~/star --state ~/state")
     run("refresh --warehouse ~/star --as-of 2030-05-17")
     run("republish --warehouse ~/star --topic ~/seed")
@@ -60,6 +63,32 @@ def test_producer_and_consumer_run_apart_and_load_a_database(spark, tmp_path, ru
         assert bag(JdbcWarehouse(spark, url, account).read(USER), "user_id") == {"u1": 1, "u2": 1, "u4": 1}
 
 
+def test_raw_bodies_are_produced_once(spark, tmp_path, run):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/1.json").write_text(json.dumps({"results": [profile(1)]}, indent=2))
+    (tmp_path / "raw/2.json").write_bytes(b"<html>\r\n</html>\n")
+    for name in ("3", "4"):
+        (tmp_path / f"raw/{name}.jsonl").write_text(f"{body(profile(3))}\n\ncut {{\n", encoding="utf-8")
+        run("produce --responses ~/raw --raw --topic ~/topic --state ~/state")
+    assert bag(decode_messages(FolderTopic(spark, f"{tmp_path}/topic").read()), "user_id") == {"u1": 1, "u3": 2}
+    assert bag(reject_log(spark, f"{tmp_path}/state/rejects").read(), "body") == {"<html>\r\n</html>\n": 1, "cut {": 2}
+
+
+def test_own_rules_reach_every_command_that_validates(spark, tmp_path, run, landing, capsys):
+    (tmp_path / "rules.json").write_text(json.dumps({"invalid_age": None, "unwanted": "user_id = 'u1'"}))
+    landing.land(response(4, profile(4, age=-1)))
+    run("feed --responses ~/responses --topic ~/topic --warehouse ~/fed --state ~/state --rules ~/rules.json")
+    run("backfill --responses ~/responses --warehouse ~/filled --state ~/state --rules ~/rules.json")
+    run("backfill --responses ~/responses --warehouse ~/revised --state ~/state")
+    run("add-columns --responses ~/responses --warehouse ~/revised --columns house=location.street.number")
+    run("revalidate --warehouse ~/revised --state ~/state --rules ~/rules.json")
+    for name in ("fed", "filled"):
+        assert bag(ParquetWarehouse(spark, f"{tmp_path}/{name}").read(USER), "user_id") == {"u2": 1, "u4": 1}
+    assert bag(ParquetWarehouse(spark, f"{tmp_path}/revised").read(USER), "user_id", "house") == {("u2", "2"): 1}
+    run("ledger --state ~/state")
+    assert "|topic|unwanted|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, run, odd_data, capsys):
     run("queries")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.jobs.ages import refresh_ages
+from starloom.jobs.columns import backfill_columns
 from starloom.jobs.compaction import compact
 from starloom.jobs.current_profiles import CurrentProfiles
 from starloom.jobs.erasure import erase_users, without_users
@@ -13,17 +14,19 @@ from starloom.jobs.exports import analyst_export, export_for_analysts, republish
 from starloom.jobs.load import backfill, merge_backlog, message_quarantine, response_quarantine
 from starloom.jobs.rekeying import key_map_table, rekey
 from starloom.jobs.repair import repair_orphans
+from starloom.jobs.revalidation import profile_quarantine, revalidate
 from starloom.model import CONTACT, LOCATION, PROFILE_FIELDS, USER
 from starloom.operators import skew
 from starloom.operators.messages import erasure_requests
 from starloom.operators.star import assemble_profiles, stack_keys, stack_tables, star_records
+from starloom.operators.validation import strict_text_rules
 from starloom.plans.catalog import equivalent_sql
 from starloom.plans.upkeep.queries import profile_upsert
 from starloom.sources.dataset import Dataset
 from starloom.sources.folders import Folder
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
-from tests.feed import bag
+from tests.feed import bag, body, profile, response, responses
 from tests.sql import assert_same_table, run_sql, sql_rows
 
 
@@ -96,6 +99,34 @@ def test_erased_users_are_held_back_also_if_too_many_to_broadcast(data, monkeypa
     assert bag(without_users(data.messages(), requests)) == broadcast < bag(data.messages())
 
 
+def test_a_stopped_revalidation_loses_no_profile_and_moves_nobody_twice(spark, tmp_path, data, copy, monkeypatch):
+    def stop(*arguments):
+        raise OSError("made to fail")
+
+    rules, path = strict_text_rules(), f"{tmp_path}/quarantine"
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(copy, "replace", stop)
+        revalidate(copy, rules, path)
+    assert not revalidate(copy, rules, path).isEmpty() and revalidate(copy, rules, path).isEmpty()
+    stayed, moved = assemble_profiles(copy), profile_quarantine(spark, path).read()
+    assert bag(stayed, *PROFILE_FIELDS) + bag(moved, *PROFILE_FIELDS) == bag(assemble_profiles(data), *PROFILE_FIELDS)
+
+
+def test_added_columns_are_filled_once_and_outlast_later_loads_and_rewrites(spark, tmp_path, empty):
+    names = [{"first": 1.5}, {"first": ["A"], "last": "B"}, '{"first": "in a string"}', [{"first": "in an array"}]]
+    landed = [response(n, body(profile(n) | {"name": name}, {"name": 1})) for n, name in enumerate(names)]
+    landed = responses(spark, *landed, response(9, profile(3) | {"name": {"first": "too late"}}))
+    backfill(landed, empty, f"{tmp_path}/quarantine")
+    for source in (landed, landed.where("response_id > 3")):
+        backfill_columns(source, empty, {"first_name": "name.first"})
+
+    reopened = ParquetWarehouse(spark, empty.path)
+    backfill(responses(spark, response(10, profile(4))), reopened, f"{tmp_path}/quarantine")
+    reopened.replace(USER, reopened.read(USER))
+    users = bag(spark.table(reopened.catalog_name(USER)), "user_id", "first_name", "source_response_id")
+    assert set(users) == {("u0", "1.5", 0), ("u1", '["A"]', 1), ("u2", None, 2), ("u3", None, 3), ("u4", None, None)}
+
+
 def test_rekeying_merges_rows_and_users_keep_their_address_and_phone(spark, tmp_path, data, copy):
     rekey(data, copy, f"{tmp_path}/key_map")
     key_map = key_map_table(spark, f"{tmp_path}/key_map").read()
@@ -137,7 +168,8 @@ def test_profiles_may_be_upserted_in_any_portions_and_order(spark, tmp_path, dat
 def test_an_export_replaces_the_last_and_its_files_hold_no_other_column(spark, tmp_path, data):
     for _ in range(2):
         export = analyst_export(spark, str(tmp_path))
-        export_for_analysts(data, export)
+        superseded = export_for_analysts(data, export)
+    assert {str(folder) for folder in tmp_path.iterdir()} == {*superseded, export.current().path}
     files = spark.read.parquet(export.current().path)
     assert (files.columns, files.count()) == (list(export.schema), data.read(USER).count())
     assert (Path(export.current().path) / "registration_year=1970").is_dir()
