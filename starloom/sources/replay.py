@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.ranges import cut_points, position, range_number, sample_rows
-from starloom.sources.folders import Scratch
-from starloom.sources.tables import stream_parquet
+from starloom.sources.folders import OwnFolder, Scratch
+from starloom.sources.tables import sorted_into_files, stream_parquet
 
 _SAMPLES_PER_INSTALMENT = 100
 _MIN_ROWS_PER_FILE = 1500
+_MAX_ROWS_PER_FILE = 500_000
 
 
 class Replay:
     """A landing folder that receives all of `rows` in instalments, which are consecutive ranges of `order`.
 
-    The rows are divided in one pass without a shuffle. No file holds more than one in `files` of them. By default
-    an instalment that is worth it has a file for each core.
+    So are the files of an instalment, which may therefore be cut into any batches. No file holds more than one in
+    `files` of the rows. By default an instalment that is worth it has a file for each core.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], instalments: int = 3, files: int | None = None):
@@ -35,8 +36,9 @@ class Replay:
         cuts = cut_points([row.place for row in sample], instalments)
         if files is None:
             files = min(instalments * self._spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_FILE + 1)
-        writer = rows.withColumn("instalment", range_number(place, cuts)).write.partitionBy("instalment")
-        writer.option("maxRecordsPerFile", math.ceil(row_count / files)).parquet(self._waiting.path)
+        in_order = sorted_into_files(rows.withColumn("instalment", range_number(place, cuts)), ["instalment", *order])
+        writer = in_order.write.option("maxRecordsPerFile", min(_MAX_ROWS_PER_FILE, math.ceil(row_count / files)))
+        writer.partitionBy("instalment").parquet(self._waiting.path)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as they land, at most `max_files` files per batch."""
@@ -44,8 +46,9 @@ class Replay:
 
     def land_next(self) -> None:
         """Make the next instalment visible, all at once."""
-        instalment = self._waiting / f"instalment={self._landed}"
+        instalment = OwnFolder(self._spark, f"{self._waiting.path}/instalment={self._landed}")
         if instalment.exists():
+            instalment.date_files_in_order()
             instalment.rename(self._landing / str(self._landed))
         self._landed += 1
 

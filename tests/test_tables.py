@@ -69,12 +69,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         Scratch(spark)
 
 
-def test_a_replay_lands_all_rows_in_order_even_if_their_times_tie(spark, tmp_path):
-    replay = Replay(messages(spark, *(message(n, None, seconds=0) for n in reversed(range(30)))), ARRIVAL)
+@pytest.mark.parametrize(("max_files", "size"), [(None, 10), (1, 5)])
+def test_a_replay_lands_all_rows_in_order_even_if_their_times_tie(spark, tmp_path, max_files, size):
+    replay = Replay(messages(spark, *(message(n, None, seconds=0) for n in reversed(range(30)))), ARRIVAL, files=6)
     batches = []
     for _ in range(4):
         replay.land_next()
-        query = start_batches(replay.stream(), lambda batch: batches.append(batch.rows.collect()), str(tmp_path))
-        query.awaitTermination()
+        stream = replay.stream(max_files)
+        start_batches(stream, lambda batch: batches.append(batch.rows.collect()), str(tmp_path)).awaitTermination()
     offsets = [sorted(row.msg_offset for row in rows) for rows in batches]
-    assert offsets == [list(range(start, start + 10)) for start in (0, 10, 20)]
+    assert offsets == [list(range(start, start + size)) for start in range(0, 30, size)]
