@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ddl
+from starloom.operators.skew import narrow_to_keys
 from starloom.sources.folders import DRAFT_PREFIX, Folder, OwnFolder
 
 LARGE_TABLE_BYTES = 64 * 1024 * 1024
@@ -125,8 +126,9 @@ class KeyedLog(_FolderTable):
     """An append-only table that skips the keys it already holds."""
 
     def append(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those of `rows`, which hold each key once, whose key is new."""
-        fresh = self._in_order(rows.join(self.read(), list(key), "left_anti"))
+        """Add those of `rows`, which hold each key once, whose key is new. A large log is thinned out as it is read."""
+        logged = narrow_to_keys(self.read(), rows, key) if is_large(self.size_in_bytes()) else self.read()
+        fresh = self._in_order(rows.join(logged, list(key), "left_anti"))
         fresh.write.mode("append").partitionBy(*self.partition_by).parquet(self.folder.path)
 
 
