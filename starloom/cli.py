@@ -20,16 +20,17 @@ from starloom.jobs.load import backfill, merge_backlog
 from starloom.jobs.repair import repair_orphans
 from starloom.jobs.revalidation import revalidate
 from starloom.jobs.scrubbing import scrub_messages, scrub_responses
-from starloom.model import DEFAULT_TOPIC, TABLES_BY_NAME
-from starloom.operators.messages import erasure_requests
+from starloom.model import COMMIT_SCHEMA, DEFAULT_TOPIC, TABLES_BY_NAME
+from starloom.operators.messages import erasure_requests, saved_positions
 from starloom.operators.validation import Rule, amended, profile_rules, stored_profile_rules
 from starloom.plans.catalog import all_queries
 from starloom.sources.folders import Folder
 from starloom.sources.jdbc import JdbcWarehouse
 from starloom.sources.responses import read_responses, stream_bodies, stream_responses
+from starloom.sources.tables import read_parquet
 from starloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from starloom.sources.warehouse import ParquetWarehouse, Warehouse
-from starloom.streaming.archive import read_archive, start_archive
+from starloom.streaming.archive import read_archive, start_archive, start_resumed_reader
 from starloom.streaming.batches import await_streams
 from starloom.streaming.consumer import start_consumer
 from starloom.streaming.end_to_end import run_feed
@@ -54,6 +55,8 @@ _OPTIONS = {
     },
     "--columns": {"required": True, "nargs": "+", "metavar": "NAME=PATH", "help": "such as first_name=name.first"},
     "--archive": {"required": True, "help": "folder that `archive` wrote"},
+    "--commits": {"required": True, "help": "Parquet table of a consumer's saved positions"},
+    "--partitions": {"type": int, "help": "of a Kafka topic; with it, messages already read are not even fetched"},
     "--topic": {"required": True, "help": "kafka://HOST:PORT[,HOST:PORT][/NAME], or a folder that stands in for it"},
     "--kafka-options": {"type": _json_file, "help": "JSON file with security and other options for the connector"},
     "--warehouse": {"required": True, "help": "folder of Parquet tables, or a jdbc: URL"},
@@ -159,6 +162,16 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     await_streams(archive, max_seconds=args.max_seconds)
 
 
+def _resume(spark: SparkSession, args: Arguments) -> None:
+    """Save the messages that an earlier consumer had not read when it stopped."""
+    topic, commits = _topic(spark, args, args.max_files), read_parquet(spark, args.commits, COMMIT_SCHEMA)
+    if isinstance(topic, KafkaTopic) and args.partitions:
+        positions = saved_positions(commits).where(f"msg_partition BETWEEN 0 AND {args.partitions - 1}")
+        topic = topic.starting_at(dict(positions.collect()), args.partitions)
+    reader = start_resumed_reader(topic.stream(), commits, args.output, f"{args.state}/resumed", args.interval)
+    await_streams(reader, max_seconds=args.max_seconds)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load archived responses straight into the warehouse."""
     responses, quarantine = read_responses(spark, args.responses), f"{args.state}/quarantined_responses"
@@ -246,6 +259,7 @@ _COMMANDS = {
     "feed": (_feed, [*_PRODUCER, *_TOPIC, *_WAREHOUSE, *_STREAM]),
     "ledger": (_show_ledger, ["--state"]),
     "archive": (_archive, [*_TOPIC, "--output", *_STREAM]),
+    "resume": (_resume, [*_TOPIC, "--commits", "--partitions", "--output", *_STREAM]),
     "backfill": (_backfill, ["--responses", *_WAREHOUSE, "--state", "--rules", "--as-of"]),
     "merge": (_merge, [*_TOPIC, *_WAREHOUSE, "--state"]),
     "replay": (_replay, [*_WAREHOUSE, "--state"]),

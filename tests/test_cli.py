@@ -5,12 +5,14 @@ import json
 import pytest
 
 from starloom.cli import main
-from starloom.model import DATE_OF_BIRTH, RESPONSE_SCHEMA, TOPIC_SCHEMA, USER
+from starloom.model import DATE_OF_BIRTH, MESSAGE_ID, RESPONSE_SCHEMA, TOPIC_SCHEMA, USER
 from starloom.operators.messages import decode_messages
 from starloom.plans.catalog import all_queries
+from starloom.plans.loading.queries import resume_from_offsets
 from starloom.sources.jdbc import JdbcWarehouse, embedded_database
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
+from starloom.streaming.archive import received_log
 from starloom.streaming.producer import reject_log
 from tests.feed import Landing, bag, body, message, profile, record, response
 
@@ -89,6 +91,13 @@ def test_own_rules_reach_every_command_that_validates(spark, tmp_path, run, land
     assert "|topic|unwanted|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_stopped_consumer_is_resumed(spark, tmp_path, run, odd_data):
+    inputs = f"--topic {odd_data}/topic_messages.parquet --commits {odd_data}/offset_commits.parquet"
+    run(f"resume {inputs} --output ~/received --state ~/state")
+    received = received_log(spark, f"{tmp_path}/received").read()
+    assert bag(received, *MESSAGE_ID) == bag(resume_from_offsets(spark, odd_data), *MESSAGE_ID)
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, run, odd_data, capsys):
     run("queries")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
