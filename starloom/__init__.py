@@ -1,3 +1,3 @@
 """Turn a feed of nested JSON user profiles into a keyed star warehouse, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
