@@ -60,13 +60,13 @@ def sum_weights(
     docs: DataFrame,
     tokenisation: Tokenisation,
     table: DataFrame,
-    weigh_rare: Callable[[DataFrame], DataFrame] | None = None,
+    weigh_unknown: Callable[[DataFrame], DataFrame] | None = None,
     max_common: int = MAX_COMMON_TOKENS,
 ) -> DataFrame:
     """For each `document_key` its `n_tokens`, the `n_weighed` of them that have a weight, and the `total` of those.
 
-    `table` holds each `token` once, with its count `n` and its `weight`. If given, `weigh_rare` finds the weights of
-    the distinct tokens that were not broadcast, which may be missing from the table. Repeated rows give one row.
+    `table` holds each `token` once, with its count `n` and its `weight`. If given, `weigh_unknown` finds the weights of
+    the distinct tokens that it lacks. Repeated rows give one row.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_entries(table, max_common))
 
@@ -84,8 +84,11 @@ def sum_weights(
     with Scratch(docs.sparkSession) as scratch:
         summed = scratch.stage(map_texts(texts(docs).select(document_key(), "text"), sum_common, schema))
         rare = summed.select("key", F.explode("rare").alias("token"))
-        weights = weigh_rare(scratch.stage(rare.select("token").distinct())) if weigh_rare else table
-        weighed = lookup(rare, weights.select("token", "weight"), ["token"], "inner")
+        weights = table.select("token", "weight")
+        if weigh_unknown:
+            unknown = scratch.stage(rare.select("token").distinct().join(table, "token", "left_anti"))
+            weights = weights.unionByName(weigh_unknown(unknown))
+        weighed = lookup(rare, weights, ["token"], "inner")
         parts = union_all(
             [
                 summed.selectExpr("key", "n_tokens", "n_tokens - size(rare) AS n_weighed", "total"),
