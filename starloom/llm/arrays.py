@@ -1,5 +1,6 @@
 """Many short sequences in one flat array. Sequence `i` is `values[bounds[i]:bounds[i + 1]]`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,6 +84,10 @@ class Tokens:
         places = np.flatnonzero(wanted[self.codes])
         return Tokens(self.vocabulary, self.codes[places], np.searchsorted(places, self.bounds))
 
+    def runs(self, starts: np.ndarray, lengths: np.ndarray) -> "Tokens":
+        """Runs of consecutive tokens, each as a text of its own."""
+        return Tokens(self.vocabulary, self.codes[ranges(starts, lengths)], bounds_of(lengths))
+
     def counted(self) -> tuple["Tokens", np.ndarray]:
         """Each text's distinct tokens, and how often it has them."""
         pairs, counts = np.unique((owners_of(self.bounds) << 32) | self.codes, return_counts=True)
@@ -90,6 +95,36 @@ class Tokens:
         return Tokens(self.vocabulary, pairs & 0xFFFFFFFF, bounds), counts
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """For each row, the numbers of its features and their values."""
+
+    features: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """The rows of the parts, one part after the other."""
+        return cls(
+            np.concatenate([part.features for part in parts], dtype=np.int32),
+            np.concatenate([part.values for part in parts], dtype=np.float32),
+            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+        )
+
+    @classmethod
+    def side_by_side(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """Each row with its features from all parts."""
+        stack = cls.stacked(parts)
+        rows = stack.take(np.arange(len(stack.bounds) - 1).reshape(len(parts), -1).T.ravel())
+        return cls(rows.features, rows.values, rows.bounds[:: len(parts)])
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        places = ranges(self.bounds[rows], lengths)
+        return SparseRows(self.features[places], self.values[places], bounds_of(lengths))
+
+
 def _non_empty(pieces: pa.ListArray) -> Tokens:
     values = pieces.flatten()
     filled = pc.binary_length(values).to_numpy() > 0

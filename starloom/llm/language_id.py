@@ -13,9 +13,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN_GAMMA, Tokens, bounds_of, owners_of, ranges, split_words, sums, utf8_bytes
+from starloom.llm.arrays import (
+    GOLDEN_GAMMA,
+    SparseRows,
+    Tokens,
+    bounds_of,
+    owners_of,
+    ranges,
+    split_words,
+    sums,
+    utf8_bytes,
+)
 from starloom.llm.documents import texts
-from starloom.llm.sampling import training_sample
+from starloom.llm.sampling import shuffled_batches, training_sample
 from starloom.llm.tasks import map_texts
 
 UNDETERMINED = "und"
@@ -24,9 +34,10 @@ MAX_LANGUAGES = 10_000
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _SLICE_BYTES = 512 * 1024
-# Texts are learnt in excerpts of these numbers of words, so that short texts are classified and calibrated too.
-_EXCERPT_WORDS = (1, 2, 4, 8, 16, 32, 64)
+# Each text is learnt whole and as excerpts of these numbers of words, so that short texts are classified too.
+_EXCERPT_WORDS = (1, 2, 4, 8, 16, 32)
 _BATCH_ROWS = 32
+_EPOCHS = 3
 _MIN_STEPS = 600
 _LEARNING_RATE = 0.5
 _CALIBRATION_SHARE = 8
@@ -87,68 +98,90 @@ class LanguageModel:
         return np.stack(totals, axis=1) / n_subwords.clip(1)[:, None] @ output
 
     def probabilities(self, logits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        return _softmax(logits * self.sharpness * n_words.clip(1, max(_EXCERPT_WORDS))[:, None] ** self.growth)
+        return _softmax(logits * self.sharpness * n_words.clip(1)[:, None] ** self.growth)
 
 
 @dataclass(frozen=True)
-class _Excerpts:
-    """Consecutive runs of words that cover the sample's texts, each with the number of its text and of its language."""
+class _Examples:
+    """Runs of words, each with the number of its language."""
 
     words: Tokens
-    text: np.ndarray
     language: np.ndarray
 
     @classmethod
-    def of(cls, words: Tokens, languages: np.ndarray, rng: np.random.Generator) -> "_Excerpts":
-        cuts = np.cumsum(rng.choice(_EXCERPT_WORDS, len(words.codes) // 8 + 1))
-        bounds = np.union1d(words.bounds, cuts[cuts < len(words.codes)])
-        text = np.searchsorted(words.bounds, bounds[:-1], side="right") - 1
-        return cls(replace(words, bounds=bounds), text, languages[text])
-
-    def take(self, rows: np.ndarray) -> "_Excerpts":
-        starts, lengths = self.words.bounds[rows], self.words.bounds[rows + 1] - self.words.bounds[rows]
-        words = Tokens(self.words.vocabulary, self.words.codes[ranges(starts, lengths)], bounds_of(lengths))
-        return _Excerpts(words, self.text[rows], self.language[rows])
-
-
-def _descend(model: LanguageModel, excerpts: _Excerpts, rng: np.random.Generator) -> None:
+    def of(cls, texts: pa.Array, languages: np.ndarray, rng: np.random.Generator) -> "_Examples":
+        """Each text that has a word, and an excerpt of each size from a random place in it."""
+        words = _words(texts)
+        n_words = np.diff(words.bounds)[:, None]
+        lengths = np.hstack([n_words, np.where(n_words > _EXCERPT_WORDS, _EXCERPT_WORDS, 0)])
+        starts = words.bounds[:-1, None] + rng.integers(n_words - lengths + 1)
+        return cls(words.runs(starts[lengths > 0], lengths[lengths > 0]), languages[np.nonzero(lengths)[0]])
+
+    def subword_shares(self) -> SparseRows:
+        """For each example, the share of its subwords that falls in each bucket."""
+        parts = []
+        for first in range(0, len(self.language), _BATCH_ROWS):
+            bounds = self.words.bounds[first : first + _BATCH_ROWS + 1]
+            buckets, ends = _subwords(self.words.vocabulary.take(self.words.codes[bounds[0] : bounds[-1]]))
+            distinct, counts = Tokens.of(pa.array(buckets), ends[bounds - bounds[0]]).counted()
+            shares = counts / sums(counts, distinct.bounds)[owners_of(distinct.bounds)]
+            features = distinct.vocabulary.to_numpy()[distinct.codes]
+            parts.append(SparseRows(features, shares.astype(np.float32), distinct.bounds))
+        return SparseRows.stacked(parts)
+
+
+def _descend(model: LanguageModel, examples: _Examples, rng: np.random.Generator) -> None:
     """Stochastic gradient descent on the log loss, with a rate that falls evenly to zero."""
-    n_batches = -(-len(excerpts.text) // _BATCH_ROWS)
-    epochs = -(-_MIN_STEPS // n_batches)
-    batches = chain.from_iterable(np.array_split(rng.permutation(len(excerpts.text)), n_batches) for _ in range(epochs))
+    features = examples.subword_shares()
+    batches = shuffled_batches(len(examples.language), _BATCH_ROWS, _EPOCHS, _MIN_STEPS, rng)
     for step, rows in enumerate(batches):
-        batch = excerpts.take(rows)
-        buckets, bounds = _subwords(batch.words.vocabulary.take(batch.words.codes))
-        subwords = Tokens.of(pa.array(buckets), bounds[batch.words.bounds])
-        touched = subwords.vocabulary.to_numpy()
-        cells = owners_of(subwords.bounds) * len(touched) + subwords.codes
-        counts = np.bincount(cells, minlength=len(rows) * len(touched)).reshape(len(rows), -1)
-        shares = (counts / np.diff(subwords.bounds)[:, None]).astype(np.float32)
+        batch = features.take(rows)
+        touched, columns = np.unique(batch.features, return_inverse=True)
+        shares = np.zeros((len(rows), len(touched)), np.float32)
+        shares[owners_of(batch.bounds), columns] = batch.values
 
         means = np.einsum("rb,db->rd", shares, model.embeddings[:, touched])
         errors = _softmax(means @ model.output)
-        errors[np.arange(len(rows)), batch.language] -= 1
-        errors *= _LEARNING_RATE * (1 - step / (epochs * n_batches))
+        errors[np.arange(len(rows)), examples.language[rows]] -= 1
+        errors *= _LEARNING_RATE * (1 - step / len(batches))
         model.embeddings[:, touched] -= np.einsum("dr,rb->db", model.output @ errors.T, shares)
-        model.output[:] -= means.T @ errors
+        model.output[:] -= means.T @ errors / len(rows)
 
 
-def _calibrated(model: LanguageModel, excerpts: _Excerpts, precision: float) -> LanguageModel:
-    """Fit the scale of the logits to unseen excerpts, and accept as many of those as keep the wanted precision."""
-    logits, n_words = model.logits(excerpts.words), np.diff(excerpts.words.bounds)
+def _calibrated(model: LanguageModel, examples: _Examples, precision: float) -> LanguageModel:
+    """Fit the scale of the logits to unseen examples, and accept as many of those as keep the wanted precision."""
+    logits, n_words = model.logits(examples.words), np.diff(examples.words.bounds)
 
     def loss(candidate: LanguageModel) -> float:
-        return -np.log(candidate.probabilities(logits, n_words)[np.arange(len(logits)), excerpts.language] + 1e-9).sum()
+        """The Brier score, which the odd excerpt in another language than its text's does not dominate."""
+        probabilities = candidate.probabilities(logits, n_words)
+        return (probabilities**2).sum() - 2 * probabilities[np.arange(len(logits)), examples.language].sum()
 
-    scales = product(2 ** np.linspace(-3, 3, 13), (0, 0.25, 0.5, 0.75))
+    scales = product(2 ** np.linspace(-3, 3, 13), (0, 0.125, 0.25, 0.5, 0.75))
     model = min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in scales), key=loss)
     confidence = model.probabilities(logits, n_words).max(axis=1)
     ranking = np.argsort(-confidence, kind="stable")
-    n_right = np.cumsum((logits.argmax(axis=1) == excerpts.language)[ranking])
-    acceptable = confidence[ranking][n_right >= precision * np.arange(1, len(ranking) + 1)]
+    is_right = logits.argmax(axis=1) == examples.language
+    acceptable = confidence[ranking][np.cumsum(is_right[ranking] - precision) >= 0]
     return replace(model, min_confidence=float(np.clip(acceptable.min(initial=1), 0.5, precision)))
 
 
+def _fit(texts: pa.Array, labels: np.ndarray, dimensions: int, precision: float, seed: int) -> LanguageModel:
+    rng = np.random.default_rng(seed)
+    languages, numbers, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    embeddings = (rng.random((dimensions, 2**_BUCKET_BITS), np.float32) - 0.5) / dimensions
+    output = rng.standard_normal((dimensions, max(1, len(languages))), np.float32)
+    model = LanguageModel(tuple(languages) or (UNDETERMINED,), embeddings, output)
+
+    place_in_language = np.empty_like(numbers)
+    place_in_language[np.argsort(numbers, kind="stable")] = ranges(np.ones_like(sizes), sizes)
+    is_kept_back = place_in_language % _CALIBRATION_SHARE == 0
+    training, unseen = (_Examples.of(texts.filter(rows), numbers[rows], rng) for rows in (~is_kept_back, is_kept_back))
+    if len(training.language):
+        _descend(model, training, rng)
+    return _calibrated(model, unseen, precision) if len(unseen.language) else model
+
+
 def train_language_model(
     docs: DataFrame,
     *,
@@ -170,20 +203,7 @@ def train_language_model(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a column of languages")
     handicap = F.create_map(*map(F.lit, chain.from_iterable(sizes)))[F.col("label")] if sizes else 1.0
     sample = training_sample(texts(docs), labels, max_rows, max_bytes, handicap)
-
-    rng = np.random.default_rng(seed)
-    languages, numbers = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    embeddings = (rng.random((dimensions, 2**_BUCKET_BITS), np.float32) - 0.5) / dimensions
-    output = rng.standard_normal((dimensions, max(1, len(languages))), np.float32)
-    model = LanguageModel(tuple(languages) or (UNDETERMINED,), embeddings, output)
-
-    excerpts = _Excerpts.of(_words(sample["text"].combine_chunks()), numbers, rng)
-    place_in_language = np.empty_like(numbers)
-    place_in_language[np.argsort(numbers, kind="stable")] = ranges(0 * np.bincount(numbers), np.bincount(numbers))
-    is_kept_back = (place_in_language[excerpts.text] + 1) % _CALIBRATION_SHARE == 0
-    if not is_kept_back.all():
-        _descend(model, excerpts.take(np.flatnonzero(~is_kept_back)), rng)
-    return _calibrated(model, excerpts.take(np.flatnonzero(is_kept_back)), precision) if is_kept_back.any() else model
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), dimensions, precision, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import (
+    SparseRows,
     Tokens,
     bounds_of,
     hash_texts,
     owners_of,
-    ranges,
     split_lines,
     split_words,
     sums,
     utf8_bytes,
 )
 from starloom.llm.documents import whole_text
-from starloom.llm.sampling import training_sample
+from starloom.llm.sampling import shuffled_batches, training_sample
 from starloom.llm.tasks import ship_library, slices
 
 MIN_SCORE = 0.3
@@ -51,34 +51,6 @@ _LEARNING_RATE = 0.1
 _PENALTY = 0.02
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """For each document, the numbers of its features and their values."""
-
-    features: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
-        return cls(
-            np.concatenate([part.features for part in parts], dtype=np.int32),
-            np.concatenate([part.values for part in parts], dtype=np.float32),
-            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
-        )
-
-    @classmethod
-    def side_by_side(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
-        stack = cls.stacked(parts)
-        rows = stack.take(np.arange(len(stack.bounds) - 1).reshape(len(parts), -1).T.ravel())
-        return cls(rows.features, rows.values, rows.bounds[:: len(parts)])
-
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        lengths = self.bounds[rows + 1] - self.bounds[rows]
-        places = ranges(self.bounds[rows], lengths)
-        return SparseRows(self.features[places], self.values[places], bounds_of(lengths))
-
-
 def _repetition(words: Tokens) -> list[np.ndarray]:
     """The shares of each text's words that repeat the word before them, and that end a pair seen earlier."""
     previous = np.roll(words.codes, 1).astype(np.int64)
@@ -185,13 +157,11 @@ class QualityModel:
 def _descend(model: QualityModel, rows: SparseRows, labels: np.ndarray, epochs: int, rng: np.random.Generator) -> None:
     """AdaGrad over small batches. Its sums start at 1, so one document cannot move its rare words far."""
     squared_slopes = np.ones_like(model.parameters)
-    batches = -(-len(labels) // _BATCH_ROWS)
-    for _ in range(max(epochs, _MIN_STEPS // batches)):
-        for batch in np.array_split(rng.permutation(len(labels)), batches):
-            touched, slopes = model.gradient(rows.take(batch), labels[batch])
-            slopes += _PENALTY * model.parameters[touched]
-            squared_slopes[touched] += slopes**2
-            model.parameters[touched] -= _LEARNING_RATE * slopes / np.sqrt(squared_slopes[touched])
+    for batch in shuffled_batches(len(labels), _BATCH_ROWS, epochs, _MIN_STEPS, rng):
+        touched, slopes = model.gradient(rows.take(batch), labels[batch])
+        slopes += _PENALTY * model.parameters[touched]
+        squared_slopes[touched] += slopes**2
+        model.parameters[touched] -= _LEARNING_RATE * slopes / np.sqrt(squared_slopes[touched])
 
 
 def train_quality_model(

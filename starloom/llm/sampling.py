@@ -1,5 +1,7 @@
 """The bounded sample of labelled documents that a classifier is fitted on."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom.sources.folders import Scratch
 
 _LOTS = 2**52
+# No text is drawn that would take more than one such part of the sample's bytes.
+_MIN_TEXTS = 8
 
 
 def training_sample(
@@ -21,7 +25,7 @@ def training_sample(
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS * handicap
     usable = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     winners = usable.withColumn("lot", lot).orderBy("lot", "doc_id", "label").limit(max_rows)
-    sized = docs.withColumn("n_bytes", F.octet_length("text")).where(F.col("n_bytes") <= max_bytes)
+    sized = docs.withColumn("n_bytes", F.octet_length("text")).where(F.col("n_bytes") <= max_bytes / _MIN_TEXTS)
     with Scratch(docs.sparkSession) as scratch:
         drawn = scratch.stage(sized.join(F.broadcast(winners), "doc_id"))
         sizes = drawn.select("lot", "n_bytes").orderBy("lot").limit(max_rows + 1).toArrow()
@@ -30,3 +34,10 @@ def training_sample(
             drawn = drawn.where(F.col("lot") < sizes["lot"][fitting].as_py())
         sample = drawn.toArrow()
     return sample.sort_by([(name, "ascending") for name in ("lot", "label", "text")])
+
+
+def shuffled_batches(n_rows: int, size: int, epochs: int, min_steps: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The rows for each step of gradient descent. A small sample gets as many epochs as make `min_steps`."""
+    per_epoch = math.ceil(n_rows / size)
+    orders = (rng.permutation(n_rows) for _ in range(max(epochs, min_steps // per_epoch)))
+    return [batch for order in orders for batch in np.array_split(order, per_epoch)]
