@@ -76,25 +76,24 @@ def sum_weights(
         places = pc.index_in(common.value["token"], tokens.vocabulary)
         weights = np.full(len(tokens.vocabulary), np.nan)
         weights[places.drop_null().to_numpy()] = common.value["weight"].filter(places.is_valid()).to_numpy()
-        rare = tokens.only(np.isnan(weights))
+        rare, counts = tokens.only(np.isnan(weights)).counted()
+        n_tokens, n_rare = np.diff(tokens.bounds), sums(counts, rare.bounds)
         total = sums(np.nan_to_num(weights)[tokens.codes], tokens.bounds)
-        return [batch["key"], np.diff(tokens.bounds), total, list_array(rare.vocabulary.take(rare.codes), rare.bounds)]
+        entries = pa.StructArray.from_arrays([rare.vocabulary.take(rare.codes), counts], ["token", "times"])
+        return [batch["key"], n_tokens, n_tokens - n_rare, total, list_array(entries, rare.bounds)]
 
-    schema = f"key {_KEY}, n_tokens long, total double, rare array<{tokenisation.type}>"
+    entry = f"struct<token: {tokenisation.type}, times: long>"
+    schema = f"key {_KEY}, n_tokens long, n_weighed long, total double, rare array<{entry}>"
     with Scratch(docs.sparkSession) as scratch:
         summed = scratch.stage(map_texts(texts(docs).select(document_key(), "text"), sum_common, schema))
-        rare = summed.select("key", F.explode("rare").alias("token"))
+        rare = summed.select("key", F.inline("rare"))
         weights = table.select("token", "weight")
         if weigh_unknown:
             unknown = scratch.stage(rare.select("token").distinct().join(table, "token", "left_anti"))
             weights = weights.unionByName(weigh_unknown(unknown))
         weighed = lookup(rare, weights, ["token"], "inner")
-        parts = union_all(
-            [
-                summed.selectExpr("key", "n_tokens", "n_tokens - size(rare) AS n_weighed", "total"),
-                weighed.selectExpr("key", "1L AS n_weighed", "weight AS total"),
-            ]
-        )
+        weighed = weighed.selectExpr("key", "times AS n_weighed", "times * weight AS total")
+        parts = union_all([summed.drop("rare"), weighed])
         # Each copy of a repeated row has added the same amounts, and one `n_tokens`.
         totals = parts.groupBy("key").agg(
             F.expr("max(n_tokens) AS n_tokens"),
