@@ -9,13 +9,14 @@ import hashlib
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,17 @@ def _open_folder(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
 
 
+@contextmanager
+def _temporary_name(files: FileSystem, folder: str) -> Iterator[str]:
+    """A new hidden path. Whatever the block writes there and does not rename is removed."""
+    path = f"{folder}/.{uuid.uuid4().hex}.open"
+    try:
+        yield path
+    finally:
+        if files.get_file_info(path).is_file:
+            files.delete_file(path)
+
+
 def _placed(pages: DataFrame) -> DataFrame:
     """Each page with its `place` in the archive. The payload's hash spreads pages that share an id or have none."""
     payload = "CAST(coalesce(html, '') AS binary) AS payload"
@@ -105,24 +117,22 @@ class _ShardWriter:
     def _write_file(self, part: int, first: tuple[int, bytes], others: Iterator[tuple[int, bytes]]) -> tuple:
         """Write records until the file is full. Returns its entry in the manifest, and the record that did not fit."""
         files, folder = _open_folder(self.location)
-        temporary, stem = f"{folder}/.{uuid.uuid4().hex}.open", f"{first[0]:05d}-{part:05d}"
+        stem = f"{first[0]:05d}-{part:05d}"
         opening = info_record(f"{stem}-{hashlib.sha256(first[1]).hexdigest()}", self.date)
         checksum, n_bytes, n_records, waiting = hashlib.sha256(opening), len(opening), 0, None
-        with files.open_output_stream(temporary, compression=None, buffer_size=_BATCH_BYTES) as stream:
-            stream.write(opening)
-            for shard, record in chain([first], others):
-                if n_records and n_bytes + len(record) > self.file_bytes:
-                    waiting = shard, record
-                    break
-                stream.write(record)
-                checksum.update(record)
-                n_bytes, n_records = n_bytes + len(record), n_records + 1
-
-        name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
-        if files.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
-            files.move(temporary, f"{folder}/{name}")
-        else:
-            files.delete_file(temporary)
+        with _temporary_name(files, folder) as temporary:
+            with files.open_output_stream(temporary, compression=None, buffer_size=_BATCH_BYTES) as stream:
+                stream.write(opening)
+                for shard, record in chain([first], others):
+                    if n_records and n_bytes + len(record) > self.file_bytes:
+                        waiting = shard, record
+                        break
+                    stream.write(record)
+                    checksum.update(record)
+                    n_bytes, n_records = n_bytes + len(record), n_records + 1
+            name = f"{stem}-{checksum.hexdigest()[:16]}.warc.gz"
+            if not files.get_file_info(f"{folder}/{name}").is_file:
+                files.move(temporary, f"{folder}/{name}")
         sizes = {"n_records": n_records, "n_bytes": n_bytes, "sha256": checksum.hexdigest()}
         return {"file": name, "shard": first[0], "part": part, **sizes}, waiting
 

@@ -1,9 +1,12 @@
 """Small corpora that the tests build. All their text is made up."""
 
+import os
 import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +58,19 @@ def save_corpus(spark: SparkSession, folder: Path, rows: Iterable[tuple], labels
     labelled = spark.createDataFrame(list(labels), "doc_id long, quality int")
     labelled.coalesce(1).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
+
+
+def lose_first_attempts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """From now on, every Arrow task does its work and then dies, and succeeds only when it is tried again."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def map_and_die(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_and_die)

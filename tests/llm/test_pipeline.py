@@ -6,10 +6,10 @@ import pytest
 
 import corpus_pipeline
 from starloom.llm import queries
-from tests.llm.corpus import odd_rows, prose, save_corpus, text_table
+from tests.llm.corpus import lose_first_attempts, odd_rows, prose, save_corpus, text_table
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+def test_each_stage_takes_effect_although_tasks_die(spark, tmp_path, monkeypatch):
     rng = random.Random(17)
     clean = {i: prose(rng, 150) for i in range(60)}
     junk = {i: prose(rng, 150).replace(" ", "$$$ ") for i in range(60, 90)}
@@ -21,6 +21,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     staying = {**clean, 100: clean[0], 102: planted[102].replace("token=made-up-value", "[REDACTED]")}
     del staying[0]
     expected = queries.packing_plan(text_table(spark, staying.items()))
+    lose_first_attempts(spark, monkeypatch)
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(expected.collect())
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from starloom.llm.queries import archived_pages
 from starloom.llm.warc import read_warc, restore_pages, write_warc
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, lose_first_attempts, prose
 
 PAGES = "page_id long, url string, html string"
 
@@ -67,6 +67,13 @@ def test_the_bytes_do_not_depend_on_the_layout_or_on_an_interrupted_run(spark, p
         write_small_files(spark.createDataFrame(pages, PAGES), whole)
 
 
+def test_tasks_that_die_after_writing_change_no_file(spark, pages, tmp_path, monkeypatch):
+    write_small_files(spark.createDataFrame(pages, PAGES), tmp_path / "unbroken")
+    lose_first_attempts(spark, monkeypatch)
+    write_small_files(spark.createDataFrame(pages, PAGES), tmp_path / "retried")
+    assert contents(tmp_path / "retried") == contents(tmp_path / "unbroken")
+
+
 def test_odd_rows_and_small_payloads(spark, tmp_path):
     rows = [(1, None, "long"), (1, None, "long"), (None, "a b\r\nX: y", "long"), (2, "é", "s"), (3, "", "s")]
     odd = spark.createDataFrame(rows, PAGES).selectExpr("*", "0 AS place", "0 AS payload", "0 AS shard")
