@@ -4,12 +4,15 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from starloom.llm.exact_dedup import drop_exact_copies, exact_groups
 from starloom.llm.queries import exact_copies
 from starloom.operators import skew
+from starloom.plans.catalog import equivalent_sql
 from tests.llm.corpus import odd_rows, save_corpus, text_table
+from tests.sql import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,13 @@ def test_groups_match_brute_force_with_and_without_broadcasts(spark, rows, tmp_p
     assert Counter(exact_copies(spark, corpus).collect()) == expected
 
 
+def test_the_corpus_matches_its_sql(spark, sample_data):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
+        expected = database.sql(equivalent_sql(exact_copies)).to_arrow_table()
+    assert_same_table(exact_copies(spark, sample_data).toArrow(), expected)
+
+
 def test_only_texts_that_share_length_and_start_are_hashed_in_full(spark):
     docs = text_table(spark, enumerate(["own length", "ab-1", "cd-1", "cd-2"]))
     assert {row.doc_id for row in exact_groups(docs, prefix_chars=2).collect() if row.sha256} == {2, 3}
