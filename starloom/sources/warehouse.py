@@ -55,6 +55,7 @@ class ParquetWarehouse:
         self.database = database or f"star_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self.lineage = lineage or {}
         self._erased = KeyedLog(spark, f"{self.path}/erased_users", {"user_hash": CONTENT_HASH_TYPE})
+        # It holds an empty folder for each column, named by the column's place, table, name and type.
         self._added_columns = Folder(spark, f"{self.path}/added_columns")
         self._stores = {
             table: SlicedTable(spark, f"{self.path}/{table.name}", table.schema | self.lineage, table.key)
