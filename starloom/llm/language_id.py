@@ -186,7 +186,7 @@ def train_language_model(
     docs: DataFrame,
     *,
     dimensions: int = 16,
-    precision: float = 0.99,
+    precision: float = 0.95,
     max_rows: int = 4000,
     max_bytes: int = 6 * 1024 * 1024,
     seed: int = 1,

@@ -40,7 +40,7 @@ def test_confidence_is_calibrated_and_doubtful_guesses_are_rejected(spark):
         return " ".join(rng.choices(["both", "same", ["north", "south"][number % 2]], k=n_words))
 
     rows = [(i, dialect(i, 200), str(i % 2)) for i in range(400)]
-    model = train_language_model(spark.createDataFrame(rows, LABELLED))
+    model = train_language_model(spark.createDataFrame(rows, LABELLED), precision=0.99)
     guesses = identify_languages(text_table(spark, [(i, dialect(i, 1 + i % 5)) for i in range(1000)]), model).collect()
     accuracy = np.mean([row.best_guess == str(row.doc_id % 2) for row in guesses])
     accepted = [row.language == str(row.doc_id % 2) for row in guesses if row.language != "und"]
