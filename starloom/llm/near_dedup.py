@@ -27,7 +27,7 @@ from starloom.sources.folders import Scratch, stage
 # A document weighs at least this many shingles, which bounds the documents in a block as well as their length.
 MIN_WEIGHT = 1000
 _SIGNING_BYTES = 256 * 1024
-_COLUMNS_AT_ONCE = 2048
+_MATRIX_CELLS = 2**21
 _ROUNDING = 1e-12
 
 
@@ -76,9 +76,10 @@ def _overlaps(bags: Bags, classes: np.ndarray) -> np.ndarray:
     rows, columns = owners[is_shared[shingles]], bounds_of(is_shared)[shingles[is_shared[shingles]]]
 
     overlaps, n_columns = np.zeros((len(classes), len(classes))), int(is_shared.sum())
-    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
-        inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        has_shingle = np.zeros((len(classes), min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
+    width = _MATRIX_CELLS // len(classes) + 1
+    for first in range(0, n_columns, width):
+        inside = (columns >= first) & (columns < first + width)
+        has_shingle = np.zeros((len(classes), min(width, n_columns - first)), np.float32)
         has_shingle[rows[inside], columns[inside] - first] = 1
         overlaps += has_shingle @ has_shingle.T
     return overlaps

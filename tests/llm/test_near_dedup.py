@@ -76,6 +76,13 @@ def test_classes_match_brute_force_whatever_the_block_size(spark, rows, block_do
     assert sorted(classes) == [(doc_id, root, doc_id == root) for doc_id, root in brute_force_classes(rows).items()]
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    words = [f"w{number}" for number in range(800_000)]
+    texts = [words, words[:750_000], words[:650_000] + ["changed"] * 150_000]
+    classes = near_duplicate_classes(text_table(spark, enumerate(map(" ".join, texts)))).collect()
+    assert sorted(classes) == [(0, 0, True), (1, 0, False), (2, 2, True)]
+
+
 def test_odd_rows_stay_once_with_all_their_columns(spark):
     docs = text_table(spark, [*odd_rows(), (200, "X"), (201, "again and " * 29_000), (None, "x")])
     staying = [row for row in dict.fromkeys(odd_rows()) if row[0] not in (1, 2)] + [(None, "x")]
