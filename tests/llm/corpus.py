@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "x",
     "12345 !?",
     "  two  spaces\n\n\nand\tother   gaps ",
-    "no break spaces \u0085 and 　 more \x1c\x00 controls",
+    "no\u00a0break\u2003spaces \u0085 and \u3000 more \x1c\x00 controls",
     "emoji 😀 😀😀 漢字かな交じり文 é İstanbul ǅ",
     "it's <|endoftext|> <s> </s> <unk> <0x41> ▁marker▁ ▁ 's 'll",
     " " * 70 + "indented" + " " * 33,

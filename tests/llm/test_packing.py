@@ -49,7 +49,7 @@ def test_the_bitset_chooses_as_a_search_of_all_open_bins_does(limit):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(spark, name):
     rng = random.Random(12)
-    fragments = [" ", " ", "  ", "\n", "\t", " ", " ", "a", "'s", "'", "é", "1", ".", "漢", "<|endoftext|>"]
+    fragments = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "'s", "'", "é", "1", ".", "漢", "<|endoftext|>"]
     rows = odd_rows() + [(1000 + i, "".join(rng.choices(fragments, k=i % 60))) for i in range(600)]
     pieces = cut_into_pieces(text_table(spark, rows), tokenizer_file(name), capacity=16).collect()
     assert [tuple(piece) for piece in pieces] == list(expected_pieces(rows, 16, tokenizer_file(name)))
