@@ -4,7 +4,8 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,6 +137,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).stage(rows)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for the length of the block. Unlike a cache, this suits a table of any size."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.stage(rows)
+
+
 def work_folder(spark: SparkSession) -> str:
     """The path of a new folder under `spark.checkpoint.dir`."""
     return Scratch(spark).path

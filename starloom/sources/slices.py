@@ -32,7 +32,8 @@ class SlicedTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: dict[str, str], key: str):
         super().__init__(spark, path, schema)
         self.key = key
-        self._is_large = False
+        # It is measured again only until the table is large.
+        self._measured_bytes = 0
 
     def append(self, rows: DataFrame, row_count: int = 0) -> None:
         """Add files to the current version, sliced for about `row_count` rows."""
@@ -48,9 +49,10 @@ class SlicedTable(VersionedTable):
 
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """At least the rows whose key occurs in a cached batch."""
-        self._is_large = self._is_large or is_large(self.size_in_bytes())
-        if not self._is_large:
-            return self.read()
+        if not is_large(self._measured_bytes):
+            self._measured_bytes = self.size_in_bytes()
+        if not is_large(self._measured_bytes):
+            return self._read(self.current() if self._measured_bytes else None)
         folder = self.current()
         names = folder.names()
         paths = [f"{folder.path}/part-*"] if any(name.startswith("part-") for name in names) else []

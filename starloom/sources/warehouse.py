@@ -23,11 +23,11 @@ class Warehouse(Star, Protocol):
     def create(self, tables: Sequence[Table] = TABLES) -> None:
         """Create whatever is absent, and change nothing that exists."""
 
-    def insert(self, table: Table, offers: DataFrame, order: Sequence[str]) -> None:
+    def insert(self, table: Table, offers: DataFrame, order: Sequence[str], row_count: int = 0) -> None:
         """Store the first of the storable `offers`, by `order`, for each key that the table lacks.
 
         Stored rows never change, so repeating an insert, or finishing an interrupted one, is safe.
-        The offers may be read more than once, so cache or stage them.
+        The offers may be read more than once, so cache or stage them. Their rough `row_count` may steer the layout.
         """
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -76,11 +76,11 @@ class ParquetWarehouse:
     def read(self, table: Table) -> DataFrame:
         return self._stores[table].read()
 
-    def insert(self, table: Table, offers: DataFrame, order: Sequence[str]) -> None:
+    def insert(self, table: Table, offers: DataFrame, order: Sequence[str], row_count: int = 0) -> None:
         """Store the first offer for each key that the table lacks."""
         needed = dict.fromkeys([*table.columns, *self.lineage, *order])
         firsts = first_per_key(offers.selectExpr(*needed), [table.key], order)
-        self.append(table, firsts.join(self.taken_keys(table, offers), table.key, "left_anti"), offers.count())
+        self.append(table, firsts.join(self.taken_keys(table, offers), table.key, "left_anti"), row_count)
 
     def count_new_keys(self, table: Table, offers: DataFrame) -> int:
         return offers.select(table.key).distinct().join(self.taken_keys(table, offers), table.key, "left_anti").count()

@@ -90,7 +90,7 @@ def test_a_write_that_a_stop_cancels_is_no_outage(spark, tmp_path, topic, wareho
     is_writing = threading.Event()
 
     class Stalling(FailingWarehouse):
-        def insert(self, table, offers, order):
+        def insert(self, table, offers, order, row_count):
             is_writing.set()
             while any(query.isActive for query in spark.streams.active):
                 time.sleep(0.05)

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from starloom.jobs.compaction import compact
+from starloom.jobs.load import insert_records
 from starloom.model import CONTACT, DATE_OF_BIRTH, TOPIC_SCHEMA
 from starloom.operators import skew
 from starloom.sources import slices, tables
@@ -61,7 +62,8 @@ def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkey
     warehouse, batch = ParquetWarehouse(spark, str(tmp_path)), contacts(spark, ("3", "again"), ("700", "again"))
     warehouse.create()
     for first, last in ((0, 640), (600, 920), (915, 925)):
-        warehouse.insert(CONTACT, contacts(spark, *((str(n), "first") for n in range(first, last))), ["place"])
+        offers = contacts(spark, *((str(n), "first") for n in range(first, last)))
+        insert_records(offers, warehouse, ["place"], [CONTACT])
 
     for is_compacted in (False, True):
         if is_compacted:
