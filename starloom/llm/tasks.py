@@ -60,5 +60,7 @@ def map_texts(
         for batch in batches:
             for part in slices(batch["text"], max_bytes):
                 yield pa.record_batch(list(compute(batch[part])), schema=batch_schema)
+                # A worker outlives its tasks, and Arrow's allocator would keep the peak of each.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
