@@ -14,6 +14,7 @@ from starloom.sources.folders import DRAFT_PREFIX, Folder, OwnFolder
 LARGE_TABLE_BYTES = 64 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.starloom.maxBatchBytes"
 _BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
+_BATCHES_PER_HISTORY = 32
 
 
 def is_large(size_in_bytes: int) -> bool:
@@ -21,14 +22,21 @@ def is_large(size_in_bytes: int) -> bool:
     return size_in_bytes > LARGE_TABLE_BYTES
 
 
-def max_batch_bytes(spark: SparkSession) -> int:
-    """How much input a batch takes unless it is capped otherwise: the session's setting, or a share for each core."""
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+def max_batch_bytes(spark: SparkSession, history_bytes: int = 0) -> int:
+    """How much input a batch takes unless it is capped otherwise: the session's setting, or a share for each core.
+
+    A full batch has to look up its keys among all that are stored. So the default also grows with the input's history,
+    which keeps the lookups for a whole backlog in proportion to its size.
+    """
+    default = max(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism, history_bytes // _BATCHES_PER_HISTORY)
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
-def batch_cap(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
+def batch_cap(spark: SparkSession, max_files: int | None = None, history_bytes: int = 0) -> dict[str, int]:
     """The option that bounds a file stream's batches. A batch takes one file at least."""
-    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_batch_bytes(spark)}
+    if max_files:
+        return {"maxFilesPerTrigger": max_files}
+    return {"maxBytesPerTrigger": max_batch_bytes(spark, history_bytes)}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
@@ -53,8 +61,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: dict[str, str], max_f
 
     A single file is streamed through a pattern that matches only it, as Spark watches no plain file.
     """
-    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **batch_cap(spark, max_files))
-    if Folder(spark, path).is_file():
+    folder = Folder(spark, path)
+    cap = batch_cap(spark, max_files, folder.size_in_bytes() if folder.exists() else 0)
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **cap)
+    if folder.is_file():
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return reader.parquet(path)

@@ -9,7 +9,7 @@ from starloom.operators.star import stack_tables
 from starloom.plans.catalog import equivalent_sql
 from starloom.plans.loading.queries import load_user, stream_end_to_end
 from starloom.sources.dataset import Dataset
-from starloom.sources.tables import BATCH_BYTES_SETTING
+from starloom.sources.tables import BATCH_BYTES_SETTING, max_batch_bytes
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
 from starloom.streaming.batches import await_streams, start_batches
@@ -45,6 +45,11 @@ def small_batches(spark):
     return session
 
 
+def test_the_default_cap_grows_with_a_long_history_and_a_chosen_one_does_not(spark, small_batches):
+    assert max_batch_bytes(spark) == max_batch_bytes(spark, 10**6) < max_batch_bytes(spark, 10**14) < 10**13
+    assert max_batch_bytes(small_batches, 10**14) == 250_000
+
+
 def test_a_saved_topic_beyond_the_default_cap_comes_in_batches_by_arrival(small_batches, sample_data, tmp_path):
     times = []
 
