@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-Unless they say otherwise, they take a DataFrame with a `doc_id` and a `text`, read a null text as an empty one, and
-look at no other column, whatever its name. An empty table gives an empty result. Intermediate tables are written under
-`spark.checkpoint.dir`, so a lost executor costs only time.
+Unless they say otherwise, they take a DataFrame with a `doc_id` and a `text`, and look at no other column, whatever its
+name. A null text reads as an empty one, and bytes that are not UTF-8 as U+FFFD. An empty table gives an empty result.
+Intermediate tables are written under `spark.checkpoint.dir`, so a lost executor costs only time.
 """

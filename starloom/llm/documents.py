@@ -9,13 +9,15 @@ from starloom.operators.skew import fits_broadcast
 from starloom.sources.folders import stage
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(repaired: bool = True) -> Column:
+    """The `text`, empty for a null. If it is `repaired`, bytes that are not UTF-8 read as U+FFFD."""
+    text = F.col("text").cast("string")
+    return F.coalesce(F.make_valid_utf8(text) if repaired else text, F.lit(""))
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with null texts made empty."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+def texts(docs: DataFrame, repaired: bool = True) -> DataFrame:
+    """Just `doc_id`, and `whole_text` as `text`."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(repaired).alias("text"))
 
 
 def document_key() -> Column:

@@ -20,9 +20,9 @@ _OUTLINE = ["n_bytes", "prefix_hash"]
 
 
 def with_outline(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """Each `doc_id` and `text` with the two cheap keys, `n_bytes` and `prefix_hash`."""
+    """Each `doc_id` and `text`, byte for byte as stored, with the two cheap keys, `n_bytes` and `prefix_hash`."""
     prefix_hash = F.xxhash64(F.substring("text", 1, prefix_chars))
-    return texts(docs).withColumns({"n_bytes": F.octet_length("text"), "prefix_hash": prefix_hash})
+    return texts(docs, repaired=False).withColumns({"n_bytes": F.octet_length("text"), "prefix_hash": prefix_hash})
 
 
 def _refine(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -13,13 +13,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import bind, document_key, texts
+from starloom.llm.documents import bind, document_key, texts, whole_text
 from starloom.operators.skew import fits_broadcast
 from starloom.runtime import union_all
 from starloom.sources.folders import stage
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 MASK = "[REDACTED]"
+# The byte order mark of UTF-32, and the bytes that each code point takes there.
+_UTF32_MARK, _UTF32_BYTES = b"\x00\x00\xfe\xff", 4
 
 
 @dataclass(frozen=True)
@@ -153,18 +155,34 @@ def _clean_stretches(spans: DataFrame) -> DataFrame:
     return spans.groupBy("key").agg(F.sort_array(F.collect_list(stretch)).alias("clean"), F.max("end").alias("tail"))
 
 
+def _masked(text: Column, clean: Column, tail: Column, mask: str) -> Column:
+    """The `_clean_stretches` of a text with a mask between them.
+
+    They are cut from UTF-32, because in UTF-8 each cut would count code points from the start again. Each gets a byte
+    order mark, so that decoding takes none from the text.
+    """
+
+    def join_stretches(wide: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            content = F.substr(wide, start * _UTF32_BYTES + 1, (end - start) * _UTF32_BYTES)
+            return F.decode(F.concat(F.lit(_UTF32_MARK), content), "UTF-32")
+
+        pieces = F.transform(clean, lambda part: cut(part["start"], part["end"]))
+        return F.array_join(F.array_append(pieces, cut(tail, F.length(text))), mask)
+
+    return F.when(tail.isNotNull(), bind(F.encode(text, "UTF-32"), join_stretches))
+
+
 def redact(docs: DataFrame, findings: DataFrame, mask: str = MASK, length_column: str | None = None) -> DataFrame:
     """All rows and columns of `docs`, with each span of `find_secrets` replaced by `mask`.
 
-    Spans that overlap or touch share one mask, and a changed text's new length goes to `length_column`. Other rows,
-    those with a null text included, are left as they are.
+    Spans that overlap or touch share one mask. A changed text has U+FFFD for bytes that were not UTF-8, and its new
+    length goes to `length_column`. Other rows, those with a null text included, are left as they are.
     """
     spans = stage(findings.select("key", F.inline("spans")).select("key", "start", "end"))
     stretches = _clean_stretches(spans)
     cuts = F.broadcast(stretches) if fits_broadcast(spans) else stretches
-    text = docs["text"]
-    pieces = F.transform(cuts["clean"], lambda part: F.substr(text, part["start"] + 1, part["end"] - part["start"]))
-    masked = F.array_join(F.array_append(pieces, F.substr(text, cuts["tail"] + 1)), mask)
+    masked = _masked(whole_text(), cuts["clean"], cuts["tail"], mask)
     changes = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
     joined = docs.join(cuts, document_key() == cuts["key"], "left")
     changed = joined.withColumns({name: F.coalesce(value, docs[name]) for name, value in changes.items()})

@@ -62,8 +62,8 @@ def _temporary_name(files: FileSystem, folder: str) -> Iterator[str]:
 
 def _placed(pages: DataFrame) -> DataFrame:
     """Each page with its `place` in the archive. The payload's hash spreads pages that share an id or have none."""
-    payload = "CAST(coalesce(html, '') AS binary) AS payload"
-    rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "CAST(url AS string) AS url", payload)
+    url, payload = "make_valid_utf8(CAST(url AS string)) AS url", "CAST(coalesce(html, '') AS binary) AS payload"
+    rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", url, payload)
     return rows.withColumn("place", F.expr(f"array(coalesce(page_id, {-(2**63)}L), xxhash64(payload, url))"))
 
 
@@ -151,6 +151,8 @@ def write_warc(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id, then URL, is the response
     and the others revisit it. A file exceeds `file_bytes` only if its one record does. Null html is an empty payload,
     a null URL is "about:blank", a null id ranks lowest, and a repeated row is written once. Payloads are shuffled once.
+    Bytes that are not UTF-8 stay as they are in a payload, and become U+FFFD in a URL.
+
     A path that has a manifest raises FileExistsError; without one, an interrupted run is simply run again.
     """
     spark, folder = pages.sparkSession, Folder(pages.sparkSession, path)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 import regex
@@ -92,3 +93,9 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     redacted = redact(docs, find_secrets(docs), mask="#")
     assert redacted.columns == docs.columns
     assert sorted(redacted.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_a_very_long_text_with_a_secret_in_each_line_is_masked_whole(spark):
+    docs = text_table(spark, [(1, f"\ufeffé😀\n{HEX}" * 100_000)])
+    [masked] = redact(docs, find_secrets(docs), mask="#").select("text").first()
+    assert Counter(masked.split("#")) == {"\ufeffé😀\n": 100_000, "": 1}
