@@ -24,13 +24,12 @@ from starloom.operators.skew import lookup
 from starloom.runtime import union_all
 from starloom.sources.folders import stage
 
-_DIGIT_BITS = 9
-_BOUNDARY = _SYMBOLS = 257
-MAX_ORDER = 63 // _DIGIT_BITS - 1
+DIGIT_BITS = 9
+_BOUNDARY = SYMBOLS = 257
+MAX_ORDER = 63 // DIGIT_BITS - 1
 
 
 def _paths(order: int, texts: pa.Array) -> Tokens:
-    """For each byte of each text and for its end, the path of that symbol and the `order` symbols before it."""
     data, bounds = utf8_bytes(texts)
     symbols = np.insert(data.astype(np.int16) + 1, bounds[1:], _BOUNDARY)
     bounds = bounds + np.arange(len(bounds))
@@ -38,12 +37,19 @@ def _paths(order: int, texts: pa.Array) -> Tokens:
     for distance in range(1, order + 1):
         symbols = np.roll(symbols, 1)
         symbols[bounds[:-1]] = _BOUNDARY
-        paths |= np.left_shift(symbols, distance * _DIGIT_BITS, dtype=np.int64)
+        paths |= np.left_shift(symbols, distance * DIGIT_BITS, dtype=np.int64)
     return Tokens.of(pa.array(paths), bounds)
 
 
+def path_tokens(order: int) -> Tokenisation:
+    """For each byte of a text and for its end, the path of that symbol and the `order` symbols before it."""
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
+    return Tokenisation(partial(_paths, order), "long")
+
+
 def _last_symbols(path: str, depth: str) -> Column:
-    return F.expr(f"{path} & (shiftrightunsigned(-1L, 1) >> (63 - {_DIGIT_BITS} * ({depth})))")
+    return F.expr(f"{path} & (shiftrightunsigned(-1L, 1) >> (63 - {DIGIT_BITS} * ({depth})))")
 
 
 def _with_depths(rows: DataFrame, order: int) -> DataFrame:
@@ -60,13 +66,13 @@ class PpmModel:
     def weigh(self, paths: DataFrame) -> DataFrame:
         """The `weight` of each `token`, a full path: that of its longest known end, and the escapes down to there."""
         symbol = _last_symbols("token", "depth")
-        escape = F.shiftleft(F.shiftright(symbol, _DIGIT_BITS), _DIGIT_BITS)
+        escape = F.shiftleft(F.shiftright(symbol, DIGIT_BITS), DIGIT_BITS)
         wanted = _with_depths(paths, self.order).select("token", F.explode(F.array(symbol, escape)).alias("path"))
         walks = lookup(wanted, self.trie, ["path"]).groupBy("token").agg(
             F.expr("max(struct(depth, weight)) FILTER (WHERE n > 0) AS found"),
             F.expr("sort_array(collect_list(struct(depth, weight)) FILTER (WHERE n = 0)) AS escapes"),
         )
-        found = f"coalesce(found.weight, -log10({_SYMBOLS}))"
+        found = f"coalesce(found.weight, -log10({SYMBOLS}))"
         taken = "filter(escapes, escape -> escape.depth > coalesce(found.depth, 0)).weight"
         return walks.selectExpr("token", f"aggregate({taken}, {found}, (total, weight) -> total + weight) AS weight")
 
@@ -76,24 +82,22 @@ def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
 
     No context has more than 257 symbols or longer contexts, so no group in the windows and the join is larger.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    longest = _with_depths(count_tokens(docs, Tokenisation(partial(_paths, order), "long")), order)
+    longest = _with_depths(count_tokens(docs, path_tokens(order)), order)
     counts = longest.groupBy(_last_symbols("token", "depth").alias("path"), "depth").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("context", F.shiftright("path", _DIGIT_BITS))
+    counts = counts.withColumn("context", F.shiftright("path", DIGIT_BITS))
     symbols = stage(counts.withColumn("mass", F.sum(F.col("n") + 1).over(Window.partitionBy("context"))))
 
     # Below the empty context, each symbol has one count.
     shorter = symbols.selectExpr("path AS shorter", "n AS shorter_n", "mass AS shorter_mass")
     linked = symbols.where("depth > 1").join(shorter, _last_symbols("path", "depth - 1") == F.col("shorter"))
-    uniform = symbols.where("depth = 1").withColumns({"shorter_n": F.lit(1), "shorter_mass": F.lit(_SYMBOLS)})
+    uniform = symbols.where("depth = 1").withColumns({"shorter_n": F.lit(1), "shorter_mass": F.lit(SYMBOLS)})
     gain = F.expr("try_divide(max(shorter_mass), max(shorter_mass) - sum(shorter_n))")
     weight = F.log10(F.count("*") / F.max("mass") * gain).alias("weight")
     escapes = union_all([linked, uniform]).groupBy("context", "depth").agg(weight)
     trie = union_all(
         [
             symbols.selectExpr("path", "depth", "log10(n / mass) AS weight", "n"),
-            escapes.selectExpr(f"shiftleft(context, {_DIGIT_BITS}) AS path", "depth", "weight", "0L AS n"),
+            escapes.selectExpr(f"shiftleft(context, {DIGIT_BITS}) AS path", "depth", "weight", "0L AS n"),
         ]
     )
     return PpmModel(stage(trie), order)
@@ -106,6 +110,6 @@ def score_ppm(docs: DataFrame, model: PpmModel, max_common: int = MAX_COMMON_TOK
     symbols equally likely. Rows repeated in id and text give one row, and a null id is an id like any other.
     """
     table = model.trie.where(f"depth = {model.order + 1} AND n > 0").withColumnRenamed("path", "token")
-    totals = sum_weights(docs, Tokenisation(partial(_paths, model.order), "long"), table, model.weigh, max_common)
+    totals = sum_weights(docs, path_tokens(model.order), table, model.weigh, max_common)
     bits = f"total * {-math.log2(10)}D AS bits"
     return totals.selectExpr("key.doc_id", "key", "n_tokens AS n_symbols", "total AS log10_probability", bits)

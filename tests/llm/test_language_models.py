@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from starloom.llm.adaptive_ppm import score_adaptive_ppm
 from starloom.llm.ppm import MAX_ORDER, score_ppm, train_ppm
 from starloom.llm.queries import language_model_scores
 from starloom.llm.unigram import score_unigram, train_unigram
@@ -15,9 +16,13 @@ from tests.llm.corpus import odd_rows, prose, save_corpus, text_table
 END = 256
 
 
-def events(text, order):
+def steps(text, order):
     symbols = [END] * order + list((text or "").encode().lower()) + [END]
-    return Counter((tuple(symbols[place - order : place]), symbols[place]) for place in range(order, len(symbols)))
+    return [(tuple(symbols[place - order : place]), symbols[place]) for place in range(order, len(symbols))]
+
+
+def events(text, order):
+    return Counter(steps(text, order))
 
 
 class TextbookPpm:
@@ -25,8 +30,11 @@ class TextbookPpm:
         self.order, self.seen = order, defaultdict(Counter)
         for text in texts:
             for (context, symbol), count in events(text, order).items():
-                for dropped in range(order + 1):
-                    self.seen[context[dropped:]][symbol] += count
+                self.learn(context, symbol, count)
+
+    def learn(self, context, symbol, count=1):
+        for dropped in range(self.order + 1):
+            self.seen[context[dropped:]][symbol] += count
 
     def probability(self, context, symbol):
         excluded, escapes = set(), 1.0
@@ -42,6 +50,16 @@ class TextbookPpm:
         return sum(count * math.log10(self.probability(*event)) for event, count in events(text, self.order).items())
 
 
+def adaptive_bits(text, order, restart):
+    bits = 0
+    for place, step in enumerate(steps(text, order)):
+        if place % restart == 0:
+            model = TextbookPpm([], order)
+        bits -= math.log2(model.probability(*step))
+        model.learn(*step)
+    return bits
+
+
 def tokens(text):
     return [*(text or "").encode().lower().split(), END]
 
@@ -75,6 +93,15 @@ def test_scores_match_the_textbook_however_much_is_broadcast(spark, rows, order,
         assert row.bits == pytest.approx(-row.log10_probability / math.log10(2))
 
 
+@pytest.mark.parametrize("order, restart", [(0, 50), (2, 1000), (MAX_ORDER, 2**18)])
+def test_adaptive_code_lengths_match_a_textbook_that_learns_as_it_reads(spark, rows, order, restart):
+    scores = score_adaptive_ppm(text_table(spark, rows), order, restart).collect()
+    for row, (doc_id, text) in zip(scores, rows, strict=True):
+        assert (row.doc_id, row.n_symbols) == (doc_id, len((text or "").encode()) + 1)
+        assert row.bits == pytest.approx(adaptive_bits(text, order, restart))
+        assert row.log10_probability == pytest.approx(-row.bits * math.log10(2))
+
+
 def test_rare_words_are_weighed_by_the_join(spark, rows):
     counts = Counter(token for _, text in rows[8:] for token in tokens(text))
     scores = score_unigram(text_table(spark, rows), train_unigram(text_table(spark, rows[8:])), max_common=10).collect()
@@ -97,3 +124,4 @@ def test_models_that_saw_nothing(spark):
     nothing, docs = text_table(spark, []), text_table(spark, [(1, "ab")])
     assert score_ppm(docs, train_ppm(nothing)).first().bits == pytest.approx(3 * math.log2(257))
     assert score_unigram(docs, train_unigram(nothing)).first()[2:] == unigram_result("ab", Counter())
+    assert score_adaptive_ppm(nothing).isEmpty()
