@@ -29,7 +29,7 @@ from starloom.sources.jdbc import JdbcWarehouse
 from starloom.sources.responses import read_responses, stream_bodies, stream_responses
 from starloom.sources.tables import read_parquet
 from starloom.sources.topics import FolderTopic, KafkaTopic, Topic
-from starloom.sources.warehouse import ParquetWarehouse, Warehouse
+from starloom.sources.warehouse import ErasableWarehouse, ParquetWarehouse
 from starloom.streaming.archive import read_archive, start_archive, start_resumed_reader
 from starloom.streaming.batches import await_streams
 from starloom.streaming.consumer import start_consumer
@@ -87,7 +87,7 @@ def _topic(spark: SparkSession, args: Arguments, max_files: int | None = None) -
     return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, args.max_messages, options=args.kafka_options or {})
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Arguments) -> ErasableWarehouse:
     if args.warehouse.startswith("jdbc:"):
         return JdbcWarehouse(spark, args.warehouse, args.connection)
     return ParquetWarehouse(spark, args.warehouse, args.database)
@@ -115,7 +115,7 @@ def _show_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show(truncate=False)
 
 
-def _show_superseded(warehouse: ParquetWarehouse) -> None:
+def _show_superseded(warehouse: ErasableWarehouse) -> None:
     for path in warehouse.superseded():
         print(f"superseded, and yours to delete: {path}")
 
@@ -203,7 +203,7 @@ def _republish(spark: SparkSession, args: Arguments) -> None:
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Erase the users that the topic's tombstones name. Fails while superseded folders may still hold them."""
-    warehouse = _parquet_warehouse(spark, args)
+    warehouse = _warehouse(spark, args)
     try:
         _show_counts(erase_users(erasure_requests(_topic(spark, args).read()), warehouse), "table_name")
     except ErasureIncomplete as error:
@@ -221,7 +221,7 @@ def _scrub(spark: SparkSession, args: Arguments) -> None:
 
 def _revalidate(spark: SparkSession, args: Arguments) -> None:
     """Move the stored users who fail the rules to a quarantine."""
-    warehouse, rules = _parquet_warehouse(spark, args), amended(stored_profile_rules(), args.rules)
+    warehouse, rules = _warehouse(spark, args), amended(stored_profile_rules(), args.rules)
     _show_counts(revalidate(warehouse, rules, f"{args.state}/quarantined_profiles"), "reject_reason")
     _show_superseded(warehouse)
 
@@ -265,9 +265,9 @@ _COMMANDS = {
     "replay": (_replay, [*_WAREHOUSE, "--state"]),
     "repair": (_repair, [*_TOPIC, *_WAREHOUSE]),
     "republish": (_republish, [*_WAREHOUSE, *_TOPIC]),
-    "erase": (_erase, [*_TOPIC, "--warehouse", "--database"]),
+    "erase": (_erase, [*_TOPIC, *_WAREHOUSE]),
     "scrub": (_scrub, ["--responses", "--archive", "--output"]),
-    "revalidate": (_revalidate, ["--warehouse", "--database", "--state", "--rules"]),
+    "revalidate": (_revalidate, [*_WAREHOUSE, "--state", "--rules"]),
     "add-columns": (_add_columns, ["--responses", "--warehouse", "--database", "--columns", "--rules"]),
     "refresh": (_refresh, ["--warehouse", "--database", "--as-of"]),
     "compact": (_compact, ["--warehouse", "--database"]),

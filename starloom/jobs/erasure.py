@@ -10,7 +10,7 @@ from starloom.operators.skew import fits_broadcast, lookup
 from starloom.operators.star import BY_ROW, ROW_ID, Star, held_keys, rows_of, stack_keys
 from starloom.runtime import run_concurrently
 from starloom.sources.folders import stage
-from starloom.sources.warehouse import ParquetWarehouse
+from starloom.sources.warehouse import ErasableWarehouse
 
 
 class ErasureIncomplete(RuntimeError):
@@ -30,7 +30,7 @@ def _doomed_rows(user_ids: DataFrame, warehouse: Star) -> DataFrame:
     return stack_keys(warehouse).join(unshared, BY_ROW, "left_semi").select(*ROW_ID)
 
 
-def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
+def erase_users(user_ids: DataFrame, warehouse: ErasableWarehouse) -> DataFrame:
     """Delete users, and the rows that only they point to. Returns the table and key of each deleted row.
 
     First the users' hashes are saved with the warehouse, which bars them from every later load. Only tables that lose
@@ -43,11 +43,9 @@ def erase_users(user_ids: DataFrame, warehouse: ParquetWarehouse) -> DataFrame:
     doomed = stage(_doomed_rows(user_ids, warehouse))
 
     def delete_from(table: Table) -> None:
-        keys = rows_of(doomed, table).selectExpr(f"row_key AS {table.key}")
-        if not keys.isEmpty():
-            warehouse.replace(table, warehouse.read(table).join(keys, table.key, "left_anti"))
+        warehouse.delete(table, rows_of(doomed, table).selectExpr(f"row_key AS {table.key}"))
 
-    run_concurrently(warehouse.spark, delete_from, DIMENSIONS)
+    run_concurrently(user_ids.sparkSession, delete_from, DIMENSIONS)
     delete_from(USER)
     if folders := warehouse.superseded():
         raise ErasureIncomplete(folders)

@@ -8,9 +8,9 @@ from starloom.functions.keys import CONTENT_HASH_TYPE, content_hash
 from starloom.model import PROFILE_FIELDS, RECORD_SCHEMA, USER
 from starloom.operators.star import assemble_profiles
 from starloom.operators.validation import Rule, judge_profiles, rejected
-from starloom.sources.folders import Scratch, stage
+from starloom.sources.folders import stage, staged
 from starloom.sources.tables import KeyedLog
-from starloom.sources.warehouse import ParquetWarehouse
+from starloom.sources.warehouse import ErasableWarehouse
 
 
 def profile_quarantine(spark: SparkSession, path: str) -> KeyedLog:
@@ -18,16 +18,15 @@ def profile_quarantine(spark: SparkSession, path: str) -> KeyedLog:
     return KeyedLog(spark, path, {**RECORD_SCHEMA, "reject_reason": "string", "content": CONTENT_HASH_TYPE})
 
 
-def revalidate(warehouse: ParquetWarehouse, rules: Sequence[Rule], quarantine_path: str) -> DataFrame:
+def revalidate(warehouse: ErasableWarehouse, rules: Sequence[Rule], quarantine_path: str) -> DataFrame:
     """Move the users whose stored profile fails a rule to `profile_quarantine`; returns their ids and reasons.
 
     Only the user table loses rows, as others may share the rest. The quarantine is written first and takes no profile
     twice, so a run that is stopped loses nothing and can be repeated.
     """
-    with Scratch(warehouse.spark) as scratch:
-        failing = scratch.stage(rejected(judge_profiles(assemble_profiles(warehouse), rules)))
+    with staged(rejected(judge_profiles(assemble_profiles(warehouse), rules))) as failing:
         if not failing.isEmpty():
-            quarantine = profile_quarantine(warehouse.spark, quarantine_path)
+            quarantine = profile_quarantine(failing.sparkSession, quarantine_path)
             quarantine.append(failing.withColumn("content", content_hash(PROFILE_FIELDS)), ["user_id", "content"])
-            warehouse.replace(USER, warehouse.read(USER).join(failing, USER.key, "left_anti"))
+            warehouse.delete(USER, failing)
         return stage(failing.select(USER.key, "reject_reason"))

@@ -40,6 +40,19 @@ class Warehouse(Star, Protocol):
         """The `user_hash` of each user that was erased and may not be loaded again; None if there is none."""
 
 
+class ErasableWarehouse(Warehouse, Protocol):
+    """What a job that takes rows out needs besides."""
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove, in one step, the rows whose key is in the key column of the staged `keys`."""
+
+    def bar_users(self, hashes: DataFrame) -> None:
+        """Add distinct values of `user_hash` to `erased_users`."""
+
+    def superseded(self) -> list[str]:
+        """The folders that may still hold removed rows."""
+
+
 class ParquetWarehouse:
     """Six tables in folders under `path`, registered in the catalog as `database` for SQL users.
 
@@ -101,6 +114,11 @@ class ParquetWarehouse:
         """Swap a table's content for `rows` in one step, in at most `slices` slices if that is given."""
         self._stores[table].replace(rows, lambda: self._point_at_current_files(table), slices)
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Rewrite the table without the rows of these keys. Without any key, nothing is written."""
+        if not keys.isEmpty():
+            self.replace(table, self.read(table).join(keys, table.key, "left_anti"))
+
     def add_columns(self, table: Table, schema: dict[str, str]) -> None:
         """Give a table, for good, those of some columns that it lacks. They are null until it is rewritten."""
         store = self._stores[table]
@@ -117,7 +135,6 @@ class ParquetWarehouse:
         return self._erased.read() if self._erased.exists() else None
 
     def bar_users(self, hashes: DataFrame) -> None:
-        """Add distinct values of `user_hash` to `erased_users`."""
         self._erased.append(hashes, ["user_hash"])
 
     def copy_from(self, source: Star, tables: Sequence[Table] = TABLES) -> None:

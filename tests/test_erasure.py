@@ -7,8 +7,9 @@ import pytest
 from starloom.cli import main
 from starloom.jobs.dead_letters import dead_letter_log, to_dead_letters
 from starloom.jobs.scrubbing import scrub_messages
-from starloom.model import LOGIN, RESPONSE_SCHEMA, TABLES, TOPIC_SCHEMA
+from starloom.model import LOGIN, RESPONSE_SCHEMA, TABLES, TOPIC_SCHEMA, USER
 from starloom.operators.star import stack_tables, star_records
+from starloom.sources.jdbc import JdbcWarehouse, embedded_database
 from starloom.sources.warehouse import ParquetWarehouse
 from tests.feed import Landing, bag, body, message, messages, profile, record, response
 
@@ -46,6 +47,20 @@ def test_no_load_brings_an_erased_user_back(spark, tmp_path, run):
     assert bag(on_disk, "password") == {"secret2": 1}
 
 
+def test_a_database_forgets_an_erased_user_and_gives_up_one_who_fails_a_rule(spark, tmp_path, run):
+    Landing(spark, tmp_path / "topic", TOPIC_SCHEMA).land(*(message(n, record(n)) for n in (1, 2, 3)))
+    Landing(spark, tmp_path / "tombstones", TOPIC_SCHEMA).land(message(4, None, key=b"u1"))
+    (tmp_path / "rules.json").write_text("""{"unwanted": "user_id = 'u3'"}""")
+    with embedded_database(spark) as url:
+        run(f"merge --topic ~/topic --warehouse {url} --state ~/state")
+        run(f"erase --topic ~/tombstones --warehouse {url}")
+        run(f"consume --topic ~/topic --warehouse {url} --state ~/state")
+        assert bag(stack_tables(JdbcWarehouse(spark, url)), "right(row_key, 1)") == dict.fromkeys("23", len(TABLES))
+        run(f"revalidate --warehouse {url} --state ~/state --rules ~/rules.json")
+        assert bag(JdbcWarehouse(spark, url).read(USER), "user_id") == {"u2": 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/state/quarantined_profiles"), "user_id") == {"u3": 1}
+
+
 def test_a_scrub_finds_a_user_in_payloads_that_are_deliberately_broken(spark, tmp_path):
     doomed = [
         b'\xff\x00 "uuid"\r\n:\t"u1"',

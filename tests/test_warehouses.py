@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from starloom.jobs.compaction import compact
+from starloom.jobs.erasure import user_hashes
 from starloom.jobs.load import insert_records
 from starloom.model import CONTACT, DATE_OF_BIRTH, TOPIC_SCHEMA
 from starloom.operators import skew
@@ -56,6 +57,22 @@ def test_new_keys_are_counted_without_being_stored(spark, warehouse):
     assert warehouse.read(CONTACT).count() == 1
 
 
+def test_only_the_rows_of_the_very_keys_are_deleted(spark, warehouse):
+    warehouse.create([CONTACT])
+    warehouse.insert(CONTACT, contacts(spark, *((key, None) for key in ("a", "a ", "A", "b"))), ["place"])
+    for keys in ([], ["a ", "b", "b", "absent"], ["b"]):
+        warehouse.delete(CONTACT, contacts(spark, *((key, None) for key in keys)))
+    assert bag(warehouse.read(CONTACT), "contact_id") == {"a": 1, "A": 1}
+
+
+def test_barred_users_come_back_as_the_same_hashes(spark, warehouse):
+    hashes = user_hashes(spark.range(20).selectExpr("string(id) AS user_id"))
+    assert warehouse.erased_users() is None
+    for some in (hashes.where("user_hash.high < 0"), hashes):
+        warehouse.bar_users(some)
+    assert bag(warehouse.erased_users()) == bag(hashes)
+
+
 def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(slices, "ROWS_PER_APPENDED_SLICE", 20)
