@@ -102,8 +102,8 @@ def _locate_parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     breaks = F.coalesce(_matches(text, _PARAGRAPH_BREAK, -1), F.array())
     marks = bind(found, lambda parts: F.when(F.size(parts) > 0, F.concat(parts, breaks)))
     matches = texts(docs).select(document_key(), "text").select("key", F.inline_outer(marks))
-    # Removing repeated rows and both windows all use this one shuffle.
-    matches = matches.repartition("key").distinct()
+    # Repeated rows are merged before they are shuffled, so that they make no hot key. Both windows share one shuffle.
+    matches = matches.distinct().repartition("key")
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "rank").orderBy("place"))
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     scope = F.count_if(F.col("rank") < 0).over(Window.partitionBy("key").orderBy("start"))
