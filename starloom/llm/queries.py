@@ -7,7 +7,7 @@ from starloom.llm.documents import held_out
 from starloom.llm.exact_dedup import exact_groups, with_outline
 from starloom.llm.language_id import identify_languages, train_language_model
 from starloom.llm.near_dedup import near_duplicate_classes
-from starloom.llm.packing import cut_into_pieces, pack
+from starloom.llm.packing import assemble_sequences, cut_into_pieces, pack
 from starloom.llm.piece_coding import encode_pieces
 from starloom.llm.ppm import score_ppm, train_ppm
 from starloom.llm.quality_classifier import MIN_SCORE, QualityModel, score_quality, train_quality_model
@@ -20,6 +20,7 @@ from starloom.sources.folders import work_folder
 
 _CLASSIFIER_FOLDS = 5
 _LANGUAGE_MODEL_FOLDS = 10
+_PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +127,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    pieces = cut_into_pieces(docs, tokenizer_file(_PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The pieces that `packing_plan` lists, packed into sequences that hold their token ids."""
+    return assemble_sequences(pack(cut_into_pieces(docs, tokenizer_file(_PACKING_TOKENIZER))))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `packing_plan` of all documents."""
     return packing_plan(read_documents(spark, data_dir))

@@ -9,7 +9,7 @@ from starloom.llm import queries
 from starloom.llm.warc import read_warc, write_warc
 from tests.llm.corpus import save_corpus
 
-BROKEN = [b"lone \xff byte", b"lone \xfe byte", b"cut \xf0\x9f short \xc3 token=made-up-value \xe2\x82", b"sound text"]
+BROKEN = [b"lone \xff byte", b"lone \xfe byte", b"cut \xf0\x9f short \xc3 token=made-up-value \xe2\x82", b"sound"]
 
 
 @pytest.fixture(scope="module")
