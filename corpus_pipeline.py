@@ -4,14 +4,17 @@ Each stage takes the session, the documents that the stage before it kept, and t
 last return the columns they were given, extra ones included. A null text counts as empty, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.exact_dedup import drop_exact_copies
 from starloom.llm.near_dedup import drop_near_copies
 from starloom.llm.quality_classifier import keep_good_documents
-from starloom.llm.queries import fit_quality_model, packing_plan, read_documents
+from starloom.llm.queries import fit_quality_model, packed_sequences, packing_plan, read_documents
 from starloom.llm.secret_scan import find_secrets, redact
-from starloom.sources.folders import Scratch
+from starloom.sources.folders import Folder, Scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +51,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus. Each result is written under `spark.checkpoint.dir`, and its input then freed."""
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
     docs, previous = read_documents(spark, sf_dir), None
-    for _, apply_stage in STAGES:
+    for _, apply_stage in stages:
         scratch = Scratch(spark)
         docs = scratch.stage(apply_stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = scratch
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the corpus. Each result is written under `spark.checkpoint.dir`, and its input then freed."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Clean the corpus as `run` does, and write its training sequences to a new folder, which appears all at once."""
+    target = Folder(spark, path)
+    if target.exists():
+        raise FileExistsError(f"{path} already exists")
+    target.publish(packed_sequences(_apply(spark, STAGES[:-1], sf_dir)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `write_sequences`. Spark's own settings come from `spark-submit` or `spark-defaults.conf`."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    write_sequences(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.corpus, args.output)
+
+
+if __name__ == "__main__":
+    main()
