@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starloom.llm import queries
+from starloom.llm.segments import tokenizer_file
 from tests.llm.corpus import lose_first_attempts, odd_rows, prose, save_corpus, text_table
 
 
@@ -25,6 +28,19 @@ def test_each_stage_takes_effect_although_tasks_die(spark, tmp_path, monkeypatch
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(expected.collect())
 
 
+def test_the_command_writes_sequences_that_decode_to_the_cleaned_texts(spark, tmp_path):
+    # The token is made up for the test.
+    rows = [(1, "the same text"), (2, "the same text"), (3, "keep token=made-up-value out")]
+    arguments = [save_corpus(spark, tmp_path, rows), f"{tmp_path}/sequences"]
+    corpus_pipeline.main(arguments)
+    [sequence] = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths)[:-1])
+    decoded = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode_batch([ids[:-1] for ids in pieces])
+    assert dict(zip(sequence.doc_ids, decoded)) == {2: "the same text", 3: "keep [REDACTED] out"}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_stages_return_the_columns_of_odd_documents(spark, tmp_path, name):
     corpus = save_corpus(spark, tmp_path, odd_rows())
