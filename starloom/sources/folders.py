@@ -74,7 +74,7 @@ class Folder:
 
         With `keep_order`, a stream takes the files of sorted rows in that order, however its batches are capped.
         """
-        draft = OwnFolder(self.spark, f"{self.path.rpartition('/')[0]}/{DRAFT_PREFIX}{uuid.uuid4().hex}")
+        draft = OwnFolder(self.spark, f"{self.qualified_path().rpartition('/')[0]}/{DRAFT_PREFIX}{uuid.uuid4().hex}")
         try:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             if keep_order:

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from starloom.model import ARRIVAL
 from starloom.sources import folders
-from starloom.sources.folders import Scratch
+from starloom.sources.folders import Folder, OwnFolder, Scratch
 from starloom.sources.replay import Replay
 from starloom.sources.tables import BatchLog, KeyedLog, VersionedTable
 from starloom.streaming.batches import start_batches
@@ -30,6 +30,18 @@ def test_a_batch_is_logged_whole_and_once(spark, tmp_path):
     assert bag(log.read(), "id") == {0: 2, 1: 2, 2: 2}
 
 
+def test_the_draft_of_a_folder_with_a_bare_name_lies_beside_it(spark, tmp_path, monkeypatch):
+    here, drafts = Folder(spark, tmp_path), []
+    monkeypatch.setattr(OwnFolder, "rename", lambda draft, target: drafts.append(draft.qualified_path()))
+    before = here._files.getWorkingDirectory()
+    here._files.setWorkingDirectory(here._location)
+    try:
+        Folder(spark, "bare").publish(spark.range(1))
+    finally:
+        here._files.setWorkingDirectory(before)
+    assert [draft.rpartition("/")[0] for draft in drafts] == [here.qualified_path()]
+
+
 def test_a_keyed_log_skips_the_keys_it_has(spark, tmp_path):
     log = KeyedLog(spark, str(tmp_path / "log"), SCHEMA)
     log.append(spark.range(2), ["id"])
