@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.model import MESSAGE_ID, TOPIC_SCHEMA, USER
 from starloom.operators.star import stack_tables
@@ -60,6 +61,28 @@ def test_a_saved_topic_beyond_the_default_cap_comes_in_batches_by_arrival(small_
     assert len(times) > 4 and times == sorted(times)
 
 
+def test_a_large_saved_topic_is_sorted_in_ranges_far_smaller_than_a_batch(spark, tmp_path):
+    session, count, batches = spark.newSession(), 40_000, []
+    session.conf.set(BATCH_BYTES_SETTING, 32 * 1024 * 1024)
+    # The values are made up for the test: a kilobyte of digests each.
+    session.range(count, numPartitions=4).selectExpr(
+        "0L AS msg_partition",
+        "id AS msg_offset",
+        f"timestamp_seconds(id * 7919 % {count}) AS msg_timestamp",
+        "binary(array_join(transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)), '')) AS msg_value",
+    ).write.parquet(f"{tmp_path}/topic_messages.parquet", compression="none")
+
+    def note(batch):
+        times = batch.rows.selectExpr("input_file_name() AS file", "unix_seconds(msg_timestamp) AS time")
+        ranges = times.groupBy("file").agg(F.min("time"), F.max("time") + 1).drop("file")
+        batches.append(sorted(ranges.collect()))
+
+    await_streams(start_batches(Dataset(session, str(tmp_path)).message_stream(), note, f"{tmp_path}/progress"))
+    ranges = [each for batch in batches for each in batch]
+    assert [time for start, end in ranges for time in range(start, end)] == list(range(count))
+    assert max(end - start for start, end in ranges) < 0.3 * count
+
+
 @pytest.mark.parametrize("query", [load_user, stream_end_to_end])
 def test_the_default_cap_changes_no_result(small_batches, sample_data, query):
     assert_same_table(query(small_batches, sample_data).toArrow(), run_sql(sample_data, equivalent_sql(query)))
