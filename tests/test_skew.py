@@ -71,6 +71,16 @@ def test_a_table_is_only_narrowed_by_a_batch_that_fits_a_broadcast(cluster_like,
     assert skew.narrow_to_keys(table, batch, ["id"]) is table
 
 
+@pytest.mark.parametrize("key", [["id"], ["name", "id"]])
+def test_a_large_batch_narrows_a_table_through_a_filter_that_loses_no_key(cluster_like, key):
+    table = cluster_like.range(1_200_000).selectExpr("id", "IF(id % 5 = 0, NULL, string(id)) AS name")
+    narrowed = skew.narrow_to_keys(table, table.where("id % 2 = 0"), key)
+    assert narrowed.columns == table.columns
+    assert "bit_or" in narrowed._jdf.queryExecution().executedPlan().toString()
+    wanted, others = narrowed.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert wanted == 600_000 and others < 6000
+
+
 def test_one_whole_row_is_picked_per_key_nulls_included(spark):
     rows = spark.createDataFrame([("a", 1, None), ("a", 2, "x"), (None, 3, "y")], "key string, n int, value string")
     changes = spark.createDataFrame([(None, 0, None), ("b", 0, "z")], rows.schema)

@@ -91,6 +91,16 @@ def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkey
         assert bag(spark.table(warehouse.catalog_name(CONTACT)), "phone") == {"first": 925}
 
 
+def test_stored_keys_are_not_broadcast_and_meet_one_offer_per_key(spark, tmp_path, monkeypatch):
+    warehouse, added = ParquetWarehouse(spark, str(tmp_path)), []
+    warehouse.insert(CONTACT, contacts(spark, ("a", "1")), ["place"])
+    monkeypatch.setattr(warehouse, "append", lambda table, rows, row_count: added.append(rows))
+    warehouse.insert(CONTACT, contacts(spark, ("a", "2"), ("b", "3"), ("b", "4")), ["place"])
+    assert [(row.contact_id, row.phone) for row in added[0].collect()] == [("b", "3")]
+    plan = added[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.index("LeftAnti") < plan.index("min_by")
+
+
 def test_texts_and_days_come_back_unchanged(spark, warehouse):
     texts = ["", " ", "a", "a ", "a  ", "a ~", "a~", "A", "é", "e\u0301", "😀" * 20, "'; --", "\n", "\x00"]
     days = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31), None]
