@@ -7,6 +7,7 @@ scored in time linear in its features.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,8 @@ def _repetition(words: Tokens) -> list[np.ndarray]:
 def _composition(texts: pa.Array, words: Tokens, counts: np.ndarray) -> list[np.ndarray]:
     """Measures of each text's bytes, words and lines, on a scale of about 0 to 1. `words` are its distinct words."""
     data, bounds = utf8_bytes(texts)
-    histograms = np.bincount((owners_of(bounds) << 8) | data, minlength=len(texts) << 8).reshape(-1, 256)
+    byte_counts = [np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)]
+    histograms = np.array(byte_counts, np.int64).reshape(-1, 256)
     byte_shares = [histograms[:, list(kind)].sum(axis=1) / np.diff(bounds).clip(1) for kind in _BYTE_KINDS]
     n_words = sums(counts, words.bounds).clip(1)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
@@ -164,6 +166,12 @@ def _descend(model: QualityModel, rows: SparseRows, labels: np.ndarray, epochs:
         model.parameters[touched] -= _LEARNING_RATE * slopes / np.sqrt(squared_slopes[touched])
 
 
+def _examples(sample: pa.Table) -> tuple[list[SparseRows], np.ndarray]:
+    """The features of each slice of a sample, and all its labels. Neither keeps the texts in memory."""
+    parts = (batch[part] for batch in sample.to_batches() for part in slices(batch["text"]))
+    return [extract_features(part["text"], part["tags"]) for part in parts], sample["label"].to_numpy() > 0
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -181,16 +189,15 @@ def train_quality_model(
     expressions over `docs` whose values count as categories. Without any label, every score is 0.5.
     """
     inputs = docs.select("doc_id", whole_text().alias("text"), _tags(metadata).alias("tags"))
-    sample = training_sample(inputs, labels, max_rows, max_bytes)
-    targets = sample["label"].to_numpy() > 0
+    features, targets = _examples(training_sample(inputs, labels, max_rows, max_bytes))
     bias = float(np.log((targets.sum() + 1) / ((~targets).sum() + 1)))
     model = QualityModel(bias, np.zeros((_FEATURES, 1 + rank), np.float32), tuple(metadata))
-    if len(sample):
+    if len(targets):
         rng = np.random.default_rng(seed)
         model.parameters[:, 1:] = rng.normal(0, 0.01, (_FEATURES, rank))
-        parts = (batch[part] for batch in sample.to_batches() for part in slices(batch["text"]))
-        rows = SparseRows.stacked([extract_features(part["text"], part["tags"]) for part in parts])
-        _descend(model, rows, targets, epochs, rng)
+        _descend(model, SparseRows.stacked(features), targets, epochs, rng)
+    # Arrow's allocator would keep several times the sample's size for as long as this process lives.
+    pa.default_memory_pool().release_unused()
     return model
 
 

@@ -2,8 +2,10 @@
 
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starloom.llm.documents import texts
@@ -83,6 +85,15 @@ def test_without_labels_every_score_is_a_half(spark):
     assert {row.score for row in score_quality(docs, train_quality_model(docs, no_labels)).collect()} == {0.5}
 
 
+def test_training_hands_back_the_memory_of_its_sample(spark, monkeypatch):
+    docs = spark.range(100).selectExpr("id AS doc_id", "repeat(concat(id, ' word '), 2000) AS text", "id % 2 AS label")
+    before, held = pa.total_allocated_bytes(), []
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    train_quality_model(docs, docs)
+    assert held and held[-1] < 10_000
+
+
 def test_the_sample_keeps_both_bounds_and_ignores_the_layout(spark):
     docs = texts(text_table(spark, [(i, "x" * 10) for i in range(100)]))
     labels = docs.selectExpr("doc_id", "1 AS label")
