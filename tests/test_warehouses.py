@@ -6,13 +6,13 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.errors import PySparkException
 
 from starloom.jobs.compaction import compact
 from starloom.jobs.erasure import user_hashes
 from starloom.jobs.load import insert_records
-from starloom.model import CONTACT, DATE_OF_BIRTH, TOPIC_SCHEMA
+from starloom.model import CONTACT, DATE_OF_BIRTH, LOCATION, TOPIC_SCHEMA, USER
 from starloom.operators import skew
 from starloom.sources import slices, tables
 from starloom.sources.jdbc import JdbcWarehouse, dialect_for, embedded_database
@@ -91,6 +91,22 @@ def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkey
         assert bag(spark.table(warehouse.catalog_name(CONTACT)), "phone") == {"first": 925}
 
 
+@pytest.mark.parametrize("table", [USER], ids=lambda table: table.name)
+def test_an_append_of_few_slices_is_shared_among_all_cores(spark, tmp_path, monkeypatch, table):
+    warehouse, count, cores = ParquetWarehouse(spark, str(tmp_path)), 2 * slices.ROWS_PER_APPENDED_SLICE, 5
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    rows = spark.range(count).selectExpr(*(f"string(id) AS {name}" for name in table.columns))
+    warehouse.append(table, rows, count)
+
+    files = warehouse.read(table).selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    sizes = [size for _, size in files]
+    assert sum(sizes) == count and max(sizes) <= count / cores and len(sizes) < 2 * cores
+    for key in map(str, range(4)):
+        taken = warehouse.taken_keys(table, rows.where(rows[table.key] == key))
+        assert bag(taken, table.key) == {key: 1} and len(taken.inputFiles()) == len(sizes) / 2
+
+
 def test_stored_keys_are_not_broadcast_and_meet_one_offer_per_key(spark, tmp_path, monkeypatch):
     warehouse, added = ParquetWarehouse(spark, str(tmp_path)), []
     warehouse.insert(CONTACT, contacts(spark, ("a", "1")), ["place"])
