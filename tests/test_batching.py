@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.model import MESSAGE_ID, TOPIC_SCHEMA, USER
+from starloom.model import DATE_OF_BIRTH, MESSAGE_ID, REGISTER, TOPIC_SCHEMA, USER
 from starloom.operators.star import stack_tables
 from starloom.plans.catalog import equivalent_sql
 from starloom.plans.loading.queries import load_user, stream_end_to_end
 from starloom.sources.dataset import Dataset
+from starloom.sources.folders import Folder
 from starloom.sources.tables import BATCH_BYTES_SETTING, max_batch_bytes
 from starloom.sources.topics import FolderTopic
 from starloom.sources.warehouse import ParquetWarehouse
@@ -83,6 +84,30 @@ def test_a_large_saved_topic_is_sorted_in_ranges_far_smaller_than_a_batch(spark,
     assert max(end - start for start, end in ranges) < 0.3 * count
 
 
+@pytest.mark.parametrize("table", [DATE_OF_BIRTH], ids=lambda table: table.name)
+def test_a_topic_that_compresses_well_is_still_loaded_from_small_ranges(spark, tmp_path, table):
+    session, path, count, sizes = spark.newSession(), f"{tmp_path}/topic_messages.parquet", 4000, []
+    key, _, years = table.columns
+    # The values are made up for the test: 20 kB each, nearly all of it padding.
+    session.range(count, numPartitions=4).selectExpr(
+        "0L AS msg_partition",
+        "id AS msg_offset",
+        f"timestamp_seconds({count} - id) AS msg_timestamp",
+        f"binary(to_json(struct(id % 2 AS {key}, {count} - id AS {years}, space(20000) AS padding))) AS msg_value",
+    ).write.parquet(path, compression="zstd")
+    session.conf.set(BATCH_BYTES_SETTING, Folder(session, path).size_in_bytes() - 1)
+    stream, warehouse = Dataset(session, str(tmp_path)).message_stream(), ParquetWarehouse(session, f"{tmp_path}/star")
+
+    def note(batch):
+        files = batch.rows.selectExpr("input_file_name() AS file", "length(msg_value) AS size").groupBy("file").sum()
+        sizes.extend(size for _, size in files.collect())
+
+    await_streams(start_batches(stream, note, f"{tmp_path}/noted"))
+    assert sum(sizes) > count * 20_000 and max(sizes) < 12_000_000
+    await_streams(start_consumer(stream, warehouse, f"{tmp_path}/refusals", f"{tmp_path}/progress", [table]))
+    assert bag(warehouse.read(table), key, years) == {("1", 1): 1, ("0", 2): 1}
+
+
 @pytest.mark.parametrize("query", [load_user, stream_end_to_end])
 def test_the_default_cap_changes_no_result(small_batches, sample_data, query):
     assert_same_table(query(small_batches, sample_data).toArrow(), run_sql(sample_data, equivalent_sql(query)))
