@@ -84,7 +84,7 @@ def test_a_large_saved_topic_is_sorted_in_ranges_far_smaller_than_a_batch(spark,
     assert max(end - start for start, end in ranges) < 0.3 * count
 
 
-@pytest.mark.parametrize("table", [DATE_OF_BIRTH], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [DATE_OF_BIRTH, REGISTER], ids=lambda table: table.name)
 def test_a_topic_that_compresses_well_is_still_loaded_from_small_ranges(spark, tmp_path, table):
     session, path, count, sizes = spark.newSession(), f"{tmp_path}/topic_messages.parquet", 4000, []
     key, _, years = table.columns
