@@ -91,7 +91,7 @@ def test_a_small_batch_skips_most_files_of_a_large_table(spark, tmp_path, monkey
         assert bag(spark.table(warehouse.catalog_name(CONTACT)), "phone") == {"first": 925}
 
 
-@pytest.mark.parametrize("table", [USER, CONTACT], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [USER, CONTACT, LOCATION], ids=lambda table: table.name)
 def test_an_append_of_few_slices_is_shared_among_all_cores(spark, tmp_path, monkeypatch, table):
     warehouse, count, cores = ParquetWarehouse(spark, str(tmp_path)), 2 * slices.ROWS_PER_APPENDED_SLICE, 5
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
